@@ -73,3 +73,17 @@ def percent(part: Column, whole: Column) -> Column:
 def percent_label(part: Column, whole: Column) -> Column:
     """The exact share of two counts as a label such as ``17.50%``."""
     return format_amount(divide_half_even(10_000 * part, whole) / 100, "%", digits=2)
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted mean of the non-null values."""
+    return F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+
+
+def weighted_variance(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted population variance of the non-null values.
+
+    It is built from Spark's running covariances, since a mean of squares loses the spread of large values.
+    """
+    centred = F.covar_pop(weight * value, value) - weighted_mean(value, weight) * F.covar_pop(weight, value)
+    return F.abs(centred / F.avg(F.when(value.isNotNull(), weight)))

@@ -16,11 +16,12 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.columns import columns
 from tabulon.functions.vectors import argmax, doubles
 from tabulon.runtime import materialize, materialize_counted, task_count
 
 # Training makes many short passes, so a task should have enough rows to be worth starting.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 12_000
 _MOST_NUMBERS_PER_TASK = 16_000_000
 _COPIES_PER_RUN = 1024
 
@@ -55,14 +56,14 @@ class Examples:
 
     @classmethod
     def merged(cls, rows: DataFrame, arities: Sequence[int], classes: int = 0) -> Examples:
-        """Store equal rows once, weighted by their number, in an order that depends on their values alone.
+        """Store equal rows once, weighted by their number.
 
         Where many rows are alike, every pass of every model then reads a small fraction of them.
         """
         keys = [name for name in rows.columns if name != "weight"]
         weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
         distinct, count = materialize_counted(rows.groupBy(*keys).agg(weight.cast("double").alias("weight")))
-        return cls(materialize(_laid_out(distinct, count, len(arities))), arities, classes)
+        return cls(materialize(laid_out(distinct, count, len(arities))), arities, classes)
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +102,11 @@ class Examples:
     def one_against_rest(self, label: int) -> Examples:
         return replace(self, rows=self.rows.withColumn("label", (F.col("label") == label).cast("double")), classes=2)
 
-    def unmerged(self) -> DataFrame:
+    def for_models(self, models: int) -> DataFrame:
+        """The rows over enough tasks for a learner that fits that many models in each pass."""
+        return laid_out(self.rows, self.stored_rows, self.width, models)
+
+    def unmerged(self, models: int = 1) -> DataFrame:
         """One row per original row, told apart by ``copy``, for learners that resample or take no weights.
 
         A row's copies are dealt out in short runs, so a very common one does not land in one task.
@@ -111,13 +116,17 @@ class Examples:
             "xxhash64(*) AS origin",
         )
         copies = f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, CAST(weight AS bigint)) - 1)) AS copy"
-        each = _laid_out(runs, int(self.size), self.width).selectExpr("features", "label", "origin", copies)
+        each = laid_out(runs, int(self.size), self.width, models).selectExpr("features", "label", "origin", copies)
         return each.selectExpr("features", "label", "1D AS weight", "xxhash64(origin, copy) AS copy")
 
 
-def _laid_out(rows: DataFrame, count: int, width: int) -> DataFrame:
-    tasks = task_count(rows.sparkSession, count, _FEWEST_ROWS_PER_TASK, _MOST_NUMBERS_PER_TASK // max(width, 8))
-    shuffled = F.xxhash64(*rows.columns)
+def laid_out(rows: DataFrame, count: int, width: int, models: int = 1) -> DataFrame:
+    """The rows in partitions sized for ``count`` vectors, in an order that depends on their values alone.
+
+    The more ``models`` a pass serves, the fewer rows make a task worth starting.
+    """
+    tasks = task_count(rows.sparkSession, count, _FEWEST_ROWS_PER_TASK // min(1 + models // 10, 20), _MOST_NUMBERS_PER_TASK // max(width, 8))
+    shuffled = F.xxhash64(*columns(rows.columns))
     return rows.repartition(tasks, shuffled).sortWithinPartitions(shuffled)
 
 
@@ -130,6 +139,15 @@ class Learner(ABC):
             return Baseline()._fit(examples)
         return self._fit(examples)
 
+    @property
+    def family(self) -> Learner:
+        """Equal for learners whose models ``fit_family`` can read off a single fit."""
+        return self
+
+    def fit_family(self, members: Sequence[Learner], examples: Examples) -> list[Fitted]:
+        """Fit several learners of this one's family."""
+        return [member.fit(examples) for member in members]
+
     @abstractmethod
     def _fit(self, examples: Examples) -> Fitted: ...
 

@@ -10,15 +10,17 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
-from zlib import crc32
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from tabulon.functions.columns import column
+from tabulon.functions.vectors import as_matrix
+
+MAX_WORD_VECTORS = 500_000
 
 Encode = Callable[[Sequence[str]], np.ndarray]
 
@@ -84,21 +86,29 @@ class OnnxEncoder:
 
 
 @dataclass(frozen=True)
-class HashedWordEncoder:
-    """An encoder without weights, for when no pretrained one is at hand.
+class WordVectorEncoder:
+    """Pretrained word vectors, as from GloVe or word2vec. A text's vector is the mean over its known words."""
 
-    Each word adds a fixed sign to a fixed coordinate, and the sum is scaled to unit length. Texts that share
-    words get close vectors; nothing is known about meaning.
-    """
+    words: list[str]
+    vectors: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> WordVectorEncoder:
+        """From a table of lower-case ``word`` and ``vector``, which every executor must be able to hold."""
+        loaded = table.select("word", "vector").limit(MAX_WORD_VECTORS + 1).toArrow()
+        if len(loaded) > MAX_WORD_VECTORS:
+            raise ValueError(f"more than {MAX_WORD_VECTORS} word vectors")
+        return cls(loaded["word"].to_pylist(), as_matrix(loaded["vector"]).astype(np.float32))
 
-    width: int = 512
+    @property
+    def width(self) -> int:
+        return self.vectors.shape[1]
 
     def load(self) -> Encode:
-        def encode(texts: Sequence[str]) -> np.ndarray:
-            words = [(row, crc32(word.encode())) for row, text in enumerate(texts) for word in _WORD.findall(text.lower())]
-            rows, codes = np.array(words, np.int64).reshape(-1, 2).T
-            vectors = np.zeros((len(texts), self.width), np.float32)
-            np.add.at(vectors, (rows, codes // 2 % self.width), codes % 2 * 2 - 1)
-            return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+        places = {word: at for at, word in enumerate(self.words)}
 
-        return encode
+        def pooled(text: str) -> np.ndarray:
+            known = [places[word] for word in _WORD.findall(text.lower()) if word in places]
+            return self.vectors[known].sum(axis=0) / max(len(known), 1)
+
+        return lambda texts: np.stack([pooled(text) for text in texts])

@@ -12,15 +12,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.functions.numbers import weighted_variance
 from tabulon.functions.vectors import dot, doubles, softmax
 from tabulon.learning.base import Examples, Fitted, Learner, with_probabilities
 from tabulon.learning.mllib import fit_mllib
 from tabulon.learning.moments import Moments, cohort_moments, solve_smallest
+from tabulon.learning.newton import Cohorts, Newton, log_loss
 from tabulon.operators.sampling import balanced_weights
 
 # The score of a class that the training rows lack.
 IMPOSSIBLE = -1e300
 
+_NEWTON_FEATURES = 200
+
 
 @dataclass(eq=False)
 class LinearModel(Fitted):
@@ -68,6 +72,12 @@ class LinearClassifier(Fitted):
         return np.ptp(self.coefficients, axis=0)
 
 
+def class_sides(examples: Examples) -> np.ndarray:
+    """A column per one-against-the-rest model, with 1 for its class and -1 for the others. Two classes need one."""
+    present = list(examples.sizes)
+    return 2 * np.eye(examples.classes)[:, present[1:] if len(present) == 2 else present] - 1
+
+
 def class_moments(examples: Examples) -> list[Moments]:
     """The moments of each class that occurs."""
     return cohort_moments(examples.rows, examples.width, ends=list(examples.sizes)[1:])
@@ -102,8 +112,7 @@ class ElasticNet(Learner):
 
     def _fit(self, examples: Examples) -> LinearModel:
         # MLlib divides the squared penalty, but not the absolute one, by the label's deviation.
-        sums = examples.rows.selectExpr("sum(weight * label)", "sum(weight * label * label)").first()
-        deviation = math.sqrt(max(sums[1] / examples.size - (sums[0] / examples.size) ** 2, 0.0)) or 1.0
+        deviation = math.sqrt(examples.rows.agg(weighted_variance(F.col("label"), F.col("weight"))).first()[0])
         absolute, squared = self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio) * deviation
         penalty = absolute + squared
         estimator = LinearRegression(
@@ -146,18 +155,23 @@ def _linear_model(model, link: Literal["identity", "log"] = "identity") -> Linea
 class Logistic(Learner):
     """Summed log loss plus ``alpha / 2`` times the squared coefficients, with a free intercept.
 
-    With ``balanced`` every class weighs the same in total.
+    With ``balanced`` every class weighs the same in total. Two classes with few features are fitted exactly
+    by Newton's method, and anything larger by MLlib's L-BFGS.
     """
 
     alpha: float = 1.0
     balanced: bool = False
     tolerance: float = 1e-6
-    iterations: int = 200
+    passes: int = 100
 
     def _fit(self, examples: Examples) -> LinearClassifier:
-        weighted = examples.weighted_by_class(balanced_weights(examples.sizes)) if self.balanced else examples
-        estimator = LogisticRegression(
-            regParam=self.alpha / examples.size, standardization=False, tol=self.tolerance, maxIter=self.iterations
-        )
-        model = fit_mllib(estimator, examples, weighted.rows).model
+        factors = balanced_weights(examples.sizes) if self.balanced else dict.fromkeys(examples.sizes, 1.0)
+        penalty = self.alpha / examples.size
+        if len(examples.sizes) == 2 and examples.width <= _NEWTON_FEATURES:
+            weights = np.array([[factors.get(label, 0.0)] for label in range(examples.classes)])
+            cohorts = Cohorts(F.col("label"), class_sides(examples), weights)
+            planes = Newton(log_loss, penalty, self.tolerance, self.passes).planes(examples, cohorts)
+            return LinearClassifier.among(examples, planes[:, :-1], planes[:, -1])
+        estimator = LogisticRegression(regParam=penalty, standardization=False, tol=self.tolerance, maxIter=self.passes)
+        model = fit_mllib(estimator, examples.weighted_by_class(factors)).model
         return LinearClassifier.among(examples, model.coefficientMatrix.toArray(), model.interceptVector.toArray())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns
+from tabulon.functions.numbers import weighted_variance
 from tabulon.operators.ordering import falling, with_running_totals
 
 _ROUNDING_NOISE = 1e-12
@@ -27,14 +28,10 @@ def regression_scores(scored: DataFrame, by: Sequence[str] = (), features: Colum
     R² is null for a constant label, and exactly 0 where only rounding noise separates it from 0.
     """
     weight, label = _weight(scored), F.col("label")
-    if "weight" in scored.columns:
-        variance = F.sum(weight * label * label) / F.sum(weight) - F.pow(F.sum(weight * label) / F.sum(weight), 2)
-    else:
-        variance = F.var_pop(label)
     summed = scored.groupBy(*columns(by)).agg(
         F.sum(weight).alias("n"),
         (F.sum(weight * F.pow(label - F.col("prediction"), 2)) / F.sum(weight)).alias("mse"),
-        F.when(F.min(label) < F.max(label), variance).alias("variance"),
+        F.when(F.min(label) < F.max(label), weighted_variance(label, weight)).alias("variance"),
     )
     n, unexplained = F.col("n"), F.try_divide("mse", "variance")
     r2, adjusted = 1 - unexplained, 1 - unexplained * F.try_divide(n - 1, n - features - 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -64,3 +64,10 @@ class MllibModel(Fitted):
 
     def importances(self) -> np.ndarray:
         return self.model.featureImportances.toArray()
+
+    def first_rounds(self, rounds: int) -> MllibModel:
+        """A boosted model cut to its first trees, through the constructor that only the JVM class offers."""
+        whole = self.model._java_obj
+        build = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        shorter = type(self.model)(build(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]))
+        return replace(self, model=shorter.setFeaturesCol(_VECTOR))

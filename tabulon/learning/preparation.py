@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import column, columns, constant
-from tabulon.functions.vectors import doubles
+from tabulon.functions.columns import column, columns, constant, quoted
+from tabulon.functions.numbers import weighted_mean, weighted_variance
 from tabulon.learning.base import Fitted
 from tabulon.operators.ordering import falling, with_position
 from tabulon.operators.profiling import LOW_CARDINALITY
@@ -60,138 +60,130 @@ PRESETS = {
 }
 
 
-@dataclass(frozen=True)
-class ScaledNumber:
-    """``(x - centre) / spread`` after filling; a spread of 0 marks a constant column and gives 0."""
+class Feature(NamedTuple):
+    """A place in the vector: its name, the column it comes from, and its number of categories if it is a code."""
 
+    name: str
     source: str
-    fill: float
-    centre: float
-    spread: float
-
-    def features(self) -> dict[str, int]:
-        return {self.source: 0}
-
-    def entry(self, raw: Column) -> tuple[Column, Column]:
-        filled = F.coalesce(raw, F.lit(self.fill))
-        return F.lit(self.source), (filled - self.centre) / self.spread if self.spread else F.lit(0.0)
-
-    def vector(self, raw: Column) -> Column:
-        return F.array(self.entry(raw)[1])
+    arity: int
 
 
 @dataclass(frozen=True)
-class Indicators:
-    """One 0/1 feature per category; any other value gives zeros."""
+class Number:
+    """``(x - centre) / spread`` after filling; a spread of 0 marks a constant column and gives 0.
 
-    source: str
-    fill: str | None
-    categories: list[str]
-
-    def features(self) -> dict[str, int]:
-        return {f"{self.source}_{category}": 0 for category in self.categories}
-
-    def entry(self, raw: Column) -> tuple[Column, Column]:
-        place = _place(self.categories, raw, self.fill)
-        return F.get(constant(list(self.features()), "array<string>"), place - 1), (place > 0).cast("double")
+    With ``codes``, a table of ``category`` and ``code`` that is too large for the plan, x is looked up there.
+    """
 
-    def vector(self, raw: Column) -> Column:
-        # A window onto zeros with a single 1 in the middle: one expression for any number of categories.
-        count = len(self.categories)
-        strip = doubles([0] * count + [1] + [0] * count)
-        return F.slice(strip, count + 2 - _place(self.categories, raw, self.fill), count)
+    source: str
+    fill: float
+    centre: float = 0.0
+    spread: float = 1.0
+    codes: DataFrame | None = None
 
 
 @dataclass(frozen=True)
-class Code:
-    """The category's position in sorted order; an unseen one gets the number of categories."""
+class Category:
+    """One indicator per value, all 0 for any other; or, if ``is_coded``, the value's position from 0.
+
+    An unseen value's code is the number of values.
+    """
 
     source: str
     fill: str | None
-    categories: list[str]
+    values: list[str]
+    is_coded: bool
 
-    def features(self) -> dict[str, int]:
-        return {self.source: len(self.categories) if self.fill is not None else 0}
+    @property
+    def feature_names(self) -> list[str]:
+        return [self.source] if self.is_coded else [f"{self.source}_{value}" for value in self.values]
 
-    def entry(self, raw: Column) -> tuple[Column, Column]:
-        place = _place(self.categories, raw, self.fill)
-        return F.lit(self.source), F.pmod(place - 1, F.lit(len(self.categories) + 1)).cast("double")
+    def as_lookup(self) -> dict[str, Any]:
+        """Each value's features as a window onto one ``strip``: the last window is an unseen value's, the one
+        before it the first value's, and so on."""
+        count = len(self.values)
+        strip = [*reversed(range(count)), count] if self.is_coded else [0] * count + [1] + [0] * count
+        return {**vars(self), "names": self.feature_names, "strip": strip}
 
-    def vector(self, raw: Column) -> Column:
-        return F.array(self.entry(raw)[1])
 
+_NUMBERS = "array<struct<source string, fill double, centre double, spread double>>"
+_CATEGORIES = """array<struct<
+    source string, fill string, values array<string>, is_coded boolean, names array<string>, strip array<double>
+>>"""
 
-@dataclass(frozen=True)
-class JoinedCode:
-    """A ``Code`` with too many categories for the plan. They stay in a table of ``category`` and ``code``."""
 
-    source: str
-    fill: str | None
-    codes: DataFrame
-    unseen: int
+@dataclass(eq=False)
+class Preparation(Fitted):
+    """Adds ``features``, numbers first, to any table or stream that has the fitted columns.
 
-    def features(self) -> dict[str, int]:
-        return {self.source: 0}
+    What was fitted enters the plan as data rather than as an expression per column. Generated code for a
+    wide table would be too long for the JVM to compile, and run ten times slower.
+    """
 
-    def entry(self, raw: Column) -> tuple[Column, Column]:
-        return F.lit(self.source), F.coalesce(raw, F.lit(self.unseen)).cast("double")
+    numbers: list[Number]
+    categories: list[Category]
 
-    def vector(self, raw: Column) -> Column:
-        return F.array(self.entry(raw)[1])
+    @property
+    def sources(self) -> list[str]:
+        return [own.source for own in (*self.numbers, *self.categories)]
 
+    @property
+    def features(self) -> list[Feature]:
+        return [Feature(own.source, own.source, 0) for own in self.numbers] + [
+            Feature(name, own.source, len(own.values) if own.is_coded and own.fill is not None else 0)
+            for own in self.categories
+            for name in own.feature_names
+        ]
 
-Encoder = ScaledNumber | Indicators | Code | JoinedCode
+    def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The vector's sparse form: per row and ``input_column``, the ``feature`` it sets and its ``value``."""
 
+        def entry(fitted: Column, feature: Column, value: Column) -> Column:
+            return F.struct(fitted["source"].alias("input_column"), feature.alias("feature"), value.alias("value"))
 
-def _place(categories: list[str], raw: Column, fill: str | None) -> Column:
-    """The value's position among the categories from 1, or 0."""
-    found = F.array_position(constant(categories, "array<string>"), F.coalesce(raw, F.lit(fill)))
-    return F.coalesce(found, F.lit(0)).cast("int")
+        def of_number(value: Column, fitted: Column) -> Column:
+            return entry(fitted, fitted["source"], _scale(value, fitted))
 
+        def of_category(value: Column, fitted: Column) -> Column:
+            place = _place(value, fitted)
+            code = entry(fitted, fitted["source"], _encode(value, fitted)[0])
+            indicator = entry(fitted, F.get(fitted["names"], place - 1), (place > 0).cast("double"))
+            return F.when(fitted["is_coded"], code).otherwise(indicator)
 
-@dataclass(eq=False)
-class Preparation(Fitted):
-    """Adds ``features`` to any table, or stream, that has the fitted columns."""
+        joined, numbers, categories = self._each(df, of_number, of_category)
+        return joined.select(*columns(keep), F.inline(F.concat(numbers, categories)))
 
-    encoders: list[Encoder]
+    def _transform(self, df: DataFrame) -> DataFrame:
+        joined, numbers, categories = self._each(df, _scale, _encode)
+        vector = F.concat(numbers, F.flatten(categories))
+        return joined.select(*columns([name for name in df.columns if name != "features"]), vector.alias("features"))
 
-    @property
-    def feature_names(self) -> list[str]:
-        return [name for encoder in self.encoders for name in encoder.features()]
+    def _each(self, df: DataFrame, of_number: Callable, of_category: Callable) -> tuple[DataFrame, Column, Column]:
+        """Arrays of ``of_number(value, fitted)`` and ``of_category(value, fitted)``, and the table they apply to."""
+        types, names = dict(df.dtypes), []
+        for at, number in enumerate(self.numbers):
+            names.append(number.source if number.codes is None else f"_code{at}")
+            if number.codes is not None:
+                same = F.expr(f"{_category(number.source, types)} <=> _category{at}")
+                df = df.join(number.codes.toDF(f"_category{at}", f"_code{at}"), same, "left")
+        numbers = _array(map(_number, names), "double")
+        categories = _array((_category(own.source, types) for own in self.categories), "string")
+        scales = constant([{**vars(own), "codes": None} for own in self.numbers], _NUMBERS)
+        lookups = constant([own.as_lookup() for own in self.categories], _CATEGORIES)
+        return df, F.zip_with(numbers, scales, of_number), F.zip_with(categories, lookups, of_category)
 
-    @property
-    def feature_sources(self) -> list[str]:
-        return [encoder.source for encoder in self.encoders for _ in encoder.features()]
 
-    @property
-    def arities(self) -> list[int]:
-        return [arity for encoder in self.encoders for arity in encoder.features().values()]
+def _scale(value: Column, fitted: Column) -> Column:
+    return F.coalesce(F.try_divide(F.coalesce(value, fitted["fill"]) - fitted["centre"], fitted["spread"]), F.lit(0.0))
 
-    def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The vector's sparse form: per row and ``input_column``, the ``feature`` it sets and its ``value``."""
-        joined, inputs = self._inputs(df)
-        entries = []
-        for encoder, raw in inputs:
-            feature, value = encoder.entry(raw)
-            entries.append(F.struct(F.lit(encoder.source).alias("input_column"), feature.alias("feature"), value.alias("value")))
-        return joined.select(*columns(keep), F.inline(F.array(*entries)))
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        joined, inputs = self._inputs(df)
-        vector = F.concat(doubles([]), *(encoder.vector(raw) for encoder, raw in inputs))
-        return joined.select(*columns(df.drop("features").columns), vector.alias("features"))
-
-    def _inputs(self, df: DataFrame) -> tuple[DataFrame, list[tuple[Encoder, Column]]]:
-        inputs, types = [], dict(df.dtypes)
-        for at, encoder in enumerate(self.encoders):
-            is_number = isinstance(encoder, ScaledNumber)
-            raw = _number(encoder.source) if is_number else _category(encoder.source, types[encoder.source])
-            if isinstance(encoder, JoinedCode):
-                codes = encoder.codes.toDF(f"_category{at}", f"_code{at}")
-                df = df.join(codes, F.coalesce(raw, F.lit(encoder.fill)) == F.col(f"_category{at}"), "left")
-                raw = F.col(f"_code{at}")
-            inputs.append((encoder, raw))
-        return df, inputs
+def _place(value: Column, fitted: Column) -> Column:
+    return F.coalesce(F.array_position(fitted["values"], F.coalesce(value, fitted["fill"])), F.lit(0)).cast("int")
+
+
+def _encode(value: Column, fitted: Column) -> Column:
+    width = F.size(fitted["names"])
+    return F.slice(fitted["strip"], F.size(fitted["strip"]) + 1 - width - _place(value, fitted), width)
 
 
 def fit_preparation(
@@ -199,24 +191,27 @@ def fit_preparation(
     numbers: Sequence[str],
     categories: Sequence[str],
     recipe: Recipe,
+    copies: str | None = None,
     inline_categories: int = INLINE_CATEGORIES,
 ) -> Preparation:
-    """Learn fills, scales and categories. Features come in the order given, numbers first."""
-    types = dict(train.dtypes)
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = [(name, no_text, _number(name)) for name in numbers]
-    cells += [(name, _category(name, types[name]), no_number) for name in categories]
-    structs = (F.struct(F.lit(name).alias("source"), text.alias("category"), x.alias("x")) for name, text, x in cells)
+    """Learn fills, scales and categories. The column ``copies`` tells how many rows each row stands for."""
+    types, (numeric, _) = dict(train.dtypes), column_roles(train)
+    cells = F.arrays_zip(
+        constant([*numbers, *categories], "array<string>"),
+        _array(["NULL"] * len(numbers) + [_category(name, types) for name in categories], "string"),
+        _array(map(_number, numbers), "double"),
+    )
+    x, n = F.col("x"), F.col("n")
     summary = (
-        train.select(F.inline(F.array(*structs)))
+        train.select(F.inline(cells).alias("source", "category", "x"), column(copies or F.lit(1)).alias("n"))
         .groupBy("source", "category")
         .agg(
-            F.count("*").alias("rows"),
-            F.count("x").alias("present"),
-            F.avg("x").alias("mean"),
-            F.var_pop("x").alias("variance"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
+            F.sum(n).alias("rows"),
+            F.sum(F.when(x.isNotNull(), n)).alias("present"),
+            weighted_mean(x, n).alias("mean"),
+            weighted_variance(x, n).alias("variance"),
+            F.min(x).alias("low"),
+            F.max(x).alias("high"),
         )
     )
     wide = []
@@ -229,60 +224,65 @@ def fit_preparation(
     for row in rows:
         by_source[row.source].append(row)
 
-    medians = column_medians(train, numbers) if recipe.number_fill == "median" else {}
-    encoders: list[Encoder] = [_scaled(name, by_source[name], medians.get(name), recipe) for name in numbers]
-    numeric, _ = column_roles(train)
-    for name in categories:
-        if name in wide:
-            encoders.append(_joined_code(name, summary.where(F.col("source") == name), name in numeric, recipe))
-        else:
-            encoders.append(_categorical(name, by_source[name], name in numeric, recipe))
-    return Preparation(encoders)
+    medians = column_medians(train, numbers, copies) if recipe.number_fill == "median" else {}
+    scaled = [_scaled(name, by_source[name], medians.get(name), recipe) for name in numbers]
+    looked_up = [
+        _code_table(name, summary.where(F.col("source") == name), name in numeric, recipe)
+        for name in categories
+        if name in wide
+    ]
+    listed = [_categorical(name, by_source[name], name in numeric, recipe) for name in categories if name not in wide]
+    return Preparation(scaled + looked_up, listed)
+
+
+def _array(elements: Iterable[str], data_type: str) -> Column:
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<{data_type}>)")
 
 
-def _number(name: str) -> Column:
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+def _number(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS double), NULL)"
 
 
-def _category(name: str, data_type: str) -> Column:
+def _category(name: str, types: Mapping[str, str]) -> str:
     """A category as text. One stored as a float, such as 7.0, reads as 7."""
-    if data_type in ("double", "float"):
-        return F.regexp_replace((column(name) + 0).cast("string"), r"\.0$", "")
-    return column(name).cast("string")
+    if types[name] in ("double", "float"):
+        value, whole = quoted(name), f"try_cast({quoted(name)} AS bigint)"
+        return f"IF({value} = {whole}, string({whole}), string({value}))"
+    return f"string({quoted(name)})"
 
 
-def _scaled(name: str, summary: list[Row], median: float | None, recipe: Recipe) -> ScaledNumber:
+def _scaled(name: str, summary: list[Row], median: float | None, recipe: Recipe) -> Number:
     if not summary or not summary[0].present:
-        return ScaledNumber(name, 0.0, 0.0, 0.0)
+        return Number(name, 0.0, spread=0.0)
     seen = summary[0]
     fill = {"mean": seen.mean, "median": median, None: math.nan}[recipe.number_fill]
     if recipe.scale is None:
-        return ScaledNumber(name, fill, 0.0, 1.0)
+        return Number(name, fill)
     if recipe.scale == "minmax" or seen.low == seen.high:
-        return ScaledNumber(name, fill, seen.low, seen.high - seen.low)
+        return Number(name, fill, seen.low, seen.high - seen.low)
     present, shift = seen.present / seen.rows, fill - seen.mean
     variance_after_filling = present * (seen.variance + (1 - present) * shift**2)
-    return ScaledNumber(name, fill, seen.mean + (1 - present) * shift, math.sqrt(variance_after_filling))
+    return Number(name, fill, seen.mean + (1 - present) * shift, math.sqrt(variance_after_filling))
 
 
-def _categorical(name: str, summary: list[Row], is_numeric: bool, recipe: Recipe) -> Indicators | Code:
+def _categorical(name: str, summary: list[Row], is_numeric: bool, recipe: Recipe) -> Category:
     counts = {row.category: row.rows for row in summary if row.category is not None}
     values = sorted(counts, key=float if is_numeric else None)
     fill = max(values, key=counts.get, default=None) if recipe.fill_commonest else recipe.null_category
     if len(counts) < len(summary) and fill is not None and fill not in counts:
         values = [*values, fill] if is_numeric else sorted([*values, fill])
-    if recipe.code_above is not None and len(counts) > recipe.code_above:
-        return Code(name, fill, values)
-    return Indicators(name, fill, values[1:] if recipe.drop_first else values)
+    is_coded = recipe.code_above is not None and len(counts) > recipe.code_above
+    return Category(name, fill, values[1:] if recipe.drop_first and not is_coded else values, is_coded)
 
 
-def _joined_code(name: str, summary: DataFrame, is_numeric: bool, recipe: Recipe) -> JoinedCode:
+def _code_table(name: str, summary: DataFrame, is_numeric: bool, recipe: Recipe) -> Number:
     if recipe.code_above is None:
         raise ValueError(f"{name} has too many categories for indicators; use a recipe that codes them")
-    order = F.col("category").try_cast("double" if is_numeric else "string").asc_nulls_last()
-    fill = recipe.null_category
+    category = F.col("category")
+    order, fill = category.try_cast("double" if is_numeric else "string").asc_nulls_last(), recipe.null_category
     if recipe.fill_commonest:
         fill = summary.dropna(subset="category").orderBy(falling("rows"), order).first().category
-    values = summary.select(F.coalesce("category", F.lit(fill)).alias("category")).dropna().distinct()
+    values = summary.select(F.coalesce(category, F.lit(fill)).alias("category")).dropna().distinct()
     codes = with_position(values, [order], "code")
-    return JoinedCode(name, fill, codes, codes.count())
+    for_null = codes.where(category == fill).withColumn("category", F.lit(None))
+    return Number(name, float(codes.count()), codes=codes.unionByName(for_null))

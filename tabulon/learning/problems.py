@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import column
-from tabulon.learning.base import Examples, Fitted, Learner
+from tabulon.functions.columns import column, columns
+from tabulon.learning.base import Examples, Fitted, Learner, laid_out
 from tabulon.learning.metrics import scores_for
 from tabulon.learning.preparation import Preparation, Recipe, fit_preparation
+from tabulon.operators.joins import once_per_distinct
+from tabulon.runtime import materialize, materialize_counted
 
 
 @dataclass(eq=False)
@@ -24,12 +26,16 @@ class TableModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self.preparation.transform(df)).drop("features")
 
+    def transform_distinct(self, df: DataFrame) -> DataFrame:
+        """The same result as ``transform``, but cheaper where many rows have equal features."""
+        return once_per_distinct(df, self.preparation.sources, self.transform)
+
     def ranked_features(self, by_column: bool = False) -> list[tuple[str, float, int]]:
         """Name, importance and rank by falling absolute importance, ties by name.
 
         With ``by_column`` the indicators of a column are added together.
         """
-        names = self.preparation.feature_sources if by_column else self.preparation.feature_names
+        names = [feature.source if by_column else feature.name for feature in self.preparation.features]
         totals = dict.fromkeys(names, 0.0)
         for name, importance in zip(names, self.model.importances(), strict=True):
             totals[name] += float(importance)
@@ -47,17 +53,29 @@ class Problem:
     classes: int = 0
 
     def preparation(self, train: DataFrame, recipe: Recipe) -> Preparation:
+        """The preparation alone, for jobs that need each row's features beside its key."""
         return fit_preparation(train, self.numbers, self.categories, recipe)
 
-    def examples(self, df: DataFrame, preparation: Preparation, keep: Sequence[str | Column] = ()) -> Examples:
-        """The prepared rows, with the columns ``keep``, such as a fold, beside them."""
-        label = column(self.target).cast("double").alias("label")
-        rows = preparation.transform(df).select("features", label, *keep)
-        return Examples.merged(rows, preparation.arities, self.classes)
+    def prepare(self, df: DataFrame, recipe: Recipe, **tags: str) -> tuple[Preparation, Examples]:
+        """The preparation and the prepared rows, from one scan that merges equal rows.
+
+        ``tags`` name columns to keep beside the examples, such as ``fold="fold"``. With a ``split`` among
+        them, only its train rows shape the preparation.
+        """
+        added = {"label": column(self.target).cast("double"), **tags}
+        keys = [*columns([*self.numbers, *self.categories]), *(column(own).alias(f"_{name}") for name, own in added.items())]
+        merged, count = materialize_counted(df.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight")))
+        train = merged.where("_split = 'train'") if "split" in tags else merged
+        preparation = fit_preparation(train, self.numbers, self.categories, recipe, copies="_weight")
+        arities = [feature.arity for feature in preparation.features]
+        prepared = preparation.transform(laid_out(merged, count, len(arities)))
+        rows = prepared.selectExpr("features", *(f"_{name} AS {name}" for name in (*added, "weight")))
+        return preparation, Examples(materialize(rows), arities, self.classes)
 
     def fit(self, train: DataFrame, learner: Learner, recipe: Recipe) -> TableModel:
-        preparation = self.preparation(train, recipe)
-        return TableModel(preparation, learner.fit(self.examples(train, preparation)))
+        """Fit a preparation and a model to the rows."""
+        preparation, examples = self.prepare(train, recipe)
+        return TableModel(preparation, learner.fit(examples))
 
     def scores(self, scored: DataFrame) -> DataFrame:
         """The scores of the predictions, per ``split``. Rows without a target are left out."""

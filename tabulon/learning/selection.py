@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import operator
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -78,21 +79,31 @@ def cross_validate(
     With an ``error_score``, a fit that fails gets that score instead of stopping the others.
     """
     subsets = [examples.where(F.col("fold") != fold) for fold in range(folds)]
+    families = defaultdict(list)
+    for at, candidate in enumerate(candidates):
+        families[repr(candidate.family)].append(at)
 
-    def trial(job: tuple[Learner, int]) -> tuple[float | None, float | None]:
-        candidate, fold = job
+    def score(model: Fitted, fold: int) -> tuple[float | None, float | None]:
+        scored = model.transform(examples.rows.withColumn("held", F.col("fold") == fold))
+        found = dict(scores_for(examples.classes, scored, ["held"]).select("held", metric).collect())
+        return found.get(True), found.get(False)
+
+    def trial(job: tuple[list[int], int]) -> dict[tuple[int, int], tuple]:
+        family, fold = job
+        members = [candidates[at] for at in family]
         try:
-            scored = candidate.fit(subsets[fold]).transform(examples.rows.withColumn("held", F.col("fold") == fold))
-            found = dict(scores_for(examples.classes, scored, ["held"]).select("held", metric).collect())
+            models = members[0].fit_family(members, subsets[fold])
+            return {(at, fold): score(model, fold) for at, model in zip(family, models)}
         except Exception:
             if error_score is None:
                 raise
-            log.warning("%s failed on fold %d", candidate, fold, exc_info=True)
-            return error_score, error_score
-        return found.get(True), found.get(False)
+            log.warning("%s failed on fold %d", members, fold, exc_info=True)
+            return {(at, fold): (error_score, error_score) for at in family}
 
-    trials = map_concurrently(examples.spark, trial, product(candidates, range(folds)))
-    return [FoldScores(*zip(*trials[start : start + folds])) for start in range(0, len(trials), folds)]
+    # Grids list their costliest settings last. Started first, they do not hold up the end.
+    jobs = product(reversed(families.values()), range(folds))
+    found = ChainMap(*map_concurrently(examples.spark, trial, jobs))
+    return [FoldScores(*zip(*(found[at, fold] for fold in range(folds)))) for at in range(len(candidates))]
 
 
 def grid_search(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -10,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 from tabulon.learning.base import Examples, Fitted, Learner
 from tabulon.learning.ensembles import fit_one_against_rest
-from tabulon.learning.mllib import fit_mllib
+from tabulon.learning.mllib import MllibModel, fit_mllib
 from tabulon.runtime import materialize
 
 
@@ -57,10 +58,10 @@ class RandomForest(DecisionTree):
 
     def _fit(self, examples: Examples) -> Fitted:
         kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-        settings, rows = self._settings(examples), examples.rows
+        settings = self._settings(examples)
         if self.resample:
             settings |= {"minWeightFractionPerNode": 0.0, "minInstancesPerNode": self.min_leaf}
-            rows = materialize(examples.unmerged())
+        rows = materialize(examples.unmerged(self.trees) if self.resample else examples.for_models(self.trees))
         forest = kind(numTrees=self.trees, bootstrap=self.resample, featureSubsetStrategy=self.features_per_split, **settings)
         return fit_mllib(forest, examples, rows, self._arities(examples))
 
@@ -79,3 +80,14 @@ class BoostedTrees(DecisionTree):
         kind = GBTClassifier if examples.classes else GBTRegressor
         boosting = kind(maxIter=self.rounds, stepSize=self.step, **self._settings(examples))
         return fit_mllib(boosting, examples, arities=self._arities(examples))
+
+    @property
+    def family(self) -> Learner:
+        return replace(self, rounds=0)
+
+    def fit_family(self, members: Sequence[BoostedTrees], examples: Examples) -> list[Fitted]:
+        """Fit the longest run only: its first trees are the models of the shorter ones."""
+        longest = max(members, key=lambda member: member.rounds).fit(examples)
+        if not isinstance(longest, MllibModel):
+            return super().fit_family(members, examples)
+        return [longest.first_rounds(member.rounds) for member in members]

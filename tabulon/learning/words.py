@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,12 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tabulon.learning.base import ConstantModel, Fitted, with_probabilities
-from tabulon.learning.metrics import probability_scores
 from tabulon.learning.mllib import without_summary
-from tabulon.learning.problems import as_binary
-from tabulon.learning.selection import first_best
 from tabulon.operators.sampling import per_stratum
-from tabulon.runtime import map_concurrently
 
 
 @dataclass(eq=False)
@@ -32,24 +28,13 @@ class WordClassifier(Fitted):
 
 
 def fit_word_classifier(
-    train: DataFrame,
-    validation: DataFrame,
-    class_weights: Mapping[int, float],
-    penalties: Sequence[float] = (1e-2, 1e-3),
-    vocabulary_size: int = 50_000,
+    train: DataFrame, class_weights: Mapping[int, float], penalty: float = 1e-3, vocabulary_size: int = 20_000
 ) -> Fitted:
-    """Fit rows ``(words, label)`` with each penalty and keep the one with the least validation log loss."""
-    undecided = ConstantModel(0, shares=[0.0, 1.0] if set(class_weights) == {1} else [0.5, 0.5])
+    """Fit rows ``(words, label)`` on the presence of their most frequent words."""
     if len(class_weights) < 2 or train.where("size(words) > 0").isEmpty():
-        return undecided
+        classes = class_weights or (0, 1)
+        return ConstantModel(0, shares=[(label in classes) / len(classes) for label in (0, 1)])
     vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True).fit(train)
     weighted = vocabulary.transform(train).withColumn("weight", per_stratum("label", class_weights))
-
-    def trial(penalty: float) -> tuple[WordClassifier, float | None]:
-        estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, tol=1e-4)
-        classifier = WordClassifier(vocabulary, without_summary(estimator.fit(weighted)))
-        loss = probability_scores(as_binary(classifier.transform(validation))).first().log_loss
-        return classifier, None if loss is None else -loss
-
-    classifiers, scores = zip(*map_concurrently(train.sparkSession, trial, penalties))
-    return classifiers[first_best(scores)]
+    estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, tol=1e-4)
+    return WordClassifier(vocabulary, without_summary(estimator.fit(weighted)))

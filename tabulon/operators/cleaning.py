@@ -29,13 +29,13 @@ def passes_all(rules: Rules) -> Column:
 
 def filter_funnel(df: DataFrame, rules: Rules) -> DataFrame:
     """Rows before and after each rule, applied in order, from a single scan."""
-    counts = [F.count("*"), *survivor_counts(rules)]
-    return funnel_steps(df.agg(F.array(*counts).alias("counts")), list(rules))
+    return funnel_steps(df.agg(F.array(*survivor_counts(rules)).alias("counts")), list(rules))
 
 
-def survivor_counts(rules: Rules) -> list[Column]:
-    """Aggregates for the rows that meet the first rule, the first two, and so on."""
-    return [F.count_if(met) for met in accumulate(rules.values(), operator.and_)]
+def survivor_counts(rules: Rules, copies: Column | int = 1) -> list[Column]:
+    """Aggregates for all rows, those that meet the first rule, those that meet the first two, and so on."""
+    stages = accumulate(rules.values(), operator.and_, initial=F.lit(True))
+    return [F.coalesce(F.sum(F.when(met, copies)), F.lit(0)) for met in stages]
 
 
 def funnel_steps(counted: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,15 +6,15 @@ the join through an exchange of their own, which lets adaptive execution split a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import column
+from tabulon.functions.columns import column, columns, group_key
 from tabulon.functions.strings import text_contains
 from tabulon.operators.ordering import rising, top_per_group
-from tabulon.runtime import materialize
+from tabulon.runtime import broadcast_if_small, materialize, materialize_counted, task_count
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str, drop_unresolved: bool = False) -> DataFrame:
@@ -56,3 +56,12 @@ def reference_counts(children: DataFrame, foreign_key: str, parents: DataFrame,
     """
     counted = children.groupBy(column(foreign_key).alias("target")).agg(F.count("*").alias("references"))
     return counted.join(parents, F.col("target") == column(key), "left")
+
+
+def once_per_distinct(df: DataFrame, inputs: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a costly step once per distinct combination of ``inputs``, and join the columns it adds back on."""
+    distinct, count = materialize_counted(df.select(*columns(inputs)).distinct())
+    tasks = task_count(df.sparkSession, count, 2_000, 1_000_000)
+    extended = add_columns(distinct.repartition(tasks, *columns(inputs)))
+    added = materialize(extended.withColumn("_inputs", group_key(inputs)).drop(*inputs))
+    return df.withColumn("_inputs", group_key(inputs)).join(broadcast_if_small(added, count), "_inputs").drop("_inputs")

@@ -96,7 +96,7 @@ def page(df: DataFrame, order_by: Order, rows: int, skip: int = 0, name: str = "
     return numbered.where((F.col(name) >= skip) & (F.col(name) < skip + rows))
 
 
-def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, k: int, name: str = "rank") -> DataFrame:
+def top_per_group(df: DataFrame, by: Order, order_by: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1. Each task sends on at most ``k`` per group."""
     rank = F.row_number().over(Window.partitionBy(*columns(by)).orderBy(*columns(order_by)))
     return df.withColumn(name, rank).where(F.col(name) <= k)

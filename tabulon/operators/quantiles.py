@@ -18,20 +18,23 @@ from tabulon.operators.reshaping import to_long
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def quantiles(df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def quantiles(df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """One row per group that has values, with a column for each named level.
 
-    Level p interpolates linearly at position ``p * (n - 1)`` of the sorted non-null values.
+    Level p interpolates linearly at position ``p * (n - 1)`` of the sorted non-null values. The column
+    ``copies`` tells how many rows each row stands for.
     """
     present = df.where(column(value).isNotNull())
-    counted = present.groupBy(*columns(by), column(value).cast("double").alias("_value")).count()
+    equal_values = present.groupBy(*columns(by), column(value).cast("double").alias("_value"))
+    counted = equal_values.agg(F.sum(column(copies or F.lit(1))).alias("count"))
     ranked = with_running_totals(counted, ["_value"], ["count"], by)
     return ranked.groupBy(*columns(by)).agg(*(_interpolated(p).alias(name) for name, p in levels.items()))
 
 
-def column_medians(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
+def column_medians(df: DataFrame, names: Sequence[str], copies: str | None = None) -> dict[str, float]:
     """The interpolated median of each column that has values."""
-    return dict(quantiles(to_long(df, names, "double"), "value", {"median": 0.5}, ["column_name"]).collect())
+    cells = to_long(df, names, "double", keep=[copies] if copies else [])
+    return dict(quantiles(cells, "value", {"median": 0.5}, ["column_name"], copies).collect())
 
 
 def _interpolated(level: float) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabulon.functions.columns import column, columns
+from tabulon.functions.columns import columns, constant, quoted
 
 
 def column_roles(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -25,6 +25,6 @@ def drop_columns_containing(df: DataFrame, fragments: Sequence[str]) -> DataFram
 
 def to_long(df: DataFrame, names: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as ``column_name`` and ``value``, so that one aggregation serves many columns."""
-    cells = F.create_map(*(part for name in names for part in (F.lit(name), column(name).cast(data_type))))
-    typed = cells if names else cells.cast(f"map<string,{data_type}>")
-    return df.select(*columns(keep), F.explode(typed).alias("column_name", "value"))
+    cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in names)
+    long = df.select(*columns(keep), F.expr(f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_name, value)"))
+    return long.withColumn("column_name", constant(list(names), "array<string>")[F.col("column_name")])

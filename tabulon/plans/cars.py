@@ -116,7 +116,7 @@ def car_price_train(
     preparation, examples = _folded(listings, FOLDS)
     search, baseline, known, _ = run_concurrently(
         spark,
-        lambda: grid_search(grid(BoostedTrees(min_leaf=5), depth=depths, rounds=rounds), examples, FOLDS, "r2"),
+        lambda: grid_search(grid(BoostedTrees(min_leaf=5, bins=32), depth=depths, rounds=rounds), examples, FOLDS, "r2"),
         lambda: PRICING.score_by_split(PRICING.fit(_train(listings), LeastSquares(), INDICATORS).transform(listings)),
         lambda: _known_values(listings),
         lambda: output.report("cleaning", car_filter_funnel(spark, data_dir)),
@@ -207,9 +207,9 @@ def car_price_stacking(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     }
     listings = materialize(split_listings(spark, data_dir))
     train = with_folds(_train(listings), "car_id", folds)
-    preparation = PRICING.preparation(train, INDICATORS)
+    preparation, examples = PRICING.prepare(train, INDICATORS, fold="fold")
     stacking = Stacking(list(members.values()), LeastSquares(), folds)
-    stack, fold_members = stacking.fit_with_folds(PRICING.examples(train, preparation, ["fold"]))
+    stack, fold_members = stacking.fit_with_folds(examples)
     unseen = with_member_outputs(preparation.transform(listings.where("split = 'test'")), stack.members, 0)
     outputs = out_of_fold(preparation.transform(train), fold_members, 0).drop("fold").unionByName(unseen)
     return stack.combine(outputs).selectExpr(
@@ -285,12 +285,7 @@ def _train(listings: DataFrame) -> DataFrame:
 
 def _folded(listings: DataFrame, folds: int) -> tuple[Preparation, Examples]:
     """The train rows prepared for trees, in consecutive folds."""
-    train, preparation = run_concurrently(
-        listings.sparkSession,
-        lambda: with_folds(_train(listings), "car_id", folds),
-        lambda: PRICING.preparation(_train(listings), CODES),
-    )
-    return preparation, PRICING.examples(train, preparation, ["fold"])
+    return PRICING.prepare(with_folds(_train(listings), "car_id", folds), CODES, fold="fold")
 
 
 def _known_values(listings: DataFrame) -> dict[str, list[str]]:
@@ -300,8 +295,7 @@ def _known_values(listings: DataFrame) -> dict[str, list[str]]:
 
 
 def _predictions_by_model(listings: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
-    preparation = PRICING.preparation(_train(listings), INDICATORS)
-    examples = PRICING.examples(_train(listings), preparation)
+    preparation, examples = PRICING.prepare(_train(listings), INDICATORS)
     models = map_concurrently(listings.sparkSession, lambda learner: learner.fit(examples), learners.values())
     scored = with_outputs(preparation.transform(listings), models, F.col("prediction"), "predictions")
     named = F.explode(F.map_from_arrays(F.lit(list(learners)), "predictions")).alias("model", "prediction")

@@ -10,7 +10,7 @@ _KEPT = f"""
     )
 """
 
-SPLIT_LISTINGS = f"{_KEPT} FROM kept"
+SPLIT_LISTINGS = f"{_KEPT} SELECT * EXCLUDE (rental_price_per_day) FROM kept"
 
 CAR_FILTER_FUNNEL = """
     WITH judged AS (

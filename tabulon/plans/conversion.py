@@ -19,6 +19,7 @@ from tabulon.learning.problems import Problem, TableModel, as_binary
 from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest
 from tabulon.operators.correlation import correlation_matrix
 from tabulon.operators.distributions import class_conditional_distribution, shares
+from tabulon.operators.joins import once_per_distinct
 from tabulon.operators.sampling import split_random, with_folds
 from tabulon.runtime import map_concurrently, materialize, run_concurrently, spread
 from tabulon.sources.delimited import read_csv
@@ -51,7 +52,7 @@ def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_visits(visits: DataFrame, held_out: Sequence[str] = ("test",)) -> DataFrame:
     """The usable visits, with a tenth of each class in each ``held_out`` split and the rest in train."""
-    return spread(split_random(visits.where(USABLE), "visit_id", dict.fromkeys(held_out, TEST_SHARE), "converted"))
+    return split_random(visits.where(USABLE), "visit_id", dict.fromkeys(held_out, TEST_SHARE), "converted")
 
 
 def unlabelled(visits: DataFrame) -> DataFrame:
@@ -130,11 +131,10 @@ def conversion_train_and_submit(spark: SparkSession, data_dir: str, output_dir:
 
 def fit_baseline(visits: DataFrame, splits: Sequence[Sequence[str]]) -> list[TableModel]:
     """The page-count model fitted to each choice of splits; all use the train rows' fill and scale."""
-    preparation = PAGES_ONLY.preparation(train_rows(visits), INDICATORS)
-    examples = PAGES_ONLY.examples(visits, preparation, ["split"])
+    preparation, examples = PAGES_ONLY.prepare(visits, INDICATORS, split="split")
 
     def fit(chosen: Sequence[str]) -> TableModel:
-        return TableModel(preparation, Logistic(tolerance=1e-12).fit(examples.where(F.col("split").isin(*chosen))))
+        return TableModel(preparation, Logistic(tolerance=1e-18).fit(examples.where(F.col("split").isin(*chosen))))
 
     return map_concurrently(visits.sparkSession, fit, splits)
 
@@ -229,7 +229,7 @@ def _scored(
     spark: SparkSession, data_dir: str, learner: Learner, recipe: Recipe, problem: Problem = CONVERSION
 ) -> DataFrame:
     visits = split_visits(read_visits(spark, data_dir))
-    return problem.fit(train_rows(visits), learner, recipe).transform(visits)
+    return problem.fit(train_rows(visits), learner, recipe).transform_distinct(visits)
 
 
 def _probabilities(spark: SparkSession, data_dir: str, learner: Learner, recipe: Recipe) -> DataFrame:
@@ -240,7 +240,12 @@ def _side_by_side(spark: SparkSession, data_dir: str, learners: Sequence[Learner
     """The visits with ``scores``: each learner's probability of conversion."""
     visits = split_visits(read_visits(spark, data_dir))
     panel = CONVERSION.fit(train_rows(visits), Voting(learners), recipe)
-    return with_outputs(panel.preparation.transform(visits), panel.model.members, F.col("probability")[1], "scores")
+
+    def score(features: DataFrame) -> DataFrame:
+        prepared = panel.preparation.transform(features)
+        return with_outputs(prepared, panel.model.members, F.col("probability")[1], "scores").drop("features")
+
+    return once_per_distinct(visits, panel.preparation.sources, score)
 
 
 def _submit(output: JobOutput, scored: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def _prepared_listings(output: JobOutput, data_dir: str, recipe: Recipe) -> Data
     listings = spread(split_random(priced, "car_id", {"test": TEST_SHARE}))
     preparation = PRICING.preparation(listings.where("split = 'train'"), recipe)
     save_model(output.spark, preparation, output.path("preparation"))
-    output.report("feature_names", preparation.feature_names)
+    output.report("feature_names", [feature.name for feature in preparation.features])
     output.table("vectors", preparation.transform(listings).select("car_id", "split", "features"))
     entries = preparation.entries(listings, ["car_id", "split"])
     return entries.select("car_id", "input_column", "split", "feature", "value")

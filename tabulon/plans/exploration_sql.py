@@ -102,3 +102,9 @@ FEATURES_MINMAX_PRESET = f"""{_SPLIT_CELLS},
     UNION ALL
     SELECT car_id, column_name, split, column_name || '_' || encoded[place], (place IS NOT NULL)::INT FROM placed
 """
+
+SORTED_PAGE = f"""
+    SELECT row_number() OVER (ORDER BY {PRICE} DESC NULLS LAST, mileage NULLS LAST, car_id) - 1 AS row_position,
+           car_id, model_key, mileage, {PRICE}
+    FROM car_listings QUALIFY row_position BETWEEN 100 AND 1099
+"""

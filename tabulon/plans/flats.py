@@ -78,24 +78,27 @@ def size_rules() -> dict[str, Column]:
     }
 
 
-def distinct_sales(deeds: DataFrame) -> DataFrame:
-    """The flat sales with numbers parsed and an ``address``. Of lines that say the same, the first stays."""
+def sale_fields() -> dict[str, Column]:
+    """What a register line says about its sale. A number that is missing or unreadable is 0."""
 
     def number(name: str) -> Column:
         return parse_number(name, decimal=",", default=0)
 
-    return (
-        deeds.where(passes_all(line_rules()))
-        .groupBy(
-            "nature_mutation",
-            "type_local",
-            number("valeur_fonciere").alias("price"),
-            F.coalesce(number("nombre_pieces_principales").try_cast("int"), F.lit(0)).alias("rooms"),
-            sum_with_fallback([number(lot) for lot in LOT_AREAS], number("surface_reelle_bati")).alias("surface"),
-            concat_fields([*ADDRESS_PARTS, F.lit(f"{TOWN} {COUNTRY}")]).alias("address"),
-        )
-        .agg(F.min(F.col("line_id").cast("bigint")).alias("line_id"))
-    )
+    return {
+        "nature_mutation": F.col("nature_mutation"),
+        "type_local": F.col("type_local"),
+        "price": number("valeur_fonciere"),
+        "rooms": F.coalesce(number("nombre_pieces_principales").try_cast("int"), F.lit(0)),
+        "surface": sum_with_fallback([number(lot) for lot in LOT_AREAS], number("surface_reelle_bati")),
+        "address": concat_fields([*ADDRESS_PARTS, F.lit(f"{TOWN} {COUNTRY}")]),
+    }
+
+
+def ordinary_sales(deeds: DataFrame) -> DataFrame:
+    """The sales of flats of ordinary size. Of lines that say the same, whatever their date, the first stays."""
+    fields = (value.alias(name) for name, value in sale_fields().items())
+    once = deeds.where(passes_all(line_rules())).groupBy(*fields).agg(F.min("line_id").alias("line_id"))
+    return once.where(passes_all(size_rules()))
 
 
 def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,21 +109,28 @@ def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data set, built from the stored register: ordinary flat sales with their positions."""
-    ordinary = distinct_sales(_deeds(spark, data_dir)).where(passes_all(size_rules()))
+    ordinary = ordinary_sales(_deeds(spark, data_dir))
     located = lookup_join(ordinary, read_gazetteer(spark, data_dir).dropna(), "address", drop_unresolved=True)
     return materialize(located.select(SALE_COLUMNS))
 
 
 def sales_with_funnel(deeds: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The data set, and the rows before and after each of the rules that lead to it."""
-    later_rules = {"repeats": F.lit(True), **size_rules(), "located": F.isnotnull("latitude")}
-    sales, left = materialize_measured(
-        lookup_join(distinct_sales(deeds), gazetteer.dropna(), "address"),
-        **dict(zip(later_rules, survivor_counts(later_rules))),
-    )
-    counts = F.array(F.count("*"), *survivor_counts(line_rules()), *(F.lit(left[rule]) for rule in later_rules))
-    funnel = funnel_steps(deeds.agg(counts.alias("counts")), [*line_rules(), *later_rules])
-    return sales.where(passes_all(later_rules)).select(SALE_COLUMNS), funnel
+    """The data set, and the rows before and after each of its rules, from a single read of the register.
+
+    Lines that are no flat sale are reduced to a count per failed rule before anything is shuffled.
+    """
+    on_lines = {f"is_{name}": rule for name, rule in line_rules().items()}
+    is_sale = passes_all(on_lines)
+    keys = on_lines | {name: F.when(is_sale, value) for name, value in sale_fields().items()}
+    grouped = deeds.groupBy(*(value.alias(name) for name, value in keys.items()))
+    once = grouped.agg(F.min(F.col("line_id").cast("bigint")).alias("line_id"), F.count("*").alias("lines"))
+    judged = materialize(lookup_join(once, gazetteer.dropna(), "address"))
+
+    early = {name: F.col(f"is_{name}") for name in line_rules()}
+    late = {"repeats": passes_all(early), **size_rules(), "located": F.isnotnull("latitude")}
+    counts = [*survivor_counts(early, F.col("lines")), *survivor_counts(late)[1:]]
+    funnel = funnel_steps(judged.agg(F.array(*counts).alias("counts")), [*early, *late])
+    return judged.where(passes_all(late)).select(SALE_COLUMNS), funnel
 
 
 def build_from_archives(spark: SparkSession, folder: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +139,7 @@ def build_from_archives(spark: SparkSession, folder: str, data_dir: str, output_
     Publishes ``sales`` as CSV and reports the rows left after each rule.
     """
     output = JobOutput(spark, "property_dataset_build", output_dir)
-    deeds = materialize(read_zipped_csv(spark, folder, REGISTER_COLUMNS, REGISTER_DIALECT))
+    deeds = read_zipped_csv(spark, folder, REGISTER_COLUMNS, REGISTER_DIALECT)
     sales, funnel = sales_with_funnel(deeds, read_gazetteer(spark, data_dir))
     output.report("funnel", funnel)
     output.csv("sales", sales)
@@ -150,7 +160,7 @@ def property_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sale addresses that still lack coordinates, so that each is looked up only once."""
-    sales = distinct_sales(_deeds(spark, data_dir)).where(passes_all(size_rules())).dropna(subset="address")
+    sales = ordinary_sales(_deeds(spark, data_dir)).dropna(subset="address")
     addresses = sales.groupBy("address").agg(F.count("*").alias("deeds"), F.min("line_id").alias("first_line_id"))
     answers = read_gazetteer(spark, data_dir).withColumn("reason", F.lit("unresolved"))
     lacking = lookup_join(addresses, answers, "address").where("latitude IS NULL OR longitude IS NULL")

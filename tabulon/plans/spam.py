@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import finite
 from tabulon.learning.base import Examples
-from tabulon.learning.encoders import HashedWordEncoder, TextEncoder, embed_text
+from tabulon.learning.encoders import TextEncoder, WordVectorEncoder, embed_text
 from tabulon.learning.linear import Logistic
 from tabulon.learning.metrics import binary_scores, probability_scores
 from tabulon.learning.problems import as_binary
@@ -36,7 +36,7 @@ def spam_detector(spark: SparkSession, data_dir: str, output_dir: str | None = N
     sizes = class_sizes(train, "label")
     weights = balanced_weights(sizes)
     output.report("classes", [dict(label=own, share=n / sum(sizes.values()), weight=weights[own]) for own, n in sorted(sizes.items())])
-    model = fit_word_classifier(train, messages.where("split = 'validation'"), weights)
+    model = fit_word_classifier(train, weights)
     save_model(spark, model, output.path("model"))
     return _reported(output, model.transform(messages))
 
@@ -55,28 +55,29 @@ def spam_resumed_training(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def message_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder = HashedWordEncoder()
+    spark: SparkSession, data_dir: str, encoder: TextEncoder | str, output_dir: str | None = None
 ) -> DataFrame:
     """One pooled vector per whole message from a frozen encoder, stored as the table ``embeddings``.
 
-    Pass an ``OnnxEncoder`` to use a pretrained model; the default needs no weights.
+    ``encoder`` is an encoder, such as an ``OnnxEncoder``, or the path of a Parquet table of word vectors.
     """
-    embedded = spread(read_messages(spark, data_dir)).select(KEY, "label", embed_text("message", encoder).alias("embedding"))
+    embedded = spread(read_messages(spark, data_dir)).select(KEY, "label", embed_text("message", _loaded(spark, encoder)).alias("embedding"))
     return JobOutput(spark, "message_embeddings", output_dir).table("embeddings", embedded)
 
 
 def spam_encoder_detector(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder = HashedWordEncoder()
+    spark: SparkSession, data_dir: str, encoder: TextEncoder | str, output_dir: str | None = None
 ) -> DataFrame:
     """Every message's spam probability, from one sigmoid unit on a frozen encoder's vectors.
 
     Messages are encoded once. The unit learns from class-balanced train rows and is saved between stages.
     """
     output = JobOutput(spark, "spam_encoder_detector", output_dir)
-    embedded = message_embeddings(spark, data_dir, output.folder, encoder)
+    encoder = _loaded(spark, encoder)
+    embedded = message_embeddings(spark, data_dir, encoder, output.folder)
     messages = split_in_three(embedded.withColumnRenamed("embedding", "features"))
-    rows = materialize(with_balanced_train(messages.where("split != 'test'")).hint("rebalance"))
-    unit = _stage_by_stage(StagedTraining(output.path("stages"), rate=0.3, alpha=1e-4), rows, encoder.width)
+    rows = materialize(with_balanced_train(messages.where("split != 'test'")))
+    unit = _stage_by_stage(StagedTraining(output.path("stages"), rate=0.2, alpha=1e-4), rows, encoder.width)
     output.report("learning_curve", literal_table(spark, unit.curve, CURVE_SCHEMA))
     return _reported(output, unit.transform(messages))
 
@@ -92,10 +93,14 @@ def embedding_classifier(spark: SparkSession, data_dir: str, positive_label: int
         F.col("embedding").cast("array<double>").alias("features"),
     )
     train = vectors.where("split = 'train'").selectExpr("features", "CAST(target AS double) AS label")
-    model = Logistic(alpha=0.0, balanced=True, tolerance=1e-5).fit(Examples.merged(train, [0] * width, 2))
+    model = Logistic(alpha=0.0, balanced=True, tolerance=1e-3).fit(Examples.merged(train, [0] * width, 2))
     return as_binary(model.transform(vectors)).drop("features")
 
 
+def _loaded(spark: SparkSession, encoder: TextEncoder | str) -> TextEncoder:
+    return WordVectorEncoder.from_table(spark.read.parquet(encoder)) if isinstance(encoder, str) else encoder
+
+
 def _stage_by_stage(training: StagedTraining, rows: DataFrame, width: int) -> SigmoidUnit:
     """Run each stage as a run of its own, which knows only what the one before has saved."""
     for epoch in training.stages:

@@ -47,8 +47,7 @@ def prepare_reports(reports: DataFrame, output: JobOutput) -> DataFrame:
         reports.withColumn("date", parse_date("week_date", "dd-MM-yyyy")).withColumn(
             "holiday_flag", F.coalesce("holiday_flag", is_federal_holiday("date").cast("double"))
         ),
-        read=F.count("*"),
-        **dict(zip(rules, survivor_counts(rules))),
+        **dict(zip(["read", *rules], survivor_counts(rules))),
     )
     usual, ranges = sigma_filter(parsed.where(passes_all(rules)), ECONOMY)
     dated = usual.withColumns(calendar_parts("date", *CALENDAR, "weekday"))
@@ -115,7 +114,7 @@ def store_sales_ridge_grid(
     reports = store_sales_prepare(spark, data_dir)
     preparation, validation = _ridge_validation(reports)
     test_rows = preparation.transform(reports.where("split = 'test'"))
-    (test,) = cohort_moments(test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), len(preparation.arities))
+    (test,) = cohort_moments(test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), len(preparation.features))
     folds = FOLD_COUNTS[first_best(validation.scores(count, DEFAULT_ALPHA).mean for count in FOLD_COUNTS)]
     rows = []
     for hundredths in sorted(alpha_hundredths):
@@ -145,4 +144,4 @@ def _train(reports: DataFrame) -> DataFrame:
 def _ridge_validation(reports: DataFrame) -> tuple[Preparation, RidgeValidation]:
     preparation = SALES.preparation(_train(reports), CONTRASTS)
     rows = preparation.transform(_train(reports)).withColumnRenamed("weekly_sales", "label")
-    return preparation, RidgeValidation(rows, "report_id", len(preparation.arities), FOLD_COUNTS)
+    return preparation, RidgeValidation(rows, "report_id", len(preparation.features), FOLD_COUNTS)

@@ -118,3 +118,61 @@ def logistic_probabilities(x: np.ndarray, y: np.ndarray, fitted: np.ndarray, alp
         curvature = (x[fitted].T * p * (1 - p)) @ x[fitted] + np.diag(penalty)
         weights -= np.linalg.pinv(curvature) @ (x[fitted].T @ (p - y[fitted]) + penalty * weights)
     return 1 / (1 + np.exp(-x @ weights))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def to_pandas(df: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    """All rows, sorted by the given columns."""
+    table = df.toArrow() if isinstance(df, DataFrame) else df
+    return table.to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def brute_force_dbscan(keys: np.ndarray, points: np.ndarray, eps: float, min_points: int) -> list[tuple]:
+    """Each key with whether it is core and its cluster, from all pairs of points."""
+    x, y = np.rint(points.T * 1e6).astype(np.int64)
+    near = [np.flatnonzero(np.abs(x - a) + np.abs(y - b) <= round(eps * 1e6)).astype(np.int32) for a, b in zip(x, y)]
+    is_core = np.array([len(own) >= min_points for own in near])
+    cluster = np.full(len(keys), -1)
+    for start in np.argsort(keys):
+        waiting = [start] if is_core[start] and cluster[start] < 0 else []
+        while waiting:
+            around = near[waiting.pop()]
+            new = around[cluster[around] < 0]
+            cluster[new] = keys[start]
+            waiting += list(new[is_core[new]])
+    return list(zip(keys.tolist(), is_core.tolist(), cluster.tolist()))
+
+
+def assert_settled(points: np.ndarray, centres: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, float]:
+    """Check that centres are ordered, non-empty and near their members' means; return the zones and the cost."""
+    assert centres.tolist() == sorted(centres.tolist())
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    zone, cost = distances.argmin(axis=1), distances.min(axis=1).sum()
+    assert np.bincount(zone, minlength=len(centres)).tolist() == list(sizes) and min(sizes) > 0
+    gain = sum(size * ((points[zone == at] - centres[at]).mean(axis=0) ** 2).sum() for at, size in enumerate(sizes))
+    assert gain <= 0.01 * cost
+    return zone, cost
+
+
+def brute_force_silhouette(points: np.ndarray, zone: np.ndarray, measured: Iterable[int]) -> float:
+    """The mean silhouette of the ``measured`` points, each against all points."""
+    sizes, scores = np.bincount(zone), []
+    for at in measured:
+        sums = np.bincount(zone, np.hypot(*(points - points[at]).T))
+        inside, outside = sums[zone[at]] / max(sizes[zone[at]] - 1, 1), np.delete(sums / sizes, zone[at]).min()
+        scores.append((outside - inside) / max(inside, outside) if sizes[zone[at]] > 1 else 0)
+    return np.mean(scores)
+
+
+def valid_request(body: str | None, fields: dict[str, str]) -> dict | None:
+    """The JSON object, if it has every declared field with the declared type."""
+    allowed = {"string": (str,), "double": (int, float), "boolean": (bool,)}
+    try:
+        sent = json.loads(body)
+        return sent if all(type(sent[name]) in allowed[kind] for name, kind in fields.items()) else None
+    except (TypeError, KeyError, ValueError):
+        return None
