@@ -51,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tabulon", description="Run a job, or list the jobs if none is named.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("arguments", nargs="*", metavar="name=value", help="the job's arguments, such as data_dir=...")
-    parser.add_argument("--result", metavar="PATH", help="store the result as a new Parquet table instead of showing it")
+    parser.add_argument(
+        "--result", metavar="PATH", help="store the result as a new Parquet table instead of showing it"
+    )
     options = parser.parse_args(argv)
     if not options.job:
         for name, job in sorted(jobs.items()):

@@ -43,6 +43,11 @@ def argmax(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)) - 1
 
 
+def vote_shares(votes: Column, classes: int) -> Column:
+    """For each class from 0, the share of the votes that name it."""
+    return F.transform(doubles(range(classes)), lambda own: F.size(F.filter(votes, lambda v: v == own)) / F.size(votes))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Inside a task: an Arrow column of equally long arrays as a matrix."""
     flat = np.asarray(pc.list_flatten(vectors))

@@ -39,7 +39,9 @@ class Fitted(Model):
 
 def with_probabilities(df: DataFrame, probability: Column) -> DataFrame:
     """Add the class probabilities and the most probable class, the lowest on ties."""
-    return df.withColumn("probability", probability).withColumn("prediction", argmax(F.col("probability")).cast("double"))
+    return df.withColumn("probability", probability).withColumn(
+        "prediction", argmax(F.col("probability")).cast("double")
+    )
 
 
 @dataclass(frozen=True)
@@ -106,28 +108,42 @@ class Examples:
         """The rows over enough tasks for a learner that fits that many models in each pass."""
         return laid_out(self.rows, self.stored_rows, self.width, models)
 
-    def unmerged(self, models: int = 1) -> DataFrame:
+    def in_bundles(self, most: int) -> Examples:
+        """Each stored row's copies dealt into at most ``most`` bundles of nearly equal, whole weights."""
+        bundle = F.explode(F.sequence(F.lit(0), F.least(F.ceil("weight"), F.lit(most)) - 1))
+        dealt = self.rows.where("weight > 0").withColumn("bundle", bundle)
+        return replace(self, rows=dealt.withColumn("weight", F.expr(f"double(ceil((weight - bundle) / {most}))")))
+
+    def unmerged(self) -> DataFrame:
         """One row per original row, told apart by ``copy``, for learners that resample or take no weights.
 
         A row's copies are dealt out in short runs, so a very common one does not land in one task.
         """
         runs = self.rows.where("weight >= 1").selectExpr(
-            "features", "label", "weight", f"explode(sequence(0, CAST(weight AS bigint) - 1, {_COPIES_PER_RUN})) AS run",
+            "*",
+            f"explode(sequence(0, CAST(weight AS bigint) - 1, {_COPIES_PER_RUN})) AS run",
             "xxhash64(*) AS origin",
         )
         copies = f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, CAST(weight AS bigint)) - 1)) AS copy"
-        each = laid_out(runs, int(self.size), self.width, models).selectExpr("features", "label", "origin", copies)
+        each = laid_out(runs, int(self.size), self.width).selectExpr("features", "label", "origin", copies)
         return each.selectExpr("features", "label", "1D AS weight", "xxhash64(origin, copy) AS copy")
 
 
 def laid_out(rows: DataFrame, count: int, width: int, models: int = 1) -> DataFrame:
     """The rows in partitions sized for ``count`` vectors, in an order that depends on their values alone.
 
-    The more ``models`` a pass serves, the fewer rows make a task worth starting.
+    The more ``models`` a pass serves, the fewer rows make a task worth starting. Like rows are kept
+    together, since trees are walked a third faster when consecutive rows take the same branches.
     """
-    tasks = task_count(rows.sparkSession, count, _FEWEST_ROWS_PER_TASK // min(1 + models // 10, 20), _MOST_NUMBERS_PER_TASK // max(width, 8))
+    tasks = task_count(
+        rows.sparkSession,
+        count,
+        _FEWEST_ROWS_PER_TASK // min(1 + models // 10, 20),
+        _MOST_NUMBERS_PER_TASK // max(width, 8),
+    )
     shuffled = F.xxhash64(*columns(rows.columns))
-    return rows.repartition(tasks, shuffled).sortWithinPartitions(shuffled)
+    alike = [name for name in ("label", "features") if name in rows.columns]
+    return rows.repartition(tasks, shuffled).sortWithinPartitions(*alike, shuffled)
 
 
 class Learner(ABC):

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import columns, seeded_uniform
-from tabulon.functions.vectors import doubles, total
+from tabulon.functions.vectors import doubles, total, vote_shares
 from tabulon.learning.base import Examples, Fitted, Learner, with_probabilities
 from tabulon.operators.ordering import union_all
 from tabulon.runtime import map_concurrently
@@ -37,10 +37,7 @@ class VotingModel(Fitted):
         voted, votes = with_outputs(df, self.members, F.col("prediction"), "votes"), F.col("votes")
         if not self.classes:
             return voted.withColumn("prediction", total(votes) / len(self.members))
-        shares = F.transform(
-            doubles(range(self.classes)), lambda label: F.size(F.filter(votes, lambda vote: vote == label)) / F.size(votes)
-        )
-        return with_probabilities(voted, shares)
+        return with_probabilities(voted, vote_shares(votes, self.classes))
 
 
 @dataclass(frozen=True)

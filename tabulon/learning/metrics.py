@@ -36,7 +36,9 @@ def regression_scores(scored: DataFrame, by: Sequence[str] = (), features: Colum
     n, unexplained = F.col("n"), F.try_divide("mse", "variance")
     r2, adjusted = 1 - unexplained, 1 - unexplained * F.try_divide(n - 1, n - features - 1)
     return summed.select(
-        *columns(by), n, F.sqrt("mse").alias("rmse"), _denoised(r2).alias("r2"), _denoised(adjusted).alias("adjusted_r2")
+        *columns(by), n, F.sqrt("mse").alias("rmse"), _denoised(r2).alias("r2"), _denoised(adjusted).alias(
+            "adjusted_r2"
+        )
     )
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns
 from tabulon.learning.base import Examples, Fitted, Learner, laid_out
 from tabulon.learning.metrics import scores_for
 from tabulon.learning.preparation import Preparation, Recipe, fit_preparation
-from tabulon.operators.joins import once_per_distinct
+from tabulon.operators.summaries import once_per_distinct
 from tabulon.runtime import materialize, materialize_counted
 
 
@@ -63,7 +63,10 @@ class Problem:
         them, only its train rows shape the preparation.
         """
         added = {"label": column(self.target).cast("double"), **tags}
-        keys = [*columns([*self.numbers, *self.categories]), *(column(own).alias(f"_{name}") for name, own in added.items())]
+        keys = [
+            *columns([*self.numbers, *self.categories]),
+            *(column(own).alias(f"_{name}") for name, own in added.items()),
+        ]
         merged, count = materialize_counted(df.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight")))
         train = merged.where("_split = 'train'") if "split" in tags else merged
         preparation = fit_preparation(train, self.numbers, self.categories, recipe, copies="_weight")

@@ -14,6 +14,8 @@ from tabulon.learning.ensembles import fit_one_against_rest
 from tabulon.learning.mllib import MllibModel, fit_mllib
 from tabulon.runtime import materialize
 
+RESAMPLED_BUNDLES = 8
+
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
@@ -49,6 +51,7 @@ class DecisionTree(Learner):
 class RandomForest(DecisionTree):
     """The mean of ``trees`` trees that each see a resample and, at each split, a subset of the features.
 
+    The copies of a common row are resampled in a few bundles, so the cost grows with the distinct rows only.
     Without ``resample`` every tree grows on all rows and only the choice of features is random.
     """
 
@@ -58,11 +61,14 @@ class RandomForest(DecisionTree):
 
     def _fit(self, examples: Examples) -> Fitted:
         kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-        settings = self._settings(examples)
-        if self.resample:
-            settings |= {"minWeightFractionPerNode": 0.0, "minInstancesPerNode": self.min_leaf}
-        rows = materialize(examples.unmerged(self.trees) if self.resample else examples.for_models(self.trees))
-        forest = kind(numTrees=self.trees, bootstrap=self.resample, featureSubsetStrategy=self.features_per_split, **settings)
+        drawn_from = examples.in_bundles(RESAMPLED_BUNDLES) if self.resample else examples
+        rows = materialize(drawn_from.for_models(self.trees))
+        forest = kind(
+            numTrees=self.trees,
+            bootstrap=self.resample,
+            featureSubsetStrategy=self.features_per_split,
+            **self._settings(examples),
+        )
         return fit_mllib(forest, examples, rows, self._arities(examples))
 
 

@@ -34,7 +34,9 @@ def fit_word_classifier(
     if len(class_weights) < 2 or train.where("size(words) > 0").isEmpty():
         classes = class_weights or (0, 1)
         return ConstantModel(0, shares=[(label in classes) / len(classes) for label in (0, 1)])
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True).fit(train)
+    vocabulary = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True
+    ).fit(train)
     weighted = vocabulary.transform(train).withColumn("weight", per_stratum("label", class_weights))
     estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, tol=1e-4)
     return WordClassifier(vocabulary, without_summary(estimator.fit(weighted)))

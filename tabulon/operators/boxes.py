@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns
 from tabulon.operators.blocks import BLOCK_ROWS, meet_in_blocks
-from tabulon.runtime import join_side
+from tabulon.operators.summaries import COPIES, join_back
 
 _BILLION = 1e9
 
@@ -71,13 +71,13 @@ def box_sums(
         .groupBy(*columns(position))
         .agg(*(F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()))
     )
-    probes = subjects.select(*columns(position)).dropna().distinct()
+    probes = subjects.dropna(subset=position).groupBy(*columns(position)).agg(F.count("*").alias(COPIES))
     sums = sums_around(probes, sites, box, list(parts), block_rows=block_rows)
     totals = {
         name: F.coalesce((column(f"{name}_units") * _BILLION + column(f"{name}_billionths")) / _BILLION, F.lit(0.0))
         for name in amounts
     }
-    return subjects.join(join_side(sums), position, "left").withColumns(totals).drop(*parts)
+    return join_back(subjects, sums, position, "left").withColumns(totals).drop(*parts)
 
 
 def sums_around(
@@ -86,7 +86,7 @@ def sums_around(
     box: Box,
     amounts: Sequence[str],
     by: Sequence[str] = (),
-    span: int = 8,
+    span: int = 4,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For distinct ``probes``, the sums of the ``amounts`` of their group's sites within the box.

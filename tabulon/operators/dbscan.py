@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import column, columns, constant, group_key, holds
 from tabulon.operators.boxes import Box, sums_around
 from tabulon.operators.components import connected_components
+from tabulon.operators.summaries import COPIES, join_back
 from tabulon.runtime import broadcast_if_small, join_side, materialize, materialize_counted
 
 NOISE = -1
@@ -45,20 +46,23 @@ def dbscan(
         turned.groupBy(*_SITE).agg(F.count("*").alias("n"), F.min(column(key)).alias("first")).withColumns(cell)
     ).where("_u IS NOT NULL")
 
-    judged = _find_cores(sites, reach, min_points)
-    core_cells, cell_count = _link_cells(_rims(judged.where("core")), reach)
-    exceptions = _borders(judged.where("NOT core"), core_cells, reach).unionByName(
-        judged.where("core AND NOT dense").select(*_SITE, F.col("core").alias("_core")), allowMissingColumns=True
+    cells, judged = _find_cores(sites, reach, min_points)
+    core_cells = _link_cells(_rims(judged.where("core")), reach)
+    cell_labels = core_cells.join(cells, _CELL).selectExpr(
+        *_CELL, "dense AS _dense", "cluster AS _cluster", f"own AS {COPIES}"
     )
-    cell_labels = core_cells.selectExpr(*_CELL, "dense AS _dense", "cluster AS _cluster")
+    sparse_cores = judged.where("core AND NOT dense").select(*_SITE, F.col("core").alias("_core"))
+    site_labels = _borders(judged.where("NOT core"), core_cells, reach).unionByName(
+        sparse_cores, allowMissingColumns=True
+    )
+
+    # A hot site lies in a dense cell and needs no label of its own, so its rows are scattered by their keys.
+    in_cells = join_back(turned.withColumns(cell), cell_labels, _CELL, "left")
+    scattered = in_cells.withColumn("_salt", F.when(F.col("_dense"), column(key)).otherwise(0))
+    labelled = scattered.join(join_side(site_labels.withColumn("_salt", F.lit(0))), [*_SITE, "_salt"], "left")
     is_core = holds(F.col("_dense") | F.col("_core"))
     cluster = F.when(is_core, F.col("_cluster")).otherwise(F.coalesce("_border_of", F.lit(NOISE)))
-    return (
-        turned.withColumns(cell)
-        .join(broadcast_if_small(cell_labels, cell_count), _CELL, "left")
-        .join(join_side(exceptions), _SITE, "left")
-        .select(*columns(df.columns), is_core.alias("is_core"), cluster.alias("cluster_id"))
-    )
+    return labelled.select(*columns(df.columns), is_core.alias("is_core"), cluster.alias("cluster_id"))
 
 
 def cluster_summary(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,27 +84,30 @@ def _moved(df: DataFrame, offsets: Sequence[tuple[int, int]]) -> DataFrame:
     return stepping.withColumns({"_i": F.col("_i") + step[0], "_j": F.col("_j") + step[1]})
 
 
-def _find_cores(sites: DataFrame, reach: int, min_points: int) -> DataFrame:
-    """The sites, marked ``core`` or not, and ``dense`` where their cell alone has enough points."""
+def _find_cores(sites: DataFrame, reach: int, min_points: int) -> tuple[DataFrame, DataFrame]:
+    """The cells with their ``own`` points, and the sites marked ``core`` or not.
+
+    A cell is ``dense`` if it has enough points by itself, and ``open`` if only with the cells around it.
+    """
     cells, cell_count = materialize_counted(
         _moved(sites.groupBy(*_CELL).agg(F.sum("n").alias("n")), _AROUND)
         .groupBy(*_CELL)
         .agg(F.expr("sum(IF(step = array(0, 0), n, 0)) AS own"), F.sum("n").alias("around"))
         .where("own > 0")
-        .selectExpr(*_CELL, f"own >= {min_points} AS dense", f"own < {min_points} AND around >= {min_points} AS open")
+        .selectExpr(*_CELL, "own", f"own >= {min_points} AS dense", f"NOT dense AND around >= {min_points} AS open")
     )
-    placed = sites.join(broadcast_if_small(cells, cell_count), _CELL).drop("n")
-    beside_open = broadcast_if_small(_moved(cells.where("open"), _AROUND), cell_count * len(_AROUND))
+    placed = sites.join(broadcast_if_small(cells, cell_count), _CELL).drop("n", "own")
+    beside_open = broadcast_if_small(_moved(cells.where("open"), _AROUND).select(_CELL), cell_count * len(_AROUND))
     counted = sums_around(
         placed.where("open"),
         sites.join(beside_open, _CELL, "left_semi"),
         Box("_u", "_v", reach + 1, reach + 1),
         ["n"],
         by=["_group"],
-        span=32,
+        span=20,
     )
     plain = placed.where("NOT open").withColumn("core", F.col("dense"))
-    return materialize(plain.unionByName(counted.withColumn("core", F.col("n") >= min_points).drop("n")))
+    return cells, materialize(plain.unionByName(counted.withColumn("core", F.col("n") >= min_points).drop("n")))
 
 
 def _rims(cores: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def _rims(cores: DataFrame) -> DataFrame:
     A cell has at most one column of sites per integer step, which bounds the windows and the rim.
     """
     strips = cores.groupBy(*_CELL, "_u").agg(
-        F.min("_v").alias("low"), F.max("_v").alias("high"), F.min("first").alias("first"), F.max("dense").alias("dense")
+        F.min("_v").alias("low"), F.max("_v").alias("high"), F.min("first").alias("first")
     )
     cell = Window.partitionBy(*_CELL)
     low_shows = high_shows = F.lit(False)
@@ -123,19 +130,19 @@ def _rims(cores: DataFrame) -> DataFrame:
     )
     return materialize(
         marked.groupBy(*_CELL).agg(
-            F.min("first").alias("node"), F.max("dense").alias("dense"), F.array_union(lows, highs).alias("rim")
+            F.min("first").alias("node"), F.array_union(lows, highs).alias("rim")
         )
     )
 
 
-def _link_cells(rims: DataFrame, reach: int) -> tuple[DataFrame, int]:
-    """The cells that hold core points, each with its ``cluster``, and their number."""
+def _link_cells(rims: DataFrame, reach: int) -> DataFrame:
+    """The cells that hold core points, each with its ``cluster``."""
     behind = _moved(rims.selectExpr(*_CELL, "node AS a", "rim AS rim_behind"), _AHEAD)
     touching = f"exists(rim_behind, q -> {_rim_reaches('q._u', 'q._v', reach)})"
     edges = behind.join(rims.withColumnRenamed("node", "b"), _CELL).where(touching)
     labels = connected_components(edges, near=[F.col("_group"), F.shiftright("_i", 8), F.shiftright("_j", 8)])
     labelled = rims.join(labels, "node", "left")
-    return materialize_counted(labelled.selectExpr(*_CELL, "dense", "rim", "coalesce(component, node) AS cluster"))
+    return materialize(labelled.selectExpr(*_CELL, "rim", "coalesce(component, node) AS cluster"))
 
 
 def _borders(others: DataFrame, core_cells: DataFrame, reach: int) -> DataFrame:

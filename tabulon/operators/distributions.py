@@ -16,7 +16,8 @@ from tabulon.functions.columns import column, columns, constant, group_fields, g
 from tabulon.functions.numbers import percent
 from tabulon.operators.quantiles import QUARTILES, quantiles
 from tabulon.operators.reshaping import to_long
-from tabulon.runtime import join_side, materialize
+from tabulon.operators.summaries import COPIES, join_back
+from tabulon.runtime import materialize
 from tabulon.sources.tables import literal_table
 
 
@@ -76,9 +77,10 @@ def density_curve(df: DataFrame, value: str, grid: Sequence[float], by: Sequence
     present = df.select(group_key(by).alias("group"), column(value).alias("x")).where("x IS NOT NULL")
     groups = present.groupBy("group").agg(
         F.count("*").alias("n"),
+        F.count("*").alias(COPIES),
         F.when(F.min("x") < F.max("x"), F.stddev_samp("x") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
     )
-    values = present.groupBy("group", "x").count().join(groups.where("bandwidth IS NOT NULL"), "group")
+    values = join_back(present.groupBy("group", "x").count(), groups.where("bandwidth IS NOT NULL"), ["group"])
     distance = (F.col("point") - F.col("x")) / F.col("bandwidth")
     mass = F.sum(F.col("count") * F.exp(-0.5 * distance * distance))
     return (
@@ -116,8 +118,8 @@ def shares(df: DataFrame, of: Sequence[str], within: Sequence[str] = ()) -> Data
     counted = materialize(df.groupBy(*columns([*within, *of])).agg(F.count("*").alias("n")))
     if within:
         keyed = counted.withColumn("_group", group_key(within))
-        totals = keyed.groupBy("_group").agg(F.sum("n").alias("group_n"))
-        counted = keyed.join(join_side(totals), "_group").drop("_group")
+        totals = keyed.groupBy("_group").agg(F.sum("n").alias("group_n"), F.count("*").alias(COPIES))
+        counted = join_back(keyed, totals, ["_group"]).drop("_group")
     else:
         counted = counted.withColumn("group_n", F.lit(counted.agg(F.sum("n")).first()[0]).cast("bigint"))
     return counted.withColumn("share_pct", percent(F.col("n"), F.col("group_n")))

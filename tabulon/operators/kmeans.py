@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns, constant, group_fields, group_key
 from tabulon.operators.ordering import union_all
-from tabulon.runtime import join_side, materialize, materialize_measured
+from tabulon.operators.summaries import COPIES, join_back
+from tabulon.runtime import materialize, materialize_measured
 
 RESTARTS = 4
 MAX_PASSES = 200
@@ -86,7 +87,7 @@ class Zoning:
         return summaries.select(*group_fields("_group", self.by), "k", silhouette("summary").alias("silhouette"))
 
     def _centres(self, *extra: Column) -> DataFrame:
-        return self.layouts.select("_group", "k", F.col("zones.x").alias("_xs"), F.col("zones.y").alias("_ys"), *extra)
+        return self.layouts.select(*_centres("zones"), *extra)
 
 
 def kmeans(
@@ -107,7 +108,7 @@ def kmeans(
         settled.append(layouts.where("settled"))
         if not measured["moving"]:
             return Zoning(x, y, by, max(ks), sites, union_all(settled))
-        centres = layouts.where("NOT settled").selectExpr("_group", "k", "moved.x AS _xs", "moved.y AS _ys")
+        centres = layouts.where("NOT settled").select(*_centres("moved"))
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
@@ -116,11 +117,16 @@ def _located(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     return placed.where(F.abs(F.col("_x") + F.col("_y")) < float("inf"))
 
 
+def _centres(which: str) -> list[Column]:
+    """What a pass needs of a layout, with the centres of its ``zones`` or the ``moved`` ones."""
+    return list(map(F.expr, ["_group", "k", f"{which}.x AS _xs", f"{which}.y AS _ys", f"group_size AS {COPIES}"]))
+
+
 def _beside_group(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each row beside its group's few rows of ``per_group``. With a single group they become a literal."""
     if by:
-        return df.join(join_side(per_group), "_group")
-    few = per_group.drop("_group")
+        return join_back(df, per_group, ["_group"], width=32)
+    few = per_group.drop("_group", COPIES)
     records = constant([row.asDict() for row in few.collect()], f"array<{few.schema.simpleString()}>")
     return df.select("*", F.inline(records))
 
@@ -142,6 +148,7 @@ def _first_centres(sites: DataFrame, ks: Sequence[int], by: Sequence[str], seed:
     frames = sites.groupBy("_group").agg(
         *(F.percentile_approx(axis, [0.25, 0.5, 0.75], 1000).alias(f"{axis}q") for axis in ("_x", "_y")),
         F.expr("greatest(max(_x) - min(_x), max(_y) - min(_y)) AS _extent"),
+        F.count("*").alias(COPIES),
     )
     unit = F.expr("coalesce(nullif(greatest(_xq[2] - _xq[0], _yq[2] - _yq[0]), 0), _extent)")
     middle = (F.expr(f"least(greatest(sum(n * {a}) / sum(n), min({a})), max({a}))") for a in ("_x", "_y"))
@@ -152,10 +159,10 @@ def _first_centres(sites: DataFrame, ks: Sequence[int], by: Sequence[str], seed:
         .withColumn("k", F.explode(constant(list(ks), "array<int>")))
     )
 
-    @F.pandas_udf("_xs array<double>, _ys array<double>")
+    @F.pandas_udf(f"_xs array<double>, _ys array<double>, {COPIES} bigint")
     def best_start(summaries: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        starts = (_best_start(summary.reshape(-1, 3), k, seed) for summary, k in zip(summaries, sizes))
-        return pd.DataFrame([tuple(start.T) for start in starts], columns=["_xs", "_ys"])
+        grids = (summary.reshape(-1, 3) for summary in summaries)
+        return pd.DataFrame([(*_best_start(grid, k, seed).T, int(grid[:, 2].sum())) for grid, k in zip(grids, sizes)])
 
     started = _one_summary_each(cells, ["_group", "k"]).withColumn("start", best_start("summary", "k"))
     return started.select("_group", "k", "start.*")

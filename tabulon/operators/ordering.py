@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns, constant, group_key
-from tabulon.runtime import join_side, materialize
+from tabulon.operators.summaries import COPIES, join_back
+from tabulon.runtime import materialize
 
 # Pages that end within this many rows are merged from the best rows of each partition.
-SHALLOW_PAGE_END = 100_000
+SHALLOW_PAGE_END = 10_000
 
 Order = Sequence[str | Column]
 
@@ -50,9 +51,9 @@ def with_position(
         return numbered.withColumn(size, F.lit(total).cast("bigint")) if size else numbered
 
     keyed = numbered.withColumn("_group", group_key(by))
-    groups = keyed.groupBy("_group").agg(F.min(name).alias("_start"), F.count("*").alias(size or "_size"))
-    joined = keyed.join(join_side(groups), "_group")
-    return joined.withColumn(name, F.col(name) - F.col("_start")).drop("_group", "_start", "_size")
+    groups = keyed.groupBy("_group").agg(F.min(name).alias("_start"), F.count("*").alias(COPIES))
+    joined = join_back(keyed, groups.withColumn(size, F.col(COPIES)) if size else groups, ["_group"])
+    return joined.withColumn(name, F.col(name) - F.col("_start")).drop("_group", "_start")
 
 
 def with_running_totals(

@@ -18,7 +18,9 @@ from tabulon.operators.reshaping import to_long
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def quantiles(df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
+def quantiles(
+    df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """One row per group that has values, with a column for each named level.
 
     Level p interpolates linearly at position ``p * (n - 1)`` of the sorted non-null values. The column

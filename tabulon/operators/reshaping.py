@@ -26,5 +26,7 @@ def drop_columns_containing(df: DataFrame, fragments: Sequence[str]) -> DataFram
 def to_long(df: DataFrame, names: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as ``column_name`` and ``value``, so that one aggregation serves many columns."""
     cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in names)
-    long = df.select(*columns(keep), F.expr(f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_name, value)"))
+    long = df.select(
+        *columns(keep), F.expr(f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_name, value)")
+    )
     return long.withColumn("column_name", constant(list(names), "array<string>")[F.col("column_name")])

@@ -20,7 +20,7 @@ from tabulon.learning.store import load_model, save_model
 from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest
 from tabulon.operators.cleaning import filter_funnel, passes_all
 from tabulon.operators.correlation import correlation_matrix
-from tabulon.operators.neighbours import nearest_neighbours
+from tabulon.operators.neighbours import mean_label, nearest_neighbours
 from tabulon.operators.requests import validate_requests
 from tabulon.operators.reshaping import to_long
 from tabulon.operators.sampling import split_random, with_folds
@@ -87,7 +87,9 @@ class Quoter:
 
         422 is a body that does not fit the schema, 406 one with an unknown value, and 200 has a prediction.
         """
-        unknown = first_match([(~F.array_contains(constant(self.known[name], "array<string>"), F.col(name)), name) for name in TEXTS])
+        unknown = first_match(
+            [(~F.array_contains(constant(self.known[name], "array<string>"), F.col(name)), name) for name in TEXTS]
+        )
         checked = validate_requests(requests.select("request_id", "body"), "body", REQUEST_FIELDS)
         judged = checked.withColumn("unknown_field", F.when(F.isnull("error"), unknown))
         status = first_match([(F.isnotnull("error"), 422), (F.isnotnull("unknown_field"), 406)], 200)
@@ -116,7 +118,9 @@ def car_price_train(
     preparation, examples = _folded(listings, FOLDS)
     search, baseline, known, _ = run_concurrently(
         spark,
-        lambda: grid_search(grid(BoostedTrees(min_leaf=5, bins=32), depth=depths, rounds=rounds), examples, FOLDS, "r2"),
+        lambda: grid_search(
+            grid(BoostedTrees(min_leaf=5, bins=32), depth=depths, rounds=rounds), examples, FOLDS, "r2"
+        ),
         lambda: PRICING.score_by_split(PRICING.fit(_train(listings), LeastSquares(), INDICATORS).transform(listings)),
         lambda: _known_values(listings),
         lambda: output.report("cleaning", car_filter_funnel(spark, data_dir)),
@@ -178,12 +182,16 @@ def car_price_forest_grid(
     preparation, examples = _folded(listings, FOLDS)
     search = grid_search(grid(RandomForest(bins=32), depth=sorted(depths), trees=sorted(trees)), examples, FOLDS, "r2")
     scored = TableModel(preparation, search.model).transform(listings).select("car_id", "split", "price", "prediction")
-    test_r2 = PRICING.score_by_split(JobOutput(spark, "car_price_forest_grid", output_dir).table("predictions", scored)).get("test")
+    test_r2 = PRICING.score_by_split(
+        JobOutput(spark, "car_price_forest_grid", output_dir).table("predictions", scored)
+    ).get("test")
     rows = [
         (own.depth, own.trees, score.mean, score.fitted_mean, at == search.best, test_r2 if at == search.best else None)
         for at, (own, score) in enumerate(zip(search.candidates, search.scores))
     ]
-    return literal_table(spark, rows, "depth int, trees int, mean_r2 double, mean_fit_r2 double, is_best boolean, test_r2 double")
+    return literal_table(
+        spark, rows, "depth int, trees int, mean_r2 double, mean_fit_r2 double, is_best boolean, test_r2 double"
+    )
 
 
 def car_price_penalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +234,16 @@ def car_price_neighbours_approx(spark: SparkSession, data_dir: str, k: int = 5,
     points = PRICING.preparation(_train(listings), INDICATORS).transform(listings)
     points = points.selectExpr("car_id AS id", "features", "price AS label", "split")
     found = nearest_neighbours(points.where("split = 'test'"), _train(points), k, slack)
-    return found.join(listings.selectExpr("car_id AS id", "price"), "id").selectExpr(
-        *("id AS car_id", "neighbour_rank", "neighbour_id", "distance", "price"),
-        "avg(label) OVER (PARTITION BY id) AS prediction",
+    ranked = found.select(
+        "id", "label", mean_label().alias("prediction"), F.posexplode("neighbours").alias("at", "own")
+    )
+    return ranked.selectExpr(
+        "id AS car_id",
+        "at + 1 AS neighbour_rank",
+        "own.id AS neighbour_id",
+        "own.distance",
+        "label AS price",
+        "prediction",
     )
 
 
@@ -268,9 +283,13 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(power * power + price * price, centre["name"].alias("name"))
 
     guess = F.array_min(F.transform(centres, distance_and_name))["name"]
-    counts = confusion_counts(listings.where(~in_train).select(F.col("car_type").alias("label"), guess.alias("prediction")))
+    counts = confusion_counts(
+        listings.where(~in_train).select(F.col("car_type").alias("label"), guess.alias("prediction"))
+    )
     names = [own["name"] for own in classes]
-    cells = literal_table(spark, zip(names), "label string").withColumn("prediction", F.explode(constant(names, "array<string>")))
+    cells = literal_table(spark, zip(names), "label string").withColumn(
+        "prediction", F.explode(constant(names, "array<string>"))
+    )
     filled = cells.join(counts, ["label", "prediction"], "left").join(class_scores(counts), "label", "left").fillna(0)
     return filled.selectExpr("label AS actual", "prediction AS predicted", "weight AS n", "f1 AS actual_f1")
 

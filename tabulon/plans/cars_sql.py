@@ -14,9 +14,11 @@ SPLIT_LISTINGS = f"{_KEPT} SELECT * EXCLUDE (rental_price_per_day) FROM kept"
 
 CAR_FILTER_FUNNEL = """
     WITH judged AS (
-        SELECT [mileage > 0, mileage <= 800000, engine_power > 50, engine_power < 400, rental_price_per_day < 300] AS met,
+        SELECT [mileage > 0, mileage <= 800000, engine_power > 50, engine_power < 400,
+                rental_price_per_day < 300] AS met,
                unnest(range(1, 6))::INT AS step,
-               unnest(['positive_mileage', 'plausible_mileage', 'enough_power', 'plausible_power', 'plausible_price']) AS rule
+               unnest(['positive_mileage', 'plausible_mileage', 'enough_power', 'plausible_power',
+                       'plausible_price']) AS rule
         FROM car_listings
     )
     SELECT step, rule, count(*) FILTER (len([x FOR x IN met[:step - 1] IF x]) = step - 1) AS rows_before,
@@ -51,7 +53,8 @@ CONFUSION_MATRIX = f"""{_KEPT},
         SELECT car_type AS name, avg(engine_power) AS x, avg(price) AS y FROM typed WHERE split = 'train' GROUP BY name
     ),
     guesses AS (
-        SELECT car_type, (SELECT first(name ORDER BY pow(engine_power - x, 2) + pow(price - y, 2), name) FROM centres) AS guess
+        SELECT car_type,
+               (SELECT first(name ORDER BY pow(engine_power - x, 2) + pow(price - y, 2), name) FROM centres) AS guess
         FROM typed WHERE split = 'test'
     ),
     cells AS (

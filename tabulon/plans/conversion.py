@@ -19,8 +19,8 @@ from tabulon.learning.problems import Problem, TableModel, as_binary
 from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest
 from tabulon.operators.correlation import correlation_matrix
 from tabulon.operators.distributions import class_conditional_distribution, shares
-from tabulon.operators.joins import once_per_distinct
 from tabulon.operators.sampling import split_random, with_folds
+from tabulon.operators.summaries import once_per_distinct
 from tabulon.runtime import map_concurrently, materialize, run_concurrently, spread
 from tabulon.sources.delimited import read_csv
 from tabulon.sources.outputs import JobOutput
@@ -103,7 +103,9 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_scores(scored, "score", ["segment", "scorer"])
 
 
-def submit_from_csv(spark: SparkSession, labelled_path: str, unlabelled_path: str, output_dir: str | None = None) -> DataFrame:
+def submit_from_csv(
+    spark: SparkSession, labelled_path: str, unlabelled_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit logistic regression to CSV files of labelled visits, and score those and the unlabelled ones.
 
     Publishes the ``cleaned`` visits and the ``submission``, and reports the scores and the coefficients.

@@ -32,7 +32,9 @@ SPLIT_STRATIFIED = f"""{_USED}
     FROM used
 """
 
-CONVERSION_CORRELATIONS = _USED + correlations("used", "visit_id", ["new_user", "total_pages_visited", "age", "converted"])
+CONVERSION_CORRELATIONS = _USED + correlations(
+    "used", "visit_id", ["new_user", "total_pages_visited", "age", "converted"]
+)
 
 CONVERSION_FEATURE_DISTRIBUTION = f"""{_USED},
     classes AS (
@@ -40,9 +42,11 @@ CONVERSION_FEATURE_DISTRIBUTION = f"""{_USED},
         FROM used GROUP BY converted
     ),
     counted AS (
-        SELECT feature, converted, feature_value, count(*) AS visits FROM cells WHERE feature_value IS NOT NULL GROUP BY ALL
+        SELECT feature, converted, feature_value, count(*) AS visits
+        FROM cells WHERE feature_value IS NOT NULL GROUP BY ALL
     )
-    SELECT counted.*, visits / sum(visits) OVER (PARTITION BY feature, converted) AS probability, class_visits, class_pct
+    SELECT counted.*, visits / sum(visits) OVER (PARTITION BY feature, converted) AS probability,
+           class_visits, class_pct
     FROM counted JOIN classes USING (converted)
 """
 
@@ -62,7 +66,8 @@ CONVERSION_NAIVE_BAYES = f"""{_USED},
                min(all_1) * product((alike_1 + 1) / (all_1 + kinds)) AS score_1
         FROM counted GROUP BY ALL
     )
-    SELECT visit_id, split, converted, score_1 / (score_0 + score_1) AS probability, (probability > 0.5)::INT AS prediction
+    SELECT visit_id, split, converted, score_1 / (score_0 + score_1) AS probability,
+           (probability > 0.5)::INT AS prediction
     FROM scored
 """
 

@@ -127,7 +127,9 @@ def expectation_gaps(cards: DataFrame) -> DataFrame:
 
 def dating_expectation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's expected and real matches, numbered from the most modest to the most confident."""
-    return with_position(expectation_gaps(_cards(spark, data_dir)), ["gap", "iid", "expected"], "gap_position", ["mode"])
+    return with_position(
+        expectation_gaps(_cards(spark, data_dir)), ["gap", "iid", "expected"], "gap_position", ["mode"]
+    )
 
 
 def dating_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from tabulon.plans.common_sql import split_by_hash
 
 
 def _cells(names: list[str], data_type: str, table: str = "car_listings") -> str:
-    return " UNION ALL ".join(f"SELECT *, '{name}' AS column_name, {name}::{data_type} AS x FROM {table}" for name in names)
+    return " UNION ALL ".join(
+        f"SELECT *, '{name}' AS column_name, {name}::{data_type} AS x FROM {table}" for name in names
+    )
 
 
 _CELLS = f"""
@@ -35,7 +37,8 @@ VALUE_COUNTS = f"""{_CELLS}
 BOX_STATS = f"""{_CELLS},
     fences AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM spreads)
     SELECT column_name, n, q1, median, q3,
-           min(x) FILTER (x BETWEEN low AND high) AS whisker_low, max(x) FILTER (x BETWEEN low AND high) AS whisker_high,
+           min(x) FILTER (x BETWEEN low AND high) AS whisker_low,
+           max(x) FILTER (x BETWEEN low AND high) AS whisker_high,
            count(*) FILTER (x < low) AS outliers_low, count(*) FILTER (x > high) AS outliers_high
     FROM numbers JOIN fences USING (column_name) GROUP BY ALL
 """

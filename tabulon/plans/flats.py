@@ -20,10 +20,10 @@ from tabulon.learning.trees import BoostedTrees
 from tabulon.operators.boxes import Box, box_join, box_sums
 from tabulon.operators.cleaning import funnel_steps, passes_all, survivor_counts
 from tabulon.operators.joins import lookup_join, resolve_places
-from tabulon.operators.neighbours import nearest_neighbours
+from tabulon.operators.neighbours import mean_label, nearest_neighbours
 from tabulon.operators.requests import validate_requests
 from tabulon.operators.sampling import split_random
-from tabulon.runtime import materialize, materialize_measured, run_concurrently, spread
+from tabulon.runtime import materialize, run_concurrently, spread
 from tabulon.sources.archives import read_zipped_csv, write_zipped_csv
 from tabulon.sources.delimited import Dialect, read_csv
 from tabulon.sources.outputs import JobOutput
@@ -52,7 +52,13 @@ SALE_SCHEMA = """
     line_id bigint, nature_mutation string, type_local string, price double, rooms int, surface double,
     latitude double, longitude double
 """
-REQUEST_FIELDS = {"nature_mutation": "string", "type_local": "string", "address": "string", "rooms": "double", "surface": "double"}
+REQUEST_FIELDS = {
+    "nature_mutation": "string",
+    "type_local": "string",
+    "address": "string",
+    "rooms": "double",
+    "surface": "double",
+}
 
 VALUATION = Problem("price", ["rooms", "surface", *POSITION], ["nature_mutation", "type_local"])
 VALUER = BoostedTrees(depth=5, rounds=20, step=0.1, min_leaf=10, bins=128)
@@ -191,7 +197,9 @@ def sales_near(spark: SparkSession, data_dir: str, addresses: Sequence[str]) ->
     """The single sales around a few addresses, labelled for a map."""
     asked = _locate(literal_table(spark, zip(addresses), "address string"), read_gazetteer(spark, data_dir))
     nearby = box_join(asked, read_sales(spark, data_dir), NEIGHBOURHOOD).select("address", "nearby.*")
-    return nearby.withColumns({"price_label": format_amount("price", " €"), "surface_label": format_amount("surface", " m²")})
+    return nearby.withColumns(
+        {"price_label": format_amount("price", " €"), "surface_label": format_amount("surface", " m²")}
+    )
 
 
 def property_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -200,12 +208,13 @@ def property_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5)
     scaled = fit_preparation(sales.where("split = 'train'"), VALUATION.numbers, [], MINMAX).transform(sales)
     points = scaled.selectExpr("line_id AS id", "features", "price AS label", "split")
     found = nearest_neighbours(points.where("split = 'test'"), points.where("split = 'train'"), k)
-    valued = found.groupBy(F.col("id").alias("line_id")).agg(
-        F.min_by("neighbour_id", "neighbour_rank").alias("nearest_id"),
-        F.max_by("distance", "neighbour_rank").alias("farthest_distance"),
-        F.avg("label").alias("prediction"),
+    return found.withColumn("prediction", mean_label()).selectExpr(
+        "id AS line_id",
+        "label AS price",
+        "neighbours[0].id AS nearest_id",
+        "element_at(neighbours, -1).distance AS farthest_distance",
+        "prediction",
     )
-    return sales.select("line_id", "price").join(valued, "line_id")
 
 
 def train_valuer(output: JobOutput, data_dir: str) -> DataFrame:
@@ -231,7 +240,9 @@ def property_price_train(spark: SparkSession, data_dir: str, output_dir: str | N
 def property_feature_importance(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """Each input's share of the error reduction in the stored valuation model."""
     model = load_model(spark, os.path.join(_trained(spark, data_dir, trained_dir), "model"))
-    return literal_table(spark, model.ranked_features(by_column=True), "feature string, importance double, importance_rank int")
+    return literal_table(
+        spark, model.ranked_features(by_column=True), "feature string, importance double, importance_rank int"
+    )
 
 
 def value_flats(
@@ -282,7 +293,9 @@ def _deeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_requests").where("service = 'flat'").select("request_id", "body").distinct()
+    return read_table(spark, data_dir, "quote_requests").where("service = 'flat'").select(
+        "request_id", "body"
+    ).distinct()
 
 
 def _split(sales: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ _STAGES = ["property_deeds", "in_department", "flats", "sold", "once", "with_roo
 
 PROPERTY_FILTER_FUNNEL = f"""{_SALES},
     steps AS (
-        SELECT [{", ".join(f"(SELECT count(*) FROM {stage})" for stage in _STAGES)}] AS sizes, unnest(range(1, 9)) AS step,
+        SELECT [{", ".join(f"(SELECT count(*) FROM {stage})" for stage in _STAGES)}] AS sizes,
+               unnest(range(1, 9)) AS step,
                unnest(['department', 'flat', 'sale', 'repeats', 'has_rooms', 'few_rooms', 'surface', 'located']) AS rule
     )
     SELECT step::INT AS step, rule, sizes[step] AS rows_before, sizes[step + 1] AS rows_after,
@@ -78,7 +79,8 @@ def _scaled(name: str) -> str:
 
 PROPERTY_NEAREST_NEIGHBOURS = f"""{_SALES},
     scaled AS (
-        SELECT line_id, price, split, [{", ".join(map(_scaled, ["rooms", "surface", "latitude", "longitude"]))}] AS point
+        SELECT line_id, price, split,
+               [{", ".join(map(_scaled, ["rooms", "surface", "latitude", "longitude"]))}] AS point
         FROM (SELECT *, {split_by_hash("line_id", 5)} AS split FROM sales)
     ),
     ranked AS (

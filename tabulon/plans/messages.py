@@ -79,7 +79,9 @@ def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     # Spark writes no two columns under one name, so the blank headers differ in length.
     blank_headers = {name: " " * width for width, name in enumerate(SPILL_COLUMNS, 1)}
     cells = spread(read_table(spark, data_dir, "text_messages")).withColumnsRenamed(blank_headers)
-    return read_message_files(spark, JobOutput(spark, "message_ingest", output_dir).csv("files", cells, MESSAGE_DIALECT))
+    return read_message_files(
+        spark, JobOutput(spark, "message_ingest", output_dir).csv("files", cells, MESSAGE_DIALECT)
+    )
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ MESSAGE_TRAINING_BATCHES = f"""{_MESSAGES},
                        WHEN place <= 7 * n // 10 + 15 * n // 100 THEN 'validation' ELSE 'test' END AS split
         FROM messages
     )
-    SELECT message_id, label, split, n / count(DISTINCT label) OVER () / count(*) OVER (PARTITION BY label) AS class_weight,
+    SELECT message_id, label, split,
+           n / count(DISTINCT label) OVER () / count(*) OVER (PARTITION BY label) AS class_weight,
            (row_number() OVER own_split - 1) // 64 AS batch_id
     FROM parted
     WINDOW own_split AS (PARTITION BY split ORDER BY if(split = 'train', {hash_of("message_id")}, ''), message_id)

@@ -98,10 +98,14 @@ def pickup_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_kmeans(spark: SparkSession, data_dir: str, zones: int = 6) -> DataFrame:
     """Every pickup with its zone among a few found by k-means, whatever the time."""
     pickups = read_pickups(spark, data_dir)
-    return kmeans(pickups, "lat", "lon", [zones]).assign(pickups).select("pickup_id", "zone", "centre_lat", "centre_lon")
+    return kmeans(pickups, "lat", "lon", [zones]).assign(pickups).select(
+        "pickup_id", "zone", "centre_lat", "centre_lon"
+    )
 
 
-def pickup_hot_zones_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, zones: int = 6) -> DataFrame:
+def pickup_hot_zones_kmeans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zones: int = 6
+) -> DataFrame:
     """The k-means zones of each weekday and hour. Publishes ``zoned_pickups``, one folder per weekday."""
     pickups = read_pickups(spark, data_dir)
     zoning = kmeans(pickups, "lat", "lon", [zones], SLOT)

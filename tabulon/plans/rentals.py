@@ -11,7 +11,7 @@ from tabulon.operators.cleaning import delete_where
 from tabulon.operators.distributions import density_curve, histogram, shares, threshold_impact
 from tabulon.operators.joins import reference_counts, successor_join
 from tabulon.operators.quantiles import quantiles
-from tabulon.runtime import run_concurrently
+from tabulon.runtime import materialize, run_concurrently
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def rental_delay_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -
 
 def rental_margin_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """How long the next customer waits when a late return collides with their rental, per check-in type."""
-    handovers = late_handovers(clean_rentals(read_table(spark, data_dir, "car_rentals")))
+    handovers = materialize(late_handovers(clean_rentals(read_table(spark, data_dir, "car_rentals"))))
     waits = handovers.where("margin_minutes < 0").withColumn("wait", -F.col("margin_minutes"))
     return histogram(waits, "wait", 0, DELAY_LIMIT, bins, ["checkin_type"]).withColumnRenamed("n", "conflicts")
 
@@ -143,7 +143,10 @@ def rental_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "lost_by_cleaning": "removed",
     }
     return links.agg(
-        *(F.coalesce(F.sum(F.when(F.expr(case), F.col("references"))), F.lit(0)).alias(name) for name, case in cases.items())
+        *(
+            F.coalesce(F.sum(F.when(F.expr(case), F.col("references"))), F.lit(0)).alias(name)
+            for name, case in cases.items()
+        )
     )
 
 

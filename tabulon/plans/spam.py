@@ -16,7 +16,15 @@ from tabulon.learning.store import save_model
 from tabulon.learning.words import fit_word_classifier
 from tabulon.operators.sampling import balanced_weights, class_sizes, split_ordered
 from tabulon.operators.text import build_vocabulary, encode_sequences, gather_tokens
-from tabulon.plans.messages import KEY, VOCABULARY_SIZE, downsampled_messages, read_messages, split_in_three, tokenize, with_balanced_train
+from tabulon.plans.messages import (
+    KEY,
+    VOCABULARY_SIZE,
+    downsampled_messages,
+    read_messages,
+    split_in_three,
+    tokenize,
+    with_balanced_train,
+)
 from tabulon.runtime import materialize, run_concurrently, spread
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, read_table
@@ -35,7 +43,10 @@ def spam_detector(spark: SparkSession, data_dir: str, output_dir: str | None = N
     train = messages.where("split = 'train'")
     sizes = class_sizes(train, "label")
     weights = balanced_weights(sizes)
-    output.report("classes", [dict(label=own, share=n / sum(sizes.values()), weight=weights[own]) for own, n in sorted(sizes.items())])
+    output.report(
+        "classes",
+        [dict(label=own, share=n / sum(sizes.values()), weight=weights[own]) for own, n in sorted(sizes.items())],
+    )
     model = fit_word_classifier(train, weights)
     save_model(spark, model, output.path("model"))
     return _reported(output, model.transform(messages))
@@ -61,7 +72,9 @@ def message_embeddings(
 
     ``encoder`` is an encoder, such as an ``OnnxEncoder``, or the path of a Parquet table of word vectors.
     """
-    embedded = spread(read_messages(spark, data_dir)).select(KEY, "label", embed_text("message", _loaded(spark, encoder)).alias("embedding"))
+    embedded = spread(read_messages(spark, data_dir)).select(
+        KEY, "label", embed_text("message", _loaded(spark, encoder)).alias("embedding")
+    )
     return JobOutput(spark, "message_embeddings", output_dir).table("embeddings", embedded)
 
 

@@ -114,7 +114,9 @@ def store_sales_ridge_grid(
     reports = store_sales_prepare(spark, data_dir)
     preparation, validation = _ridge_validation(reports)
     test_rows = preparation.transform(reports.where("split = 'test'"))
-    (test,) = cohort_moments(test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), len(preparation.features))
+    (test,) = cohort_moments(
+        test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), len(preparation.features)
+    )
     folds = FOLD_COUNTS[first_best(validation.scores(count, DEFAULT_ALPHA).mean for count in FOLD_COUNTS)]
     rows = []
     for hundredths in sorted(alpha_hundredths):

@@ -2,7 +2,17 @@
 
 from tabulon.plans.common_sql import correlations, split_by_hash
 
-_CORRELATED = ["weekly_sales", "holiday_flag", "temperature", "fuel_price", "cpi", "unemployment", "year", "month", "day"]
+_CORRELATED = [
+    "weekly_sales",
+    "holiday_flag",
+    "temperature",
+    "fuel_price",
+    "cpi",
+    "unemployment",
+    "year",
+    "month",
+    "day",
+]
 
 
 def _usual(name: str, table: str) -> str:
@@ -24,7 +34,8 @@ STORE_SALES_PREPARE = f"""
            OR (strftime(d, '%m-%d') = '06-19' AND year(d) >= 2021)
         UNION ALL
         FROM days
-        WHERE strftime(d, '%b %a ') || (day(d) + 6) // 7 IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
+        WHERE strftime(d, '%b %a ') || (day(d) + 6) // 7
+              IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
            OR (strftime(d, '%b %a') = 'May Mon' AND month(d + 7) = 6)
     ),
     by_temperature AS ({_usual("temperature", "dated")}),
@@ -38,4 +49,6 @@ STORE_SALES_PREPARE = f"""
     FROM usual
 """
 
-STORE_SALES_CORRELATIONS = f"WITH prepared AS ({STORE_SALES_PREPARE})" + correlations("prepared", "report_id", _CORRELATED)
+STORE_SALES_CORRELATIONS = f"WITH prepared AS ({STORE_SALES_PREPARE})" + correlations(
+    "prepared", "report_id", _CORRELATED
+)

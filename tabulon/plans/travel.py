@@ -176,7 +176,9 @@ def destination_weather_etl(spark: SparkSession, data_dir: str, output_dir: str
         (F.col("is_malformed"), "forecast malformed"),
         (F.isnull("pop") | F.isnull("perceived_temperature"), "forecast no_noon_reading"),
     ]
-    places = materialize(geocoded_places(fetches).join(weather, "place", "left").withColumn("reason", first_match(faults)))
+    places = materialize(
+        geocoded_places(fetches).join(weather, "place", "left").withColumn("reason", first_match(faults))
+    )
 
     def publish() -> DataFrame:
         numbered = with_position(places.where("reason IS NULL"), ["place"], "id")
@@ -216,7 +218,9 @@ def hotel_map_markers(
     hotels, _ = _located_hotels(_fetches(spark, data_dir))
     score = F.col("score")
     colours = [(score == TOP_SCORE, TOP_COLOUR), *((score > bound, colour) for bound, colour in tiers)]
-    best = top_per_group(hotels.dropna(subset="lat"), ["place"], [falling("score"), "list_position"], per_place, "hotel_rank")
+    best = top_per_group(
+        hotels.dropna(subset="lat"), ["place"], [falling("score"), "list_position"], per_place, "hotel_rank"
+    )
     return best.select(
         *("place", "hotel_rank", "url", "score", "lat", "lon"),
         first_match(colours, PLAIN_COLOUR).alias("colour"),
@@ -244,7 +248,9 @@ def travel_warehouse_load(
 ) -> DataFrame:
     """Stage the weather and hotel files, load them into the catalog, and list hotels with their weather."""
     staging = JobOutput(spark, "travel_warehouse_load", staging_dir)
-    map_concurrently(spark, lambda job: job(spark, data_dir, staging.folder), [destination_weather_etl, hotel_catalog_etl])
+    map_concurrently(
+        spark, lambda job: job(spark, data_dir, staging.folder), [destination_weather_etl, hotel_catalog_etl]
+    )
     return load_staged(CatalogWarehouse(spark, database, warehouse_dir or staging.path("warehouse")), staging.folder)
 
 

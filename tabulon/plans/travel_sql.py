@@ -11,7 +11,8 @@ STORED_RESPONSES = """
                (reading ->> 'pop')::DOUBLE AS pop, (reading ->> '$.main.feels_like')::DOUBLE AS feels_like,
                (reading ->> '$.rain.3h')::DOUBLE AS rain_3h, fetched_at, is_latest
         FROM (
-            SELECT *, unnest(document -> '$.list[*]') AS reading, generate_subscripts((document -> '$.list[*]'), 1) AS entry
+            SELECT *, unnest(document -> '$.list[*]') AS reading,
+                   generate_subscripts((document -> '$.list[*]'), 1) AS entry
             FROM answered WHERE kind = 'forecast'
         )
     ),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-BROADCAST_ROWS = 500_000
+# The most values, rows times columns, that are ever broadcast: a few tens of megabytes.
+BROADCAST_VALUES = 1_500_000
 CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -27,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -94,15 +96,20 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def fits_broadcast(rows: int, width: int) -> bool:
+    """Whether that many rows of ``width`` short values may be sent to every executor."""
+    return rows * width <= BROADCAST_VALUES
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of at most ``rows`` rows for broadcast, unless that is too many."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    """Mark a table of at most ``rows`` rows for broadcast, unless that is too many."""
+    return F.broadcast(df) if fits_broadcast(rows, len(df.columns)) else df
 
 
 def join_side(df: DataFrame) -> DataFrame:
-    """Materialize a narrow summary for joining back to its source.
+    """Materialize a derived table for a join.
 
-    The planner takes a summary to be as large as its source and would shuffle both. Counting it allows a
+    The planner takes it to be as large as its source and would shuffle both sides. Counting it allows a
     broadcast when it is small; a large one is left to a shuffle join.
     """
     return broadcast_if_small(*materialize_counted(df))

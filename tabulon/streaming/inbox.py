@@ -29,7 +29,9 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         options = Dialect().reader_options() if self.file_format == "csv" else {}
-        reader = self.spark.readStream.options(**options, maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(
+            **options, maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
+        )
         return reader.load(self.folder, self.file_format, self.schema)
 
 

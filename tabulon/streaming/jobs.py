@@ -19,7 +19,9 @@ from tabulon.streaming.inbox import Inbox, backfill
 from tabulon.streaming.upsert import NewestRows
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, service string, body string"
-FETCH_SCHEMA = "fetch_id bigint, kind string, place string, url string, fetched_at timestamp_ntz, http_status int, body string"
+FETCH_SCHEMA = """
+    fetch_id bigint, kind string, place string, url string, fetched_at timestamp_ntz, http_status int, body string
+"""
 READING_SCHEMA = """
     fetch_id bigint, list_position int, place string, fetched_at timestamp_ntz,
     dt_txt string, pop double, feels_like double
@@ -101,7 +103,9 @@ def stream_pickup_slot_counts(spark: SparkSession, data_dir: str, output_dir: st
 def newest_readings(output: JobOutput) -> NewestRows:
     """The table ``readings``, with the reading of the latest fetch for each place and time."""
     newest_last = ["fetched_at", "fetch_id", "list_position"]
-    return NewestRows(output.spark, output.path("readings"), READING_SCHEMA, ["place", "dt_txt"], newest_last, READING_DAY)
+    return NewestRows(
+        output.spark, output.path("readings"), READING_SCHEMA, ["place", "dt_txt"], newest_last, READING_DAY
+    )
 
 
 def merge_forecasts(inbox: Inbox, output: JobOutput) -> DataStreamWriter:
@@ -117,7 +121,9 @@ def merge_forecasts(inbox: Inbox, output: JobOutput) -> DataStreamWriter:
                 lambda: output.table(f"quarantine/batch={batch_id}", travel.malformed_forecasts(batch)),
             )
 
-    return _checkpointed(travel.parse_forecasts(travel.successful(inbox.stream(), "forecast")), output).foreachBatch(merge)
+    return _checkpointed(
+        travel.parse_forecasts(travel.successful(inbox.stream(), "forecast")), output
+    ).foreachBatch(merge)
 
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,5 +7,7 @@ STREAM_PICKUP_SLOT_COUNTS = PICKUP_SLOT_COUNTS
 
 STREAM_FORECAST_UPSERT = f"""{STORED_RESPONSES}
     SELECT place, dt_txt, fetch_id, pop, feels_like FROM readings WHERE dt_txt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY place, dt_txt ORDER BY fetched_at DESC, fetch_id DESC, list_position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY place, dt_txt ORDER BY fetched_at DESC, fetch_id DESC, list_position DESC
+    ) = 1
 """

@@ -36,7 +36,9 @@ class NewestRows:
 
     def merge(self, rows: DataFrame) -> None:
         """Add the rows whose key is new, and replace stored rows by newer ones."""
-        arrived = materialize(latest_per_key(rows, self.keys, self.order_by).withColumn("part", F.expr(self.partition).cast("string")))
+        arrived = materialize(
+            latest_per_key(rows, self.keys, self.order_by).withColumn("part", F.expr(self.partition).cast("string"))
+        )
         touched = [row.part for row in arrived.select("part").distinct().collect()]
         if touched:
             rivals = self.read().where(F.col("part").isin(touched)).unionByName(arrived)
@@ -46,7 +48,9 @@ class NewestRows:
     def finish_merge(self) -> None:
         """Swap in the partitions of the latest merge. Call it on start-up, in case that was cut short."""
         if files.is_committed(self.spark, self._pending):
-            writer = self._read(self._pending).hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+            writer = self._read(self._pending).hint("rebalance", "part").write.option(
+                "partitionOverwriteMode", "dynamic"
+            )
             writer.parquet(self.folder, mode="overwrite", partitionBy="part")
 
     @property

@@ -58,7 +58,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> str:
     """The stored tables, shuffled, with some cells blanked and some rows repeated."""
-    source, folder = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("scale")), tmp_path_factory.mktemp("data")
+    source, folder = Path(
+        os.environ["TEST_DATA_DIR"], request.config.getoption("scale")
+    ), tmp_path_factory.mktemp("data")
     random = np.random.default_rng(0)
     for name, filled in ALWAYS_FILLED.items():
         table = pq.read_table(source / f"{name}.parquet")

@@ -4,7 +4,17 @@ import pytest
 
 from tabulon.plans import cars, cars_sql, leaderboards
 from tabulon.streaming.jobs import stream_car_price_quotes
-from tests.support import assert_same_rows, design, r2, report, ridge_predictions, rows_of, run_sql, to_pandas, valid_request
+from tests.support import (
+    assert_same_rows,
+    design,
+    r2,
+    report,
+    ridge_predictions,
+    rows_of,
+    run_sql,
+    to_pandas,
+    valid_request,
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +44,9 @@ def test_training_picks_the_best_setting(trained, data):
     best = max(report(folder, "settings"), key=lambda own: own["mean_r2"])
     assert set(zip(scored.depth, scored.rounds)) == {(best["depth"], best["rounds"])}
     assert r2(y[~train], scored.prediction[~train]) > 0.65
-    assert report(folder, "r2")["least_squares"]["test"] == pytest.approx(r2(y[~train], ridge_predictions(x, y, train)[~train]))
+    assert report(folder, "r2")["least_squares"]["test"] == pytest.approx(
+        r2(y[~train], ridge_predictions(x, y, train)[~train])
+    )
     assert report(folder, "cleaning")[-1]["rows_after"] == len(y)
 
 
@@ -42,7 +54,9 @@ def test_quotes_in_batch_and_stream(spark, tables, trained, listings, tmp_path):
     model_dir = str(trained[0] / "model")
     quotes = cars.car_price_quotes(spark, tables, str(tmp_path), model_dir)
     expected, accepted = [], []
-    for request_id, body in rows_of(run_sql(tables, "SELECT DISTINCT request_id, body FROM quote_requests WHERE service = 'car'")):
+    for request_id, body in rows_of(
+        run_sql(tables, "SELECT DISTINCT request_id, body FROM quote_requests WHERE service = 'car'")
+    ):
         asked = valid_request(body, cars.REQUEST_FIELDS)
         unknown = asked and next((name for name in cars.TEXTS if asked[name] not in listings[name].values), None)
         expected.append((request_id, 422 if not asked else 406 if unknown else 200, unknown))
@@ -51,7 +65,9 @@ def test_quotes_in_batch_and_stream(spark, tables, trained, listings, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects")).dropna().count() == len(expected) - len(accepted)
 
     both = pd.concat([listings, pd.DataFrame(accepted)], ignore_index=True)
-    linear = ridge_predictions(design(both, cars.NUMBERS, cars.PRICING.categories, False), both.price.values, (both.split == "train").values)
+    linear = ridge_predictions(
+        design(both, cars.NUMBERS, cars.PRICING.categories, False), both.price.values, (both.split == "train").values
+    )
     assert np.corrcoef(to_pandas(quotes, "request_id").prediction.dropna(), linear[len(listings) :])[0, 1] > 0.8
     assert_same_rows(stream_car_price_quotes(spark, tables, model_dir=model_dir), quotes.drop("unknown_field"))
 
@@ -86,7 +102,11 @@ def test_penalized_models_reach_their_optima(spark, tables, data):
 
 def test_log_linear_models_reach_their_optima(spark, tables, data):
     x, y, train = data
-    x, y, powers = np.column_stack((x[train], np.ones(train.sum()))), y[train], {"poisson": 1, "tweedie": 1.5, "gamma": 2}
+    x, y, powers = np.column_stack((x[train], np.ones(train.sum()))), y[train], {
+        "poisson": 1,
+        "tweedie": 1.5,
+        "gamma": 2,
+    }
     for name, own in to_pandas(cars.car_price_glm(spark, tables), "car_id").groupby("model"):
         mean, power = y, powers.pop(name)
         for _ in range(20):
@@ -117,7 +137,10 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark, tables, listings,
     np.testing.assert_allclose(distances, np.linalg.norm(x[chosen] - x[~train, None], axis=2), atol=1e-9)
     np.testing.assert_allclose(found.prediction[::5], y[chosen].mean(axis=1))
     lengths = (x[train] ** 2).sum(axis=1)
-    fifth = [np.partition(lengths - 2 * part @ x[train].T, 4)[:, 4] + (part**2).sum(axis=1) for part in np.array_split(x[~train], 50)]
+    fifth = [
+        np.partition(lengths - 2 * part @ x[train].T, 4)[:, 4] + (part**2).sum(axis=1)
+        for part in np.array_split(x[~train], 50)
+    ]
     assert train[chosen].all() and (distances[:, 4] ** 2 <= 1.21 * np.concatenate(fifth) + 1e-9).all()
 
 

@@ -40,14 +40,20 @@ def test_valuations_agree_with_a_scan_per_request(spark, tables, trained):
         offsets = sales[flats.POSITION] - np.array(points[asked["address"]], float)
         near = sales[(offsets.abs() < (0.005, 0.01)).all(axis=1)]
         unit_price = near.price.mean() / near.surface.mean()
-        deltas = asked["surface"] - near.surface.mean(), estimate - near.price.mean(), estimate / (asked["surface"] or np.nan) - unit_price
+        deltas = asked["surface"] - near.surface.mean(), estimate - near.price.mean(), estimate / (
+            asked["surface"] or np.nan
+        ) - unit_price
         assert (outcome, label) == ("ok", f"{estimate:,} €".replace(",", " "))
         np.testing.assert_allclose(np.array(figures, float), [len(near), unit_price, *deltas], atol=1e-6)
 
 
 def test_literal_records_and_their_nearby_sales(spark, tables, trained):
-    (address,) = rows_of(run_sql(tables, "SELECT min(address) FROM address_points WHERE latitude > '48.8' AND longitude > '2'"))[0]
+    (address,) = rows_of(
+        run_sql(tables, "SELECT min(address) FROM address_points WHERE latitude > '48.8' AND longitude > '2'")
+    )[0]
     house = {"nature_mutation": "Vente", "type_local": "Maison", "address": address, "rooms": 4, "surface": 90}
-    big, small, broken = rows_of(flats.property_valuation(spark, tables, str(trained[0]), [house, house | {"surface": 20}, {}]))
+    big, small, broken = rows_of(
+        flats.property_valuation(spark, tables, str(trained[0]), [house, house | {"surface": 20}, {}])
+    )
     assert big[2] > small[2] > 0 and broken[1] == "invalid"
     assert flats.sales_near(spark, tables, [address]).count() == big[4]

@@ -39,7 +39,9 @@ def test_any_name_is_a_column(spark):
 
 def test_unknown_conditions_match_no_rule(spark):
     x = F.col("x")
-    assert_maps(spark, first_match([(x > 5, "high"), (x > 1, "mid")], "low"), {9: "high", 2: "mid", None: "low"}, "x int")
+    assert_maps(
+        spark, first_match([(x > 5, "high"), (x > 1, "mid")], "low"), {9: "high", 2: "mid", None: "low"}, "x int"
+    )
     assert_maps(spark, null_where(F.lit(7), x > 5), {9: None, 2: 7, None: 7}, "x int")
 
 
@@ -55,7 +57,9 @@ def test_quotients_round_half_even_exactly(spark):
 
 
 def test_labels(spark):
-    assert_maps(spark, percent_label(F.col("a"), F.col("b")), {(7, 40): "17.50%", (1, 800): "0.12%"}, "a bigint, b bigint")
+    assert_maps(
+        spark, percent_label(F.col("a"), F.col("b")), {(7, 40): "17.50%", (1, 800): "0.12%"}, "a bigint, b bigint"
+    )
     assert_maps(spark, format_amount("x", " €"), {1300000.4: "1 300 000 €", -2.5: "-2 €", None: None}, "x double")
     assert_maps(spark, slot_label("d", "h"), {(3, 22): "Th22", (0, 5): "Mo05"}, "d int, h int")
 
@@ -75,7 +79,9 @@ def test_weighted_variance_keeps_the_spread_of_large_values(spark):
 
 def test_joining_and_splitting_text(spark):
     assert_maps(spark, concat_fields(["a", "b"]), {("x", "y"): "x y", ("x", None): None}, "a string, b string")
-    assert_maps(spark, concat_fields(["a", "b"], null_as=""), {("x", None): "x ", (None, None): " "}, "a string, b string")
+    assert_maps(
+        spark, concat_fields(["a", "b"], null_as=""), {("x", None): "x ", (None, None): " "}, "a string, b string"
+    )
     assert_maps(spark, without_query("x"), {"a?b?c": "a", "a": "a"})
     assert_maps(spark, fill_url("?q=%s&n=1", "x"), {"Le Puy & 5%": "?q=Le+Puy+&+5%&n=1"})
     assert_maps(spark, parse_position("x"), {"1.5,-2": (1.5, -2.0), "1.5": None, "1,x": None, "1,2,3": None, "": None})
@@ -87,7 +93,11 @@ def test_clean_text_deletes_other_white_space(spark):
 
 
 def test_only_real_dates_and_times_are_read(spark):
-    assert_maps(spark, parse_date("x", "dd-MM-yyyy"), {"05-02-2021": dt.date(2021, 2, 5), "30-02-2021": None, "2021-02-05": None})
+    assert_maps(
+        spark,
+        parse_date("x", "dd-MM-yyyy"),
+        {"05-02-2021": dt.date(2021, 2, 5), "30-02-2021": None, "2021-02-05": None},
+    )
     in_clock_change = {"3/9/2014 2:30:00": dt.datetime(2014, 3, 9, 2, 30)}
     impossible = dict.fromkeys(["4/31/2014 8:00:00", "4/1/2014 24:00:00", "4/1/2014 1:00:60", "4/1/2014", "", None])
     time = parse_wall_time("x", "M/d/yyyy H:mm:ss")
@@ -103,7 +113,17 @@ def test_holidays_agree_with_the_pandas_calendar(spark):
 
 def test_a_document_must_be_complete(spark):
     # The broken bodies are made up for the test.
-    broken = ['{"a": [1, 2', '{"a": [1]', '{"a": [1]} x', '{"a": [1]}]', '{"a": [1]}{}', '[{"a": [1]}]', "null", "", None]
+    broken = [
+        '{"a": [1, 2',
+        '{"a": [1]',
+        '{"a": [1]} x',
+        '{"a": [1]}]',
+        '{"a": [1]}{}',
+        '[{"a": [1]}]',
+        "null",
+        "",
+        None,
+    ]
     cases = {' {"a": [1], "b": 0} ': ([1],), "{}": (None,), **dict.fromkeys(broken)}
     assert_maps(spark, parse_document("x", "a array<int>"), cases)
     assert_maps(spark, json_field("x", "$[0].lat", "double"), {'[{"lat": "4.5"}]': 4.5, "[]": None})

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.joins import lookup_join, once_per_distinct, reference_counts, resolve_places, successor_join
+from tabulon import runtime
+from tabulon.operators.joins import lookup_join, reference_counts, resolve_places, successor_join
+from tabulon.operators.summaries import COPIES, join_back, once_per_distinct
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
@@ -14,14 +16,21 @@ def test_lookup_ignores_repeats_and_null_keys(spark):
 
 def test_places_take_their_first_candidate(spark):
     places = frame(spark, zip(["1 paris", "2 lyon"]), "name string")
-    gazetteer = frame(spark, [("1 paris", 2, 9.0), ("1 paris", 1, 4.0), ("2 lyon", 1, 5.0)], "name string, rank int, lat double")
+    gazetteer = frame(
+        spark, [("1 paris", 2, 9.0), ("1 paris", 1, 4.0), ("2 lyon", 1, 5.0)], "name string, rank int, lat double"
+    )
     assert rows_of(resolve_places(places, gazetteer, "name", "rank", "PARIS")) == [("1 paris", 4.0), ("2 lyon", None)]
 
 
 def test_successors_and_dangling_references(spark):
     df = frame(spark, [(1, None), (2, 1), (3, 1), (4, 9), (5, 5)], "id int, previous int")
     assert rows_of(successor_join(df.select("id"), df, "id", "previous", ["id"])) == [(1, 2), (1, 3), (5, 5)]
-    assert rows_of(reference_counts(df, "previous", df.select("id"), "id")) == [(1, 2, 1), (5, 1, 5), (9, 1, None), (None, 1, None)]
+    assert rows_of(reference_counts(df, "previous", df.select("id"), "id")) == [
+        (1, 2, 1),
+        (5, 1, 5),
+        (9, 1, None),
+        (None, 1, None),
+    ]
 
 
 def test_work_on_distinct_rows_reaches_every_row(spark):
@@ -44,3 +53,14 @@ def test_a_hot_key_is_split_when_no_side_can_be_broadcast(spark, setting, join):
     joined = lookup_join(facts, keys, "k") if join == "lookup" else successor_join(keys, facts, "k", "k", ["id"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_summary_too_large_to_broadcast_is_salted(spark, setting, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    facts = spark.range(400_000).selectExpr("id", "IF(id % 4 = 0, id % 1000, 7) AS k")
+    summary = facts.groupBy("k").agg(F.count("*").alias(COPIES), F.count("*").alias("n"))
+    joined = join_back(facts, summary, ["k"])
+    assert max(rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 150_000
+    assert_same_rows(joined.groupBy("k", "n").count().toDF(*summary.columns), summary)

@@ -18,7 +18,11 @@ from tests.support import assert_same_rows, frame, logistic_probabilities, r2, r
 
 
 def examples_of(spark, x, y, classes=0):
-    rows = frame(spark, [(at, list(x[at]), y[at], at % 3) for at in range(len(y))], "id int, features array<double>, label double, fold int")
+    rows = frame(
+        spark,
+        [(at, list(x[at]), y[at], at % 3) for at in range(len(y))],
+        "id int, features array<double>, label double, fold int",
+    )
     return rows, Examples.merged(rows.drop("id"), [0] * x.shape[1], classes)
 
 
@@ -44,7 +48,9 @@ def two_classes(spark):
 
 def held_out_predictions(spark, learners, rows, examples):
     train, held = examples.where(F.col("fold") != 0), rows.where("fold = 0")
-    return dict(zip(learners, map_concurrently(spark, lambda own: predictions(own.fit(train), held), learners.values())))
+    return dict(
+        zip(learners, map_concurrently(spark, lambda own: predictions(own.fit(train), held), learners.values()))
+    )
 
 
 def test_every_classifier_finds_a_planted_signal(spark, three_classes):
@@ -87,7 +93,9 @@ def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(two_classes):
     for weights, plane in zip(class_weights, Hinge().fit_class_weights(examples, class_weights)):
         planes = np.vstack((plane, plane + nudges))
         shortfalls = np.maximum(1 - (2 * y - 1) * (planes[:, :2] @ x.T + planes[:, 2:]), 0)
-        losses = np.average(shortfalls, axis=1, weights=np.take(weights, y.astype(int))) + 5e-5 * (planes[:, :2] ** 2).sum(axis=1)
+        losses = np.average(
+            shortfalls, axis=1, weights=np.take(weights, y.astype(int))
+        ) + 5e-5 * (planes[:, :2] ** 2).sum(axis=1)
         assert losses[0] <= losses.min() * 1.001 + 1e-9
 
 
@@ -108,7 +116,9 @@ def test_classes_that_training_lacks_are_never_predicted(three_classes, learner)
 
 def test_nested_models_predict_the_same_after_reloading(spark, three_classes, tmp_path):
     rows, examples, y = three_classes
-    model = Stacking([Voting([DecisionTree(depth=2), Discriminant()]), Discriminant("quadratic")], Logistic(), 3).fit(examples)
+    model = Stacking(
+        [Voting([DecisionTree(depth=2), Discriminant()]), Discriminant("quadratic")], Logistic(), 3
+    ).fit(examples)
     save_model(spark, model, str(tmp_path))
     assert_same_rows(load_model(spark, str(tmp_path)).transform(rows), model.transform(rows))
     assert np.mean(predictions(model, rows) == y) > 0.95
@@ -122,12 +132,16 @@ def test_a_manifest_cannot_name_foreign_code(spark, tmp_path):
 
 
 def test_partial_sums_are_merged_in_a_tree(spark):
-    total = sum_over_batches(spark.range(0, 7, 1, 9), lambda batch: np.array([batch["id"].to_numpy().sum(), len(batch)]), (2,), 2)
+    total = sum_over_batches(
+        spark.range(0, 7, 1, 9), lambda batch: np.array([batch["id"].to_numpy().sum(), len(batch)]), (2,), 2
+    )
     assert total.tolist() == [21, 7]
 
 
 def test_a_common_row_is_unmerged_over_several_tasks(spark):
-    rows = frame(spark, [([1.0], 0.0, 100_000.0), ([2.0], 1.0, 1.0)], "features array<double>, label double, weight double")
+    rows = frame(
+        spark, [([1.0], 0.0, 100_000.0), ([2.0], 1.0, 1.0)], "features array<double>, label double, weight double"
+    )
     each = Examples(rows, [0], 2).unmerged()
     sizes = [row[1] for row in each.groupBy(F.spark_partition_id()).count().collect()]
     assert each.select("copy").distinct().count() == sum(sizes) == 100_001 and max(sizes) < 75_000

@@ -6,7 +6,14 @@ import pandas as pd
 import pytest
 
 from tabulon.operators import ordering, sampling
-from tabulon.operators.ordering import falling, first_per_entity, latest_per_key, page, with_position, with_running_totals
+from tabulon.operators.ordering import (
+    falling,
+    first_per_entity,
+    latest_per_key,
+    page,
+    with_position,
+    with_running_totals,
+)
 from tests.support import frame, rows_of, to_pandas
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -59,7 +66,11 @@ def test_pages_follow_the_whole_order_with_nulls_last(df, rows, monkeypatch, sha
 
 
 def test_first_and_latest_rows(spark):
-    df = frame(spark, [(1, 3, "late", 3), (1, 1, None, 1), (1, 2, "early", None), (2, 1, None, None)], "k int, t int, a string, b int")
+    df = frame(
+        spark,
+        [(1, 3, "late", 3), (1, 1, None, 1), (1, 2, "early", None), (2, 1, None, None)],
+        "k int, t int, a string, b int",
+    )
     assert rows_of(first_per_entity(df, "k", "t", ["a", "b"])) == [(1, "early", 1), (2, None, None)]
     assert rows_of(latest_per_key(df, ["k"], ["t"]).select("k", "t")) == [(1, 3), (2, 1)]
 

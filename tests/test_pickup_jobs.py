@@ -47,7 +47,9 @@ def test_zones_over_all_times(spark, tables, used):
 def test_elbow_curve(spark, tables, used):
     curve = to_pandas(pickups.pickup_elbow_curve(spark, tables), "k", "zone")
     for _, own in curve.groupby("k"):
-        assert own.wcss.values == pytest.approx(assert_settled(used[POSITION].values, own[CENTRE].values, own.pickups)[1])
+        assert own.wcss.values == pytest.approx(
+            assert_settled(used[POSITION].values, own[CENTRE].values, own.pickups)[1]
+        )
     assert len(curve) == 55 and curve.wcss.is_monotonic_decreasing
     np.testing.assert_allclose(curve[CENTRE].iloc[0], used[POSITION].mean(), rtol=1e-12)
 
@@ -73,7 +75,9 @@ def test_dense_zones_per_slot_and_their_summary(spark, tables, used):
 
 
 def test_dense_zones_over_all_times(spark, tables, used):
-    assert rows_of(pickups.pickup_dbscan(spark, tables)) == brute_force_dbscan(used.pickup_id.values, used[POSITION].values, 0.003, 500)
+    assert rows_of(pickups.pickup_dbscan(spark, tables)) == brute_force_dbscan(
+        used.pickup_id.values, used[POSITION].values, 0.003, 500
+    )
 
 
 def test_approximate_distinct_counts(spark, tables):

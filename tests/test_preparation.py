@@ -10,7 +10,12 @@ from tests.support import frame, rows_of
 
 SCHEMA = "id int, `x.1` double, flat double, none double, colour string, shop double"
 NUMBERS, CATEGORIES = ["x.1", "flat", "none"], ["colour", "shop"]
-TRAIN = [(0, 1.0, 0.1, None, "b", 10.0), (1, 2.0, 0.1, None, "B", 9.0), (2, 6.0, 0.1, None, None, 10.0), (3, None, 0.1, None, "z", 2.5)]
+TRAIN = [
+    (0, 1.0, 0.1, None, "b", 10.0),
+    (1, 2.0, 0.1, None, "B", 9.0),
+    (2, 6.0, 0.1, None, None, 10.0),
+    (3, None, 0.1, None, "z", 2.5),
+]
 UNSEEN = [(4, 11.0, 7.0, 7.0, "new", 1.0), (5, None, None, None, None, None)]
 
 
@@ -20,7 +25,9 @@ def prepared(spark, recipe, numbers=NUMBERS, categories=CATEGORIES, **options):
 
 
 def features_of(spark, preparation):
-    vectors = [row[1] for row in rows_of(preparation.transform(frame(spark, TRAIN + UNSEEN, SCHEMA)).select("id", "features"))]
+    vectors = [
+        row[1] for row in rows_of(preparation.transform(frame(spark, TRAIN + UNSEEN, SCHEMA)).select("id", "features"))
+    ]
     return dict(zip((feature.name for feature in preparation.features), np.transpose(vectors).tolist(), strict=True))
 
 

@@ -66,7 +66,11 @@ def table(spark):
     """Its column names are ones that the library also uses."""
     x = np.random.default_rng(2).normal(size=200)
     rows = [(own, "ab"[at % 2], at % 3 == 0, at % 5, "yes" if own > 0.5 else "no") for at, own in enumerate(x)]
-    return frame(spark, [*rows, (0.0, None, None, 0, None)], "weight double, split string, label boolean, features int, `a.b` string")
+    return frame(
+        spark,
+        [*rows, (0.0, None, None, 0, None)],
+        "weight double, split string, label boolean, features int, `a.b` string",
+    )
 
 
 def test_a_failing_model_stops_no_other(table):
@@ -79,7 +83,9 @@ def test_a_failing_model_stops_no_other(table):
 
 
 def test_ensembles_can_run_alone(table):
-    contest = Contest("weight", "regression", preset="minmax", models=(), voting=["mean", "ridge"], stacking=["ridge", "linear"])
+    contest = Contest(
+        "weight", "regression", preset="minmax", models=(), voting=["mean", "ridge"], stacking=["ridge", "linear"]
+    )
     board = to_pandas(compare_models(table, contest).leaderboard.where("split = 'train'"), "model_rank")
     assert list(board.model) == ["stacking", "voting"] and board.rmse.is_monotonic_increasing and set(board.n) == {160}
 
@@ -91,7 +97,11 @@ def test_unknown_choices_are_refused(table):
 
 
 def test_the_log_repeats_only_runs_that_were_not_committed(spark, tmp_path):
-    rows = frame(spark, [([0.0], 0.0, "train"), ([1.0], 1.0, "train"), ([1.0], 1.0, "test")], "features array<double>, label double, split string")
+    rows = frame(
+        spark,
+        [([0.0], 0.0, "train"), ([1.0], 1.0, "train"), ([1.0], 1.0, "test")],
+        "features array<double>, label double, split string",
+    )
     examples, log = Examples.merged(rows, [0], 2), ExperimentLog(spark, str(tmp_path))
     with pytest.raises(ArithmeticError):
         log.run_missing({"a/b": Baseline(), "c": Broken()}, examples)

@@ -16,7 +16,9 @@ AWKWARD_TEXTS = [None, "", " a ", 'say "hi"', "back\\", '\\"', "a,b|c", "one\ntw
 
 @pytest.fixture
 def awkward(spark):
-    return frame(spark, [(str(at), text) for at, text in enumerate(AWKWARD_TEXTS)], "id string, text string").repartition(3)
+    return frame(
+        spark, [(str(at), text) for at, text in enumerate(AWKWARD_TEXTS)], "id string, text string"
+    ).repartition(3)
 
 
 def test_csv_round_trip_and_rerun(spark, awkward, tmp_path):
@@ -32,7 +34,9 @@ def test_latin_1_file_with_blank_headers(spark, tmp_path):
 
 
 def test_types_are_inferred_past_missing_cells(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("i,x.y,flag,mixed,text,none\n1,1,True,true,7,NA\nNA,2.5,False,True,x,\n3,null,,,N/A,NaN\n")
+    (tmp_path / "a.csv").write_text(
+        "i,x.y,flag,mixed,text,none\n1,1,True,true,7,NA\nNA,2.5,False,True,x,\n3,null,,,N/A,NaN\n"
+    )
     df = read_csv_inferred(spark, str(tmp_path))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "string", "string"]
     assert rows_of(df) == [(1, 1.0, True, "true", "7", None), (3, *[None] * 5), (None, 2.5, False, "True", "x", None)]

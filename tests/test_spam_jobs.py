@@ -13,7 +13,9 @@ MESSAGE_SCHEMA = "message_id bigint, v1 string, v2 string, unnamed_2 string, unn
 
 def test_stop_words_ties_and_padding(spark):
     forms = [("was", "be", False), ("be", "be", True), ("made", "make", True), ("cats", "cat", False)]
-    texts = frame(spark, [(2, "ant  cats"), (1, "was zoo made ant zoo cat"), (3, "was"), (4, None)], "id int, text string")
+    texts = frame(
+        spark, [(2, "ant  cats"), (1, "was zoo made ant zoo cat"), (3, "was"), (4, None)], "id int, text string"
+    )
     tokens = lemmatize(texts, "id", "text", frame(spark, forms, "word string, lemma string, is_stop boolean"))
     vocabulary = build_vocabulary(tokens, "id", 3)
     assert rows_of(vocabulary) == [(1, "zoo", 2, 1), (2, "ant", 2, 2)]
@@ -58,7 +60,9 @@ def test_resumed_training_repeats_an_unbroken_run(spark, tmp_path):
 
 
 def test_embedding_classifier_reaches_the_least_balanced_loss(spark, tables):
-    found = to_pandas(spam.embedding_classifier(spark, tables), "vec_id").merge(to_pandas(run_sql(tables, "FROM embeddings")))
+    found = to_pandas(spam.embedding_classifier(spark, tables), "vec_id").merge(
+        to_pandas(run_sql(tables, "FROM embeddings"))
+    )
     train = found[found.split == "train"]
     assert list(train.index) == list(range(7 * len(found) // 10))
 
@@ -66,7 +70,9 @@ def test_embedding_classifier_reaches_the_least_balanced_loss(spark, tables):
     sizes = np.bincount(train.target)
     repeated = np.repeat(train.index, sizes[1 - train.target] // np.gcd(*sizes))
     y = train.target.values[repeated]
-    best = logistic_probabilities(np.stack(train.embedding).astype(float)[repeated], y, np.full(len(y), True), alpha=1e-3)
+    best = logistic_probabilities(
+        np.stack(train.embedding).astype(float)[repeated], y, np.full(len(y), True), alpha=1e-3
+    )
     own_loss, least_loss = (-np.log(1 - abs(y - p)).mean() for p in (train.probability.values[repeated], best))
     assert own_loss < least_loss + 0.01
 
@@ -74,8 +80,12 @@ def test_embedding_classifier_reaches_the_least_balanced_loss(spark, tables):
 def test_encoder_detector_with_word_vectors(spark, tmp_path):
     # The messages and vectors are made up for the test.
     texts = [("spam", "WIN a prize!"), ("ham", "lunch?"), ("ham", "see you at lunch"), ("ham", None)] * 10
-    folder = store(tmp_path, "text_messages", [(at, *own, None, None, None) for at, own in enumerate(texts)], MESSAGE_SCHEMA)
-    store(tmp_path, "vectors", [("win", [1, 0]), ("prize", [3, 0]), ("lunch", [0, 1])], "word string, vector array<float>")
+    folder = store(
+        tmp_path, "text_messages", [(at, *own, None, None, None) for at, own in enumerate(texts)], MESSAGE_SCHEMA
+    )
+    store(
+        tmp_path, "vectors", [("win", [1, 0]), ("prize", [3, 0]), ("lunch", [0, 1])], "word string, vector array<float>"
+    )
     found = to_pandas(spam.spam_encoder_detector(spark, folder, f"{folder}/vectors.parquet", str(tmp_path / "out")))
     assert len(found) == 40 and (found.prediction == found.label).all()
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "embeddings")))[0] == (0, 1, [2, 0])

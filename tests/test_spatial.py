@@ -18,8 +18,12 @@ POINTS = "g string, id bigint, x double, y double"
 def town(seed: int, size: int, decimals: int = 3) -> np.ndarray:
     """Points on a coarse lattice, so that many distances tie, with a third of them on one spot."""
     random = np.random.default_rng(seed)
-    blobs = random.uniform(-0.06, 0.06, (5, 2))[random.integers(0, 5, size // 2)] + random.normal(0, 0.008, (size // 2, 2))
-    return np.vstack((blobs, np.tile(blobs[0], (size // 3, 1)), random.uniform(-0.1, 0.1, (size // 6, 2)))).round(decimals)
+    blobs = random.uniform(-0.06, 0.06, (5, 2))[random.integers(0, 5, size // 2)] + random.normal(
+        0, 0.008, (size // 2, 2)
+    )
+    return np.vstack(
+        (blobs, np.tile(blobs[0], (size // 3, 1)), random.uniform(-0.1, 0.1, (size // 6, 2)))
+    ).round(decimals)
 
 
 def grouped(spark, groups):
@@ -39,19 +43,26 @@ def test_box_sums_and_box_join_agree_with_all_pairs(spark, block_rows):
     found = to_pandas(box_sums(asking, stored, box, {"n": F.lit(1), "total": F.col("v")}, block_rows), "id")
     assert list(found.n) == list(inside.sum(axis=1))
     np.testing.assert_allclose(found.total, inside @ values, rtol=1e-12)
-    assert rows_of(box_join(asking, stored, box).groupBy("id").count()) == [(at, n) for at, n in enumerate(found.n) if n]
+    assert rows_of(box_join(asking, stored, box).groupBy("id").count()) == [
+        (at, n) for at, n in enumerate(found.n) if n
+    ]
 
 
 def test_components_of_long_paths_and_a_star(spark):
     shuffled = 1000 + np.random.default_rng(0).permutation(150)
-    edges = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:]), *((5999, leaf) for leaf in range(5000, 5200)), (-4, -4)]
+    edges = [
+        *zip(range(300), range(1, 301)),
+        *zip(shuffled, shuffled[1:]),
+        *((5999, leaf) for leaf in range(5000, 5200)),
+        (-4, -4),
+    ]
     found = dict(rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"))))
     assert found == {node: max(node // 1000 * 1000, -4) for edge in edges for node in edge}
 
 
-@pytest.mark.parametrize("eps, min_points, broadcast_rows", [(0.004, 5, 10**6), (0.01, 40, 0)])
-def test_dbscan_agrees_with_brute_force(spark, monkeypatch, eps, min_points, broadcast_rows):
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("eps, min_points, broadcast_values", [(0.004, 5, 10**6), (0.01, 40, 0)])
+def test_dbscan_agrees_with_brute_force(spark, monkeypatch, eps, min_points, broadcast_values):
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", broadcast_values)
     street = np.repeat(np.column_stack((np.arange(600) * eps, np.zeros(600))), 2, axis=0)
     groups = {"coarse": town(2, 1500), None: town(3, 1500, decimals=6), "street": street, "single": np.ones((1, 2))}
     df, ids = grouped(spark, groups)
@@ -101,9 +112,14 @@ def test_silhouette_is_close_to_the_exact_one(spark, size):
 
 
 def search(spark, queries, points, k, **options):
-    stored = frame(spark, [(at, list(point), float(at)) for at, point in enumerate(points)], "id bigint, features array<double>, label double")
+    stored = frame(
+        spark,
+        [(at, list(point), float(at)) for at, point in enumerate(points)],
+        "id bigint, features array<double>, label double",
+    )
     asking = frame(spark, enumerate(map(list, queries)), "id bigint, features array<double>")
-    return to_pandas(nearest_neighbours(asking, stored, k, **options), "id", "neighbour_rank")
+    found = nearest_neighbours(asking, stored, k, **options).select("id", F.posexplode("neighbours"))
+    return to_pandas(found.selectExpr("id", "pos", "col.id AS neighbour_id", "col.distance"), "id", "pos")
 
 
 @pytest.mark.parametrize("block_rows", [150, 10_000])

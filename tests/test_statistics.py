@@ -15,7 +15,12 @@ from tests.support import frame, rows_of, to_pandas
 @pytest.mark.usefixtures("many_partitions")
 def test_quantiles_agree_with_numpy(spark):
     random = np.random.default_rng(2)
-    groups = {"hot value": [7.0] * 400 + list(random.normal(7, 3, 601)), "pair": [1.0, 2.0], "single": [5.0], None: [3.0, 9.0, 4.0]}
+    groups = {
+        "hot value": [7.0] * 400 + list(random.normal(7, 3, 601)),
+        "pair": [1.0, 2.0],
+        "single": [5.0],
+        None: [3.0, 9.0, 4.0],
+    }
     rows = [(group, x) for group, values in groups.items() for x in [*values, None]] + [("empty", None)]
     levels = {"low": 0.0, "tenth": 0.1, "median": 0.5, "high": 1.0}
     found = quantiles(frame(spark, rows, "g string, x double"), "x", levels, ["g"]).collect()
@@ -53,7 +58,10 @@ def test_density_integrates_to_one_and_needs_two_values(spark):
 
 def test_box_figures(spark):
     df = frame(spark, [(x, None) for x in (-9.0, 2.0, 2.0, 3.0, 4.0, 4.0, 4.0, 7.0, 7.5)], "x double, none double")
-    assert rows_of(box_figures(df, df.columns)) == [("none", 0, *[None] * 5, 0, 0), ("x", 9, 2.0, 4.0, 4.0, 2.0, 7.0, 1, 1)]
+    assert rows_of(box_figures(df, df.columns)) == [
+        ("none", 0, *[None] * 5, 0, 0),
+        ("x", 9, 2.0, 4.0, 4.0, 2.0, 7.0, 1, 1),
+    ]
 
 
 def test_shares_keep_null_groups(spark):
@@ -62,10 +70,20 @@ def test_shares_keep_null_groups(spark):
 
 
 def test_profiles_of_odd_columns(spark):
-    df = frame(spark, [(0.0, "b", None), (-0.0, "B", None), (None, None, None)], "`a.b` double, value string, none string")
+    df = frame(
+        spark, [(0.0, "b", None), (-0.0, "B", None), (None, None, None)], "`a.b` double, value string, none string"
+    )
     profile = profile_columns(df).select("column_name", "column_role", "null_count", "distinct_count", "cardinality")
-    assert rows_of(profile) == [("a.b", "numeric", 1, 1, None), ("none", "empty", 3, 0, None), ("value", "categorical", 1, 2, "low")]
-    assert rows_of(describe(df).select("column_name", "n", "top_value")) == [("a.b", 2, None), ("none", 0, None), ("value", 2, "B")]
+    assert rows_of(profile) == [
+        ("a.b", "numeric", 1, 1, None),
+        ("none", "empty", 3, 0, None),
+        ("value", "categorical", 1, 2, "low"),
+    ]
+    assert rows_of(describe(df).select("column_name", "n", "top_value")) == [
+        ("a.b", 2, None),
+        ("none", 0, None),
+        ("value", 2, "B"),
+    ]
     assert rows_of(describe(df.select("value")).select("distinct_count")) == [(2,)]
     assert ("none", 3, 100.0) in rows_of(null_counts(df))
 
@@ -75,7 +93,9 @@ def test_approximate_profile_keeps_its_error_bounds(spark):
     found = {row.column_name: row for row in describe_approx(df).collect()}
     assert found["id"].distinct_count == pytest.approx(200_000, rel=0.05) and found["id"].median is None
     assert found["few"].distinct_count == 37
-    assert (found["x"].n, found["x"].null_count, found["x"].minimum, found["x"].maximum) == (150_000, 50_000, 0.5, 99_999.5)
+    assert (
+        found["x"].n, found["x"].null_count, found["x"].minimum, found["x"].maximum
+    ) == (150_000, 50_000, 0.5, 99_999.5)
     assert found["x"][5:8] == pytest.approx((25_000, 50_000, 75_000), abs=100)
 
 

@@ -10,7 +10,9 @@ from tests.support import design, r2, report, ridge_predictions, run_sql, to_pan
 def data(tables):
     """Features, sales, and which rows are train rows."""
     reports = to_pandas(run_sql(tables, store_sales_sql.STORE_SALES_PREPARE), "report_id")
-    return design(reports, SALES.numbers, SALES.categories, True), reports.weekly_sales.values, (reports.split == "train").values
+    return design(reports, SALES.numbers, SALES.categories, True), reports.weekly_sales.values, (
+        reports.split == "train"
+    ).values
 
 
 def fold_scores(data, folds, alpha):
@@ -48,10 +50,14 @@ def test_fold_sweep_and_ridge_grid_agree_with_refitting(spark, tables, data):
     assert list(sweep.is_best) == list(sweep.mean_r2 == sweep.mean_r2.max())
 
     tuned = to_pandas(store_sales.store_sales_ridge_grid(spark, tables), "alpha_hundredths")
-    assert set(tuned.folds) == set(sweep.folds[sweep.is_best]) and list(tuned.index[tuned.is_best]) == [tuned.mean_r2.idxmax()]
+    assert set(tuned.folds) == set(sweep.folds[sweep.is_best]) and list(tuned.index[tuned.is_best]) == [
+        tuned.mean_r2.idxmax()
+    ]
     for row in tuned.itertuples():
         fit = ridge_predictions(x, y, train, row.alpha_hundredths / 100)
-        expected = np.mean(fold_scores(data, row.folds, row.alpha_hundredths / 100)), r2(y[train], fit[train]), r2(y[~train], fit[~train])
+        expected = np.mean(
+            fold_scores(data, row.folds, row.alpha_hundredths / 100)
+        ), r2(y[train], fit[train]), r2(y[~train], fit[~train])
         assert (row.mean_r2, row.train_r2, row.test_r2) == pytest.approx(expected, rel=1e-10)
 
 

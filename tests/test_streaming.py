@@ -22,7 +22,12 @@ def test_late_fetches_overwrite_nothing_and_a_failed_batch_is_replayed(spark, tm
     store(tmp_path / "in", "first", [fetch(1, 5, ("t1", 0.1), ("t2", 0.2), ("t2", 0.25)), fetch(2, 9)], inbox.schema)
     drain(jobs.merge_forecasts(inbox, output))
 
-    store(tmp_path / "in", "second", [fetch(3, 4, ("t2", 0.9), ("t3", 0.3)), fetch(4, 6, ("t1", None)), fetch(5, 9)], inbox.schema)
+    store(
+        tmp_path / "in",
+        "second",
+        [fetch(3, 4, ("t2", 0.9), ("t3", 0.3)), fetch(4, 6, ("t1", None)), fetch(5, 9)],
+        inbox.schema,
+    )
     merge = NewestRows.merge
 
     def merge_then_fail(table, rows):

@@ -17,7 +17,14 @@ def card(title, score=None, text="Calm", link="h"):
 
 
 def forecast(*readings):
-    return json.dumps({"list": [{"dt_txt": f"2023-02-06 {hour}:00:00", "pop": pop, "main": {"feels_like": felt}} for hour, pop, felt in readings]})
+    return json.dumps(
+        {
+            "list": [
+                {"dt_txt": f"2023-02-06 {hour}:00:00", "pop": pop, "main": {"feels_like": felt}}
+                for hour, pop, felt in readings
+            ]
+        }
+    )
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +69,11 @@ def test_pages_that_do_not_add_up_are_rejected(spark, fetches, tmp_path):
     rejected = rows_of(travel.hotel_search_records(spark, fetches).where("rejected"))
     assert rejected == [(place, -1, True, None, None, None, None) for place in "BCDE"]
     hotels = travel.hotel_catalog_etl(spark, fetches, str(tmp_path))
-    assert rows_of(hotels.select("id", "score", "url", "lat")) == [(0, 10.0, "h", 3.0), (1, 9.5, "h", 3.0), (2, 0.0, "lost", None)]
+    assert rows_of(hotels.select("id", "score", "url", "lat")) == [
+        (0, 10.0, "h", 3.0),
+        (1, 9.5, "h", 3.0),
+        (2, 0.0, "lost", None),
+    ]
     assert list(to_pandas(spark.read.parquet(str(tmp_path / "rejected_pages")), "url").url) == [*"bcde", "lost"]
 
 
