@@ -133,7 +133,7 @@ def laid_out(rows: DataFrame, count: int, width: int, models: int = 1) -> DataFr
     """The rows in partitions sized for ``count`` vectors, in an order that depends on their values alone.
 
     The more ``models`` a pass serves, the fewer rows make a task worth starting. Like rows are kept
-    together, since trees are walked a third faster when consecutive rows take the same branches.
+    together, since trees are walked faster when consecutive rows take the same branches.
     """
     tasks = task_count(
         rows.sparkSession,

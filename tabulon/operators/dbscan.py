@@ -129,9 +129,7 @@ def _rims(cores: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col(f"{end}_shows"), F.struct("_u", F.col(end).alias("_v")))) for end in ("low", "high")
     )
     return materialize(
-        marked.groupBy(*_CELL).agg(
-            F.min("first").alias("node"), F.array_union(lows, highs).alias("rim")
-        )
+        marked.groupBy(*_CELL).agg(F.min("first").alias("node"), F.array_union(lows, highs).alias("rim"))
     )
 
 

@@ -138,8 +138,7 @@ def _cell(offset: Column, unit: Column, cells_per_unit: int) -> Column:
 
 def _one_summary_each(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells of each key as one flat array in a fixed order. The grid's extent bounds its length."""
-    spark = cells.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
     gathered = F.flatten(F.sort_array(F.collect_list("cell")))
     return cells.repartition(tasks, *keys).groupBy(*keys).agg(gathered.alias("summary"))
 
@@ -209,7 +208,7 @@ def _lloyd_pass(placed: DataFrame, tolerance: float) -> DataFrame:
         F.expr("max_by(struct(far_x AS x, far_y AS y), farthest) AS worst"),
     )
     return layouts.selectExpr(
-        *("_group", "k", "zones", "group_size", "group_cost"),
+        "_group", "k", "zones", "group_size", "group_cost",
         f"NOT is_short AND gain <= {tolerance}D * group_cost AS settled",
         "sort_array(IF(is_short, array_append(means, worst), means)) AS moved",
     )

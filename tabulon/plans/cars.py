@@ -13,7 +13,7 @@ from tabulon.learning.base import Examples, Learner
 from tabulon.learning.ensembles import Stacking, out_of_fold, with_member_outputs, with_outputs
 from tabulon.learning.linear import ElasticNet, Huber, LeastSquares, Tweedie
 from tabulon.learning.metrics import class_scores, confusion_counts, regression_scores
-from tabulon.learning.preparation import CODES, INDICATORS, INLINE_CATEGORIES, MINMAX, Preparation
+from tabulon.learning.preparation import CODES, INDICATORS, MINMAX, Preparation
 from tabulon.learning.problems import Problem, TableModel
 from tabulon.learning.selection import grid, grid_search
 from tabulon.learning.store import load_model, save_model
@@ -24,12 +24,12 @@ from tabulon.operators.neighbours import mean_label, nearest_neighbours
 from tabulon.operators.requests import validate_requests
 from tabulon.operators.reshaping import to_long
 from tabulon.operators.sampling import split_random, with_folds
+from tabulon.operators.summaries import COPIES, join_back
 from tabulon.runtime import (
-    broadcast_if_small,
     collect_bounded,
+    map_concurrently,
     materialize,
     materialize_measured,
-    map_concurrently,
     run_concurrently,
     spread,
 )
@@ -54,6 +54,7 @@ PRICING = Problem("price", NUMBERS, [*TEXTS, *OPTIONS])
 TEST_SHARE = 0.2
 FOLDS = 3
 MAX_KNOWN_VALUES = 100_000
+MAX_BODY_TYPES = 2_000
 
 # The ranges outside which a listing is taken for a typing error.
 PLAUSIBLE = {
@@ -116,11 +117,10 @@ def car_price_train(
     output = JobOutput(spark, "car_price_train", output_dir)
     listings = materialize(split_listings(spark, data_dir))
     preparation, examples = _folded(listings, FOLDS)
+    candidates = grid(BoostedTrees(min_leaf=5, bins=32), depth=depths, rounds=rounds)
     search, baseline, known, _ = run_concurrently(
         spark,
-        lambda: grid_search(
-            grid(BoostedTrees(min_leaf=5, bins=32), depth=depths, rounds=rounds), examples, FOLDS, "r2"
-        ),
+        lambda: grid_search(candidates, examples, FOLDS, "r2"),
         lambda: PRICING.score_by_split(PRICING.fit(_train(listings), LeastSquares(), INDICATORS).transform(listings)),
         lambda: _known_values(listings),
         lambda: output.report("cleaning", car_filter_funnel(spark, data_dir)),
@@ -182,9 +182,8 @@ def car_price_forest_grid(
     preparation, examples = _folded(listings, FOLDS)
     search = grid_search(grid(RandomForest(bins=32), depth=sorted(depths), trees=sorted(trees)), examples, FOLDS, "r2")
     scored = TableModel(preparation, search.model).transform(listings).select("car_id", "split", "price", "prediction")
-    test_r2 = PRICING.score_by_split(
-        JobOutput(spark, "car_price_forest_grid", output_dir).table("predictions", scored)
-    ).get("test")
+    published = JobOutput(spark, "car_price_forest_grid", output_dir).table("predictions", scored)
+    test_r2 = PRICING.score_by_split(published).get("test")
     rows = [
         (own.depth, own.trees, score.mean, score.fitted_mean, at == search.best, test_r2 if at == search.best else None)
         for at, (own, score) in enumerate(zip(search.candidates, search.scores))
@@ -221,7 +220,7 @@ def car_price_stacking(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     unseen = with_member_outputs(preparation.transform(listings.where("split = 'test'")), stack.members, 0)
     outputs = out_of_fold(preparation.transform(train), fold_members, 0).drop("fold").unionByName(unseen)
     return stack.combine(outputs).selectExpr(
-        *("car_id", "split", "price"),
+        "car_id", "split", "price",
         *(f"member_outputs[{at}] AS {name}" for at, name in enumerate(members)),
         "prediction AS stacked",
         "(member_outputs[0] + member_outputs[1] + member_outputs[2]) / 3 AS averaged",
@@ -251,17 +250,17 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baselines that a price model must beat: the mean price, and the mean price of the car's make."""
     listings = split_listings(spark, data_dir).selectExpr("split", "model_key", "price AS label")
     makes, overall = materialize_measured(
-        _train(listings).groupBy("model_key").agg(F.sum("label").alias("total"), F.count("*").alias("cars")),
+        _train(listings).groupBy("model_key").agg(F.sum("label").alias("total"), F.count("*").alias(COPIES)),
         makes=F.count("model_key"),
-        mean=F.sum("total") / F.sum("cars"),
+        mean=F.sum("total") / F.sum(COPIES),
     )
     predictions = (
-        listings.join(broadcast_if_small(makes, overall["makes"]), "model_key", "left")
+        join_back(listings, makes.withColumn("make_mean", F.col("total") / F.col(COPIES)), ["model_key"], "left")
         .withColumns({"mean": F.lit(overall["mean"]).cast("double"), "makes": F.lit(overall["makes"]).cast("int")})
         .selectExpr(
             "split",
             "label",
-            "stack(2, 'mean', 0, mean, 'make_mean', makes, coalesce(total / cars, mean)) AS (model, p, prediction)",
+            "stack(2, 'mean', 0, mean, 'make_mean', makes, coalesce(make_mean, mean)) AS (model, p, prediction)",
         )
     )
     scores = regression_scores(predictions, ["model", "split", "p"], F.col("p"))
@@ -275,7 +274,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     means = listings.groupBy(F.col("car_type").alias("name")).agg(
         *(F.avg(F.when(in_train, F.col(axis))).alias(axis) for axis in ("engine_power", "price"))
     )
-    classes = [row.asDict() for row in collect_bounded(means, INLINE_CATEGORIES, "body types")]
+    classes = [row.asDict() for row in collect_bounded(means, MAX_BODY_TYPES, "body types")]
     centres = constant([own for own in classes if own["price"] is not None], f"array<{means.schema.simpleString()}>")
 
     def distance_and_name(centre: Column) -> Column:

@@ -81,8 +81,8 @@ def conversion_feature_distribution(spark: SparkSession, data_dir: str) -> DataF
         lambda: shares(visits, ["converted"]).selectExpr("converted", "n AS class_visits", "share_pct AS class_pct"),
     )
     return values.join(classes, "converted").selectExpr(
-        *("column_name AS feature", "converted", "value AS feature_value", "n AS visits"),
-        *("probability", "class_visits", "class_pct"),
+        "column_name AS feature", "converted", "value AS feature_value", "n AS visits",
+        "probability", "class_visits", "class_pct",
     )
 
 

@@ -32,8 +32,8 @@ from tabulon.sources.tables import literal_table, read_table
 LOT_AREAS = [f"surface_carrez_{lot}" for lot in range(1, 6)]
 ADDRESS_PARTS = ["no_voie", "type_de_voie", "voie", "code_postal"]
 REGISTER_COLUMNS = [
-    *("line_id", "date_mutation", "nature_mutation", "valeur_fonciere", *ADDRESS_PARTS, "code_departement"),
-    *("type_local", "surface_reelle_bati", "surface_terrain", "nombre_pieces_principales", *LOT_AREAS),
+    "line_id", "date_mutation", "nature_mutation", "valeur_fonciere", *ADDRESS_PARTS, "code_departement",
+    "type_local", "surface_reelle_bati", "surface_terrain", "nombre_pieces_principales", *LOT_AREAS,
 ]
 REGISTER_DIALECT = Dialect(separator="|")
 
@@ -61,7 +61,7 @@ REQUEST_FIELDS = {
 }
 
 VALUATION = Problem("price", ["rooms", "surface", *POSITION], ["nature_mutation", "type_local"])
-VALUER = BoostedTrees(depth=5, rounds=20, step=0.1, min_leaf=10, bins=128)
+VALUER = BoostedTrees(depth=4, rounds=12, step=0.25, min_leaf=10, bins=128)
 NEIGHBOURHOOD = Box("latitude", "longitude", 0.005, 0.01)
 TEST_SHARE = 0.2
 
@@ -267,8 +267,8 @@ def value_flats(
     )
     refused = judged.where("outcome != 'ok'").select("request_id", "outcome")
     return valued.unionByName(refused, allowMissingColumns=True).select(
-        *("request_id", "outcome", "estimate", "estimate_label", "neighbours"),
-        *("area_unit_price", "surface_delta", "price_delta", "unit_price_delta"),
+        "request_id", "outcome", "estimate", "estimate_label", "neighbours",
+        "area_unit_price", "surface_delta", "price_delta", "unit_price_delta",
     )
 
 

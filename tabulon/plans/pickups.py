@@ -145,7 +145,7 @@ def pickup_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         *SLOT,
         slot_label(*SLOT).alias("slot_label"),
         F.col("points").alias("pickups"),
-        *("clusters", "largest_cluster", "noise"),
+        "clusters", "largest_cluster", "noise",
         percent(F.col("noise"), F.col("points")).alias("noise_pct"),
     )
 
@@ -153,6 +153,6 @@ def pickup_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _curve(zoning: Zoning) -> DataFrame:
     """The zones of each k for which there are enough distinct points."""
     return zoning.zones().where("zone_count = k").selectExpr(
-        *("k", "zone", "centre_lat", "centre_lon"),
-        *("size AS pickups", "group_size AS total_pickups", "group_cost AS wcss"),
+        "k", "zone", "centre_lat", "centre_lon",
+        "size AS pickups", "group_size AS total_pickups", "group_cost AS wcss",
     )

@@ -52,7 +52,7 @@ def late_handovers(cleaned: DataFrame) -> DataFrame:
 def rental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rentals that the delay reports start from."""
     return clean_rentals(read_table(spark, data_dir, "car_rentals")).select(
-        *("rental_id", "car_id", "checkin_type", "rental_state"),
+        "rental_id", "car_id", "checkin_type", "rental_state",
         F.col(DELAY).alias("delay_minutes"),
         holds(F.expr(_IN_RANGE)).alias("in_range"),
         PREVIOUS,

@@ -20,7 +20,7 @@ from tabulon.sources.tables import read_table
 from tabulon.sources.warehouse import CatalogWarehouse, Warehouse, load_checked
 
 GEOCODER_URL = "https://geo.example/?q=%s&format=json"
-CANDIDATES_SCHEMA = "array<struct<display_name string, lat string, lon string>>"
+CANDIDATE_SCHEMA = "display_name string, lat string, lon string"
 FORECAST_SCHEMA = (
     "list array<struct<dt_txt string, pop double, main struct<feels_like double>, rain struct<`3h` double>>>"
 )
@@ -79,21 +79,21 @@ def malformed_forecasts(parsed: DataFrame) -> DataFrame:
 def readings(parsed: DataFrame) -> DataFrame:
     """One row per fetch and three-hourly reading."""
     return parsed.select("*", F.posexplode("forecast.list").alias("list_position", "reading")).selectExpr(
-        *("fetch_id", "list_position", "place", "fetched_at"),
-        *("reading.dt_txt", "reading.pop", "reading.main.feels_like", "reading.rain.`3h` AS rain_3h"),
+        "fetch_id", "list_position", "place", "fetched_at",
+        "reading.dt_txt", "reading.pop", "reading.main.feels_like", "reading.rain.`3h` AS rain_3h",
     )
 
 
 def geocoded_places(fetches: DataFrame) -> DataFrame:
     """Every place with the ``outcome`` of geocoding it and, if that is ok, its first candidate."""
-    found = F.col("found")
-    first = F.get(found, 0)
+    found, first = F.col("found"), F.col("first")
     lat, lon = parse_number(first["lat"]), parse_number(first["lon"])
     is_ok = lat.isNotNull() & lon.isNotNull()
     details = {"candidates": F.size(found), "display_name": first["display_name"], "lat": lat, "lon": lon}
     answers = (
         latest(fetches, "geocode")
-        .select("place", evaluated_once(parse_document("body", CANDIDATES_SCHEMA)).alias("found"))
+        .select("place", evaluated_once(parse_document("body", "array<string>")).alias("found"))
+        .withColumn("first", parse_document(F.get(found, 0), CANDIDATE_SCHEMA))
         .select(
             "place",
             first_match([(is_ok, "ok"), (F.size(found) == 0, "no_candidate")], "malformed").alias("outcome"),
@@ -222,7 +222,7 @@ def hotel_map_markers(
         hotels.dropna(subset="lat"), ["place"], [falling("score"), "list_position"], per_place, "hotel_rank"
     )
     return best.select(
-        *("place", "hotel_rank", "url", "score", "lat", "lon"),
+        "place", "hotel_rank", "url", "score", "lat", "lon",
         first_match(colours, PLAIN_COLOUR).alias("colour"),
         F.concat("title", F.lit(" - "), format_amount(score, " / 10", digits=1, thousands="")).alias("tooltip"),
     )

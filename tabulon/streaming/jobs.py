@@ -56,7 +56,7 @@ def stream_car_price_quotes(
     output = JobOutput(spark, "stream_car_price_quotes", output_dir)
     quoter = cars.stored_quoter(output, data_dir, model_dir)
     inbox = Inbox(spark, output.path("inbox"), REQUEST_SCHEMA)
-    with session_settings(spark, STATE_ON_DISK):
+    with session_settings(spark, STATE_ON_DISK | _one_store_per_core(spark)):
         backfill(read_table(spark, data_dir, "quote_requests"), inbox, lambda own: quote_requests(own, quoter, output))
     return output.read("answers", "request_id bigint, status int, prediction double")
 
@@ -96,7 +96,8 @@ def stream_pickup_slot_counts(spark: SparkSession, data_dir: str, output_dir: st
     """Keep pickup demand per weekday and hour up to date as CSV files arrive."""
     output = JobOutput(spark, "stream_pickup_slot_counts", output_dir)
     inbox = Inbox(spark, output.path("inbox"), f"file_name string, {pickups.LINE_SCHEMA}", "csv")
-    backfill(spread(read_table(spark, data_dir, "ride_pickups")), inbox, lambda own: count_pickups(own, output))
+    with session_settings(spark, _one_store_per_core(spark)):
+        backfill(spread(read_table(spark, data_dir, "ride_pickups")), inbox, lambda own: count_pickups(own, output))
     return output.read("demand", DEMAND_SCHEMA)
 
 
@@ -134,5 +135,10 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return newest_readings(output).read().select("place", "dt_txt", "fetch_id", "pop", "feels_like")
 
 
+def _one_store_per_core(spark: SparkSession) -> dict[str, str]:
+    """A stream's state partitions are never coalesced, and each is committed in every batch."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def _checkpointed(rows: DataFrame, output: JobOutput) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", output.path("checkpoint"))

@@ -32,6 +32,7 @@ ALWAYS_FILLED = {
     "quote_requests": ["received_at", "service"],
     "embeddings": [],
 }
+# Tables in which a row may come again under the same key, but only as an identical copy.
 REDELIVERED = ("address_points", "quote_requests")
 
 
@@ -58,12 +59,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> str:
     """The stored tables, shuffled, with some cells blanked and some rows repeated."""
-    source, folder = Path(
-        os.environ["TEST_DATA_DIR"], request.config.getoption("scale")
-    ), tmp_path_factory.mktemp("data")
+    source = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("scale"))
+    folder = tmp_path_factory.mktemp("data")
     random = np.random.default_rng(0)
     for name, filled in ALWAYS_FILLED.items():
         table = pq.read_table(source / f"{name}.parquet")
+        if name in REDELIVERED:
+            table = table.group_by(table.column_names, use_threads=False).aggregate([])
         for at, field in enumerate(table.schema):
             if at and field.name not in filled:
                 blanked = pc.if_else(random.random(len(table)) < 0.01, pa.scalar(None, field.type), table[at])

@@ -1,17 +1,21 @@
 import pytest
 
 from tabulon import __main__ as command_line
+from tabulon.plans.leaderboards import score_csv
 from tests.support import rows_of
 
 
 def test_a_job_runs_with_typed_arguments(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     (tmp_path / "in.csv").write_text("x,y\n" + "".join(f"{x},{2 * x}\n" for x in range(20)))
-    contest = ["target=y", "task=regression", "test_share=0.5", 'models=["mean", "linear"]']
+    contest = ["target=y", "task=regression", "test_share=0.5", 'models=["mean", "linear"]', f"output_dir={tmp_path}"]
     command_line.main(["compare_csv", f"path={tmp_path / 'in.csv'}", *contest, "--result", str(tmp_path / "out")])
     board = spark.read.parquet(str(tmp_path / "out")).where("split = 'test'")
     assert rows_of(board.select("model_rank", "model", "n")) == [(1, "linear", 10), (2, "mean", 10)]
 
+    (tmp_path / "new.csv").write_text("x\n50\n")
+    assert score_csv(spark, str(tmp_path / "new.csv"), str(tmp_path / "model")).first() == (50, pytest.approx(100))
+
 
 def test_jobs_are_listed_and_wrong_arguments_explained(capsys):
     command_line.main([])

@@ -40,9 +40,8 @@ def test_valuations_agree_with_a_scan_per_request(spark, tables, trained):
         offsets = sales[flats.POSITION] - np.array(points[asked["address"]], float)
         near = sales[(offsets.abs() < (0.005, 0.01)).all(axis=1)]
         unit_price = near.price.mean() / near.surface.mean()
-        deltas = asked["surface"] - near.surface.mean(), estimate - near.price.mean(), estimate / (
-            asked["surface"] or np.nan
-        ) - unit_price
+        own_unit_price = estimate / (asked["surface"] or np.nan)
+        deltas = asked["surface"] - near.surface.mean(), estimate - near.price.mean(), own_unit_price - unit_price
         assert (outcome, label) == ("ok", f"{estimate:,} €".replace(",", " "))
         np.testing.assert_allclose(np.array(figures, float), [len(near), unit_price, *deltas], atol=1e-6)
 

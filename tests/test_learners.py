@@ -93,9 +93,8 @@ def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(two_classes):
     for weights, plane in zip(class_weights, Hinge().fit_class_weights(examples, class_weights)):
         planes = np.vstack((plane, plane + nudges))
         shortfalls = np.maximum(1 - (2 * y - 1) * (planes[:, :2] @ x.T + planes[:, 2:]), 0)
-        losses = np.average(
-            shortfalls, axis=1, weights=np.take(weights, y.astype(int))
-        ) + 5e-5 * (planes[:, :2] ** 2).sum(axis=1)
+        penalties = 5e-5 * (planes[:, :2] ** 2).sum(axis=1)
+        losses = np.average(shortfalls, axis=1, weights=np.take(weights, y.astype(int))) + penalties
         assert losses[0] <= losses.min() * 1.001 + 1e-9
 
 

@@ -79,7 +79,8 @@ def test_a_failing_model_stops_no_other(table):
     board = to_pandas(comparison.leaderboard.where("split = 'test'"), "model_rank")
     assert list(board.model) == ["logistic", "majority"] and board.accuracy[0] > 0.9
     assert [model for model, _ in rows_of(comparison.errors)] == ["mine", "multinomial_bayes"]
-    assert comparison.labels == ["no", "yes"]
+    scored = to_pandas(comparison.models["logistic"].transform(table))
+    assert list(scored) == [*table.columns, "prediction"] and (scored.prediction == scored["a.b"]).mean() > 0.9
 
 
 def test_ensembles_can_run_alone(table):

@@ -93,9 +93,8 @@ def test_approximate_profile_keeps_its_error_bounds(spark):
     found = {row.column_name: row for row in describe_approx(df).collect()}
     assert found["id"].distinct_count == pytest.approx(200_000, rel=0.05) and found["id"].median is None
     assert found["few"].distinct_count == 37
-    assert (
-        found["x"].n, found["x"].null_count, found["x"].minimum, found["x"].maximum
-    ) == (150_000, 50_000, 0.5, 99_999.5)
+    assert (found["x"].n, found["x"].null_count) == (150_000, 50_000)
+    assert (found["x"].minimum, found["x"].maximum) == (0.5, 99_999.5)
     assert found["x"][5:8] == pytest.approx((25_000, 50_000, 75_000), abs=100)
 
 

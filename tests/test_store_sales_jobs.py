@@ -55,9 +55,8 @@ def test_fold_sweep_and_ridge_grid_agree_with_refitting(spark, tables, data):
     ]
     for row in tuned.itertuples():
         fit = ridge_predictions(x, y, train, row.alpha_hundredths / 100)
-        expected = np.mean(
-            fold_scores(data, row.folds, row.alpha_hundredths / 100)
-        ), r2(y[train], fit[train]), r2(y[~train], fit[~train])
+        held_out = np.mean(fold_scores(data, row.folds, row.alpha_hundredths / 100))
+        expected = held_out, r2(y[train], fit[train]), r2(y[~train], fit[~train])
         assert (row.mean_r2, row.train_r2, row.test_r2) == pytest.approx(expected, rel=1e-10)
 
 

@@ -30,7 +30,7 @@ def forecast(*readings):
 @pytest.fixture(scope="module")
 def fetches(tmp_path_factory):
     """Made-up responses, some of them deliberately broken. Later lines are newer."""
-    found = json.dumps([{"display_name": 'A, "the" town', "lat": "1.5", "lon": "2.5"}, {}])
+    found = json.dumps([{"display_name": 'A, "the" town', "lat": "1.5", "lon": "2.5"}, {}, 7])
     lines = [
         *(("geocode", place, "", 200, found) for place in "ABCDE"),
         ("geocode", "A", "", 503, "busy"),
