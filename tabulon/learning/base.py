@@ -6,6 +6,7 @@ numbered from 0. A fitted model adds ``prediction`` and, for classes, the array
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -23,7 +24,7 @@ from tabulon.runtime import materialize, materialize_counted, task_count
 # Training makes many short passes, so a task should have enough rows to be worth starting.
 _FEWEST_ROWS_PER_TASK = 12_000
 _MOST_NUMBERS_PER_TASK = 16_000_000
-_COPIES_PER_RUN = 1024
+_SHORTEST_RUN = 1024
 
 
 class Fitted(Model):
@@ -119,12 +120,13 @@ class Examples:
 
         A row's copies are dealt out in short runs, so a very common one does not land in one task.
         """
+        length = max(_SHORTEST_RUN, math.isqrt(int(self.size)))
         runs = self.rows.where("weight >= 1").selectExpr(
             "*",
-            f"explode(sequence(0, CAST(weight AS bigint) - 1, {_COPIES_PER_RUN})) AS run",
+            f"explode(sequence(0, CAST(weight AS bigint) - 1, {length})) AS run",
             "xxhash64(*) AS origin",
         )
-        copies = f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, CAST(weight AS bigint)) - 1)) AS copy"
+        copies = f"explode(sequence(run, least(run + {length}, CAST(weight AS bigint)) - 1)) AS copy"
         each = laid_out(runs, int(self.size), self.width).selectExpr("features", "label", "origin", copies)
         return each.selectExpr("features", "label", "1D AS weight", "xxhash64(origin, copy) AS copy")
 

@@ -28,7 +28,11 @@ class WordClassifier(Fitted):
 
 
 def fit_word_classifier(
-    train: DataFrame, class_weights: Mapping[int, float], penalty: float = 1e-3, vocabulary_size: int = 20_000
+    train: DataFrame,
+    class_weights: Mapping[int, float],
+    penalty: float = 1e-3,
+    vocabulary_size: int = 20_000,
+    passes: int = 25,
 ) -> Fitted:
     """Fit rows ``(words, label)`` on the presence of their most frequent words."""
     if len(class_weights) < 2 or train.where("size(words) > 0").isEmpty():
@@ -38,5 +42,5 @@ def fit_word_classifier(
         inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True
     ).fit(train)
     weighted = vocabulary.transform(train).withColumn("weight", per_stratum("label", class_weights))
-    estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, tol=1e-4)
+    estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, maxIter=passes)
     return WordClassifier(vocabulary, without_summary(estimator.fit(weighted)))

@@ -22,7 +22,7 @@ from tabulon.operators.distributions import class_conditional_distribution, shar
 from tabulon.operators.sampling import split_random, with_folds
 from tabulon.operators.summaries import once_per_distinct
 from tabulon.runtime import map_concurrently, materialize, run_concurrently, spread
-from tabulon.sources.delimited import read_csv
+from tabulon.sources.delimited import Dialect, read_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import read_table
 
@@ -104,18 +104,23 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submit_from_csv(
-    spark: SparkSession, labelled_path: str, unlabelled_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    labelled_path: str,
+    unlabelled_path: str,
+    output_dir: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Fit logistic regression to CSV files of labelled visits, and score those and the unlabelled ones.
 
     Publishes the ``cleaned`` visits and the ``submission``, and reports the scores and the coefficients.
     """
     output = JobOutput(spark, "conversion_train_and_submit", output_dir)
-    cleaned = materialize(read_csv(spark, labelled_path, LABELLED_SCHEMA).where(USABLE))
+    dialect = Dialect(multiline=multiline)
+    cleaned = materialize(read_csv(spark, labelled_path, LABELLED_SCHEMA, dialect).where(USABLE))
     visits, _ = run_concurrently(spark, lambda: split_visits(cleaned), lambda: output.csv("cleaned", cleaned))
     model = CONVERSION.fit(train_rows(visits), Logistic(alpha=0.0, tolerance=1e-7), CONTRASTS)
     output.report("coefficients", [dict(feature=name, coefficient=value) for name, value, _ in model.ranked_features()])
-    waiting = read_csv(spark, unlabelled_path, VISIT_SCHEMA).withColumn("split", F.lit("unlabelled"))
+    waiting = read_csv(spark, unlabelled_path, VISIT_SCHEMA, dialect).withColumn("split", F.lit("unlabelled"))
     return _submit(output, model.transform(visits.unionByName(waiting, allowMissingColumns=True)))
 
 
@@ -128,7 +133,7 @@ def conversion_train_and_submit(spark: SparkSession, data_dir: str, output_dir:
         lambda: output.csv("labelled", visits.where("converted IS NOT NULL")),
         lambda: output.csv("unlabelled", visits.where("converted IS NULL").drop("converted")),
     )
-    return submit_from_csv(spark, *paths, output.folder)
+    return submit_from_csv(spark, *paths, output.folder, multiline=True)
 
 
 def fit_baseline(visits: DataFrame, splits: Sequence[Sequence[str]]) -> list[TableModel]:

@@ -18,9 +18,11 @@ from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import read_table
 
 
-def profile_csv(spark: SparkSession, path: str, separator: str = ",", encoding: str = "UTF-8") -> DataFrame:
+def profile_csv(
+    spark: SparkSession, path: str, separator: str = ",", encoding: str = "UTF-8", multiline: bool = True
+) -> DataFrame:
     """Shape, column roles, missing cells, distinct counts and cardinality of any CSV with a header."""
-    return profile_columns(read_csv_inferred(spark, path, Dialect(separator, encoding)))
+    return profile_columns(read_csv_inferred(spark, path, Dialect(separator, encoding, multiline=multiline)))
 
 
 def csv_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -155,7 +155,7 @@ def build_from_archives(spark: SparkSession, folder: str, data_dir: str, output_
 def property_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored register as zip archives, and build the clean, geocoded flat sales from those."""
     output = JobOutput(spark, "property_dataset_build", output_dir)
-    write_zipped_csv(_deeds(spark, data_dir), output.path("register"), REGISTER_DIALECT.separator)
+    write_zipped_csv(_deeds(spark, data_dir), output.claim("register"), REGISTER_DIALECT.separator, "overwrite")
     return build_from_archives(spark, output.path("register"), data_dir, output.folder)
 
 
@@ -293,9 +293,8 @@ def _deeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_requests").where("service = 'flat'").select(
-        "request_id", "body"
-    ).distinct()
+    logged = read_table(spark, data_dir, "quote_requests")
+    return logged.where("service = 'flat'").select("request_id", "body").distinct()
 
 
 def _split(sales: DataFrame) -> DataFrame:

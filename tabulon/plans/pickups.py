@@ -16,7 +16,7 @@ from tabulon.operators.kmeans import Zoning, kmeans
 from tabulon.operators.ordering import with_position
 from tabulon.operators.sampling import sample_exact
 from tabulon.runtime import materialize, run_concurrently, spread
-from tabulon.sources.delimited import read_matching_csv, write_csv
+from tabulon.sources.delimited import Dialect, read_matching_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import nan_to_null, read_table
 
@@ -50,10 +50,13 @@ def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(judge_lines(spread(read_table(spark, data_dir, "ride_pickups", where=from_wanted_file()))))
 
 
-def ingest_pickup_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_pickup_files(
+    spark: SparkSession, folder: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the matching CSV files of a folder into the table ``pickups``; bad lines go to ``quarantine``."""
     output = JobOutput(spark, "pickup_ingest", output_dir)
-    lines = read_matching_csv(spark, folder, FILE_FRAGMENTS, f"{LINE_SCHEMA}, _corrupt_record string")
+    with_raw_line = f"{LINE_SCHEMA}, _corrupt_record string"
+    lines = read_matching_csv(spark, folder, FILE_FRAGMENTS, with_raw_line, Dialect(multiline=multiline))
     judged = materialize(judge_lines(lines))
     pickups, _ = run_concurrently(
         spark,
@@ -66,8 +69,8 @@ def ingest_pickup_files(spark: SparkSession, folder: str, output_dir: str | None
 def pickup_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored lines under their file names, and load the matching files into one typed table."""
     output = JobOutput(spark, "pickup_ingest", output_dir)
-    write_csv(spread(read_table(spark, data_dir, "ride_pickups")), output.path("files"), named_by="file_name")
-    return ingest_pickup_files(spark, output.path("files"), output.folder)
+    landed = output.csv("files", spread(read_table(spark, data_dir, "ride_pickups")), named_by="file_name")
+    return ingest_pickup_files(spark, landed, output.folder, multiline=True)
 
 
 def pickup_sample(

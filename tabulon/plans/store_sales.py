@@ -18,7 +18,7 @@ from tabulon.operators.cleaning import constant_columns, passes_all, sigma_filte
 from tabulon.operators.correlation import correlation_matrix
 from tabulon.operators.sampling import split_random
 from tabulon.runtime import materialize_measured, run_concurrently, spread
-from tabulon.sources.delimited import read_csv
+from tabulon.sources.delimited import Dialect, read_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, nan_to_null, read_table
 
@@ -70,10 +70,12 @@ def store_sales_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
     return prepare_reports(reports, JobOutput(spark, "store_sales_prepare", output_dir))
 
 
-def forecast_from_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def forecast_from_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Clean CSV files of weekly reports and predict each one's sales by least squares, with R² per split."""
     output = JobOutput(spark, "store_sales_forecast", output_dir)
-    reports = prepare_reports(nan_to_null(read_csv(spark, path, REPORT_SCHEMA)), output)
+    reports = prepare_reports(nan_to_null(read_csv(spark, path, REPORT_SCHEMA, Dialect(multiline=multiline))), output)
     scored = SALES.fit(_train(reports), LeastSquares(), CONTRASTS).transform(reports)
     r2 = SALES.score_by_split(scored)
     own_r2 = F.when(F.col("split") == "train", r2.get("train")).otherwise(r2.get("test")).cast("double")
@@ -84,7 +86,7 @@ def store_sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the stored reports as CSV and predict weekly sales from those files with a linear model."""
     output = JobOutput(spark, "store_sales_forecast", output_dir)
     landed = output.csv("weekly_reports", spread(read_table(spark, data_dir, "store_weeks")))
-    return forecast_from_csv(spark, landed, output.folder)
+    return forecast_from_csv(spark, landed, output.folder, multiline=True)
 
 
 def store_sales_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

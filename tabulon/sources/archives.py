@@ -54,8 +54,8 @@ def read_zipped_csv(
     return archives.select("content").mapInArrow(unpack, ", ".join(f"{quoted(name)} string" for name in names))
 
 
-def write_zipped_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
-    """Write ``df`` as zip archives of UTF-8 CSV files, in place of earlier ones.
+def write_zipped_csv(df: DataFrame, folder: str, separator: str = ",", mode: str = "error") -> None:
+    """Write ``df`` as zip archives of UTF-8 CSV files, in one of Spark's save modes.
 
     Tasks build the archives and Spark's text writer stores one per file, so that retried tasks commit
     once. The line end which that writer appends is declared as the archive's comment.
@@ -74,7 +74,8 @@ def write_zipped_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
             yield pa.record_batch({"archive": [buffer.getvalue()[:-1]]})
 
     archives = df.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
-    archives.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder, compression="none")
+    archives.write.mode(mode).option("maxRecordsPerFile", 1).text(folder, compression="none")
     for name in files.list_names(df.sparkSession, folder):
-        part = os.path.join(folder, name)
-        files.rename(df.sparkSession, part, part.removesuffix(".txt") + ".zip")
+        if name.endswith(".txt"):
+            part = os.path.join(folder, name)
+            files.rename(df.sparkSession, part, part.removesuffix(".txt") + ".zip")

@@ -32,7 +32,7 @@ _CELL_KINDS = (
 )
 
 # A noncharacter. Naming it as the null marker stops Spark from reading a quoted empty text as null.
-_UNUSED_CELL = "￿"
+_UNUSED_CELL = chr(0xFFFF)
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,15 @@ class Dialect:
         }
 
 
-def write_csv(df: DataFrame, path: str, dialect: Dialect = Dialect(), named_by: str | None = None) -> None:
-    """Write a folder of CSV files, one per task, in place of an earlier one.
+def write_csv(
+    df: DataFrame, path: str, dialect: Dialect = Dialect(), named_by: str | None = None, mode: str = "error"
+) -> None:
+    """Write a folder of CSV files, one per task, in one of Spark's save modes.
 
     With ``named_by``, rows go under the name held in that column. Each name is a folder of parts, so a name
     with most of the rows is still written in parallel.
     """
-    writer = df.write.mode("overwrite").options(**dialect.writer_options())
+    writer = df.write.mode(mode).options(**dialect.writer_options())
     (writer.partitionBy(named_by) if named_by else writer).csv(path)
 
 

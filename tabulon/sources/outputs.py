@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 class JobOutput:
-    """Named results of one job. A rerun into the same ``folder`` replaces them and touches nothing else."""
+    """Named results of one job. A rerun into the same ``folder`` replaces them, and never anything else."""
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
@@ -33,9 +34,18 @@ class JobOutput:
         """Where the result of that name lies."""
         return os.path.join(self.folder, *names)
 
+    def claim(self, name: str) -> str:
+        """The path for a result that may be overwritten: it is free, or an earlier run has marked it as its own."""
+        mark = self.path("_published", quote(name, safe=""))
+        if not files.exists(self.spark, mark):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by a job; choose another output folder")
+            files.write_text(self.spark, mark, "")
+        return self.path(name)
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a Parquet table and return the stored copy."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        rows.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*columns(rows.columns))
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -44,9 +54,9 @@ class JobOutput:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def csv(self, name: str, rows: DataFrame, dialect: Dialect = Dialect()) -> str:
+    def csv(self, name: str, rows: DataFrame, dialect: Dialect = Dialect(), named_by: str | None = None) -> str:
         """Publish CSV files with headers and return their folder."""
-        write_csv(rows, self.path(name), dialect)
+        write_csv(rows, self.claim(name), dialect, named_by, mode="overwrite")
         return self.path(name)
 
     def report(self, name: str, figures: DataFrame | Any) -> None:

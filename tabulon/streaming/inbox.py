@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -51,19 +50,19 @@ def backfill(
 
     The job is stopped after each run and started anew for the next, so all that it carries over is in its
     checkpoint and its output. Rows are dealt out in turn, which puts old and new ones in every delivery.
+    Deliveries wait beside the inbox until their turn, so repeating a backfill only completes it.
     """
-    spark, deliveries = inbox.spark, runs * batches_per_run
-    waiting = f"{inbox.folder}-{uuid.uuid4().hex[:12]}"
-    declared = rows.to(DataType.fromDDL(inbox.schema))
-    options = Dialect().writer_options() if inbox.file_format == "csv" else {}
-    dealt = declared.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.options(**options).save(waiting, inbox.file_format, partitionBy="delivery")
+    spark, waiting = inbox.spark, f"{inbox.folder}_waiting"
+    if not files.is_committed(spark, waiting):
+        delivery = F.monotonically_increasing_id() % (runs * batches_per_run)
+        dealt = rows.to(DataType.fromDDL(inbox.schema)).withColumn("delivery", delivery)
+        options = Dialect().writer_options() if inbox.file_format == "csv" else {}
+        dealt.write.options(**options).save(waiting, inbox.file_format, "overwrite", partitionBy="delivery")
 
     names = files.list_names(spark, waiting)
     largest = max((len(files.list_names(spark, os.path.join(waiting, name))) for name in names), default=1)
-    arrivals = os.path.join(inbox.folder, os.path.basename(waiting))
-    files.make_folder(spark, arrivals)
+    files.make_folder(spark, inbox.folder)
     for run in range(runs):
         for name in names[run::runs]:
-            files.rename(spark, os.path.join(waiting, name), os.path.join(arrivals, name))
+            files.rename(spark, os.path.join(waiting, name), os.path.join(inbox.folder, name))
         drain(job(replace(inbox, files_per_batch=largest)))

@@ -122,9 +122,8 @@ def merge_forecasts(inbox: Inbox, output: JobOutput) -> DataStreamWriter:
                 lambda: output.table(f"quarantine/batch={batch_id}", travel.malformed_forecasts(batch)),
             )
 
-    return _checkpointed(
-        travel.parse_forecasts(travel.successful(inbox.stream(), "forecast")), output
-    ).foreachBatch(merge)
+    forecasts = travel.parse_forecasts(travel.successful(inbox.stream(), "forecast"))
+    return _checkpointed(forecasts, output).foreachBatch(merge)
 
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,8 +11,10 @@ from tabulon.learning.generative import Discriminant
 from tabulon.learning.hinge import Hinge
 from tabulon.learning.linear import LeastSquares, Logistic
 from tabulon.learning.passes import sum_over_batches
+from tabulon.learning.preparation import CODES
+from tabulon.learning.problems import Problem
 from tabulon.learning.store import load_model, save_model
-from tabulon.learning.trees import BoostedTrees, DecisionTree
+from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest
 from tabulon.runtime import map_concurrently
 from tests.support import assert_same_rows, frame, logistic_probabilities, r2, ridge_predictions, to_pandas
 
@@ -144,3 +146,16 @@ def test_a_common_row_is_unmerged_over_several_tasks(spark):
     each = Examples(rows, [0], 2).unmerged()
     sizes = [row[1] for row in each.groupBy(F.spark_partition_id()).count().collect()]
     assert each.select("copy").distinct().count() == sum(sizes) == 100_001 and max(sizes) < 75_000
+
+
+def test_bundles_keep_the_whole_weight(spark):
+    rows = frame(spark, [([1.0], 0.0, 10.0), ([2.0], 1.0, 2.0)], "features array<double>, label double, weight double")
+    bundles = to_pandas(Examples(rows, [0], 2).in_bundles(4).rows, "label", "bundle")
+    assert list(bundles.weight) == [3, 3, 2, 2, 1, 1]
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 17 AS x", "string(id % 5) AS kind", "hash(id) % 9 + id % 17 AS y")
+    layouts = rows.coalesce(1), rows.repartition(7).sortWithinPartitions(F.desc("id"))
+    forests = (Problem("y", ["x"], ["kind"]).fit(layout, RandomForest(depth=4, trees=5), CODES) for layout in layouts)
+    assert_same_rows(*(forest.transform(rows) for forest in forests))

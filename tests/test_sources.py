@@ -5,7 +5,7 @@ import pytest
 
 from tabulon.runtime import broadcast_if_small, collect_bounded, materialize, shared_folder
 from tabulon.sources.archives import read_zipped_csv, write_zipped_csv
-from tabulon.sources.delimited import LATIN_1, Dialect, read_csv, read_csv_inferred, read_matching_csv, write_csv
+from tabulon.sources.delimited import LATIN_1, Dialect, read_csv, read_csv_inferred, read_matching_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, read_table
 from tabulon.sources.warehouse import CatalogWarehouse, load_checked
@@ -23,7 +23,7 @@ def awkward(spark):
 
 def test_csv_round_trip_and_rerun(spark, awkward, tmp_path):
     for _ in range(2):
-        write_csv(awkward, str(tmp_path / "out"))
+        JobOutput(spark, "job", str(tmp_path)).csv("out", awkward)
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), awkward.schema), awkward)
 
 
@@ -87,18 +87,26 @@ def test_outputs_leave_other_files_alone(spark, tmp_path):
     output = JobOutput(spark, "job", str(tmp_path))
     assert [output.table("t", spark.range(rows)).count() for rows in (3, 2)] == [3, 2]
     output.report("figures", spark.range(1))
+    with pytest.raises(FileExistsError):
+        output.table("notes.txt", spark.range(1))
     assert report(tmp_path, "figures") == [{"id": 0}] and (tmp_path / "notes.txt").exists()
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
-    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert shared_folder(spark).removeprefix("file://") in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_gets_no_local_fallback_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_single_machine_gets_a_fallback_folder():
+    chosen = []
+
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session("yarn"))
+    assert [shared_folder(session("local[2]"))] == chosen
 
 
 def test_size_guards(spark, setting):

@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabulon.plans import pickups
 from tabulon.sources.outputs import JobOutput
 from tabulon.streaming import jobs
 from tabulon.streaming.inbox import Inbox, drain
@@ -55,3 +56,21 @@ def test_a_merge_touches_only_its_partitions_and_can_be_finished_later(spark, tm
     table.finish_merge()
     assert rows_of(table.read().drop("part")) == [(1, 2), (2, 1), (3, 1)]
     assert list((tmp_path / "t" / "part=0").iterdir()) == untouched
+
+
+def test_an_interrupted_backfill_counts_every_file_once(spark, tmp_path, monkeypatch):
+    lines = [("raw-data-apr14.csv", at, "4/3/2014 22:00:00", 1.0, 2.0, "B") for at in range(8)]
+    data_dir = store(tmp_path, "ride_pickups", lines, f"file_name string, {pickups.LINE_SCHEMA}")
+    output = tmp_path / "out"
+
+    def drain_then_fail(writer):
+        drain(writer)
+        raise OSError("stopped between two runs")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("tabulon.streaming.inbox.drain", drain_then_fail)
+        jobs.stream_pickup_slot_counts(spark, data_dir, str(output))
+    assert spark.read.parquet(str(output / "demand")).first().pickups == 4
+    for _ in range(2):
+        assert rows_of(jobs.stream_pickup_slot_counts(spark, data_dir, str(output))) == [(3, 22, "Th22", 8, 1.0, 2.0)]
+    assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) == 4
