@@ -1,4 +1,4 @@
-"""DuckDB expressions that several reference queries share."""
+"""DuckDB expressions that several of the SQL statements share."""
 
 
 def hash_of(key: str) -> str:

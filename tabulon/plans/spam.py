@@ -25,7 +25,7 @@ from tabulon.plans.messages import (
     tokenize,
     with_balanced_train,
 )
-from tabulon.runtime import materialize, run_concurrently, spread
+from tabulon.runtime import materialize, materialize_counted, run_concurrently, spread, task_count
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, read_table
 
@@ -60,7 +60,7 @@ def spam_resumed_training(spark: SparkSession, data_dir: str, output_dir: str |
     messages = downsampled_messages(spark, data_dir)
     vocabulary = build_vocabulary(tokenize(messages.where("split = 'train'"), data_dir), KEY, VOCABULARY_SIZE)
     encoded = encode_sequences(tokenize(messages, data_dir, ["split", "label"]), KEY, vocabulary, ["split", "label"])
-    rows = materialize(encoded.select("split", "label", F.array_distinct("token_ids").alias("present")))
+    rows = encoded.select("split", "label", F.array_distinct("token_ids").alias("present"))
     training = StagedTraining(JobOutput(spark, "spam_resumed_training", output_dir).path("stages"))
     return literal_table(spark, _stage_by_stage(training, rows, VOCABULARY_SIZE).curve, CURVE_SCHEMA)
 
@@ -89,7 +89,7 @@ def spam_encoder_detector(
     encoder = _loaded(spark, encoder)
     embedded = message_embeddings(spark, data_dir, encoder, output.folder)
     messages = split_in_three(embedded.withColumnRenamed("embedding", "features"))
-    rows = materialize(with_balanced_train(messages.where("split != 'test'")))
+    rows = with_balanced_train(messages.where("split != 'test'"))
     unit = _stage_by_stage(StagedTraining(output.path("stages"), rate=0.2, alpha=1e-4), rows, encoder.width)
     output.report("learning_curve", literal_table(spark, unit.curve, CURVE_SCHEMA))
     return _reported(output, unit.transform(messages))
@@ -116,8 +116,10 @@ def _loaded(spark: SparkSession, encoder: TextEncoder | str) -> TextEncoder:
 
 def _stage_by_stage(training: StagedTraining, rows: DataFrame, width: int) -> SigmoidUnit:
     """Run each stage as a run of its own, which knows only what the one before has saved."""
+    stored, count = materialize_counted(rows)
+    packed = stored.coalesce(task_count(rows.sparkSession, count, 5_000, 100_000))
     for epoch in training.stages:
-        training.run(rows, width, until=epoch)
+        training.run(packed, width, until=epoch)
     return training.latest(rows.sparkSession)
 
 
