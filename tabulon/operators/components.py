@@ -14,28 +14,30 @@ from tabulon.runtime import materialize_measured
 
 # Arrow batches that a task contracts together: a million edges at the default batch size.
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_CHUNK = 500_000
 
 
-def connected_components(edges: DataFrame, near: Sequence[Column] = ()) -> DataFrame:
+def connected_components(edges: DataFrame, near: Sequence[Column] = (), edge_count: int | None = None) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with the smallest node of its ``component``.
 
     Each task merges the nodes of a bounded chunk of edges. A node that several chunks saw links their
     results, and those links are the much smaller graph of the next step. ``near`` may give expressions that
     are equal for edges likely to touch, which lets the first step do almost all the work.
+    ``edge_count``, where known, keeps that step from cutting the graph into more chunks than it must.
     """
     steps = []
-    placed = edges.repartition(*near) if near else edges.repartitionByRange("a", "b")
+    placed = edges.repartition(*near) if near else _in_chunks(edges, edge_count)
     while True:
         local = placed.select("a", "b").mapInArrow(_contract_chunks, "node bigint, root bigint")
         seen, measured = materialize_measured(
             local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),
-            shared=F.count_if(F.size("roots") > 1),
+            links=F.sum(F.size("roots") - 1),
         )
         steps.append(seen.selectExpr("node", "roots[0] AS component"))
-        if not measured["shared"]:
+        if not measured["links"]:
             break
         links = seen.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
-        placed = links.distinct().repartitionByRange("a", "b")
+        placed = _in_chunks(links.distinct(), measured["links"])
 
     labels = steps.pop()
     for step in reversed(steps):
@@ -44,6 +46,13 @@ def connected_components(edges: DataFrame, near: Sequence[Column] = ()) -> DataF
     return labels
 
 
+def _in_chunks(edges: DataFrame, count: int | None) -> DataFrame:
+    if count is None:
+        return edges.repartitionByRange("a", "b")
+    chunks = -(-count // _EDGES_PER_CHUNK)
+    return edges.repartitionByRange(chunks, "a", "b") if chunks > 1 else edges.repartition(1)
+
+
 def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         edges = pa.Table.from_batches(chunk)
