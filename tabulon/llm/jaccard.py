@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column
@@ -152,9 +152,24 @@ def _unshared_counts(texts: DataFrame, shingles: int, percent: int, width: int)
                 seen, waiting = {}, 0
         yield _parcel(seen, buckets)
 
-    parcels = texts.select("text").mapInArrow(send, "bucket bigint, marks binary, owners binary")
-    counts = parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_count_unshared, "owner bigint, unshared bigint")
-    return counts.groupBy("owner").agg(F.sum("unshared").alias("unshared"))
+    def count(bucket: pa.Table) -> pa.Table:
+        marks, owners = _unpacked(bucket["marks"], np.uint32), _unpacked(bucket["owners"], np.int64)
+        order = np.argsort(marks)
+        starts = np.append(run_starts(marks[order]), True)
+        sole_owners, counts = np.unique(owners[order[starts[:-1] & starts[1:]]], return_counts=True)
+        return pa.table(_packed(sole_owners % buckets, owners=sole_owners, counts=counts.astype(np.uint32)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, places = np.unique(_unpacked(bucket["owners"], np.int64), return_inverse=True)
+        totals = np.bincount(places, _unpacked(bucket["counts"], np.uint32))
+        return pa.table({"owner": owners, "unshared": totals.astype(np.int64)})
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+
+    marked = texts.select("text").mapInArrow(send, "bucket int, marks binary, owners binary")
+    counted = by_bucket(marked).applyInArrow(count, "bucket int, owners binary, counts binary")
+    return by_bucket(counted).applyInArrow(add_up, "owner bigint, unshared bigint")
 
 
 def _parcel(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -165,23 +180,16 @@ def _parcel(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     needed = np.ones(len(ordered), bool)
     needed[by_hash[2:][ordered[2:] == ordered[:-2]]] = False
     hashes, owners = shingles.values[needed], np.repeat(np.array(list(sets), np.int64), shingles.lengths)[needed]
+    return _packed((hashes >> np.uint64(32)) % np.uint64(buckets), marks=hashes.astype(np.uint32), owners=owners)
 
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
-            "marks": Ragged(hashes.astype(np.uint32)[order], offsets).to_binary(),
-            "owners": Ragged(owners[order], offsets).to_binary(),
-        }
-    )
+
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with that bucket's part of each column as binary."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    offsets = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+    parts = {name: Ragged(values[order], offsets).to_binary() for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int32), **parts})
 
 
-def _count_unshared(bucket: pa.Table) -> pa.Table:
-    marks = np.frombuffer(b"".join(bucket["marks"].to_pylist()), np.uint32)
-    owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)
-    order = np.argsort(marks)
-    starts = np.append(run_starts(marks[order]), True)
-    sole_owners, counts = np.unique(owners[order[starts[:-1] & starts[1:]]], return_counts=True)
-    return pa.table({"owner": sole_owners, "unshared": counts})
+def _unpacked(parts: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), dtype)
