@@ -24,7 +24,7 @@ from tabulon.operators.neighbours import mean_label, nearest_neighbours
 from tabulon.operators.requests import validate_requests
 from tabulon.operators.sampling import split_random
 from tabulon.runtime import materialize, run_concurrently, spread
-from tabulon.sources.archives import read_zipped_csv, write_zipped_csv
+from tabulon.sources.archives import BAD_LINE, read_zipped_csv, write_zipped_csv
 from tabulon.sources.delimited import Dialect, read_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, read_table
@@ -120,18 +120,22 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(located.select(SALE_COLUMNS))
 
 
-def sales_with_funnel(deeds: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The data set, and the rows before and after each of its rules, from a single read of the register.
+def judge_lines(deeds: DataFrame, gazetteer: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """The distinct sales with their positions, and counts of the other ``lines``, from one read of the register.
 
-    Lines that are no flat sale are reduced to a count per failed rule before anything is shuffled.
+    Lines that are no flat sale are reduced to a count per failed rule before anything is shuffled. Those that
+    differ in a column of ``apart`` are counted apart.
     """
     on_lines = {f"is_{name}": rule for name, rule in line_rules().items()}
     is_sale = passes_all(on_lines)
     keys = on_lines | {name: F.when(is_sale, value) for name, value in sale_fields().items()}
-    grouped = deeds.groupBy(*(value.alias(name) for name, value in keys.items()))
+    grouped = deeds.groupBy(*apart, *(value.alias(name) for name, value in keys.items()))
     once = grouped.agg(F.min(F.col("line_id").cast("bigint")).alias("line_id"), F.count("*").alias("lines"))
-    judged = materialize(lookup_join(once, gazetteer.dropna(), "address"))
+    return materialize(lookup_join(once, gazetteer.dropna(), "address"))
 
+
+def sales_with_funnel(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From judged lines, the data set and the rows before and after each of its rules."""
     early = {name: F.col(f"is_{name}") for name in line_rules()}
     late = {"repeats": passes_all(early), **size_rules(), "located": F.isnotnull("latitude")}
     counts = [*survivor_counts(early, F.col("lines")), *survivor_counts(late)[1:]]
@@ -142,13 +146,21 @@ def sales_with_funnel(deeds: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame
 def build_from_archives(spark: SparkSession, folder: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the data set from a folder of zipped register files and the ``address_points`` in ``data_dir``.
 
-    Publishes ``sales`` as CSV and reports the rows left after each rule.
+    Publishes ``sales`` as CSV and reports the rows left after each rule. Lines with the wrong number of cells
+    go to the table ``quarantine`` and are counted in the report ``bad_lines``.
     """
     output = JobOutput(spark, "property_dataset_build", output_dir)
     deeds = read_zipped_csv(spark, folder, REGISTER_COLUMNS, REGISTER_DIALECT)
-    sales, funnel = sales_with_funnel(deeds, read_gazetteer(spark, data_dir))
-    output.report("funnel", funnel)
-    output.csv("sales", sales)
+    judged = judge_lines(deeds, read_gazetteer(spark, data_dir), [BAD_LINE])
+    sales, funnel = sales_with_funnel(judged.where(F.isnull(BAD_LINE)))
+    refused = judged.dropna(subset=BAD_LINE).select(BAD_LINE, "lines")
+    run_concurrently(
+        spark,
+        lambda: output.report("funnel", funnel),
+        lambda: output.csv("sales", sales),
+        lambda: output.table("quarantine", refused),
+        lambda: output.report("bad_lines", refused.agg(F.sum("lines")).first()[0] or 0),
+    )
     return sales
 
 
@@ -161,7 +173,7 @@ def property_dataset_build(spark: SparkSession, data_dir: str, output_dir: str |
 
 def property_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many register lines each cleaning rule removes."""
-    return sales_with_funnel(_deeds(spark, data_dir), read_gazetteer(spark, data_dir))[1]
+    return sales_with_funnel(judge_lines(_deeds(spark, data_dir), read_gazetteer(spark, data_dir)))[1]
 
 
 def property_geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,23 @@ an archive may be up to 2 GB, the limit of Spark's binary file source.
 
 from __future__ import annotations
 
-import io
 import os
+import uuid
 import zipfile
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import csv
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabulon.functions.columns import quoted
 from tabulon.sources import files
 from tabulon.sources.delimited import Dialect
 
 ARCHIVE_BYTES = 32 << 20
+BAD_LINE = "bad_line"
 
 
 def read_zipped_csv(
@@ -28,13 +30,28 @@ def read_zipped_csv(
 ) -> DataFrame:
     """The columns ``names``, as text, of every file in every ``*.zip`` under ``folder``.
 
-    Members are streamed in blocks, so a task never holds an unpacked file.
+    Members are streamed in blocks, so a task never holds an unpacked file. A line with too few or too many
+    cells gives a row that has only ``BAD_LINE``, its text; that column is null on all other rows.
     """
+    schema = pa.schema(dict.fromkeys([*names, BAD_LINE], pa.string()))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        refused = deque()
+
+        def refuse(line: csv.InvalidRow) -> str:
+            refused.append({BAD_LINE: line.text})
+            return "skip"
+
+        def with_refused(good: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield good.append_column(BAD_LINE, pa.nulls(len(good), pa.string()))
+            yield pa.RecordBatch.from_pylist([refused.popleft() for _ in range(len(refused))], schema)
+
         reading = csv.ReadOptions(encoding=dialect.encoding, use_threads=False, block_size=16 << 20)
         parsing = csv.ParseOptions(
-            delimiter=dialect.separator, quote_char=dialect.quote, newlines_in_values=dialect.multiline
+            delimiter=dialect.separator,
+            quote_char=dialect.quote,
+            newlines_in_values=dialect.multiline,
+            invalid_row_handler=refuse,
         )
         converting = csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()),
@@ -48,34 +65,35 @@ def read_zipped_csv(
                 for member in archive.infolist():
                     if member.file_size and not os.path.basename(member.filename).startswith("."):
                         with archive.open(member) as stream:
-                            yield from csv.open_csv(stream, reading, parsing, converting)
+                            for good in csv.open_csv(stream, reading, parsing, converting):
+                                yield from with_refused(good)
+        yield pa.RecordBatch.from_pylist(list(refused), schema)
 
     archives = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return archives.select("content").mapInArrow(unpack, ", ".join(f"{quoted(name)} string" for name in names))
+    return archives.select("content").mapInArrow(unpack, ", ".join(f"{quoted(own)} string" for own in schema.names))
 
 
 def write_zipped_csv(df: DataFrame, folder: str, separator: str = ",", mode: str = "error") -> None:
     """Write ``df`` as zip archives of UTF-8 CSV files, in one of Spark's save modes.
 
-    Tasks build the archives and Spark's text writer stores one per file, so that retried tasks commit
-    once. The line end which that writer appends is declared as the archive's comment.
+    Each task streams its rows into archives and gives them their final names. Beside them, Spark commits text
+    files that list those names.
     """
+    target, run = files.qualified(df.sparkSession, folder), uuid.uuid4().hex[:12]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = next(batches, None)
+        batch, written = next(batches, None), 0
         while batch is not None:
-            buffer = io.BytesIO()
-            with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-                archive.comment = b"\n"
-                while batch is not None and buffer.tell() < ARCHIVE_BYTES:
+            name = f"rows-{run}-{TaskContext.get().partitionId():06d}-{written:04d}.zip"
+            with (
+                files.written_by_task(os.path.join(target, name)) as stream,
+                zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
+            ):
+                while batch is not None and stream.tell() < ARCHIVE_BYTES:
                     with archive.open(f"rows-{len(archive.filelist)}.csv", "w") as member:
                         csv.write_csv(batch, member, csv.WriteOptions(delimiter=separator))
                     batch = next(batches, None)
-            yield pa.record_batch({"archive": [buffer.getvalue()[:-1]]})
-
-    archives = df.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
-    archives.write.mode(mode).option("maxRecordsPerFile", 1).text(folder, compression="none")
-    for name in files.list_names(df.sparkSession, folder):
-        if name.endswith(".txt"):
-            part = os.path.join(folder, name)
-            files.rename(df.sparkSession, part, part.removesuffix(".txt") + ".zip")
+            written += 1
+            yield pa.record_batch({"name": [name]})
+
+    df.mapInArrow(pack, "name string").write.mode(mode).text(folder)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal_path(path: str) -> str:
     """A path that Spark's readers will not expand as a pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -67,3 +78,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which a task, which has no session, finds a qualified path, and the path there."""
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def written_by_task(path: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once it is complete, so that a lost or repeated task does no harm."""
+    system, final = arrow_location(path)
+    folder, name = os.path.split(final)
+    hidden = os.path.join(folder, f".{name}.{uuid.uuid4().hex}")
+    system.create_dir(folder)
+    with system.open_output_stream(hidden, compression=None) as stream:
+        yield stream
+    system.move(hidden, final)
