@@ -11,15 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import column
+from tabulon.functions.columns import column, columns
 from tabulon.functions.strings import text_contains
 from tabulon.operators.ordering import rising, top_per_group
 from tabulon.runtime import materialize
 
 
+def left_join(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """A left join in which rows without a key, which match nothing, spread over all tasks and not into one."""
+    lane = F.when(column(on).isNull(), F.xxhash64(*columns(df.columns))).otherwise(0)
+    # A constant would be folded into a filter, and so drop out of the keys by which rows are shuffled.
+    first_lane = column(on).isNull().cast("bigint")
+    return df.withColumn("_lane", lane).join(other.withColumn("_lane", first_lane), [on, "_lane"], "left").drop("_lane")
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str, drop_unresolved: bool = False) -> DataFrame:
     """Add the columns of a lookup table. Its repeated rows add no rows, and null matches nothing."""
-    return df.join(lookup.distinct(), on, "inner" if drop_unresolved else "left")
+    return df.join(lookup.distinct(), on) if drop_unresolved else left_join(df, lookup.distinct(), on)
 
 
 def resolve_places(
@@ -34,7 +42,7 @@ def resolve_places(
         gazetteer = gazetteer.where(text_contains(on, must_contain, ignore_case=True))
     if rank:
         best = top_per_group(gazetteer, [on], [rising(rank)], 1, "_choice").drop("_choice", rank)
-        return df.join(materialize(best), on, "left")
+        return left_join(df, materialize(best), on)
     return lookup_join(df, gazetteer, on)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import columns, group_key
-from tabulon.runtime import fits_broadcast, materialize_counted, materialize_measured, task_count
+from tabulon.runtime import fits_broadcast, materialize_counted, materialize_measured, stored_values, task_count
 
 COPIES = "_copies"
 
@@ -24,8 +24,8 @@ def join_back(
     A small summary is broadcast; ``width`` is its number of values per row if it holds arrays. Otherwise each
     hot key is salted in proportion to its size, and only the bounded list of those keys is broadcast.
     """
-    stored, size = materialize_measured(summary, keys=F.count("*"), rows=F.sum(COPIES))
-    if fits_broadcast(size["keys"], width or len(summary.columns)):
+    stored, size = materialize_measured(summary, values=stored_values(summary, width), rows=F.sum(COPIES))
+    if fits_broadcast(size["values"], 1):
         return df.join(F.broadcast(stored.drop(COPIES)), list(on), how)
 
     salts = F.ceil(F.col(COPIES) / max(_FEWEST_ROWS_PER_SALT, size["rows"] / _MOST_HOT_KEYS))

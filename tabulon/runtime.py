@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.columns import column
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -41,16 +43,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the user has set already."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
+def session_settings(spark: SparkSession, settings: Mapping[str, str], overrule: bool = False) -> Iterator[None]:
+    """Apply SQL settings for the length of a block. Unless they ``overrule``, the user's own settings stay."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if overrule or before[name] is None]
+    for name in changed:
         spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tabulon-")
     if not context.getCheckpointDir():
@@ -96,6 +102,13 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def stored_values(df: DataFrame, width: int | None = None) -> Column:
+    """Aggregate: the values of all rows at ``width`` each, and one more for every 32 bytes of text or binary."""
+    lengths = [F.sum(F.octet_length(column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
+    text_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(0))
+    return F.count("*") * (width or len(df.columns)) + F.floor(text_bytes / 32)
+
+
 def fits_broadcast(rows: int, width: int) -> bool:
     """Whether that many rows of ``width`` short values may be sent to every executor."""
     return rows * width <= BROADCAST_VALUES
@@ -109,10 +122,11 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
 def join_side(df: DataFrame) -> DataFrame:
     """Materialize a derived table for a join.
 
-    The planner takes it to be as large as its source and would shuffle both sides. Counting it allows a
+    The planner takes it to be as large as its source and would shuffle both sides. Measuring it allows a
     broadcast when it is small; a large one is left to a shuffle join.
     """
-    return broadcast_if_small(*materialize_counted(df))
+    stored, size = materialize_measured(df, values=stored_values(df))
+    return F.broadcast(stored) if fits_broadcast(size["values"], 1) else stored
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

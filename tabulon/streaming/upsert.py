@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.ordering import latest_per_key
-from tabulon.runtime import materialize
+from tabulon.runtime import collect_bounded, materialize
 from tabulon.sources import files
 
+MOST_PARTS = 100_000
+
 
 @dataclass(frozen=True)
 class NewestRows:
@@ -39,7 +41,7 @@ class NewestRows:
         arrived = materialize(
             latest_per_key(rows, self.keys, self.order_by).withColumn("part", F.expr(self.partition).cast("string"))
         )
-        touched = [row.part for row in arrived.select("part").distinct().collect()]
+        touched = [row.part for row in collect_bounded(arrived.select("part").distinct(), MOST_PARTS, "partitions")]
         if touched:
             rivals = self.read().where(F.col("part").isin(touched)).unionByName(arrived)
             latest_per_key(rivals, self.keys, self.order_by).write.parquet(self._pending, mode="overwrite")

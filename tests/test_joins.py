@@ -64,3 +64,12 @@ def test_a_summary_too_large_to_broadcast_is_salted(spark, setting, monkeypatch)
     joined = join_back(facts, summary, ["k"])
     assert max(rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 150_000
     assert_same_rows(joined.groupBy("k", "n").count().toDF(*summary.columns), summary)
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    facts = spark.range(8_000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS k")
+    joined = lookup_join(facts, spark.range(8_000).selectExpr("nullif(id, 0) AS k", "id AS v"), "k")
+    assert joined.where("v = id").count() == 4_000
+    assert max(rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count(F.struct("v"))))) < 2_000

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabulon.runtime import broadcast_if_small, collect_bounded, materialize, shared_folder
-from tabulon.sources.archives import read_zipped_csv, write_zipped_csv
+from tabulon.runtime import broadcast_if_small, collect_bounded, join_side, materialize, shared_folder
+from tabulon.sources.archives import BAD_LINE, read_zipped_csv, write_zipped_csv
 from tabulon.sources.delimited import LATIN_1, Dialect, read_csv, read_csv_inferred, read_matching_csv
 from tabulon.sources.outputs import JobOutput
 from tabulon.sources.tables import literal_table, read_table
@@ -53,15 +53,17 @@ def test_zip_round_trip(spark, awkward, tmp_path):
     write_zipped_csv(awkward, str(tmp_path / "zips"), "|")
     archives = list((tmp_path / "zips").glob("*.zip"))
     assert len(archives) == 3 and all(zipfile.ZipFile(path).testzip() is None for path in archives)
-    assert_same_rows(read_zipped_csv(spark, str(tmp_path / "zips"), awkward.columns, Dialect("|")), awkward)
+    unpacked = read_zipped_csv(spark, str(tmp_path / "zips"), awkward.columns, Dialect("|"))
+    assert_same_rows(unpacked.drop(BAD_LINE), awkward)
 
 
 def test_foreign_archives_are_read_by_column_name(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
-        archive.writestr("one.txt", "b|a|c\n06|1,5|x\n")
+        archive.writestr("one.txt", "b|a|c\n06|1,5|x\ntoo|short\n")
         archive.writestr("folder/two.txt", "a|b\n|2A\n")
         archive.writestr("folder/", "")
-    assert rows_of(read_zipped_csv(spark, str(tmp_path), ["a", "b"], Dialect("|"))) == [("1,5", "06"), (None, "2A")]
+    found = rows_of(read_zipped_csv(spark, str(tmp_path), ["a", "b"], Dialect("|")))
+    assert found == [("1,5", "06", None), (None, "2A", None), (None, None, "too|short")]
 
 
 def test_stored_nan_is_null(spark, tmp_path):
@@ -115,3 +117,10 @@ def test_size_guards(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     plans = [plan_of(spark.range(9).join(broadcast_if_small(spark.range(9), rows), "id")) for rows in (9, 10**9)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_long_texts_count_against_a_broadcast(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("tabulon.runtime.BROADCAST_VALUES", 100)
+    sides = (join_side(spark.range(9).selectExpr("id", f"repeat('x', {length}) AS text")) for length in (1, 1_000))
+    assert ["Broadcast" in plan_of(spark.range(9).join(side, "id")) for side in sides] == [True, False]
