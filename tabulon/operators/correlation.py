@@ -2,37 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tabulon.functions.columns import column, columns, constant
+from tabulon.functions.columns import column, columns, constant, group_fields, group_key
 from tabulon.operators.ordering import falling, top_per_group
 
+_SIDE = "struct<mean double, squares double, low double, high double>"
+_PARTIAL = f"_a int, _b int, n bigint, products double, x {_SIDE}, y {_SIDE}"
+_PAIRS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class _PairMoments:
+    """Matrices whose entry (a, b) describes column a on the rows that also have column b."""
+
+    n: np.ndarray
+    products: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def of(values: np.ndarray) -> _PairMoments:
+        """From an array with a row per column, NaN where a value is missing."""
+        present = np.isfinite(values)
+        mask, filled = present.astype(float), np.where(present, values, 0)
+        origin = filled.sum(axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+        centred, n = (filled - origin) * mask, mask @ mask.T
+        shift = centred @ mask.T / np.maximum(n, 1)
+        above, below = np.where(present, values, np.inf), np.where(present, values, -np.inf)
+        return _PairMoments(
+            n,
+            centred @ centred.T - n * shift * shift.T,
+            origin + shift,
+            centred**2 @ mask.T - n * shift**2,
+            np.column_stack([above.min(axis=1, where=other, initial=np.inf) for other in present]),
+            np.column_stack([below.max(axis=1, where=other, initial=-np.inf) for other in present]),
+        )
+
+    def __add__(self, other: _PairMoments) -> _PairMoments:
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        return _PairMoments(
+            n,
+            self.products + other.products + self.n * share * gap * gap.T,
+            self.mean + share * gap,
+            self.squares + other.squares + self.n * share * gap**2,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+    def as_rows(self, group: pa.Array) -> pa.RecordBatch:
+        """A row for each pair of columns, in one of its two orders."""
+        a, b = np.triu_indices(len(self.n))
+        names = ["mean", "squares", "low", "high"]
+        x, y = (pa.StructArray.from_arrays([vars(self)[name][at] for name in names], names) for at in ((a, b), (b, a)))
+        pair = {"_a": a.astype(np.int32), "_b": b.astype(np.int32), "n": self.n[a, b].astype(np.int64)}
+        return pa.record_batch({"group": group.take(0 * a), **pair, "products": self.products[a, b], "x": x, "y": y})
+
+
+def _partial_moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of each group of a task. They are sent on early once they take too much room."""
+    groups, moments = {}, {}
+    for batch in batches:
+        values = np.array([batch[at].to_numpy(zero_copy_only=False) for at in range(width)])
+        coded = batch["name"].dictionary_encode()
+        order = np.argsort(coded.indices, kind="stable")
+        for name, rows in zip(coded.dictionary.to_pylist(), np.split(order, np.cumsum(np.bincount(coded.indices)))):
+            own = _PairMoments.of(values.take(rows, axis=1))
+            groups[name], moments[name] = batch["group"].take(rows[:1]), moments[name] + own if name in moments else own
+            if len(moments) * width**2 > _PAIRS_PER_TASK:
+                yield from (moments.pop(known).as_rows(groups.pop(known)) for known in list(moments))
+    yield from (moments[name].as_rows(groups[name]) for name in moments)
+
 
 def correlation_matrix(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ordered pair of columns: the complete ``pairs`` of values and their ``correlation``.
+    """Per group and ordered pair of columns: the complete ``pairs`` of finite values and their ``correlation``.
 
-    Booleans count as 0 and 1. The correlation is null with under two rows or a constant side. Each task
-    keeps one running state per pair of columns, so the shuffle does not grow with the rows.
+    Booleans count as 0 and 1. The correlation is null unless both sides take two values on those rows. Each
+    task sums masked matrix products in one pass, so neither work nor shuffle multiplies the rows.
     """
-    indices = constant(
-        [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(names)), 2)],
-        "array<struct<a int, b int>>",
-    )
-    rows = df.select(*columns(by), F.array(*(column(name).cast("double") for name in names)).alias("_values"))
+    values = [column(name).cast("double").alias(f"x{at}") for at, name in enumerate(names)]
+    rows = df.select(*values, group_key(by).alias("group"), F.to_json(group_key(by)).alias("name"))
     if not by:
-        no_values = df.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS array<double>) AS _values")
-        rows = rows.unionByName(no_values)
-    x, y = F.col("_values")[F.col("_a")], F.col("_values")[F.col("_b")]
-    # The built-in corr raises on a constant side when ANSI mode is on.
-    pearson = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+        no_values = df.sparkSession.range(1, numPartitions=1).select(group_key(by), F.lit("")).toDF("group", "name")
+        rows = rows.unionByName(no_values, allowMissingColumns=True)
+    schema = StructType([rows.schema["group"], *DataType.fromDDL(_PARTIAL)])
+    parts = rows.mapInArrow(partial(_partial_moments, len(names)), schema)
+
+    def gap(side: str) -> Column:
+        pair, mean = Window.partitionBy("group", "_a", "_b"), F.col(f"{side}.mean")
+        return mean - F.try_divide(F.sum(mean * F.col("n")).over(pair), F.sum("n").over(pair))
+
+    spreads = "sqrt(sum(x.squares + n * dx * dx)) * sqrt(sum(y.squares + n * dy * dy))"
+    pearson = F.expr(f"try_divide(sum(products + n * dx * dy), {spreads})")
+    both_vary = F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high)")
     upper = (
-        rows.select("*", F.inline(indices).alias("_a", "_b"))
-        .groupBy(*columns(by), "_a", "_b")
-        .agg(F.regr_count(y, x).alias("pairs"), pearson.alias("r"))
+        parts.withColumns({"dx": gap("x"), "dy": gap("y")})
+        .groupBy("group", "_a", "_b")
+        .agg(F.sum("n").alias("pairs"), F.when(both_vary, pearson).alias("r"))
+        .select(*group_fields("group", by), "_a", "_b", "pairs", "r")
     )
     labels = constant(list(names), "array<string>")
     mirrored = upper.selectExpr("*", "explode(array_distinct(array(array(_a, _b), array(_b, _a)))) AS cell")
