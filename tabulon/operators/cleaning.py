@@ -11,8 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import column, constant, holds
+from tabulon.functions.columns import column, columns, constant, holds
 from tabulon.operators.quantiles import column_medians
+from tabulon.sources.tables import nan_to_null
 
 Rules = Mapping[str, Column]
 
@@ -82,5 +83,17 @@ def sigma_filter(
 
 def constant_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of the columns that hold exactly one distinct value besides nulls."""
-    flags = df.agg(*(F.min(column(name)) == F.max(column(name)) for name in names)).first()
-    return [name for name, is_constant in zip(names, flags) if is_constant]
+    return [name for name, value in drop_constant_columns(df, names)[1].items() if value is not None]
+
+
+def drop_constant_columns(df: DataFrame, names: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, Any]]:
+    """Drop those of the columns, by default of all, that hold fewer than two distinct values, found in one scan.
+
+    Null and NaN are no values, and -0.0 equals 0.0. Also returns each dropped column's value, or None.
+    """
+    names = df.columns if names is None else names
+    lows, highs = ([extreme(column(name)) for name in names] for extreme in (F.min, F.max))
+    ranges = (F.struct(low, low < high) for low, high in zip(lows, highs))
+    _, *found = nan_to_null(df).agg(F.count("*"), *ranges).first()
+    dropped = {name: value for name, (value, varies) in zip(names, found) if not varies}
+    return df.select(*columns([name for name in df.columns if name not in dropped])), dropped

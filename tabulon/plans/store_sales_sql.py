@@ -52,3 +52,16 @@ STORE_SALES_PREPARE = f"""
 STORE_SALES_CORRELATIONS = f"WITH prepared AS ({STORE_SALES_PREPARE})" + correlations(
     "prepared", "report_id", _CORRELATED
 )
+
+STORE_SALES_DROP_CONSTANTS = f"""
+    WITH prepared AS ({STORE_SALES_PREPARE}),
+    cells AS (
+        SELECT report_id,
+               unnest(['store', 'holiday_flag', 'temperature', 'fuel_price', 'cpi', 'unemployment',
+                       'year', 'month', 'day', 'weekday']) AS feature,
+               unnest([store, holiday_flag, temperature, fuel_price, cpi, unemployment,
+                       year, month, day, isodow(make_date(year, month, day)) - 1]::DOUBLE[]) AS value
+        FROM prepared
+    )
+    FROM cells WHERE feature IN (SELECT feature FROM cells GROUP BY feature HAVING count(DISTINCT value) > 1)
+"""

@@ -3,8 +3,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.cleaning import constant_columns, delete_where, fill_median, filter_funnel, sigma_filter
-from tabulon.operators.correlation import correlation_matrix
+from tabulon.operators.cleaning import (
+    constant_columns,
+    delete_where,
+    drop_constant_columns,
+    fill_median,
+    filter_funnel,
+    sigma_filter,
+)
+from tabulon.operators.correlation import correlation_matrix, top_correlates
 from tabulon.operators.distributions import box_figures, density_curve, histogram, shares, threshold_impact
 from tabulon.operators.profiling import describe, describe_approx, null_counts, profile_columns
 from tabulon.operators.quantiles import quantiles
@@ -113,3 +120,25 @@ def test_cleaning_steps(spark):
     assert drop_columns_containing(df, ["e_", "x"]).columns == ["a", "none"]
     rules = {"known": F.col("a") > 0, "large": F.col("a") > 1}
     assert rows_of(filter_funnel(df, rules)) == [(1, "known", 3, 2, 1), (2, "large", 2, 1, 1)]
+
+
+def test_constants_over_many_rows_and_partitions_have_no_correlation(spark):
+    df = spark.range(0, 50_000, 1, 3).selectExpr(
+        "nullif(id % 3, 0) AS g", "1e9 + sin(id) AS y", "7D AS a", "IF(id % 7 = 0, NULL, 3D) AS b", "0.1D AS c"
+    )
+    matrix = correlation_matrix(df.withColumn("d", 2 * F.col("y")), list("yabcd"), ["g"])
+    assert {row[1] for row in rows_of(matrix.dropna(subset="correlation"))} == {"y", "d"}
+    strongest = top_correlates(matrix, "y", 4, ["g"]).select("g", "column_b", "correlation")
+    assert rows_of(strongest) == [(group, "d", pytest.approx(1, abs=1e-9)) for group in (1, 2, None)]
+
+
+def test_a_column_may_be_constant_on_the_complete_rows_alone(spark):
+    df = frame(spark, [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (5.0, None)], "a double, b double")
+    assert [row[3] for row in rows_of(correlation_matrix(df, df.columns))] == [1, None, None, 1]
+
+
+def test_columns_with_fewer_than_two_values_are_dropped(spark):
+    rows = [(0.0, np.nan, None, "x", 1), (-0.0, 2.0, None, None, 2)]
+    narrowed, dropped = drop_constant_columns(frame(spark, rows, "z double, `n.1` double, e int, s string, v int"))
+    assert (narrowed.columns, dropped) == (["v"], {"z": 0, "n.1": 2, "e": None, "s": "x"})
+    assert drop_constant_columns(narrowed)[1] == {}
