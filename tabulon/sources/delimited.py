@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulon.functions.columns import column, columns, first_match
+from tabulon.functions.columns import column, first_match
 from tabulon.functions.numbers import NUMBER_PATTERN
 from tabulon.sources import files
 
@@ -20,16 +20,11 @@ LATIN_1 = "ISO-8859-1"
 # Cells that stand for a missing value in a file of unknown origin.
 MISSING_CELLS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-# What a cell can look like, narrowest first. Each spelling of the booleans is a kind of its own, so that
-# a column which mixes them stays text.
-_CELL_KINDS = (
-    ("bigint", r"^[+-]?\d{1,18}$"),
-    ("double", NUMBER_PATTERN + r"|^[+-]?(?i:inf|infinity)$"),
-    ("boolean", r"^(true|false)\z"),
-    ("boolean", r"^(True|False)\z"),
-    ("boolean", r"^(TRUE|FALSE)\z"),
-    ("string", ""),
-)
+# The type of each kind of cell, numbers narrowest first. Each spelling of the booleans is a kind of its own,
+# so that a column which mixes them stays text.
+_NUMBER_TYPES = ("bigint", "decimal(38,0)", "double")
+_BOOLEAN_SPELLINGS = (("true", "false"), ("True", "False"), ("TRUE", "FALSE"))
+_CELL_TYPES = (*_NUMBER_TYPES, *("boolean" for _ in _BOOLEAN_SPELLINGS), "string")
 
 # A noncharacter. Naming it as the null marker stops Spark from reading a quoted empty text as null.
 _UNUSED_CELL = chr(0xFFFF)
@@ -106,23 +101,49 @@ def read_csv_inferred(
     Spark's own inference knows one null marker, so a single ``NA`` would turn numbers into text.
     """
     text = read_csv(spark, path, dialect=dialect)
-    cell = F.col("cell")
-    kind = first_match([(cell.rlike(pattern), 1 << bit) for bit, (_, pattern) in enumerate(_CELL_KINDS)])
-    cells = text.select(F.posexplode(F.array(*columns(text.columns))).alias("position", "cell"))
-    kinds = dict(cells.where(~cell.isin(*missing)).groupBy("position").agg(F.bit_or(kind)).collect())
-    return text.select(
-        *(
-            F.when(~column(name).isin(*missing), column(name)).cast(_common_type(kinds.get(at, 0))).alias(name)
-            for at, name in enumerate(text.columns)
-        )
-    )
+    kinds = text.agg(*(F.bit_or(_cell_kind(column(name), missing)) for name in text.columns)).first()
+    return _typed(text, {name: _common_type(own or 0) for name, own in zip(text.columns, kinds)}, missing)
+
+
+def read_csv_like(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    dialect: Dialect = Dialect(),
+    missing: Sequence[str] = MISSING_CELLS,
+) -> DataFrame:
+    """Read CSV with the column types of an earlier file, so that no cell's meaning depends on the other rows.
+
+    Columns are matched by name. Others stay text, and a cell that does not fit its type is missing.
+    """
+    return _typed(read_csv(spark, path, dialect=dialect), types, missing)
+
+
+def _typed(text: DataFrame, types: Mapping[str, str], missing: Sequence[str]) -> DataFrame:
+    def cells(name: str) -> Column:
+        return F.when(~column(name).isin(*missing), column(name)).try_cast(types.get(name, "string")).alias(name)
+
+    return text.select(*map(cells, text.columns))
+
+
+def _cell_kind(cell: Column, missing: Sequence[str]) -> Column:
+    """The bit of the cell's kind. Only a cell that starts like a number and is no integer meets a pattern."""
+    integer, large_integer, number, *booleans, text = (1 << bit for bit in range(len(_CELL_TYPES)))
+    before_digits = F.rtrim(cell, F.lit("0123456789"))
+    fitting = [(cell.try_cast(kind).isNotNull(), bit) for kind, bit in zip(_NUMBER_TYPES, (integer, large_integer))]
+    starts_like_number = (cell < ":") | cell.startswith("i") | cell.startswith("I")
+    rules = [
+        (cell.isNull() | cell.isin(*missing), 0),
+        (before_digits.isin("", "+", "-") & ~cell.isin("", "+", "-"), first_match(fitting, number)),
+        *((cell.isin(*spelling), bit) for spelling, bit in zip(_BOOLEAN_SPELLINGS, booleans)),
+        (starts_like_number & cell.rlike(NUMBER_PATTERN + r"|^[+-]?(?i:inf|infinity)$"), number),
+    ]
+    return first_match(rules, text)
 
 
 def _common_type(kinds: int) -> str:
-    types = [name for bit, (name, _) in enumerate(_CELL_KINDS) if kinds >> bit & 1]
-    if types == ["bigint", "double"]:
-        return "double"
-    return types[0] if len(types) == 1 else "string"
+    types = [name for bit, name in enumerate(_CELL_TYPES) if kinds >> bit & 1]
+    return types[-1] if len(types) == 1 or types and types[-1] in _NUMBER_TYPES else "string"
 
 
 def read_matching_csv(
