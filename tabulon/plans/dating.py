@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,13 +84,15 @@ def dating_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select("column_a", "column_b", "pairs", F.abs("correlation").alias("abs_correlation"))
 
 
-def decision_drivers_from_csv(spark: SparkSession, path: str, output_dir: str | None = None, k: int = 4) -> DataFrame:
+def decision_drivers_from_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, k: int = 4, multiline: bool = True
+) -> DataFrame:
     """The ``k`` partner ratings that go most strongly with saying yes, overall and per gender.
 
     Reads Latin-1 scorecard files, reports their nulls, and publishes each segment's ``correlations``.
     """
     output = JobOutput(spark, "dating_decision_drivers", output_dir)
-    cards = read_csv(spark, path, CARD_SCHEMA, CARD_DIALECT)
+    cards = read_csv(spark, path, CARD_SCHEMA, replace(CARD_DIALECT, multiline=multiline))
     gender = first_match([(F.col("gender") == 0, "women"), (F.col("gender") == 1, "men")])
     segmented = cards.withColumn("segment", F.explode(F.array(F.lit("all"), gender))).dropna(subset="segment")
     matrix = correlation_matrix(segmented, ["decision", *CRITERIA], ["segment"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_messages(read_table(spark, data_dir, "text_messages"))
 
 
-def read_message_files(spark: SparkSession, path: str) -> DataFrame:
+def read_message_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The messages in Latin-1 CSV files, with whatever spilled into columns without a name."""
-    cells = read_csv(spark, path, dialect=MESSAGE_DIALECT)
+    cells = read_csv(spark, path, dialect=replace(MESSAGE_DIALECT, multiline=multiline))
     return assemble_messages(cells, [name for name in cells.columns if name.startswith("Unnamed: ")])
 
 

@@ -25,9 +25,10 @@ class Inbox:
     schema: str
     file_format: Literal["parquet", "csv"] = "parquet"
     files_per_batch: int = 1000
+    dialect: Dialect = Dialect()
 
     def stream(self) -> DataFrame:
-        options = Dialect().reader_options() if self.file_format == "csv" else {}
+        options = self.dialect.reader_options() if self.file_format == "csv" else {}
         reader = self.spark.readStream.options(
             **options, maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
         )
@@ -56,7 +57,7 @@ def backfill(
     if not files.is_committed(spark, waiting):
         delivery = F.monotonically_increasing_id() % (runs * batches_per_run)
         dealt = rows.to(DataType.fromDDL(inbox.schema)).withColumn("delivery", delivery)
-        options = Dialect().writer_options() if inbox.file_format == "csv" else {}
+        options = inbox.dialect.writer_options() if inbox.file_format == "csv" else {}
         dealt.write.options(**options).save(waiting, inbox.file_format, "overwrite", partitionBy="delivery")
 
     names = files.list_names(spark, waiting)
