@@ -1,11 +1,12 @@
 """Frozen text encoders, run as batch inference.
 
-An encoder is any picklable object with a ``width`` and a ``load`` method. ``load`` runs once per Python
-worker and returns a function from texts to one vector each.
+An encoder is any picklable object with a ``width``, a ``fingerprint`` that changes with its weights, and a
+``load`` method. That runs once per Python worker and returns a function from texts to one vector each.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tabulon.functions.columns import column
 from tabulon.functions.vectors import as_matrix
 
 MAX_WORD_VECTORS = 500_000
+# The entry of a table of word vectors that stands for every word it does not list.
+UNKNOWN_WORD = "[UNK]"
 
 Encode = Callable[[Sequence[str]], np.ndarray]
 
@@ -31,6 +34,7 @@ class TextEncoder(Protocol):
     """What ``embed_text`` needs of an encoder."""
 
     width: int
+    fingerprint: str
 
     def load(self) -> Encode: ...
 
@@ -43,7 +47,7 @@ def embed_text(text: str | Column, encoder: TextEncoder, batch_size: int = 256)
 
 @dataclass(frozen=True)
 class OnnxEncoder:
-    """A pretrained transformer in ONNX format with its ``tokenizer.json``, at paths that executors can read.
+    """A pretrained transformer in ONNX format with its ``tokenizer.json``, at paths that all machines can read.
 
     The model's first output must hold one state per token. A text longer than ``window`` tokens is read in
     several windows, and its vector is the mean over all its tokens.
@@ -55,6 +59,14 @@ class OnnxEncoder:
     window: int = 512
     windows_per_run: int = 32
 
+    @property
+    def fingerprint(self) -> str:
+        digest = hashlib.sha256(f"{self.window}".encode())
+        for path in (self.model_path, self.tokenizer_path):
+            with open(path, "rb") as file:
+                digest.update(hashlib.file_digest(file, "sha256").digest())
+        return digest.hexdigest()
+
     def load(self) -> Encode:
         import onnxruntime
         from tokenizers import Tokenizer
@@ -87,7 +99,10 @@ class OnnxEncoder:
 
 @dataclass(frozen=True)
 class WordVectorEncoder:
-    """Pretrained word vectors, as from GloVe or word2vec. A text's vector is the mean over its known words."""
+    """Pretrained word vectors, as from GloVe or word2vec. A text's vector is the mean over its words.
+
+    An unlisted word has the vector of ``UNKNOWN_WORD``, or is passed over if the table lacks that entry.
+    """
 
     words: list[str]
     vectors: np.ndarray
@@ -98,17 +113,23 @@ class WordVectorEncoder:
         loaded = table.select("word", "vector").limit(MAX_WORD_VECTORS + 1).toArrow()
         if len(loaded) > MAX_WORD_VECTORS:
             raise ValueError(f"more than {MAX_WORD_VECTORS} word vectors")
+        loaded = loaded.sort_by("word")
         return cls(loaded["word"].to_pylist(), as_matrix(loaded["vector"]).astype(np.float32))
 
     @property
     def width(self) -> int:
         return self.vectors.shape[1]
 
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(repr(self.words).encode() + self.vectors.tobytes()).hexdigest()
+
     def load(self) -> Encode:
         places = {word: at for at, word in enumerate(self.words)}
+        unknown = places.get(UNKNOWN_WORD)
 
         def pooled(text: str) -> np.ndarray:
-            known = [places[word] for word in _WORD.findall(text.lower()) if word in places]
+            known = [at for word in _WORD.findall(text.lower()) if (at := places.get(word, unknown)) is not None]
             return self.vectors[known].sum(axis=0) / max(len(known), 1)
 
         return lambda texts: np.stack([pooled(text) for text in texts])

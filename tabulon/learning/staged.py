@@ -33,13 +33,17 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 @dataclass(eq=False)
 class SigmoidUnit(Fitted):
-    """The weights, intercept last, with the optimizer's state and the learning ``curve`` up to ``epoch``."""
+    """The weights, intercept last, with the optimizer's state and the learning ``curve`` up to ``epoch``.
+
+    ``setup`` records what its features mean and how it was trained.
+    """
 
     weights: np.ndarray
     gradient_mean: np.ndarray
     gradient_square: np.ndarray
     epoch: int = 0
     curve: list[list] = field(default_factory=list)
+    setup: str = ""
 
     def _transform(self, df: DataFrame) -> DataFrame:
         weights = doubles(self.weights[:-1])
@@ -53,21 +57,34 @@ class SigmoidUnit(Fitted):
 
 @dataclass(frozen=True)
 class StagedTraining:
-    """Training that saves its model under ``folder`` after each of the epochs in ``stages``."""
+    """Training that saves its model under ``folder`` after each of the epochs in ``stages``.
+
+    ``inputs`` names what makes the features, such as an encoder's fingerprint. A saved stage of other inputs or
+    other settings is refused, since its weights would be meaningless.
+    """
 
     folder: str
     stages: Sequence[int] = (20, 40, 60)
     rate: float = 0.1
     alpha: float = 1e-3
+    inputs: str = ""
 
     def latest(self, spark: SparkSession) -> SigmoidUnit | None:
         """The model of the last stage that was saved completely."""
         saved = (self._stage_folder(epoch) for epoch in reversed(self.stages))
         return next((load_model(spark, path) for path in saved if is_saved(spark, path)), None)
 
+    def resumed(self, spark: SparkSession, width: int) -> SigmoidUnit:
+        """The model to go on from: the latest that was saved, which must match, or else an untrained one."""
+        setup = f"{width} features from {self.inputs or 'unnamed inputs'}, rate {self.rate}, alpha {self.alpha}"
+        unit = self.latest(spark) or SigmoidUnit(*np.zeros((3, width + 1)), setup=setup)
+        if unit.setup != setup:
+            raise ValueError(f"{self.folder} holds stages of {unit.setup}, not of {setup}; choose another folder")
+        return unit
+
     def run(self, rows: DataFrame, width: int, until: int | None = None) -> SigmoidUnit:
         """Go on from the saved files through the remaining stages, or only those up to epoch ``until``."""
-        unit = self.latest(rows.sparkSession) or SigmoidUnit(*np.zeros((3, width + 1)))
+        unit = self.resumed(rows.sparkSession, width)
         inputs = "present" if "present" in rows.columns else "features"
         split = F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
         with cached(rows.select(inputs, F.col("label").cast("double"), split.alias("split"))) as training:

@@ -6,24 +6,32 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabulon.learning.base import ConstantModel, Fitted, with_probabilities
 from tabulon.learning.mllib import without_summary
 from tabulon.operators.sampling import per_stratum
 
+# Every word, however rare, is hashed to one of this many features.
+WORD_FEATURES = 1 << 17
+
+
+def word_indices(words: str, width: int = WORD_FEATURES) -> Column:
+    """The distinct features, below ``width``, that a list of words is hashed to."""
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(width))))
+
 
 @dataclass(eq=False)
 class WordClassifier(Fitted):
     """Logistic regression on which ``words`` a text holds."""
 
-    vocabulary: CountVectorizerModel
     model: LogisticRegressionModel
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.vocabulary.transform(df)).drop("features", "rawPrediction")
+        scored = self.model.transform(_hashed(df, self.model.numFeatures)).drop("features", "rawPrediction")
         return with_probabilities(scored, vector_to_array("probability"))
 
 
@@ -31,16 +39,17 @@ def fit_word_classifier(
     train: DataFrame,
     class_weights: Mapping[int, float],
     penalty: float = 1e-3,
-    vocabulary_size: int = 20_000,
+    width: int = WORD_FEATURES,
     passes: int = 25,
 ) -> Fitted:
-    """Fit rows ``(words, label)`` on the presence of their most frequent words."""
+    """Fit rows ``(words, label)`` on the presence of all their words, hashed to ``width`` features."""
     if len(class_weights) < 2 or train.where("size(words) > 0").isEmpty():
         classes = class_weights or (0, 1)
         return ConstantModel(0, shares=[(label in classes) / len(classes) for label in (0, 1)])
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True
-    ).fit(train)
-    weighted = vocabulary.transform(train).withColumn("weight", per_stratum("label", class_weights))
+    weighted = _hashed(train, width).withColumn("weight", per_stratum("label", class_weights))
     estimator = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, maxIter=passes)
-    return WordClassifier(vocabulary, without_summary(estimator.fit(weighted)))
+    return WordClassifier(without_summary(estimator.fit(weighted)))
+
+
+def _hashed(df: DataFrame, width: int) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=width, binary=True).transform(df)

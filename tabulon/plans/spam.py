@@ -13,12 +13,11 @@ from tabulon.learning.metrics import binary_scores, probability_scores
 from tabulon.learning.problems import as_binary
 from tabulon.learning.staged import CURVE_SCHEMA, SigmoidUnit, StagedTraining
 from tabulon.learning.store import save_model
-from tabulon.learning.words import fit_word_classifier
+from tabulon.learning.words import WORD_FEATURES, fit_word_classifier, word_indices
 from tabulon.operators.sampling import balanced_weights, class_sizes, split_ordered
-from tabulon.operators.text import build_vocabulary, encode_sequences, gather_tokens
+from tabulon.operators.text import gather_tokens
 from tabulon.plans.messages import (
     KEY,
-    VOCABULARY_SIZE,
     downsampled_messages,
     read_messages,
     split_in_three,
@@ -32,10 +31,13 @@ from tabulon.sources.tables import literal_table, read_table
 SCORED = [KEY, "split", "label", "probability", "prediction"]
 
 
-def spam_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spam_detector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = WORD_FEATURES
+) -> DataFrame:
     """Every message's spam probability, from a class-weighted classifier of its lemmas.
 
-    Saves the ``model``, and reports the classes, the loss per split and the confusion matrices.
+    All lemmas are hashed to ``width`` features. Saves the ``model``, and reports the classes, the loss per split
+    and the confusion matrices.
     """
     output = JobOutput(spark, "spam_detector", output_dir)
     tokens = tokenize(split_in_three(read_messages(spark, data_dir)), data_dir, ["split", "label"])
@@ -47,50 +49,58 @@ def spam_detector(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "classes",
         [dict(label=own, share=n / sum(sizes.values()), weight=weights[own]) for own, n in sorted(sizes.items())],
     )
-    model = fit_word_classifier(train, weights)
+    model = fit_word_classifier(train, weights, width=width)
     save_model(spark, model, output.path("model"))
     return _reported(output, model.transform(messages))
 
 
-def spam_resumed_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spam_resumed_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = WORD_FEATURES
+) -> DataFrame:
     """The learning curve of a spam model that is trained in saved stages of twenty epochs.
 
-    A run into the ``output_dir`` of an interrupted one goes on from its last saved stage.
+    All lemmas are hashed to ``width`` features. A run into the ``output_dir`` of an interrupted one goes on from
+    its last saved stage.
     """
-    messages = downsampled_messages(spark, data_dir)
-    vocabulary = build_vocabulary(tokenize(messages.where("split = 'train'"), data_dir), KEY, VOCABULARY_SIZE)
-    encoded = encode_sequences(tokenize(messages, data_dir, ["split", "label"]), KEY, vocabulary, ["split", "label"])
-    rows = encoded.select("split", "label", F.array_distinct("token_ids").alias("present"))
-    training = StagedTraining(JobOutput(spark, "spam_resumed_training", output_dir).path("stages"))
-    return literal_table(spark, _stage_by_stage(training, rows, VOCABULARY_SIZE).curve, CURVE_SCHEMA)
+    tokens = tokenize(downsampled_messages(spark, data_dir), data_dir, ["split", "label"])
+    messages = gather_tokens(tokens, KEY, "lemma", "words", ["split", "label"])
+    rows = messages.select("split", "label", word_indices("words", width).alias("present"))
+    lexicon = read_table(spark, data_dir, "word_forms").selectExpr("bit_xor(xxhash64(*))").first()[0]
+    folder = JobOutput(spark, "spam_resumed_training", output_dir).path("stages")
+    training = StagedTraining(folder, inputs=f"the hashed lemmas of lexicon {lexicon}")
+    return literal_table(spark, _stage_by_stage(training, rows, width).curve, CURVE_SCHEMA)
 
 
 def message_embeddings(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder | str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, encoder: TextEncoder | str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One pooled vector per whole message from a frozen encoder, stored as the table ``embeddings``.
 
-    ``encoder`` is an encoder, such as an ``OnnxEncoder``, or the path of a Parquet table of word vectors.
+    ``encoder`` is an encoder, such as an ``OnnxEncoder``, or the path of a Parquet table of word vectors; by
+    default it is the table ``word_vectors``.
     """
     embedded = spread(read_messages(spark, data_dir)).select(
-        KEY, "label", embed_text("message", _loaded(spark, encoder)).alias("embedding")
+        KEY, "label", embed_text("message", _loaded(spark, data_dir, encoder)).alias("embedding")
     )
     return JobOutput(spark, "message_embeddings", output_dir).table("embeddings", embedded)
 
 
 def spam_encoder_detector(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder | str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, encoder: TextEncoder | str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Every message's spam probability, from one sigmoid unit on a frozen encoder's vectors.
 
     Messages are encoded once. The unit learns from class-balanced train rows and is saved between stages.
+    An ``output_dir`` that holds the stages of another encoder is refused before anything in it is replaced.
     """
     output = JobOutput(spark, "spam_encoder_detector", output_dir)
-    encoder = _loaded(spark, encoder)
+    encoder = _loaded(spark, data_dir, encoder)
+    training = StagedTraining(output.path("stages"), rate=0.2, alpha=1e-4, inputs=f"encoder {encoder.fingerprint}")
+    training.resumed(spark, encoder.width)
     embedded = message_embeddings(spark, data_dir, encoder, output.folder)
     messages = split_in_three(embedded.withColumnRenamed("embedding", "features"))
     rows = with_balanced_train(messages.where("split != 'test'"))
-    unit = _stage_by_stage(StagedTraining(output.path("stages"), rate=0.2, alpha=1e-4), rows, encoder.width)
+    unit = _stage_by_stage(training, rows, encoder.width)
     output.report("learning_curve", literal_table(spark, unit.curve, CURVE_SCHEMA))
     return _reported(output, unit.transform(messages))
 
@@ -110,7 +120,9 @@ def embedding_classifier(spark: SparkSession, data_dir: str, positive_label: int
     return as_binary(model.transform(vectors)).drop("features")
 
 
-def _loaded(spark: SparkSession, encoder: TextEncoder | str) -> TextEncoder:
+def _loaded(spark: SparkSession, data_dir: str, encoder: TextEncoder | str | None) -> TextEncoder:
+    if encoder is None:
+        return WordVectorEncoder.from_table(read_table(spark, data_dir, "word_vectors"))
     return WordVectorEncoder.from_table(spark.read.parquet(encoder)) if isinstance(encoder, str) else encoder
 
 

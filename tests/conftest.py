@@ -25,6 +25,7 @@ ALWAYS_FILLED = {
     "site_visits": [],
     "text_messages": ["v1"],
     "word_forms": ["lemma", "is_stop"],
+    "word_vectors": ["vector"],
     "car_listings": [],
     "car_rentals": ["car_id"],
     "property_deeds": ["code_departement", "date_mutation"],
@@ -60,20 +61,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request, tmp_path_factory) -> str:
+def stored_tables(request) -> Path:
+    """The folder of the chosen scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], request.config.getoption("scale"))
+
+
+@pytest.fixture(scope="session")
+def tables(stored_tables, tmp_path_factory) -> str:
     """The stored tables, shuffled, with some cells blanked and some rows repeated."""
-    source = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("scale"))
     folder = tmp_path_factory.mktemp("data")
     random = np.random.default_rng(0)
     for name, filled in ALWAYS_FILLED.items():
-        table = pq.read_table(source / f"{name}.parquet")
+        table = pq.read_table(stored_tables / f"{name}.parquet")
         if name in REDELIVERED:
             table = table.group_by(table.column_names, use_threads=False).aggregate([])
         for at, field in enumerate(table.schema):
             if at and field.name not in filled:
                 blanked = pc.if_else(random.random(len(table)) < 0.01, pa.scalar(None, field.type), table[at])
                 table = table.set_column(at, field.name, blanked)
-        if name != "word_forms":
+        if not name.startswith("word_"):
             again = table.take(random.choice(len(table), len(table) // 50, replace=False))
             if name not in REDELIVERED:
                 again = again.set_column(0, table.schema[0], pc.add(again[0], 10**9))

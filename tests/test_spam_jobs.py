@@ -91,6 +91,38 @@ def test_encoder_detector_with_word_vectors(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "embeddings")))[0] == (0, 1, [2, 0])
     assert len(list((tmp_path / "out" / "stages").iterdir())) == 3
 
+    store(tmp_path, "other", [("win", [0, 1]), ("lunch", [1, 0])], "word string, vector array<float>")
+    with pytest.raises(ValueError, match="holds stages of"):
+        spam.spam_encoder_detector(spark, folder, f"{folder}/other.parquet", str(tmp_path / "out"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "embeddings")))[0] == (0, 1, [2, 0])
+
+
+def test_every_word_has_a_vector_whatever_the_other_messages(spark, tmp_path):
+    # The messages and vectors are made up for the test.
+    store(tmp_path, "word_vectors", [("win", [4, 0]), ("[UNK]", [0, 2])], "word string, vector array<float>")
+    for others in (0, 50):
+        texts = ["Win qwzx", *["qwzx qwzx"] * others]
+        rows = [(at, "ham", own, None, None, None) for at, own in enumerate(texts)]
+        folder = store(tmp_path, "text_messages", rows, MESSAGE_SCHEMA)
+        assert rows_of(spam.message_embeddings(spark, folder))[0] == (0, 0, [2, 1])
+
+
+def test_the_stored_word_vectors_carry_the_spam_signal(spark, tables):
+    test = to_pandas(spam.spam_encoder_detector(spark, tables).where("split = 'test'"))
+    assert f1(test.label, test.prediction) > 0.7
+
+
+def test_a_word_rarer_than_thousands_of_others_is_learned(spark, tmp_path):
+    # The messages are made up: 25,000 words occur in both classes, each more often than the one that marks spam.
+    crowd = " ".join(f"w{at}" for at in range(25_000))
+    texts = [("ham", crowd), ("spam", crowd)] * 5 + [("ham", ""), ("spam", "zzz")] * 5
+    store(tmp_path, "word_forms", [("the", "the", True)], "word string, lemma string, is_stop boolean")
+    folder = store(tmp_path, "text_messages", [(at, *own, *[None] * 3) for at, own in enumerate(texts)], MESSAGE_SCHEMA)
+    found = to_pandas(spam.spam_detector(spark, folder).where("split != 'train'"))
+    assert (found.prediction == found.label).all()
+    curve = spam.spam_resumed_training(spark, folder).where("split = 'validation' AND epoch = 60")
+    assert curve.first().accuracy == 1
+
 
 def identity_onnx_model() -> bytes:
     """A model whose state for a token is the token's id, written out in protobuf's wire format."""
