@@ -1,7 +1,7 @@
 """What every learner takes and returns.
 
-Features are an ``array<double>`` column, which Spark can group, hash and hand to Arrow. Classes are
-numbered from 0. A fitted model adds ``prediction`` and, for classes, the array ``probability``.
+Features are one column, dense or sparse as ``layout`` describes. Classes are numbered from 0. A fitted model
+adds ``prediction`` and, for classes, the array ``probability``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import columns
 from tabulon.functions.vectors import argmax, doubles
+from tabulon.learning.layout import DENSE_FEATURES, densely, is_sparse
+from tabulon.learning.target_order import TargetOrder
 from tabulon.runtime import materialize, materialize_counted, task_count
 
 # Training makes many short passes, so a task should have enough rows to be worth starting.
@@ -38,6 +40,33 @@ class Fitted(Model):
         raise NotImplementedError(f"{type(self).__name__} does not rank its features")
 
 
+@dataclass(eq=False)
+class OnOtherFeatures(Fitted):
+    """A ``model`` that was fitted to features changed in some way. Scored rows keep their own."""
+
+    model: Fitted
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scored = self.model.transform(self._change(df.withColumn(self.uid, F.col("features"))))
+        return scored.withColumn("features", F.col(self.uid)).drop(self.uid)
+
+    def importances(self) -> np.ndarray:
+        return self.model.importances()
+
+    @abstractmethod
+    def _change(self, df: DataFrame) -> DataFrame: ...
+
+
+@dataclass(eq=False)
+class OnDenseFeatures(OnOtherFeatures):
+    """A model that needs every zero spelled out."""
+
+    width: int
+
+    def _change(self, df: DataFrame) -> DataFrame:
+        return densely(df, self.width)
+
+
 def with_probabilities(df: DataFrame, probability: Column) -> DataFrame:
     """Add the class probabilities and the most probable class, the lowest on ties."""
     return df.withColumn("probability", probability).withColumn(
@@ -95,6 +124,22 @@ class Examples:
     def size(self) -> float:
         return sum(self.sizes.values())
 
+    @property
+    def is_trivial(self) -> bool:
+        """Whether there are no rows, no features or a single class."""
+        return not self.width or len(self.sizes) < (2 if self.classes else 1)
+
+    @cached_property
+    def target_order(self) -> TargetOrder:
+        """The order of the category codes, which all trees on these rows share."""
+        return TargetOrder.fit(densely(self.rows, self.width), self.arities, self.classes)
+
+    def with_features(self, rows: DataFrame, arities: Sequence[int]) -> Examples:
+        """The same examples under other features. What was counted of them is not counted again."""
+        changed = Examples(rows, arities, self.classes)
+        vars(changed)["_totals"] = self._totals
+        return changed
+
     def where(self, condition: Column) -> Examples:
         return replace(self, rows=self.rows.where(condition))
 
@@ -109,13 +154,7 @@ class Examples:
         """The rows over enough tasks for a learner that fits that many models in each pass."""
         return laid_out(self.rows, self.stored_rows, self.width, models)
 
-    def in_bundles(self, most: int) -> Examples:
-        """Each stored row's copies dealt into at most ``most`` bundles of nearly equal, whole weights."""
-        bundle = F.explode(F.sequence(F.lit(0), F.least(F.ceil("weight"), F.lit(most)) - 1))
-        dealt = self.rows.where("weight > 0").withColumn("bundle", bundle)
-        return replace(self, rows=dealt.withColumn("weight", F.expr(f"double(ceil((weight - bundle) / {most}))")))
-
-    def unmerged(self) -> DataFrame:
+    def unmerged(self, models: int = 1) -> DataFrame:
         """One row per original row, told apart by ``copy``, for learners that resample or take no weights.
 
         A row's copies are dealt out in short runs, so a very common one does not land in one task.
@@ -127,7 +166,7 @@ class Examples:
             "xxhash64(*) AS origin",
         )
         copies = f"explode(sequence(run, least(run + {length}, CAST(weight AS bigint)) - 1)) AS copy"
-        each = laid_out(runs, int(self.size), self.width).selectExpr("features", "label", "origin", copies)
+        each = laid_out(runs, int(self.size), self.width, models).selectExpr("features", "label", "origin", copies)
         return each.selectExpr("features", "label", "1D AS weight", "xxhash64(origin, copy) AS copy")
 
 
@@ -141,7 +180,7 @@ def laid_out(rows: DataFrame, count: int, width: int, models: int = 1) -> DataFr
         rows.sparkSession,
         count,
         _FEWEST_ROWS_PER_TASK // min(1 + models // 10, 20),
-        _MOST_NUMBERS_PER_TASK // max(width, 8),
+        _MOST_NUMBERS_PER_TASK // min(max(width, 8), DENSE_FEATURES),
     )
     shuffled = F.xxhash64(*columns(rows.columns))
     alike = [name for name in ("label", "features") if name in rows.columns]
@@ -149,13 +188,21 @@ def laid_out(rows: DataFrame, count: int, width: int, models: int = 1) -> DataFr
 
 
 class Learner(ABC):
-    """A model's settings, as a frozen dataclass, and the way to fit it."""
+    """A model's settings, as a frozen dataclass, and the way to fit it.
+
+    Unless a learner ``reads_sparse`` features, it is given them densely.
+    """
+
+    reads_sparse = False
 
     def fit(self, examples: Examples) -> Fitted:
         """Fit the model. With no rows, no features or a single class, the baseline is all there is to learn."""
-        if not examples.width or len(examples.sizes) < (2 if examples.classes else 1):
+        if examples.is_trivial:
             return Baseline()._fit(examples)
-        return self._fit(examples)
+        if self.reads_sparse or not is_sparse(examples.rows):
+            return self._fit(examples)
+        dense = examples.with_features(densely(examples.rows, examples.width), examples.arities)
+        return OnDenseFeatures(self._fit(dense), examples.width)
 
     @property
     def family(self) -> Learner:
@@ -174,6 +221,8 @@ class Learner(ABC):
 class Baseline(Learner):
     """Always the commonest class, or the mean."""
 
+    reads_sparse = True
+
     def _fit(self, examples: Examples) -> ConstantModel:
         if examples.classes:
             sizes = examples.sizes or dict.fromkeys(range(examples.classes), 1.0)

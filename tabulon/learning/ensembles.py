@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import columns, seeded_uniform
+from tabulon.functions.numbers import finite
 from tabulon.functions.vectors import doubles, total, vote_shares
 from tabulon.learning.base import Examples, Fitted, Learner, with_probabilities
 from tabulon.operators.ordering import union_all
@@ -26,6 +27,19 @@ def with_outputs(df: DataFrame, members: Sequence[Fitted], output: Column, name:
     return df.select(*columns(given), F.array(*held).alias(name))
 
 
+def predictions_by_member(df: DataFrame, members: Sequence[Fitted]) -> DataFrame:
+    """From one scan, each row once per ``member``, numbered from 0, with that model's ``prediction``.
+
+    A prediction is null where it, or the probability behind it, is not a finite number.
+    """
+    given = df.columns
+    for at, member in enumerate(members):
+        scored = member.transform(df)
+        basis = F.col("probability")[0] if "probability" in scored.columns else F.col("prediction")
+        df = scored.select(*columns(df.columns), F.when(finite(basis).isNotNull(), F.col("prediction")).alias(f"_{at}"))
+    return df.select(*columns(given), F.posexplode(F.array(*df.columns[len(given) :])).alias("member", "prediction"))
+
+
 @dataclass(eq=False)
 class VotingModel(Fitted):
     """The members' majority, the lowest class on ties, or their mean. ``votes`` lists their predictions."""
@@ -133,6 +147,8 @@ class Stacking(Learner):
     final: Learner
     folds: int = 5
 
+    reads_sparse = True
+
     def fit_with_folds(self, examples: Examples) -> tuple[StackedModel, list[list[Fitted]]]:
         """The model and, for each fold, the members that were fitted without it."""
         subsets = [examples, *(examples.where(F.col("fold") != fold) for fold in range(self.folds))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,19 +13,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.numbers import weighted_variance
-from tabulon.functions.vectors import dot, doubles, softmax
+from tabulon.functions.numbers import weighted_mean, weighted_variance
+from tabulon.functions.vectors import doubles, softmax
 from tabulon.learning.base import Examples, Fitted, Learner, with_probabilities
+from tabulon.learning.layout import DENSE_FEATURES, is_sparse, weighted_sum
 from tabulon.learning.mllib import fit_mllib
 from tabulon.learning.moments import Moments, cohort_moments, solve_smallest
 from tabulon.learning.newton import Cohorts, Newton, log_loss
+from tabulon.learning.scatter import SparseSums
 from tabulon.operators.sampling import balanced_weights
 
 # The score of a class that the training rows lack.
 IMPOSSIBLE = -1e300
 
-_NEWTON_FEATURES = 200
-
 
 @dataclass(eq=False)
 class LinearModel(Fitted):
@@ -35,7 +36,7 @@ class LinearModel(Fitted):
     link: Literal["identity", "log"] = "identity"
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        score = dot(F.col("features"), doubles(self.coefficients)) + self.intercept
+        score = weighted_sum(df, doubles(self.coefficients)) + self.intercept
         return df.withColumn("prediction", F.exp(score) if self.link == "log" else score)
 
     def importances(self) -> np.ndarray:
@@ -61,7 +62,7 @@ class LinearClassifier(Fitted):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         scores = (
-            dot(F.col("features"), doubles(weights)) + float(intercept) if weights.any() else F.lit(float(intercept))
+            weighted_sum(df, doubles(weights)) + float(intercept) if weights.any() else F.lit(float(intercept))
             for weights, intercept in zip(self.coefficients, self.intercepts)
         )
         return with_probabilities(df.withColumn("probability", F.array(*scores)), softmax(F.col("probability")))
@@ -78,6 +79,11 @@ def class_sides(examples: Examples) -> np.ndarray:
     return 2 * np.eye(examples.classes)[:, present[1:] if len(present) == 2 else present] - 1
 
 
+def chosen_weights(examples: Examples, class_weights: Sequence[float]) -> dict[int, float]:
+    """The weight of a row of each class: as given from class 0 on, else 1."""
+    return dict.fromkeys(range(examples.classes), 1.0) | dict(enumerate(class_weights))
+
+
 def class_moments(examples: Examples) -> list[Moments]:
     """The moments of each class that occurs."""
     return cohort_moments(examples.rows, examples.width, ends=list(examples.sizes)[1:])
@@ -87,12 +93,17 @@ def class_moments(examples: Examples) -> list[Moments]:
 class LeastSquares(Learner):
     """Summed squared error plus ``alpha`` times the squared coefficients; classes are fitted as -1 and 1.
 
-    Among equally good fits it takes the one with the smallest coefficients.
+    Dense features are solved exactly, taking the smallest coefficients among equally good fits. Sparse ones
+    are solved by conjugate gradients.
     """
 
     alpha: float = 0.0
 
+    reads_sparse = True
+
     def _fit(self, examples: Examples) -> Fitted:
+        if is_sparse(examples.rows):
+            return self._fit_sparse(examples)
         if not examples.classes:
             return LinearModel(*cohort_moments(examples.rows, examples.width)[0].ridge(self.alpha))
         classes = class_moments(examples)
@@ -102,6 +113,21 @@ class LeastSquares(Learner):
         mean_targets = np.array([2 * own.size / whole.size - 1 for own in classes])
         return LinearClassifier.among(examples, coefficients, mean_targets - coefficients @ whole.mean[:-1])
 
+    def _fit_sparse(self, examples: Examples) -> Fitted:
+        sums, size = SparseSums.of(examples), examples.size
+        if examples.classes:
+            whole = sums.totals.sum(axis=0)
+            products, mean_targets = 2 * sums.totals - whole, 2 * np.array([*examples.sizes.values()]) / size - 1
+        else:
+            whole, products = sums.totals[0], sums.totals[1:]
+            mean_targets = np.array(examples.rows.agg(weighted_mean(F.col("label"), F.col("weight"))).first())
+        pulls = products - np.outer(mean_targets, whole)
+        coefficients = sums.solve(whole[None] / size, np.array([size]), pulls, self.alpha)
+        intercepts = mean_targets - coefficients @ whole / size
+        if examples.classes:
+            return LinearClassifier.among(examples, coefficients, intercepts)
+        return LinearModel(coefficients[0], float(intercepts[0]))
+
 
 @dataclass(frozen=True)
 class ElasticNet(Learner):
@@ -110,6 +136,8 @@ class ElasticNet(Learner):
     alpha: float = 1.0
     l1_ratio: float = 0.5
 
+    reads_sparse = True
+
     def _fit(self, examples: Examples) -> LinearModel:
         # MLlib divides the squared penalty, but not the absolute one, by the label's deviation.
         deviation = math.sqrt(examples.rows.agg(weighted_variance(F.col("label"), F.col("weight"))).first()[0])
@@ -117,7 +145,7 @@ class ElasticNet(Learner):
         penalty = absolute + squared
         estimator = LinearRegression(
             regParam=penalty, elasticNetParam=absolute / (penalty or 1), standardization=False, maxIter=1000, tol=1e-10
-        )
+        ).setSolver("l-bfgs" if is_sparse(examples.rows) else "auto")
         return _linear_model(fit_mllib(estimator, examples).model)
 
 
@@ -128,6 +156,8 @@ class Huber(Learner):
     epsilon: float = 1.35
     iterations: int = 300
 
+    reads_sparse = True
+
     def _fit(self, examples: Examples) -> LinearModel:
         estimator = LinearRegression(loss="huber", epsilon=self.epsilon, maxIter=self.iterations)
         return _linear_model(fit_mllib(estimator, examples).model)
@@ -155,19 +185,22 @@ def _linear_model(model, link: Literal["identity", "log"] = "identity") -> Linea
 class Logistic(Learner):
     """Summed log loss plus ``alpha / 2`` times the squared coefficients, with a free intercept.
 
-    With ``balanced`` every class weighs the same in total. Two classes with few features are fitted exactly
-    by Newton's method, and anything larger by MLlib's L-BFGS.
+    With ``balanced`` every class weighs the same in total; ``class_weights`` gives chosen weights instead. Two
+    classes with few features are fitted exactly by Newton's method, and anything larger by MLlib's L-BFGS.
     """
 
     alpha: float = 1.0
     balanced: bool = False
     tolerance: float = 1e-6
     passes: int = 100
+    class_weights: Sequence[float] = ()
+
+    reads_sparse = True
 
     def _fit(self, examples: Examples) -> LinearClassifier:
-        factors = balanced_weights(examples.sizes) if self.balanced else dict.fromkeys(examples.sizes, 1.0)
+        factors = balanced_weights(examples.sizes) if self.balanced else chosen_weights(examples, self.class_weights)
         penalty = self.alpha / examples.size
-        if len(examples.sizes) == 2 and examples.width <= _NEWTON_FEATURES:
+        if len(examples.sizes) == 2 and examples.width <= DENSE_FEATURES:
             weights = np.array([[factors.get(label, 0.0)] for label in range(examples.classes)])
             cohorts = Cohorts(F.col("label"), class_sides(examples), weights)
             planes = Newton(log_loss, penalty, self.tolerance, self.passes).planes(examples, cohorts)

@@ -2,39 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.vectors import doubles
 from tabulon.learning.base import Examples, Fitted, with_probabilities
+from tabulon.learning.layout import mllib_vector
 
 _VECTOR = "_vector"
 
 
-def fit_mllib(
-    estimator: Estimator, examples: Examples, rows: DataFrame | None = None, arities: Sequence[int] = ()
-) -> MllibModel:
+def fit_mllib(estimator: Estimator, examples: Examples, rows: DataFrame | None = None) -> MllibModel:
     """Fit an estimator to the examples, or to other ``rows`` made from them.
 
-    The columns declare their sizes, which saves MLlib a scan for each, and the features that ``arities``
-    marks as categories. MLlib sees the classes that occur, renumbered without gaps.
+    The columns declare their sizes, which saves MLlib a scan for each. MLlib sees the classes that occur,
+    renumbered without gaps.
     """
-    nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities) if arity > 1]
-    declared = {"num_attrs": examples.width} | ({"attrs": {"nominal": nominal}} if nominal else {})
+    rows = examples.rows if rows is None else rows
     label, present = F.col("label"), list(examples.sizes) if examples.classes else []
     if present:
         renumbered = (F.array_position(doubles(present), label) - 1).cast("double")
         label = renumbered.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(present)}})
-    vector = array_to_vector("features").alias(_VECTOR, metadata={"ml_attr": declared})
+    vector = mllib_vector(rows, examples.width).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": examples.width}})
     if estimator.hasParam("weightCol"):
         estimator.setWeightCol("weight")
-    training = (examples.rows if rows is None else rows).where("weight > 0").select(vector, label, "weight")
+    training = rows.where("weight > 0").select(vector, label, "weight")
     return MllibModel(without_summary(estimator.setFeaturesCol(_VECTOR).fit(training)), present, examples.classes)
 
 
@@ -54,7 +51,7 @@ class MllibModel(Fitted):
     classes: int
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(df.withColumn(_VECTOR, array_to_vector("features")))
+        scored = self.model.transform(df.withColumn(_VECTOR, mllib_vector(df, self.model.numFeatures)))
         if self.classes:
             known = scored.withColumn("probability", vector_to_array("probability"))
             places = [self.present.index(label) if label in self.present else -1 for label in range(self.classes)]
@@ -69,5 +66,6 @@ class MllibModel(Fitted):
         """A boosted model cut to its first trees, through the constructor that only the JVM class offers."""
         whole = self.model._java_obj
         build = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shorter = type(self.model)(build(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]))
+        sizes = [whole.numFeatures(), 2] if self.classes else [whole.numFeatures()]
+        shorter = type(self.model)(build(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], *sizes))
         return replace(self, model=shorter.setFeaturesCol(_VECTOR))

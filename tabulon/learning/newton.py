@@ -9,6 +9,7 @@ A plane is a model's coefficients followed by its intercept.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from tabulon.runtime import cached
 
 _SHARPEST = 0.01
 _CHUNK_NUMBERS = 200_000
+_COORDINATE_SWEEPS = 200
+
+log = logging.getLogger(__name__)
 
 # From margins and a rounding of corners: the loss, its falling slope, and its curvature.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -57,17 +61,19 @@ class Cohorts:
 
 @dataclass(frozen=True)
 class Newton:
-    """Minimizes the mean ``loss`` plus ``alpha / 2`` times the squared coefficients.
+    """Minimizes the mean ``loss`` plus ``alpha / 2`` times the squared and ``lasso`` times the absolute coefficients.
 
-    A step that raises the loss is shortened. The ``rounding`` shrinks as a model nears its optimum, and the
-    model is done once a step promises less than the share ``tolerance`` of its loss.
+    Either penalty may differ from model to model. A step that raises the loss is shortened. The ``rounding``
+    shrinks as a model nears its optimum, and the model is done once a step promises less than the share
+    ``tolerance`` of its loss. Models that are not done after ``passes`` passes are reported in the log.
     """
 
     loss: Loss
-    alpha: float
+    alpha: float | np.ndarray
     tolerance: float
     passes: int
     rounding: float = _SHARPEST
+    lasso: float | np.ndarray = 0.0
 
     def planes(self, examples: Examples, cohorts: Cohorts) -> np.ndarray:
         """Every model's final plane."""
@@ -78,7 +84,9 @@ class Newton:
         """After each pass, every model's best plane so far and its accuracy on the watched cohorts."""
         roles = np.stack(np.broadcast_arrays(cohorts.sides, cohorts.weights, cohorts.watched))
         count = roles.shape[2]
-        penalty = np.append(np.full(examples.width, self.alpha), 0.0)
+        identity = np.eye(examples.width + 1)
+        penalized = np.tile(1 - identity[-1], (count, 1))
+        squared, absolute = (np.reshape(own, (-1, 1)) * penalized for own in (self.alpha, self.lasso))
         planes, steps = np.zeros((2, count, examples.width + 1))
         losses, accuracy = np.full(count, np.inf), np.zeros(count)
         rounding, moving = np.full(count, self.rounding), np.arange(count)
@@ -87,9 +95,12 @@ class Newton:
             for _ in range(self.passes):
                 tried = planes[moving] + steps[moving]
                 loss, gradient, curvature, hits = self._measure(rows, tried, rounding[moving], roles[..., moving])
-                loss, gradient = loss + tried**2 @ penalty / 2, gradient + penalty * tried
-                step = -np.linalg.solve(curvature + np.diag(penalty + 1e-10), gradient[..., None])[..., 0]
-                promised = -(step * gradient).sum(axis=1) / np.maximum(loss, 0.01)
+                ridge, lasso = squared[moving], absolute[moving]
+                loss = loss + (ridge * tried**2 / 2 + lasso * abs(tried)).sum(axis=1)
+                gradient = gradient + ridge * tried
+                step = _step(tried, gradient, curvature + (ridge[:, None] + 1e-10) * identity, lasso)
+                change = step * gradient + lasso * (abs(tried + step) - abs(tried))
+                promised = -change.sum(axis=1) / np.maximum(loss, 0.01)
 
                 better = loss <= losses[moving] * (1 + 1e-12)
                 taken = moving[better]
@@ -102,6 +113,7 @@ class Newton:
                 yield planes, accuracy
                 if not len(moving := moving[~settled]):
                     return
+        log.warning("%d of %d linear models did not converge in %d passes", len(moving), count, self.passes)
 
     def _measure(
         self, rows: DataFrame, planes: np.ndarray, rounding: np.ndarray, roles: np.ndarray
@@ -131,3 +143,17 @@ class Newton:
         weight, watched = np.maximum(sums[:, :2], 1e-300).T
         loss, gradient, curvature = np.split(sums[:, 3:] / weight[:, None], [1, 1 + size], axis=1)
         return loss[:, 0], gradient, curvature.reshape(count, size, size), sums[:, 2] / watched
+
+
+def _step(planes: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, lasso: np.ndarray) -> np.ndarray:
+    """Each model's step to the least of its quadratic; under an absolute penalty, found by coordinate descent."""
+    step = -np.linalg.solve(curvature, gradient[..., None])[..., 0]
+    if (sparse := lasso.any(axis=1)).any():
+        target, slope, bend, lasso = planes[sparse], gradient[sparse], curvature[sparse], lasso[sparse]
+        for at in np.tile(np.arange(planes.shape[1]), _COORDINATE_SWEEPS):
+            pull = target[:, at] * bend[:, at, at] - slope[:, at]
+            best = np.sign(pull) * np.maximum(abs(pull) - lasso[:, at], 0) / bend[:, at, at]
+            slope += bend[:, at] * (best - target[:, at])[:, None]
+            target[:, at] = best
+        step[sparse] = target - planes[sparse]
+    return step

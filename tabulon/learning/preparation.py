@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import column, columns, constant, quoted
 from tabulon.functions.numbers import weighted_mean, weighted_variance
 from tabulon.learning.base import Fitted
+from tabulon.learning.layout import DENSE_FEATURES
 from tabulon.operators.ordering import falling, with_position
 from tabulon.operators.profiling import LOW_CARDINALITY
 from tabulon.operators.quantiles import column_medians
 from tabulon.operators.reshaping import column_roles
-from tabulon.runtime import materialize
+from tabulon.runtime import broadcast_if_small, collect_bounded, materialize
 
 # Categories up to this many per column are kept in the model; more are kept as a table and joined.
-INLINE_CATEGORIES = 2_000
+INLINE_CATEGORIES = 200
+MOST_FEATURE_NAMES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,54 +64,57 @@ PRESETS = {
 
 
 class Feature(NamedTuple):
-    """A place in the vector: its name, the column it comes from, and its number of categories if it is a code."""
+    """A place in the vector: its name, and the column it comes from."""
 
     name: str
     source: str
-    arity: int
 
 
 @dataclass(frozen=True)
 class Number:
-    """``(x - centre) / spread`` after filling; a spread of 0 marks a constant column and gives 0.
-
-    With ``codes``, a table of ``category`` and ``code`` that is too large for the plan, x is looked up there.
-    """
+    """``(x - centre) / spread`` after filling; a spread of 0 marks a constant column and gives 0."""
 
     source: str
     fill: float
     centre: float = 0.0
     spread: float = 1.0
-    codes: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Category:
-    """One indicator per value, all 0 for any other; or, if ``is_coded``, the value's position from 0.
+    """One indicator for each of ``count`` values, all 0 for any other; or, if ``is_coded``, the value's position.
 
-    An unseen value's code is the number of values.
+    Positions start at 0, and an unseen value's is ``count``. The values are listed in ``values`` or, if they are
+    too many for the plan, in a ``table`` of ``category`` and ``position``. The features are the same either way.
     """
 
     source: str
     fill: str | None
-    values: list[str]
     is_coded: bool
+    count: int
+    values: list[str]
+    table: DataFrame | None = None
+
+    @property
+    def width(self) -> int:
+        return 1 if self.is_coded else self.count
 
     @property
     def feature_names(self) -> list[str]:
-        return [self.source] if self.is_coded else [f"{self.source}_{value}" for value in self.values]
+        if self.is_coded:
+            return [self.source]
+        stored = [] if self.table is None else collect_bounded(self.table, MOST_FEATURE_NAMES, "feature names")
+        values = self.values or [row.category for row in sorted(stored, key=lambda row: row.position)]
+        return [f"{self.source}_{value}" for value in values]
 
-    def as_lookup(self) -> dict[str, Any]:
-        """Each value's features as a window onto one ``strip``: the last window is an unseen value's, the one
-        before it the first value's, and so on."""
-        count = len(self.values)
-        strip = [*reversed(range(count)), count] if self.is_coded else [0] * count + [1] + [0] * count
-        return {**vars(self), "names": self.feature_names, "strip": strip}
+    def as_lookup(self, first_index: int) -> dict[str, Any]:
+        """What the plan needs to know of the column, whose features start at ``first_index``."""
+        return {**vars(self), "table": None, "first_index": first_index}
 
 
 _NUMBERS = "array<struct<source string, fill double, centre double, spread double>>"
 _CATEGORIES = """array<struct<
-    source string, fill string, values array<string>, is_coded boolean, names array<string>, strip array<double>
+    source string, fill string, is_coded boolean, count int, values array<string>, first_index int
 >>"""
 
 
@@ -116,6 +122,7 @@ _CATEGORIES = """array<struct<
 class Preparation(Fitted):
     """Adds ``features``, numbers first, to any table or stream that has the fitted columns.
 
+    A long vector is stored sparsely, so a row costs one entry per column however many categories there are.
     What was fitted enters the plan as data rather than as an expression per column. Generated code for a
     wide table would be too long for the JVM to compile, and run ten times slower.
     """
@@ -127,16 +134,23 @@ class Preparation(Fitted):
     def sources(self) -> list[str]:
         return [own.source for own in (*self.numbers, *self.categories)]
 
+    @property
+    def width(self) -> int:
+        return len(self.numbers) + sum(own.width for own in self.categories)
+
+    @property
+    def arities(self) -> list[int]:
+        """For each feature, the number of codes that it can hold, or 0 if it is no code."""
+        codes = ([own.count + 1] if own.is_coded else [0] * own.count for own in self.categories)
+        return [0] * len(self.numbers) + [arity for own in codes for arity in own]
+
     @property
     def features(self) -> list[Feature]:
-        return [Feature(own.source, own.source, 0) for own in self.numbers] + [
-            Feature(name, own.source, len(own.values) if own.is_coded and own.fill is not None else 0)
-            for own in self.categories
-            for name in own.feature_names
-        ]
+        named = (Feature(name, own.source) for own in self.categories for name in own.feature_names)
+        return [*(Feature(own.source, own.source) for own in self.numbers), *named]
 
     def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The vector's sparse form: per row and ``input_column``, the ``feature`` it sets and its ``value``."""
+        """The vector by name: per row and ``input_column``, the ``feature`` it sets and its ``value``."""
 
         def entry(fitted: Column, feature: Column, value: Column) -> Column:
             return F.struct(fitted["source"].alias("input_column"), feature.alias("feature"), value.alias("value"))
@@ -144,32 +158,40 @@ class Preparation(Fitted):
         def of_number(value: Column, fitted: Column) -> Column:
             return entry(fitted, fitted["source"], _scale(value, fitted))
 
-        def of_category(value: Column, fitted: Column) -> Column:
-            place = _place(value, fitted)
-            code = entry(fitted, fitted["source"], _encode(value, fitted)[0])
-            indicator = entry(fitted, F.get(fitted["names"], place - 1), (place > 0).cast("double"))
-            return F.when(fitted["is_coded"], code).otherwise(indicator)
+        def of_category(cell: Column, fitted: Column) -> Column:
+            indicator = F.concat(fitted["source"], F.lit("_"), F.coalesce(cell["value"], fitted["fill"]))
+            name = F.when(fitted["is_coded"], fitted["source"]).when(_value(cell, fitted) > 0, indicator)
+            return entry(fitted, name, _value(cell, fitted))
 
         joined, numbers, categories = self._each(df, of_number, of_category)
         return joined.select(*columns(keep), F.inline(F.concat(numbers, categories)))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        joined, numbers, categories = self._each(df, _scale, _encode)
-        vector = F.concat(numbers, F.flatten(categories))
+        if self.width <= DENSE_FEATURES:
+            joined, numbers, categories = self._each(df, _scale, _dense_features)
+            vector = F.concat(numbers, F.flatten(categories))
+        else:
+            joined, numbers, categories = self._each(df, _scale, _sparse_entry)
+            indexed = F.transform(numbers, lambda value, at: F.struct(at.alias("index"), value.alias("value")))
+            joined = joined.withColumn("_set", F.filter(F.concat(indexed, categories), lambda own: own["value"] != 0))
+            vector = F.struct(F.col("_set.index").alias("indices"), F.col("_set.value").alias("values"))
         return joined.select(*columns([name for name in df.columns if name != "features"]), vector.alias("features"))
 
     def _each(self, df: DataFrame, of_number: Callable, of_category: Callable) -> tuple[DataFrame, Column, Column]:
-        """Arrays of ``of_number(value, fitted)`` and ``of_category(value, fitted)``, and the table they apply to."""
-        types, names = dict(df.dtypes), []
-        for at, number in enumerate(self.numbers):
-            names.append(number.source if number.codes is None else f"_code{at}")
-            if number.codes is not None:
-                same = F.expr(f"{_category(number.source, types)} <=> _category{at}")
-                df = df.join(number.codes.toDF(f"_category{at}", f"_code{at}"), same, "left")
-        numbers = _array(map(_number, names), "double")
-        categories = _array((_category(own.source, types) for own in self.categories), "string")
-        scales = constant([{**vars(own), "codes": None} for own in self.numbers], _NUMBERS)
-        lookups = constant([own.as_lookup() for own in self.categories], _CATEGORIES)
+        """Arrays of ``of_number(value, fitted)`` and ``of_category(cell, fitted)``, and the table they apply to."""
+        types, cells = dict(df.dtypes), []
+        for at, own in enumerate(self.categories):
+            value, position = _category(own.source, types), "CAST(NULL AS bigint)"
+            if own.table is not None:
+                position = f"_position{at}"
+                table = broadcast_if_small(own.table.toDF(f"_category{at}", position), own.count)
+                df = df.join(table, F.coalesce(F.expr(value), F.lit(own.fill)) == F.col(f"_category{at}"), "left")
+            cells.append(f"named_struct('value', {value}, 'position', {position})")
+        numbers = _array((_number(own.source) for own in self.numbers), "double")
+        categories = _array(cells, "struct<value string, position bigint>")
+        first_indices = accumulate((own.width for own in self.categories), initial=len(self.numbers))
+        scales = constant([vars(own) for own in self.numbers], _NUMBERS)
+        lookups = constant([own.as_lookup(first) for own, first in zip(self.categories, first_indices)], _CATEGORIES)
         return df, F.zip_with(numbers, scales, of_number), F.zip_with(categories, lookups, of_category)
 
 
@@ -177,13 +199,27 @@ def _scale(value: Column, fitted: Column) -> Column:
     return F.coalesce(F.try_divide(F.coalesce(value, fitted["fill"]) - fitted["centre"], fitted["spread"]), F.lit(0.0))
 
 
-def _place(value: Column, fitted: Column) -> Column:
-    return F.coalesce(F.array_position(fitted["values"], F.coalesce(value, fitted["fill"])), F.lit(0)).cast("int")
+def _position(cell: Column, fitted: Column) -> Column:
+    listed = F.array_position(fitted["values"], F.coalesce(cell["value"], fitted["fill"]))
+    return F.coalesce(cell["position"], F.pmod(listed - 1, fitted["count"] + 1), fitted["count"]).cast("int")
+
+
+def _value(cell: Column, fitted: Column) -> Column:
+    """The code, or else 1 if the cell sets an indicator."""
+    position = _position(cell, fitted)
+    return F.when(fitted["is_coded"], position).otherwise((position < fitted["count"]).cast("int")).cast("double")
+
+
+def _dense_features(cell: Column, fitted: Column) -> Column:
+    """Indicators are a window onto one strip of zeros with a single 1 in its middle."""
+    position, zeros = _position(cell, fitted), [0] * DENSE_FEATURES
+    window = F.slice(constant([*zeros, 1, *zeros], "array<double>"), DENSE_FEATURES + 1 - position, fitted["count"])
+    return F.when(fitted["is_coded"], F.array(position.cast("double"))).otherwise(window)
 
 
-def _encode(value: Column, fitted: Column) -> Column:
-    width = F.size(fitted["names"])
-    return F.slice(fitted["strip"], F.size(fitted["strip"]) + 1 - width - _place(value, fitted), width)
+def _sparse_entry(cell: Column, fitted: Column) -> Column:
+    index = fitted["first_index"] + F.when(fitted["is_coded"], 0).otherwise(_position(cell, fitted))
+    return F.struct(index.alias("index"), _value(cell, fitted).alias("value"))
 
 
 def fit_preparation(
@@ -226,13 +262,13 @@ def fit_preparation(
 
     medians = column_medians(train, numbers, copies) if recipe.number_fill == "median" else {}
     scaled = [_scaled(name, by_source[name], medians.get(name), recipe) for name in numbers]
-    looked_up = [
-        _code_table(name, summary.where(F.col("source") == name), name in numeric, recipe)
-        for name in categories
+    encoded = [
+        _tabled(name, summary.where(F.col("source") == name), name in numeric, recipe)
         if name in wide
+        else _categorical(name, by_source[name], name in numeric, recipe)
+        for name in categories
     ]
-    listed = [_categorical(name, by_source[name], name in numeric, recipe) for name in categories if name not in wide]
-    return Preparation(scaled + looked_up, listed)
+    return Preparation(scaled, encoded)
 
 
 def _array(elements: Iterable[str], data_type: str) -> Column:
@@ -271,18 +307,22 @@ def _categorical(name: str, summary: list[Row], is_numeric: bool, recipe: Recipe
     fill = max(values, key=counts.get, default=None) if recipe.fill_commonest else recipe.null_category
     if len(counts) < len(summary) and fill is not None and fill not in counts:
         values = [*values, fill] if is_numeric else sorted([*values, fill])
-    is_coded = recipe.code_above is not None and len(counts) > recipe.code_above
-    return Category(name, fill, values[1:] if recipe.drop_first and not is_coded else values, is_coded)
+    is_coded, dropped = _encoding(len(counts), recipe)
+    return Category(name, fill, is_coded, len(values[dropped:]), values[dropped:])
 
 
-def _code_table(name: str, summary: DataFrame, is_numeric: bool, recipe: Recipe) -> Number:
-    if recipe.code_above is None:
-        raise ValueError(f"{name} has too many categories for indicators; use a recipe that codes them")
-    category = F.col("category")
+def _tabled(name: str, summary: DataFrame, is_numeric: bool, recipe: Recipe) -> Category:
+    category, given = F.col("category"), summary.dropna(subset="category")
     order, fill = category.try_cast("double" if is_numeric else "string").asc_nulls_last(), recipe.null_category
     if recipe.fill_commonest:
-        fill = summary.dropna(subset="category").orderBy(falling("rows"), order).first().category
+        fill = given.orderBy(falling("rows"), order).first().category
+    is_coded, dropped = _encoding(given.count(), recipe)
     values = summary.select(F.coalesce(category, F.lit(fill)).alias("category")).dropna().distinct()
-    codes = with_position(values, [order], "code")
-    for_null = codes.where(category == fill).withColumn("category", F.lit(None))
-    return Number(name, float(codes.count()), codes=codes.unionByName(for_null))
+    table = with_position(values, [order]).withColumn("position", F.col("position") - dropped).where("position >= 0")
+    return Category(name, fill, is_coded, table.count(), [], table)
+
+
+def _encoding(distinct: int, recipe: Recipe) -> tuple[bool, int]:
+    """Whether a column with that many values becomes a code, and how many of its first values get no feature."""
+    is_coded = recipe.code_above is not None and distinct > recipe.code_above
+    return is_coded, int(recipe.drop_first and not is_coded)

@@ -70,16 +70,22 @@ class Problem:
         merged, count = materialize_counted(df.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight")))
         train = merged.where("_split = 'train'") if "split" in tags else merged
         preparation = fit_preparation(train, self.numbers, self.categories, recipe, copies="_weight")
-        arities = [feature.arity for feature in preparation.features]
-        prepared = preparation.transform(laid_out(merged, count, len(arities)))
+        prepared = preparation.transform(laid_out(merged, count, preparation.width))
         rows = prepared.selectExpr("features", *(f"_{name} AS {name}" for name in (*added, "weight")))
-        return preparation, Examples(materialize(rows), arities, self.classes)
+        return preparation, Examples(materialize(rows), preparation.arities, self.classes)
 
     def fit(self, train: DataFrame, learner: Learner, recipe: Recipe) -> TableModel:
         """Fit a preparation and a model to the rows."""
         preparation, examples = self.prepare(train, recipe)
         return TableModel(preparation, learner.fit(examples))
 
+    def fit_in_place(self, train: DataFrame, learner: Learner, recipe: Recipe) -> TableModel:
+        """Like ``fit``, but without merging or storing the rows, which does not pay for a learner of one pass."""
+        preparation = self.preparation(train, recipe)
+        label = column(self.target).cast("double").alias("label")
+        rows = preparation.transform(train).select("features", label, F.lit(1.0).alias("weight"))
+        return TableModel(preparation, learner.fit(Examples(rows, preparation.arities, self.classes)))
+
     def scores(self, scored: DataFrame) -> DataFrame:
         """The scores of the predictions, per ``split``. Rows without a target are left out."""
         labelled = scored.select("split", column(self.target).alias("label"), "prediction").dropna(subset="label")

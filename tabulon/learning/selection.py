@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import operator
 from collections import ChainMap, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise, product
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.learning.base import Examples, Fitted, Learner
+from tabulon.learning.ensembles import predictions_by_member
 from tabulon.learning.metrics import scores_for
 from tabulon.learning.moments import cohort_moments
 from tabulon.operators.ordering import with_position
@@ -27,10 +28,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FoldScores:
-    """A score per fold on the ``held_out`` rows and on the ``fitted`` ones; undefined scores are skipped."""
+    """A score per fold on the ``held_out`` rows and on the ``fitted`` ones; undefined scores are skipped.
+
+    ``findings`` holds what an inspection made of each fold's model.
+    """
 
     held_out: Sequence[float | None]
     fitted: Sequence[float | None] = ()
+    findings: Sequence[Any] = ()
 
     @property
     def mean(self) -> float | None:
@@ -72,33 +77,42 @@ class Search:
 
 
 def cross_validate(
-    candidates: Sequence[Learner], examples: Examples, folds: int, metric: str, error_score: float | None = None
+    candidates: Sequence[Learner],
+    examples: Examples,
+    folds: int,
+    metric: str,
+    error_score: float | None = None,
+    score_fitted: bool = False,
+    inspect: Callable[[Fitted], Any] = lambda model: None,
 ) -> list[FoldScores]:
-    """Fit each candidate without each ``fold`` of the examples and score it by ``metric``.
+    """Fit each candidate without each ``fold`` of the examples and score it there by ``metric``.
 
-    With an ``error_score``, a fit that fails gets that score instead of stopping the others.
+    The models of one fit are scored in one scan, on the fitted rows too if ``score_fitted``. With an
+    ``error_score``, a fit that fails gets that score instead of stopping the others.
     """
     subsets = [examples.where(F.col("fold") != fold) for fold in range(folds)]
     families = defaultdict(list)
     for at, candidate in enumerate(candidates):
         families[repr(candidate.family)].append(at)
 
-    def score(model: Fitted, fold: int) -> tuple[float | None, float | None]:
-        scored = model.transform(examples.rows.withColumn("held", F.col("fold") == fold))
-        found = dict(scores_for(examples.classes, scored, ["held"]).select("held", metric).collect())
-        return found.get(True), found.get(False)
+    def judge(models: list[Fitted], fold: int) -> list[tuple]:
+        rows = examples.rows.withColumn("held", F.col("fold") == fold)
+        scored = predictions_by_member(rows if score_fitted else rows.where("held"), models)
+        scores = scores_for(examples.classes, scored, ["member", "held"]).collect()
+        found = {(row.member, row.held): row[metric] for row in scores}
+        return [(found.get((at, True)), found.get((at, False)), inspect(model)) for at, model in enumerate(models)]
 
     def trial(job: tuple[list[int], int]) -> dict[tuple[int, int], tuple]:
         family, fold = job
         members = [candidates[at] for at in family]
         try:
-            models = members[0].fit_family(members, subsets[fold])
-            return {(at, fold): score(model, fold) for at, model in zip(family, models)}
+            verdicts = judge(members[0].fit_family(members, subsets[fold]), fold)
         except Exception:
             if error_score is None:
                 raise
             log.warning("%s failed on fold %d", members, fold, exc_info=True)
-            return {(at, fold): (error_score, error_score) for at in family}
+            verdicts = [(error_score, error_score, None)] * len(family)
+        return {(at, fold): verdict for at, verdict in zip(family, verdicts)}
 
     # Grids list their costliest settings last. Started first, they do not hold up the end.
     jobs = product(reversed(families.values()), range(folds))
@@ -106,11 +120,9 @@ def cross_validate(
     return [FoldScores(*zip(*(found[at, fold] for fold in range(folds)))) for at in range(len(candidates))]
 
 
-def grid_search(
-    candidates: Sequence[Learner], examples: Examples, folds: int, metric: str, error_score: float | None = None
-) -> Search:
-    """Cross-validate the candidates and refit the first with the best mean score."""
-    scores = cross_validate(candidates, examples, folds, metric, error_score)
+def grid_search(candidates: Sequence[Learner], examples: Examples, folds: int, metric: str, **options: Any) -> Search:
+    """Cross-validate the candidates, with the options of ``cross_validate``, and refit the first of the best."""
+    scores = cross_validate(candidates, examples, folds, metric, **options)
     sign = -1 if metric == "rmse" else 1
     best = first_best(None if own.mean is None else sign * own.mean for own in scores)
     return Search(candidates, scores, best, candidates[best].fit(examples))

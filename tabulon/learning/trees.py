@@ -1,35 +1,92 @@
-"""Decision trees and their ensembles, on MLlib. Each serves both classes and numbers."""
+"""Decision trees and their ensembles, on MLlib. Each serves both classes and numbers.
+
+Category codes are always put in the order of their target first, and then split like numbers.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabulon.learning.base import Examples, Fitted, Learner
-from tabulon.learning.ensembles import fit_one_against_rest
+from tabulon.functions.vectors import dot, doubles
+from tabulon.learning.base import Examples, Fitted, Learner, OnOtherFeatures
+from tabulon.learning.ensembles import fit_one_against_rest, with_outputs
+from tabulon.learning.layout import densely
 from tabulon.learning.mllib import MllibModel, fit_mllib
+from tabulon.learning.pruning import PrunedTrees, TreeNodes
+from tabulon.learning.target_order import TargetOrder
 from tabulon.runtime import materialize
 
-RESAMPLED_BUNDLES = 8
+
+@dataclass(eq=False)
+class OnTargetOrder(OnOtherFeatures):
+    """Trees that see each category as its level in a target order."""
+
+    order: TargetOrder
+
+    def _change(self, df: DataFrame) -> DataFrame:
+        return self.order.apply(densely(df, len(self.order.arities)))
+
+
+def in_target_order(examples: Examples) -> tuple[Examples, Callable[[Fitted], Fitted]]:
+    """The examples with levels in place of codes, and what makes a model of those a model of the given ones."""
+    if not any(examples.arities):
+        return examples, lambda model: model
+    order = examples.target_order
+    ordered = examples.with_features(order.apply(densely(examples.rows, examples.width)), [0] * examples.width)
+    return ordered, lambda model: OnTargetOrder(model, order)
 
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
-    """One tree with at least ``min_leaf`` rows per leaf, choosing among ``bins`` thresholds per feature."""
+    """One tree, choosing among ``bins`` thresholds per feature.
+
+    A node is split only if it has ``min_split`` rows, each side gets ``min_leaf`` rows, and its impurity (for
+    numbers, the variance) falls by ``min_gain``.
+    """
 
     depth: int = 8
     min_leaf: int = 1
+    min_split: int = 2
     min_gain: float = 0.0
     bins: int = 64
     seed: int = 0
 
+    reads_sparse = True
+
+    @property
+    def family(self) -> Learner:
+        return replace(self, min_split=2)
+
+    def fit_family(self, members: Sequence[DecisionTree], examples: Examples) -> list[Fitted]:
+        """Grow the trees once for all members."""
+        if examples.is_trivial:
+            return super().fit_family(members, examples)
+        ordered, for_codes = in_target_order(examples)
+        return [for_codes(model) for model in self._grow_family(members, ordered)]
+
     def _fit(self, examples: Examples) -> Fitted:
+        return self.fit_family([self], examples)[0]
+
+    @property
+    def _needs_pruning(self) -> bool:
+        """MLlib has no split size, but its leaf size implies one."""
+        return self.min_split > 2 * self.min_leaf
+
+    def _grow_family(self, members: Sequence[DecisionTree], examples: Examples) -> list[Fitted]:
+        grown = self._grow(examples)
+        nodes = TreeNodes.of(examples.spark, grown) if any(own._needs_pruning for own in members) else None
+        return [nodes.pruned(own.min_split) if own._needs_pruning else grown for own in members]
+
+    def _grow(self, examples: Examples) -> MllibModel:
         kind = DecisionTreeClassifier if examples.classes else DecisionTreeRegressor
-        return fit_mllib(kind(**self._settings(examples)), examples, arities=self._arities(examples))
+        return fit_mllib(kind(**self._settings(examples)), examples)
 
     def _settings(self, examples: Examples) -> dict[str, Any]:
         # A stored row stands for ``weight`` rows, so the leaf size is a share of the total weight.
@@ -37,39 +94,34 @@ class DecisionTree(Learner):
         return {
             "maxDepth": self.depth,
             "minWeightFractionPerNode": leaf_share,
-            "minInfoGain": self.min_gain,
+            "minInfoGain": float(self.min_gain),
             "maxBins": self.bins,
             "seed": self.seed,
         }
 
-    def _arities(self, examples: Examples) -> list[int]:
-        """Codes that MLlib can split as categories; it reads the others as ordered numbers."""
-        return [arity if arity <= min(self.bins, examples.stored_rows) else 0 for arity in examples.arities]
-
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
     """The mean of ``trees`` trees that each see a resample and, at each split, a subset of the features.
 
-    The copies of a common row are resampled in a few bundles, so the cost grows with the distinct rows only.
-    Without ``resample`` every tree grows on all rows and only the choice of features is random.
+    Equal rows are drawn one by one. Without ``resample`` every tree grows on all rows and only the choice of
+    features is random.
     """
 
     trees: int = 20
     resample: bool = True
     features_per_split: str = "auto"
 
-    def _fit(self, examples: Examples) -> Fitted:
+    def _grow(self, examples: Examples) -> MllibModel:
         kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-        drawn_from = examples.in_bundles(RESAMPLED_BUNDLES) if self.resample else examples
-        rows = materialize(drawn_from.for_models(self.trees))
+        rows = examples.unmerged(self.trees) if self.resample else examples.for_models(self.trees)
         forest = kind(
             numTrees=self.trees,
             bootstrap=self.resample,
             featureSubsetStrategy=self.features_per_split,
             **self._settings(examples),
         )
-        return fit_mllib(forest, examples, rows, self._arities(examples))
+        return fit_mllib(forest, examples, materialize(rows))
 
 
 @dataclass(frozen=True)
@@ -80,20 +132,61 @@ class BoostedTrees(DecisionTree):
     rounds: int = 20
     step: float = 0.2
 
-    def _fit(self, examples: Examples) -> Fitted:
-        if len(examples.sizes) > 2:
-            return fit_one_against_rest(self, examples)
-        kind = GBTClassifier if examples.classes else GBTRegressor
-        boosting = kind(maxIter=self.rounds, stepSize=self.step, **self._settings(examples))
-        return fit_mllib(boosting, examples, arities=self._arities(examples))
-
     @property
     def family(self) -> Learner:
         return replace(self, rounds=0)
 
-    def fit_family(self, members: Sequence[BoostedTrees], examples: Examples) -> list[Fitted]:
+    def _grow_family(self, members: Sequence[BoostedTrees], examples: Examples) -> list[Fitted]:
         """Fit the longest run only: its first trees are the models of the shorter ones."""
-        longest = max(members, key=lambda member: member.rounds).fit(examples)
-        if not isinstance(longest, MllibModel):
-            return super().fit_family(members, examples)
-        return [longest.first_rounds(member.rounds) for member in members]
+        if len(examples.sizes) > 2:
+            return [fit_one_against_rest(own, examples) for own in members]
+        longest = max(members, key=lambda own: own.rounds)
+        grown = longest._boost_pruned(examples) if self._needs_pruning else longest._grow(examples)
+        return [grown if own is longest else grown.first_rounds(own.rounds) for own in members]
+
+    def _grow(self, examples: Examples) -> MllibModel:
+        kind = GBTClassifier if examples.classes else GBTRegressor
+        return fit_mllib(kind(maxIter=self.rounds, stepSize=self.step, **self._settings(examples)), examples)
+
+    def _boost_pruned(self, examples: Examples) -> SumOfTrees:
+        """Boost tree by tree, since each must be pruned before the next one learns what it missed."""
+        if examples.classes:
+            raise ValueError("boosted classifiers take a min_split of at most twice their min_leaf")
+        learner = DecisionTree(self.depth, self.min_leaf, self.min_split, self.min_gain, self.bins, self.seed)
+        # MLlib steps along the gradient of the squared error, which is twice the residual.
+        trees, weights = [], [1.0] + [2 * self.step] * (self.rounds - 1)
+        for weight in weights:
+            trees.append(learner.fit(examples))
+            missed = trees[-1].transform(examples.rows).withColumn("label", F.expr(f"label - {weight} * prediction"))
+            examples = replace(examples, rows=materialize(missed.drop("prediction")))
+        return SumOfTrees(trees, weights)
+
+
+@dataclass(eq=False)
+class SumOfTrees(Fitted):
+    """The weighted sum of regression trees."""
+
+    members: list[Fitted]
+    weights: list[float]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scored = with_outputs(df, self.members, F.col("prediction"), "prediction")
+        return scored.withColumn("prediction", dot(F.col("prediction"), doubles(self.weights)))
+
+    def first_rounds(self, rounds: int) -> SumOfTrees:
+        """The model cut to its first trees."""
+        return SumOfTrees(self.members[:rounds], self.weights[:rounds])
+
+
+def leaf_sizes(spark: SparkSession, model: Fitted) -> list[list[float]]:
+    """For each tree of a model, the training rows in each leaf. A baseline has no trees."""
+    match model:
+        case OnTargetOrder():
+            return leaf_sizes(spark, model.model)
+        case SumOfTrees():
+            return [sizes for member in model.members for sizes in leaf_sizes(spark, member)]
+        case MllibModel():
+            return TreeNodes.of(spark, model).pruned(0).leaf_sizes
+        case PrunedTrees():
+            return model.leaf_sizes
+    return []

@@ -194,14 +194,21 @@ def fold_ends(rows: int, folds: int) -> list[int]:
 
 
 def with_folds(df: DataFrame, key: str, folds: int, stratum: str | None = None) -> DataFrame:
-    """Add ``fold``: the runs of ``fold_ends`` in key order, within each class if there is a ``stratum``."""
-    ranked = with_position(df, [key], "_position", [stratum] if stratum else [], "_rows")
-    position, rows = F.col("_position"), F.col("_rows")
-    size, larger = divide_truncated(rows, F.lit(folds)), rows % folds
-    fold = F.when(position < larger * (size + 1), divide_truncated(position, size + 1)).otherwise(
-        divide_truncated(position - larger, size)
-    )
-    return ranked.withColumn("fold", fold.cast("int")).drop("_position", "_rows")
+    """Add ``fold``: the runs of ``fold_ends`` in key order, within each class if there is a ``stratum``.
+
+    Only the keys are sorted, to find the one at which each fold ends.
+    """
+    keys = df.select(column(stratum) if stratum else F.lit(None).cast("int"), column(key)).toDF("stratum", "key")
+    ranked = with_position(keys, ["stratum", "key"])
+    strata = collect_bounded(ranked.groupBy("stratum").agg(F.min("position"), F.count("*")), MAX_STRATA, "classes")
+    lasts = {name: [start + end - 1 for end in fold_ends(rows, folds)] for name, start, rows in strata}
+    is_last = F.col("position").isin([position for own in lasts.values() for position in own])
+    key_at = dict(ranked.where(is_last).select("position", "key").collect())
+    rules = {
+        name: first_match([(column(key) <= key_at[position], fold) for fold, position in enumerate(own)])
+        for name, own in lasts.items()
+    }
+    return df.withColumn("fold", per_stratum(stratum, rules).cast("int"))
 
 
 def with_batches(df: DataFrame, order_by: Sequence[str | Column], size: int, by: Sequence[str] = ()) -> DataFrame:

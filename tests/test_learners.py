@@ -11,6 +11,7 @@ from tabulon.learning.generative import Discriminant
 from tabulon.learning.hinge import Hinge
 from tabulon.learning.linear import LeastSquares, Logistic
 from tabulon.learning.passes import sum_over_batches
+from tabulon.learning.penalized import PenalizedClassifier
 from tabulon.learning.preparation import CODES
 from tabulon.learning.problems import Problem
 from tabulon.learning.store import load_model, save_model
@@ -148,10 +149,31 @@ def test_a_common_row_is_unmerged_over_several_tasks(spark):
     assert each.select("copy").distinct().count() == sum(sizes) == 100_001 and max(sizes) < 75_000
 
 
-def test_bundles_keep_the_whole_weight(spark):
-    rows = frame(spark, [([1.0], 0.0, 10.0), ([2.0], 1.0, 2.0)], "features array<double>, label double, weight double")
-    bundles = to_pandas(Examples(rows, [0], 2).in_bundles(4).rows, "label", "bundle")
-    assert list(bundles.weight) == [3, 3, 2, 2, 1, 1]
+@pytest.mark.parametrize("loss", ["hinge", "log_loss"])
+@pytest.mark.parametrize("penalty, squared, absolute", [("none", 0, 0), ("l1", 0, 1), ("elasticnet", 0.85, 0.15)])
+def test_no_nearby_plane_has_a_clearly_lower_penalized_loss(two_classes, loss, penalty, squared, absolute):
+    _, examples, x, y = two_classes
+    model = PenalizedClassifier(loss, penalty, 0.05, class_weights=(1, 3)).fit(examples)
+    plane = np.append(model.coefficients[1], model.intercepts[1])
+    nudges = np.random.default_rng(4).normal(size=(600, 3)) * np.repeat([0.01, 0.1, 1], 200)[:, None]
+    planes = np.vstack((plane, plane + nudges))
+    margins = (2 * y - 1) * (planes[:, :2] @ x.T + planes[:, 2:])
+    each = np.maximum(1 - margins, 0) if loss == "hinge" else np.logaddexp(0, -margins)
+    penalties = (squared * planes[:, :2] ** 2 / 2 + absolute * abs(planes[:, :2])).sum(axis=1)
+    losses = np.average(each, axis=1, weights=1 + 2 * y) + 0.05 * penalties
+    assert losses[0] <= losses.min() * 1.001
+
+
+@pytest.mark.parametrize("kind", [Logistic, Hinge])
+def test_a_heavier_class_is_predicted_more_often(two_classes, kind):
+    rows, examples, *_ = two_classes
+    plain, weighted = (predictions(kind(class_weights=own).fit(examples), rows).sum() for own in ((), (1, 9)))
+    assert weighted > 2 * plain
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(two_classes, caplog):
+    Hinge(passes=2).fit(two_classes[1])
+    assert "did not converge in 2 passes" in caplog.text
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):

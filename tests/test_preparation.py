@@ -61,12 +61,14 @@ def test_codes_are_the_same_inline_and_as_a_saved_table(spark, tmp_path, recipe)
     (_, inline), (joined, _) = prepared(spark, coded), prepared(spark, coded, inline_categories=2)
     assert inline["colour"] == ([1, 0, 2, 3, 4, 2] if recipe is STANDARD else [1, 0, 0, 2, 3, 0])
     save_model(spark, joined, str(tmp_path))
-    assert not joined.categories and features_of(spark, load_model(spark, str(tmp_path))) == inline
+    assert not any(own.values for own in joined.categories)
+    assert list(features_of(spark, load_model(spark, str(tmp_path))).items()) == list(inline.items())
 
 
-def test_too_many_indicators_are_refused(spark):
-    with pytest.raises(ValueError, match="too many categories"):
-        prepared(spark, INDICATORS, inline_categories=2)
+@pytest.mark.parametrize("recipe", [INDICATORS, MINMAX, STANDARD])
+def test_indicators_are_the_same_inline_and_as_a_table(spark, recipe):
+    (_, inline), (_, joined) = prepared(spark, recipe), prepared(spark, recipe, inline_categories=2)
+    assert list(joined.items()) == list(inline.items())
 
 
 def test_merged_rows_count_fully_and_test_rows_not_at_all(spark):
