@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import constant, first_match
-from tabulon.learning.base import Examples, Learner
+from tabulon.learning.adaptive_regression import AdaptiveRegression
+from tabulon.learning.base import Examples, Fitted, Learner
 from tabulon.learning.ensembles import Stacking, out_of_fold, with_member_outputs, with_outputs
 from tabulon.learning.linear import ElasticNet, Huber, LeastSquares, Tweedie
 from tabulon.learning.metrics import class_scores, confusion_counts, regression_scores
 from tabulon.learning.preparation import CODES, INDICATORS, MINMAX, Preparation
 from tabulon.learning.problems import Problem, TableModel
-from tabulon.learning.selection import grid, grid_search
-from tabulon.learning.store import load_model, save_model
-from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest
+from tabulon.learning.selection import Search, grid, grid_search
+from tabulon.learning.store import is_saved, load_model, save_model
+from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest, leaf_sizes
 from tabulon.operators.cleaning import filter_funnel, passes_all
 from tabulon.operators.correlation import correlation_matrix
 from tabulon.operators.neighbours import mean_label, nearest_neighbours
@@ -65,6 +68,12 @@ PLAUSIBLE = {
     "plausible_price": f"{PRICE} < 300",
 }
 
+# The settings against overfitting that are tried, and the models that they start from.
+FOREST_GRID = {"min_leaf": (1, 2, 5), "min_split": (2, 4, 8)}
+BOOSTED_GRID = {"min_leaf": (1, 2, 5), "min_gain": (0, 1, 2, 5)}
+DEEP_FOREST = RandomForest(trees=10, depth=10, bins=32)
+DEEP_BOOSTING = BoostedTrees(rounds=10, depth=6, bins=32)
+
 
 def plausible_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that pass every cleaning rule, with their ``price``."""
@@ -121,7 +130,7 @@ def car_price_train(
     search, baseline, known, _ = run_concurrently(
         spark,
         lambda: grid_search(candidates, examples, FOLDS, "r2"),
-        lambda: PRICING.score_by_split(PRICING.fit(_train(listings), LeastSquares(), INDICATORS).transform(listings)),
+        lambda: _least_squares_scores(listings),
         lambda: _known_values(listings),
         lambda: output.report("cleaning", car_filter_funnel(spark, data_dir)),
     )
@@ -137,8 +146,11 @@ def car_price_train(
 
 
 def stored_quoter(output: JobOutput, data_dir: str, model_dir: str | None) -> Quoter:
-    """Load the model that ``car_price_train`` saved in ``model_dir``; without one, run that job first."""
-    if model_dir is None:
+    """Load the model that ``car_price_train`` saved in ``model_dir``; without one, run that job first.
+
+    A job that has trained into its output folder before keeps that model, whatever the listings are now.
+    """
+    if model_dir is None and not is_saved(output.spark, output.path("training", "model")):
         car_price_train(output.spark, data_dir, output.path("training"))
     return load_model(output.spark, model_dir or output.path("training", "model"))
 
@@ -180,7 +192,8 @@ def car_price_forest_grid(
     """Cross-validate random forests and show how far each overfits. Publishes the best one's ``predictions``."""
     listings = materialize(split_listings(spark, data_dir))
     preparation, examples = _folded(listings, FOLDS)
-    search = grid_search(grid(RandomForest(bins=32), depth=sorted(depths), trees=sorted(trees)), examples, FOLDS, "r2")
+    candidates = grid(RandomForest(bins=32), depth=sorted(depths), trees=sorted(trees))
+    search = grid_search(candidates, examples, FOLDS, "r2", score_fitted=True)
     scored = TableModel(preparation, search.model).transform(listings).select("car_id", "split", "price", "prediction")
     published = JobOutput(spark, "car_price_forest_grid", output_dir).table("predictions", scored)
     test_r2 = PRICING.score_by_split(published).get("test")
@@ -193,6 +206,67 @@ def car_price_forest_grid(
     )
 
 
+def tune_against_overfitting(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: Mapping[str, Sequence[float]] = FOREST_GRID,
+    boosted: Mapping[str, Sequence[float]] = BOOSTED_GRID,
+) -> DataFrame:
+    """Cross-validate forests and boosted trees, and show how large each setting lets their trees grow.
+
+    Either grid may vary ``depth``, ``min_leaf``, ``min_split`` and ``min_gain``, and ``trees`` or ``rounds``. The best
+    of each model is refitted, and the ``predictions`` of both are published.
+    """
+    listings = materialize(split_listings(spark, data_dir))
+    preparation, examples = _folded(listings, FOLDS)
+    contests = {"forest": (DEEP_FOREST, forest), "boosted": (DEEP_BOOSTING, boosted)}
+
+    def tune(name: str) -> Search:
+        learner, choices = contests[name]
+        candidates = grid(learner, **{setting: sorted(values) for setting, values in choices.items()})
+        return grid_search(candidates, examples, FOLDS, "r2", score_fitted=True, inspect=partial(leaf_sizes, spark))
+
+    searches = dict(zip(contests, map_concurrently(spark, tune, contests)))
+    scored = _by_model(preparation.transform(listings), {name: search.model for name, search in searches.items()})
+    published = JobOutput(spark, "car_price_overfit_control", output_dir).table("predictions", scored)
+    held_out = published.where("split = 'test'").withColumnRenamed("price", "label")
+    test_r2 = dict(regression_scores(held_out, ["model"]).select("model", "r2").collect())
+    rows = []
+    for name, search in searches.items():
+        for at, (own, score) in enumerate(zip(search.candidates, search.scores)):
+            trees = [sizes for fit in score.findings for sizes in fit]
+            shape = (fmean(map(len, trees)), round(min(map(min, trees)))) if trees else (None, None)
+            count, is_best = own.trees if name == "forest" else own.rounds, at == search.best
+            settings = (name, own.depth, count, own.min_leaf, own.min_split, own.min_gain)
+            verdict = (is_best, test_r2.get(name) if is_best else None)
+            rows.append((*settings, score.mean, score.fitted_mean, *shape, *verdict))
+    return literal_table(
+        spark,
+        rows,
+        """model string, depth int, trees int, min_leaf int, min_split int, min_gain double, mean_r2 double,
+        mean_fit_r2 double, mean_leaves double, smallest_leaf bigint, is_best boolean, test_r2 double""",
+    )
+
+
+def car_price_overfit_control(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What leaf size, split size and least gain do against the overfitting of a deep forest and deep boosting."""
+    tried = tune_against_overfitting(spark, data_dir, output_dir)
+    return tried.drop("depth", "trees").withColumn("min_gain", F.col("min_gain").cast("int"))
+
+
+def car_price_adaptive_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = 50
+) -> DataFrame:
+    """Prices as the weighted median of small trees that learn in turn from the worst misses. Reports ``scores``."""
+    listings = materialize(split_listings(spark, data_dir))
+    scored = PRICING.fit(_train(listings), AdaptiveRegression(rounds), CODES).transform(listings)
+    predictions = materialize(scored.select("car_id", "split", "price", "tree_predictions", "prediction"))
+    scores = PRICING.scores(predictions).drop("adjusted_r2")
+    JobOutput(spark, "car_price_adaptive_boosting", output_dir).report("scores", scores)
+    return predictions
+
+
 def car_price_penalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices from sparse and from outlier-resistant linear models: lasso, elastic net and Huber."""
     learners = {"lasso": ElasticNet(l1_ratio=1.0), "elastic_net": ElasticNet(l1_ratio=0.5), "huber": Huber()}
@@ -306,6 +380,11 @@ def _folded(listings: DataFrame, folds: int) -> tuple[Preparation, Examples]:
     return PRICING.prepare(with_folds(_train(listings), "car_id", folds), CODES, fold="fold")
 
 
+def _least_squares_scores(listings: DataFrame) -> dict[str, float | None]:
+    model = PRICING.fit_in_place(_train(listings), LeastSquares(), INDICATORS)
+    return PRICING.score_by_split(model.transform(listings))
+
+
 def _known_values(listings: DataFrame) -> dict[str, list[str]]:
     seen = to_long(listings, TEXTS, "string").dropna().distinct()
     rows = collect_bounded(seen, MAX_KNOWN_VALUES, "makes, fuels, colours and body types")
@@ -315,6 +394,10 @@ def _known_values(listings: DataFrame) -> dict[str, list[str]]:
 def _predictions_by_model(listings: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
     preparation, examples = PRICING.prepare(_train(listings), INDICATORS)
     models = map_concurrently(listings.sparkSession, lambda learner: learner.fit(examples), learners.values())
-    scored = with_outputs(preparation.transform(listings), models, F.col("prediction"), "predictions")
-    named = F.explode(F.map_from_arrays(F.lit(list(learners)), "predictions")).alias("model", "prediction")
+    return _by_model(preparation.transform(listings), dict(zip(learners, models)))
+
+
+def _by_model(prepared: DataFrame, models: Mapping[str, Fitted]) -> DataFrame:
+    scored = with_outputs(prepared, list(models.values()), F.col("prediction"), "predictions")
+    named = F.explode(F.map_from_arrays(F.lit(list(models)), "predictions")).alias("model", "prediction")
     return scored.select("*", named).select("model", "car_id", "split", "price", "prediction")

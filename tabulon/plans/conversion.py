@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.vectors import doubles
 from tabulon.learning.adaptive import AdaptiveBoosting
 from tabulon.learning.base import Learner
 from tabulon.learning.ensembles import Bagging, Voting, with_outputs
-from tabulon.learning.generative import CategoricalBayes, Discriminant
-from tabulon.learning.linear import Logistic
+from tabulon.learning.generative import CategoricalBayes, Discriminant, LinearDiscriminant
+from tabulon.learning.hinge import Hinge
+from tabulon.learning.layout import weighted_sum
+from tabulon.learning.linear import LinearClassifier, Logistic
 from tabulon.learning.metrics import binary_scores, ranking_scores
 from tabulon.learning.network import NeuralNet
 from tabulon.learning.preparation import CODES, CONTRASTS, INDICATORS, Recipe
@@ -192,6 +196,51 @@ def conversion_discriminant(spark: SparkSession, data_dir: str, shrinkage: float
     return scored.select(*IDENTITY, *(F.col("scores")[at].alias(name) for at, name in enumerate(learners)))
 
 
+def conversion_auto_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear discriminant analysis whose shrinkage, shown for each class, is estimated rather than tuned."""
+    visits = split_visits(read_visits(spark, data_dir))
+    fitted = CONVERSION.fit(train_rows(visits), Discriminant(shrinkage="auto"), CONTRASTS)
+    found = fitted.model.shrinkages if isinstance(fitted.model, LinearDiscriminant) else {}
+    shrinkages = (F.lit(found.get(label)).cast("double").alias(f"shrinkage_{label}") for label in (0, 1))
+    return as_binary(fitted.transform(visits)).select(*SCORED, *shrinkages)
+
+
+def conversion_top_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = ("total_pages_visited", "country"),
+) -> DataFrame:
+    """A hinge-loss classifier on a few ``features``, for labelled visits of any age, with gaps filled by medians.
+
+    ``pages`` is the filled page count. The report ``f1`` sets its scores beside those on all features.
+    """
+    if unknown := set(features) - {*CONVERSION.numbers, *CONVERSION.categories}:
+        raise ValueError(f"unknown features {sorted(unknown)}")
+    labelled = read_visits(spark, data_dir).where("converted IN (0, 1)")
+    visits = materialize(split_random(labelled, "visit_id", {"test": TEST_SHARE}, "converted"))
+    numbers = [name for name in CONVERSION.numbers if name in features]
+    categories = [name for name in CONVERSION.categories if name in features]
+    few, every = map_concurrently(
+        spark,
+        lambda problem: problem.fit(train_rows(visits), Hinge(), replace(CONTRASTS, number_fill="median")),
+        [replace(CONVERSION, numbers=numbers, categories=categories), CONVERSION],
+    )
+    f1s = map_concurrently(spark, lambda model: CONVERSION.score_by_split(model.transform(visits)), [few, every])
+    output = JobOutput(spark, "conversion_top_features", output_dir)
+    output.report("f1", dict(zip(["kept_features", "all_features"], f1s)))
+
+    fills = {own.source: own.fill for own in every.preparation.numbers}
+    pages = F.coalesce(F.col("total_pages_visited").cast("double"), F.lit(fills["total_pages_visited"]))
+    prepared = few.preparation.transform(visits)
+    if isinstance(few.model, LinearClassifier):
+        score = weighted_sum(prepared, doubles(few.model.coefficients[1])) + few.model.intercepts[1]
+    else:
+        score = F.lit(few.model.shares[1] - few.model.shares[0])
+    scored = prepared.select(*IDENTITY, pages.alias("pages"), score.alias("score"))
+    return scored.withColumn("prediction", (F.col("score") > 0).cast("int"))
+
+
 def conversion_adaptive_boosting(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
     """Conversion predicted by boosted stumps, on all rows and with undersampling in every round."""
     variants = {"plain": AdaptiveBoosting(rounds), "undersampled": AdaptiveBoosting(rounds, undersample=True)}

@@ -14,8 +14,15 @@ from tabulon.learning.preparation import CODES, CONTRASTS, Preparation
 from tabulon.learning.problems import Problem
 from tabulon.learning.selection import RidgeValidation, first_best
 from tabulon.learning.trees import RandomForest
-from tabulon.operators.cleaning import constant_columns, passes_all, sigma_filter, survivor_counts
+from tabulon.operators.cleaning import (
+    constant_columns,
+    drop_constant_columns,
+    passes_all,
+    sigma_filter,
+    survivor_counts,
+)
 from tabulon.operators.correlation import correlation_matrix
+from tabulon.operators.reshaping import to_long
 from tabulon.operators.sampling import split_random
 from tabulon.runtime import materialize_measured, run_concurrently, spread
 from tabulon.sources.delimited import Dialect, read_csv
@@ -70,6 +77,22 @@ def store_sales_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
     return prepare_reports(reports, JobOutput(spark, "store_sales_prepare", output_dir))
 
 
+def store_sales_drop_constants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The cleaned reports without the features that hold a single value, as one row per report and feature.
+
+    Publishes the ``narrowed`` table and reports the ``dropped`` features with their values.
+    """
+    output = JobOutput(spark, "store_sales_drop_constants", output_dir)
+    weekday = F.weekday(F.make_date(*CALENDAR))
+    reports = store_sales_prepare(spark, data_dir, output.folder).withColumn("weekday", weekday)
+    features = [*SALES.categories, *SALES.numbers, "weekday"]
+    narrowed, dropped = drop_constant_columns(reports.select("report_id", "split", "weekly_sales", *features), features)
+    output.report("dropped", dropped)
+    remaining = [name for name in features if name not in dropped]
+    cells = to_long(output.table("narrowed", narrowed), remaining, "double", ["report_id"])
+    return cells.withColumnRenamed("column_name", "feature")
+
+
 def forecast_from_csv(
     spark: SparkSession, path: str, output_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -117,7 +140,7 @@ def store_sales_ridge_grid(
     preparation, validation = _ridge_validation(reports)
     test_rows = preparation.transform(reports.where("split = 'test'"))
     (test,) = cohort_moments(
-        test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), len(preparation.features)
+        test_rows.selectExpr("features", "weekly_sales AS label", "1D AS weight"), preparation.width
     )
     folds = FOLD_COUNTS[first_best(validation.scores(count, DEFAULT_ALPHA).mean for count in FOLD_COUNTS)]
     rows = []
@@ -148,4 +171,4 @@ def _train(reports: DataFrame) -> DataFrame:
 def _ridge_validation(reports: DataFrame) -> tuple[Preparation, RidgeValidation]:
     preparation = SALES.preparation(_train(reports), CONTRASTS)
     rows = preparation.transform(_train(reports)).withColumnRenamed("weekly_sales", "label")
-    return preparation, RidgeValidation(rows, "report_id", len(preparation.features), FOLD_COUNTS)
+    return preparation, RidgeValidation(rows, "report_id", preparation.width, FOLD_COUNTS)

@@ -6,11 +6,13 @@ as a backfill that feeds it a stored table and returns what it produced.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabulon.learning.problems import TableModel, as_binary
-from tabulon.learning.store import load_model, save_model
+from tabulon.learning.store import is_saved, load_model, save_model
 from tabulon.plans import cars, conversion, pickups, travel
 from tabulon.runtime import cached, run_concurrently, session_settings, spread
 from tabulon.sources.outputs import JobOutput
@@ -50,13 +52,20 @@ def quote_requests(inbox: Inbox, quoter: cars.Quoter, output: JobOutput) -> Data
 
 
 def stream_car_price_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Quote car prices as requests arrive, answering each once despite redelivery and restarts."""
+    """Quote car prices as requests arrive, answering each once despite redelivery and restarts.
+
+    A restart keeps the first start's model and its ``state_partitions``, so size those for all requests to come.
+    """
     output = JobOutput(spark, "stream_car_price_quotes", output_dir)
     quoter = cars.stored_quoter(output, data_dir, model_dir)
     inbox = Inbox(spark, output.path("inbox"), REQUEST_SCHEMA)
-    with session_settings(spark, STATE_ON_DISK | _one_store_per_core(spark)):
+    with session_settings(spark, STATE_ON_DISK), _state_partitions(spark, state_partitions):
         backfill(read_table(spark, data_dir, "quote_requests"), inbox, lambda own: quote_requests(own, quoter, output))
     return output.read("answers", "request_id bigint, status int, prediction double")
 
@@ -71,12 +80,16 @@ def score_visits(inbox: Inbox, model: TableModel, output: JobOutput) -> DataStre
 def stream_conversion_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score unlabelled visits as they arrive with a saved model, by default the refitted baseline."""
+    """Score unlabelled visits as they arrive with a saved model, by default the refitted baseline.
+
+    That is fitted and saved on the first start into ``output_dir``, and every restart goes on with it.
+    """
     output = JobOutput(spark, "stream_conversion_scoring", output_dir)
     visits = conversion.read_visits(spark, data_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        save_model(spark, *conversion.fit_baseline(conversion.split_visits(visits), [["train", "test"]]), model_dir)
+        if not is_saved(spark, model_dir):
+            save_model(spark, *conversion.fit_baseline(conversion.split_visits(visits), [["train", "test"]]), model_dir)
     inbox = Inbox(spark, output.path("inbox"), conversion.LABELLED_SCHEMA)
     backfill(visits, inbox, lambda own: score_visits(own, load_model(spark, model_dir), output))
     return output.read("scores", "visit_id bigint, probability double, prediction int")
@@ -92,11 +105,13 @@ def count_pickups(inbox: Inbox, output: JobOutput) -> DataStreamWriter:
     return _checkpointed(pickups.slot_demand(usable), output).outputMode("complete").foreachBatch(publish)
 
 
-def stream_pickup_slot_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pickup_slot_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep pickup demand per weekday and hour up to date as CSV files arrive."""
     output = JobOutput(spark, "stream_pickup_slot_counts", output_dir)
     inbox = Inbox(spark, output.path("inbox"), f"file_name string, {pickups.LINE_SCHEMA}", "csv")
-    with session_settings(spark, _one_store_per_core(spark)):
+    with _state_partitions(spark, state_partitions):
         backfill(spread(read_table(spark, data_dir, "ride_pickups")), inbox, lambda own: count_pickups(own, output))
     return output.read("demand", DEMAND_SCHEMA)
 
@@ -134,9 +149,10 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return newest_readings(output).read().select("place", "dt_txt", "fetch_id", "pop", "feels_like")
 
 
-def _one_store_per_core(spark: SparkSession) -> dict[str, str]:
-    """A stream's state partitions are never coalesced, and each is committed in every batch."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def _state_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """``count``, else the session's own setting, else one per core, since each is committed in every batch."""
+    setting = {"spark.sql.shuffle.partitions": str(count or spark.sparkContext.defaultParallelism)}
+    return session_settings(spark, setting, overrule=count is not None)
 
 
 def _checkpointed(rows: DataFrame, output: JobOutput) -> DataStreamWriter:

@@ -1,8 +1,11 @@
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabulon.plans import cars, cars_sql, leaderboards
+from tabulon.sources.outputs import JobOutput
 from tabulon.streaming.jobs import stream_car_price_quotes
 from tests.support import (
     assert_same_rows,
@@ -157,3 +160,51 @@ def test_regressor_leaderboards(spark, tables, tmp_path):
 def test_power_raises_the_price_and_mileage_lowers_it(spark, tables):
     effects = {name: value for name, value, _ in rows_of(cars.car_price_coefficients(spark, tables))}
     assert effects["engine_power"] > 0 > effects["mileage"]
+
+
+def test_a_job_that_has_trained_before_keeps_its_model(spark, trained, tmp_path):
+    shutil.copytree(trained[0], tmp_path / "training")
+    assert cars.stored_quoter(JobOutput(spark, "quotes", str(tmp_path)), "no such folder", None).known["fuel"]
+
+
+def test_larger_leaves_splits_and_gains_make_smaller_trees(spark, tables, listings, tmp_path):
+    grids = {"min_leaf": [1, 5], "min_split": [2, 8]}, {"min_gain": [0, 5], "rounds": [4]}
+    found = to_pandas(cars.tune_against_overfitting(spark, tables, str(tmp_path), *grids))
+    leaves = found.set_index(["model", "min_leaf", "min_split", "min_gain"]).mean_leaves
+    assert leaves["forest", 1, 2, 0] > leaves["forest", 1, 8, 0] > leaves["forest", 5, 8, 0]
+    assert leaves["boosted", 1, 2, 0] > leaves["boosted", 1, 2, 5]
+    assert (found.smallest_leaf >= found.min_leaf).all() and (found.mean_fit_r2 > found.mean_r2).all()
+    published = to_pandas(spark.read.parquet(str(tmp_path / "predictions")))
+    assert len(published) == 2 * len(listings)
+    for name, own in found.groupby("model"):
+        test = published[(published.model == name) & (published.split == "test")]
+        assert list(own.index[own.is_best]) == list(own.test_r2.dropna().index) == [own.mean_r2.idxmax()]
+        assert own.test_r2.max() == pytest.approx(r2(test.price, test.prediction)) and own.test_r2.max() > 0.6
+
+
+def test_adaptive_boosting_predicts_the_weighted_median_of_its_trees(spark, tables, tmp_path):
+    found = to_pandas(cars.car_price_adaptive_boosting(spark, tables, str(tmp_path), rounds=6))
+    trees, train = np.stack(found.tree_predictions), (found.split == "train").values
+    price, weights, votes = found.price.values[train], np.ones(train.sum()), []
+    for own in trees[train].T:
+        for leaf in np.unique(own):
+            assert np.average(price[own == leaf], weights=weights[own == leaf]) == pytest.approx(leaf)
+        loss = abs(price - own) / abs(price - own).max()
+        odds = 1 / (1 / np.average(loss, weights=weights) - 1)
+        weights, votes = weights * odds ** (1 - loss), [*votes, -np.log(odds)]
+    holds_half = (trees[:, None, :] <= trees[:, :, None]) @ np.array(votes) >= sum(votes) / 2
+    assert len(votes) == 6 and list(found.prediction) == list(np.where(holds_half, trees, np.inf).min(axis=1))
+    scores = {own["split"]: own["r2"] for own in report(tmp_path, "scores")}
+    assert r2(found.price[~train], trees[~train, 0]) > 0.3
+    assert scores["test"] == pytest.approx(r2(found.price[~train], found.prediction[~train]))
+
+
+def test_the_reloaded_winner_repeats_its_leaderboard_score(spark, tables, tmp_path):
+    found = to_pandas(leaderboards.leaderboard_winner_scoring(spark, tables, str(tmp_path)))
+    test = found[found.split == "test"]
+    assert len(found) == len(run_sql(tables, "FROM car_listings")) and np.isfinite(found.prediction).all()
+    assert list(found.split == "unpriced") == list(found.price.isna())
+    assert set(found.test_rmse.round(8)) == {round(np.sqrt(((test.price - test.prediction) ** 2).mean()), 8)}
+    board = spark.read.csv(str(tmp_path / "leaderboard_test"), header=True)
+    assert set(found.model) == {board.where("model_rank = 1").first().model}
+    assert spark.read.csv(str(tmp_path / "predictions"), header=True).count() == len(found)

@@ -4,7 +4,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tabulon.plans import pickups
+from tabulon.plans import conversion, pickups
 from tabulon.sources.outputs import JobOutput
 from tabulon.streaming import jobs
 from tabulon.streaming.inbox import Inbox, drain
@@ -74,3 +74,21 @@ def test_an_interrupted_backfill_counts_every_file_once(spark, tmp_path, monkeyp
     for _ in range(2):
         assert rows_of(jobs.stream_pickup_slot_counts(spark, data_dir, str(output))) == [(3, 22, "Th22", 8, 1.0, 2.0)]
     assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) == 4
+
+
+def test_state_partitions_are_the_callers_choice(spark, tmp_path):
+    line = ("raw-data-apr14.csv", 1, "4/3/2014 22:00:00", 1.0, 2.0, "B")
+    data_dir = store(tmp_path, "ride_pickups", [line], f"file_name string, {pickups.LINE_SCHEMA}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_pickup_slot_counts(spark, data_dir, str(tmp_path / "out"), state_partitions=3)
+    assert len(list((tmp_path / "out" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_restart_keeps_its_model_although_the_table_grew(spark, tmp_path):
+    visits = [(at, "A", 30, 0, "Ads", at, int(at > 10)) for at in range(20)] + [(99, "A", 30, 0, "Ads", 15, None)]
+    output, schema = str(tmp_path / "out"), conversion.LABELLED_SCHEMA
+    (first,) = rows_of(jobs.stream_conversion_scoring(spark, store(tmp_path, "site_visits", visits, schema), output))
+    grown = store(tmp_path, "site_visits", visits + [(at, "A", 30, 0, "Ads", 15, 0) for at in range(100, 200)], schema)
+    store(tmp_path / "out" / "inbox", "late", [(300, *visits[-1][1:])], schema)
+    assert rows_of(jobs.stream_conversion_scoring(spark, grown, output)) == [first, (300, *first[1:])]
