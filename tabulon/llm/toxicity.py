@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tabulon.llm.arrays import HashIndex, Ragged
+from tabulon.llm.arrays import HashIndex
 from tabulon.llm.scanning import Words, map_texts
 from tabulon.llm.segments import maximal_segments
 
-STEM_BYTES = 4
+# The stems of a word are its first so many bytes.
+STEM_BYTES = (4, 6)
 
 _PASSAGES = pa.list_(
     pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -57,17 +58,18 @@ class LogOdds:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A token scores as its word, else as its stem, else as the negative ``background`` of all other tokens."""
+    """A token scores as its word, else as its longest listed stem, else as the negative ``background``."""
 
     words: LogOdds
     stems: LogOdds
     background: float
 
-    def passages(self, words: Ragged, stems: Ragged) -> list[Passage]:
-        """Every maximal segment of every row of token hashes."""
-        scores = np.zeros(len(words.values))
-        self.stems.fill(scores, stems.values)
-        self.words.fill(scores, words.values)
+    def passages(self, words: Words) -> list[Passage]:
+        """Every maximal segment of every text."""
+        scores = np.zeros(len(words.starts))
+        for length in STEM_BYTES:
+            self.stems.fill(scores, words.hashes(length).values)
+        self.words.fill(scores, words.hashes().values)
         hits = np.flatnonzero(scores)
         found = []
         for row, (begin, end) in enumerate(pairwise(np.searchsorted(hits, words.offsets).tolist())):
@@ -117,7 +119,7 @@ class ToxicityModel:
 
     def _assess(self, texts: pa.Array) -> pa.Array:
         words = Words.of_letters(texts)
-        passages = self.lexicon.passages(words.hashes(), words.hashes(STEM_BYTES))
+        passages = self.lexicon.passages(words)
         rows, firsts, lasts = np.array([passage[:3] for passage in passages], np.int64).reshape(-1, 3).T
         log_odds = np.array([passage.log_odds for passage in passages])
         surprise = self.calibration.surprise(log_odds, np.diff(words.offsets)[rows])
@@ -133,5 +135,6 @@ class ToxicityModel:
             [values[kept] for values in (starts - origins, ends - origins, log_odds, np.exp(-surprise))],
             type=_PASSAGES.value_type,
         )
-        by_row = pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(texts) + 1)).astype(np.int32), listed)
+        offsets = np.searchsorted(rows[kept], np.arange(len(texts) + 1)).astype(np.int32)
+        by_row = pa.ListArray.from_arrays(offsets, listed)
         return pa.StructArray.from_arrays([scores, scores >= 0.5, by_row], ["score", "toxic", "passages"])

@@ -1,13 +1,13 @@
 """Fitting the toxicity model to a bounded sample of labelled documents.
 
-Spark counts the sample's words by label and fold. A lexicon that never saw a fold then scans it, and the
-passages found that way calibrate the lexicon of the whole sample.
+Spark counts the sample's words by label and fold. Each fold is also left out in turn: it shows which scores
+were mere chance, and the passages found in it calibrate the lexicon of the whole sample.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -21,7 +21,6 @@ from tabulon.llm.arrays import Ragged, hash_sequences, run_starts, scramble
 from tabulon.llm.scanning import Words, map_texts, text_slices
 from tabulon.llm.shingles import shingle_sets
 from tabulon.llm.toxicity import STEM_BYTES, Calibration, Lexicon, LogOdds, ToxicityModel
-from tabulon.operators.ordering import top_per_group
 from tabulon.runtime import materialize, materialize_counted, task_count
 
 _FOLDS = 4
@@ -29,6 +28,7 @@ _FOLDS = 4
 _VIEWS = range(_FOLDS + 1)
 # A term is listed with what remains of its log-odds after this many standard errors, if that reaches the floor.
 _CAUTION, _LEAST_LOG_ODDS = 1.0, 1.0
+_SCORE_BAND, _SIGHTINGS_TO_REFUTE = 0.25, 10
 _MIN_HASHES = 3
 # With few labels the curve stays near this intercept and slope, which call a text toxic from p = 0.001 on.
 _PRIOR_CURVE, _PRIOR_PRECISION = np.array([-4.0, 2.0]), 0.2
@@ -67,10 +67,10 @@ def _distinct_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, la
     def min_hashes(texts: pa.Array) -> pa.Array:
         return Ragged.of_rows([shingles[:_MIN_HASHES] for shingles in shingle_sets(texts)], np.uint64).to_longs()
 
-    keyed = stored.select("id", "toxic", F.explode(map_texts("text", "array<bigint>", lambda: min_hashes)).alias("hash"))
-    alike = keyed.groupBy("toxic", "hash").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    later = alike.select(F.explode(F.slice("ids", 2, F.size("ids"))).alias("id"))
-    return materialize(stored.join(F.broadcast(later), "id", "left_anti").withColumn("fold", F.pmod("id", F.lit(_FOLDS))))
+    hashes = map_texts("text", "array<bigint>", lambda: min_hashes)
+    alike = stored.withColumn("hash", F.explode(hashes)).groupBy("toxic", "hash").agg(F.collect_list("id").alias("ids"))
+    later = F.broadcast(alike.selectExpr("explode(array_remove(ids, array_min(ids))) AS id"))
+    return materialize(stored.join(later, "id", "left_anti").withColumn("fold", F.pmod("id", F.lit(_FOLDS))))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,19 +79,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell_of_row = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         for rows, texts in text_slices(batch["text"], 4 << 20):
             tokens = Words.of_letters(texts)
-            words, stems = tokens.hashes(), tokens.hashes(STEM_BYTES).values
+            words, stems = tokens.hashes(), np.column_stack([tokens.hashes(length).values for length in STEM_BYTES])
             row = words.row_numbers
             cells = cell_of_row[rows][row]
             entries = hash_sequences([words.values, scramble(cells.astype(np.uint64))])
             order = np.argsort(entries, kind="stable")
             order = order[run_starts(entries[order], row[order])]
-            firsts = np.flatnonzero(run_starts(entries[order]))
+            runs = np.flatnonzero(run_starts(entries[order]))
+            firsts = order[runs]
             yield pa.record_batch(
                 {
-                    "word": words.values[order[firsts]].view(np.int64),
-                    "stem": stems[order[firsts]].view(np.int64),
-                    "cell": cells[order[firsts]],
-                    "texts": np.diff(firsts, append=len(order)),
+                    "word": words.values[firsts].view(np.int64),
+                    "stems": Ragged(stems[firsts].ravel(), len(STEM_BYTES) * np.arange(len(runs) + 1)).to_longs(),
+                    "cell": cells[firsts],
+                    "texts": np.diff(runs, append=len(order)),
                 }
             )
 
@@ -103,33 +104,49 @@ def _fit_lexicons(sample: DataFrame, prior_count: float) -> list[Lexicon]:
         cells = [2 * fold + toxic for fold in range(_FOLDS) if fold != view]
         return F.sum(F.when(F.col("cell").isin(cells), F.col("texts")).otherwise(0))
 
-    names = {(view, toxic): f"seen_{view}_{toxic}" for view in _VIEWS for toxic in (0, 1)}
-    counted = sample.mapInArrow(_count_words, "word bigint, stem bigint, cell bigint, texts bigint")
-    words = materialize(counted.groupBy("word", "stem").agg(*(seen(*of).alias(name) for of, name in names.items())))
-    stems = words.groupBy("stem").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in names.values()))
-    sums = words.agg(*(total for name in names.values() for total in (F.sum(name), F.count_if(F.col(name) > 0)))).first()
-    word_totals, stem_totals = np.array([total or 0 for total in sums]).reshape(len(_VIEWS), 2, 2).transpose(2, 0, 1)
-
-    def listed(counts: DataFrame, term: str, totals: np.ndarray) -> pa.Table:
-        views = (
-            F.struct(F.lit(view).alias("view"), F.col(names[view, 0]).alias("clean"), F.col(names[view, 1]).alias("toxic"))
-            for view in _VIEWS
-        )
-        shares = [toxic / (clean + toxic) if clean and toxic else None for clean, toxic in totals.tolist()]
-        score = _cautious_log_odds(constant(shares, "array<double>")[F.col("view")], prior_count)
-        by_view = counts.where(F.col(names[_FOLDS, 1]) > 1).select(F.col(term).alias("term"), F.inline(F.array(*views)))
-        return by_view.withColumn("score", score).where((F.col("score") >= _LEAST_LOG_ODDS) & (F.col("toxic") > 1)).toArrow()
-
-    listed_words, listed_stems = listed(words, "word", word_totals), listed(stems, "stem", stem_totals)
+    def by_view(count: Callable[[int, int], Column]) -> Column:
+        return F.array(*(F.array(count(view, 0), count(view, 1)) for view in _VIEWS)).alias("counts")
+
+    counted = sample.mapInArrow(_count_words, "word bigint, stems array<bigint>, cell bigint, texts bigint")
+    words = materialize(counted.groupBy(F.col("word").alias("term"), "stems").agg(by_view(seen)))
+    sightings = by_view(lambda view, toxic: F.sum(F.col("counts")[view][toxic]))
+    distinct = by_view(lambda view, toxic: F.count_if(F.col("counts")[view][toxic] > 0))
+    stems = words.withColumn("term", F.explode(F.array_distinct("stems"))).groupBy("term").agg(distinct)
+    word_totals, stem_totals = np.nan_to_num(np.array(words.agg(sightings, distinct).first(), float))
+    listed = _listed(words, word_totals, prior_count), _listed(stems, stem_totals, prior_count)
+
     lexicons = []
     for view, (clean, toxic) in zip(_VIEWS, word_totals):
-        own_words, own_stems = (table.filter(pc.field("view") == view) for table in (listed_words, listed_stems))
+        own_words, own_stems = (table.filter(pc.field("view") == view) for table in listed)
         other_toxic = 1 - own_words["toxic"].to_numpy().sum() / (toxic + prior_count)
         other_clean = 1 - own_words["clean"].to_numpy().sum() / (clean + prior_count)
-        lexicons.append(Lexicon(_sorted(own_words), _sorted(own_stems), min(math.log(other_toxic / other_clean), -1e-3)))
+        background = min(math.log(other_toxic / other_clean), -1e-3)
+        lexicons.append(Lexicon(_sorted(own_words), _sorted(own_stems), background))
     return lexicons
 
 
+def _listed(terms: DataFrame, totals: np.ndarray, prior_count: float) -> pa.Table:
+    """The terms that each view finds toxic, with their counts and scores.
+
+    Among very many rare terms, some occur only in toxic texts by chance. So a band of scores is dropped if its
+    terms are not toxic in the folds that were left out as well.
+    """
+    shares = [toxic / (clean + toxic) if clean and toxic else None for clean, toxic in totals.tolist()]
+    whole = F.col("counts")[_FOLDS]
+    views = terms.where(whole[1] > 1).select("term", whole.alias("whole"), F.posexplode("counts").alias("view", "own"))
+    counts = ["own[0] AS clean", "own[1] AS toxic", "whole[0] - own[0] AS new_clean", "whole[1] - own[1] AS new_toxic"]
+    counted = views.selectExpr("term", "view", *counts)
+    toxic_share = constant(shares, "array<double>")[F.col("view")]
+    scored = counted.withColumn("score", _cautious_log_odds(toxic_share, prior_count))
+    found = scored.where((F.col("score") >= _LEAST_LOG_ODDS) & (F.col("toxic") > 1)).toArrow()
+
+    bands = (found["score"].to_numpy() / _SCORE_BAND).astype(int)
+    clean, toxic = (np.bincount(bands, found[name].to_numpy()) for name in ("new_clean", "new_toxic"))
+    all_clean, all_toxic = totals[_FOLDS]
+    is_chance = toxic * all_clean < math.exp(_LEAST_LOG_ODDS) * clean * all_toxic
+    return found.filter(~(is_chance & (clean + toxic >= _SIGHTINGS_TO_REFUTE))[bands])
+
+
 def _cautious_log_odds(toxic_share: Column, prior_count: float) -> Column:
     toxic = F.col("toxic") + prior_count * toxic_share
     clean = F.col("clean") + prior_count * (1 - toxic_share)
@@ -151,10 +168,10 @@ def _held_out_passages(sample: DataFrame, lexicons: Sequence[Lexicon]) -> pa.Tab
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 for rows, texts in text_slices(own["text"]):
                     words, scores = Words.of_letters(texts), [[] for _ in texts]
-                    for passage in lexicon.passages(words.hashes(), words.hashes(STEM_BYTES)):
+                    for passage in lexicon.passages(words):
                         scores[passage.row].append(passage.log_odds)
-                    found = [pa.array(np.diff(words.offsets)), pa.array(scores, pa.list_(pa.float64()))]
-                    yield pa.record_batch([own["id"][rows], own["toxic"][rows], *found], ["id", "toxic", "tokens", "scores"])
+                    found = {"tokens": np.diff(words.offsets), "scores": pa.array(scores, pa.list_(pa.float64()))}
+                    yield pa.record_batch({"id": own["id"][rows], "toxic": own["toxic"][rows], **found})
 
     return sample.mapInArrow(scan, "id bigint, toxic int, tokens bigint, scores array<double>").toArrow().sort_by("id")
 
