@@ -86,7 +86,7 @@ def format_conversations(
 ) -> DataFrame:
     """Fold a log as ``fold_events`` does and render it, in one shuffle.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of
+    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: in code points from 0, the ``start`` and ``length`` of
     each assistant text, including its end marker if ``learn_to_stop``. A conversation is its parts in order.
     Messages with equal or null ``turn`` (first) are ordered by role and text. An empty log gives no rows.
     """

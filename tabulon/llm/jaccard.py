@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column
 from tabulon.llm.arrays import Ragged, run_starts
-from tabulon.llm.linking import leading_elements, least_overlap, link_sets, releasing_shuffles, spread_to_copies
+from tabulon.llm.linking import (
+    classes_of_copies,
+    leading_elements,
+    least_overlap,
+    link_sets,
+    releasing_shuffles,
+    spread_to_copies,
+)
 from tabulon.llm.scanning import map_texts, text_slices
 from tabulon.llm.shingles import SHINGLE_WORDS, shingle_sets
-from tabulon.operators.summaries import COPIES
 from tabulon.runtime import join_side, materialize, materialize_measured, task_count
 
 # No boundary beyond this size is considered: the subsets of a set grow with the square of its size.
@@ -58,7 +64,7 @@ def jaccard_components(
         documents, corpus = materialize_measured(
             summaries.groupBy("doc_id").agg(F.max("set").alias("set")).select("doc_id", "set.*"), shingles=F.sum("size")
         )
-        classes = materialize(documents.groupBy("digest", "size").agg(F.min("doc_id").alias("id"), F.count("*").alias(COPIES)))
+        classes = materialize(classes_of_copies(documents))
 
         unshared = _unshared_counts(texts, corpus["shingles"] or 0, percent, width)
         may_share = F.col("size") - F.coalesce("unshared", F.lit(0))
@@ -126,7 +132,8 @@ def _described(text: str, width: int, with_elements: bool = False) -> Column:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     elements = ", elements: array<bigint>" if with_elements else ""
-    return map_texts(text, f"struct<digest: struct<head: bigint, tail: bigint>, size: bigint{elements}>", lambda: describe)
+    returns = f"struct<digest: struct<head: bigint, tail: bigint>, size: bigint{elements}>"
+    return map_texts(text, returns, lambda: describe)
 
 
 def _unshared_counts(texts: DataFrame, shingles: int, percent: int, width: int) -> DataFrame:

@@ -54,7 +54,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity and the toxic passages of every document, by a model that never saw the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    found = spread(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), model.assess().alias("found"))
+    found = spread(docs.select("doc_id", "text")).withColumns({"held_out": held_out, "found": model.assess()})
     return found.selectExpr("doc_id", "held_out", "found.score", "int(found.toxic) AS predicted", "found.passages")
 
 
@@ -92,7 +92,8 @@ def token_export(
         Vocabulary.load("byte_bpe_50k.json", 2, tokenizer_dir),
     )
     n_tokens = (F.octet_length("ids") / ID_BYTES).cast("bigint")
-    return written.documents(spark).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    digests = n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    return written.documents(spark).select("doc_id", "start", *digests)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:

@@ -87,7 +87,9 @@ def _with_pivots(postings: DataFrame, percent: int) -> DataFrame:
     """The postings that can still match within their list, without its ``pivot``, and the list's size as ``crowd``."""
     own = F.struct("size", "reach")
     rank = F.struct(_within_reach(own, own, percent).alias("leads"), "typical", "id", "size", "reach")
-    lists = postings.groupBy("key").agg(F.max(rank).alias("pivot"), F.min("size").alias("smallest"), F.count("*").alias(COPIES))
+    lists = postings.groupBy("key").agg(
+        F.max(rank).alias("pivot"), F.min("size").alias("smallest"), F.count("*").alias(COPIES)
+    )
     # The smaller set of a similar pair reaches a set of its own size, so a list without such a set has no pair.
     promising = lists.where((F.col(COPIES) > 1) & F.col("pivot.leads")).withColumn("crowd", F.col(COPIES))
     smallest = F.struct(F.col("smallest").alias("size"), "reach")
@@ -111,13 +113,19 @@ def _remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
     rows, columns = F.ceil(F.col("outsiders") / _BLOCK), F.ceil(F.col("crowd") / _BLOCK)
     posting = F.struct("id", "size", "reach", "component")
     outsiders = postings.where("component != main").select(
-        "key", _block_of("id", rows).alias("row"), _every_block(columns).alias("column"), posting.alias("one"), "main", "crowd"
+        "key",
+        _block_of("id", rows).alias("row"),
+        _every_block(columns).alias("column"),
+        posting.alias("one"),
+        "main",
+        "crowd",
     )
     everyone = postings.select(
         "key", _every_block(rows).alias("row"), _block_of("id", columns).alias("column"), posting.alias("other")
     )
     once = F.expr("other.component = main OR one.component < other.component")
-    pairs = outsiders.join(everyone, ["key", "row", "column"]).where(once & _within_reach(F.col("one"), F.col("other"), percent))
+    possible = _within_reach(F.col("one"), F.col("other"), percent)
+    pairs = outsiders.join(everyone, ["key", "row", "column"]).where(once & possible)
     return pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), "crowd")
 
 
@@ -134,7 +142,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     pairs = materialize(
         candidates.groupBy("a", "b")
         .agg(F.ceil(F.max("crowd") / _BLOCK).alias("blocks"))
-        .select("a", "b", _block_of("b", F.col("blocks")).alias("a_block"), _block_of("a", F.col("blocks")).alias("b_block"))
+        .withColumns({"a_block": _block_of("b", F.col("blocks")), "b_block": _block_of("a", F.col("blocks"))})
     )
     filled = pairs
     for side in ("a", "b"):
@@ -153,8 +161,13 @@ def _joined(links: DataFrame | None, found: DataFrame) -> tuple[DataFrame, DataF
     return stored, broadcast_if_small(components, 2 * count)
 
 
+def classes_of_copies(documents: DataFrame, *more: Column) -> DataFrame:
+    """One set for the documents that have one ``digest`` and ``size``. Its ``id`` is their smallest ``doc_id``."""
+    return documents.groupBy("digest", "size").agg(F.min("doc_id").alias("id"), F.count("*").alias(COPIES), *more)
+
+
 def spread_to_copies(documents: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add ``component_id`` to documents, given the ``classes`` of those with one ``digest`` and their components."""
-    labels = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"), COPIES)
+    """Add ``component_id`` to documents, given their classes of copies. Empty sets are not copies of each other."""
+    labels = classes.join(components, "id", "left").selectExpr("digest", "coalesce(component, id) AS component", COPIES)
     labelled = join_back(documents, labels, ["digest"], width=4)
-    return labelled.withColumn("component_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    return labelled.withColumn("component_id", F.expr("IF(size > 0, component, doc_id)"))

@@ -64,7 +64,8 @@ def mix_sources(
     listed = (column(source) if is_list else F.array(column(source))).cast("array<string>")
     names = F.when(F.size(listed) > 0, F.array_sort(F.array_distinct(listed))).otherwise(F.array(F.lit(None)))
     words = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    sized = materialize(docs.select(column(key).alias("doc_id"), F.to_json(names).alias("pattern"), words.alias("size")))
+    kept = column(key).alias("doc_id"), F.to_json(names).alias("pattern"), words.alias("size")
+    sized = materialize(docs.select(*kept))
 
     totals = sorted(collect_bounded(sized.groupBy("pattern").sum("size"), MOST_PATTERNS, "membership patterns"))
     sizes = {tuple(json.loads(pattern)): total for pattern, total in totals}
@@ -96,12 +97,13 @@ def _source_sizes(sizes: Mapping[Pattern, int]) -> dict[Source, int]:
     return {name: totals[name] for name in sorted(totals, key=lambda name: (name is None, name))}
 
 
+def _stretches(route: Mapping[Source, int]) -> list[dict]:
+    return [{"source": name, "end": end, "words": route[name]} for name, end in zip(route, accumulate(route.values()))]
+
+
 def _select(sized: DataFrame, routes: Mapping[str, Mapping[Source, int]], seed: int) -> DataFrame:
     """Count each document's copies. The running totals spread a large pattern over many tasks."""
-    stretches = [
-        (pattern, [{"source": name, "end": end, "words": route[name]} for name, end in zip(route, accumulate(route.values()))])
-        for pattern, route in routes.items()
-    ]
+    stretches = [(pattern, _stretches(route)) for pattern, route in routes.items()]
     schema = "pattern string, stretches array<struct<source: string, end: bigint, words: bigint>>"
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     lined_up = with_running_totals(drawn, ["draw", "doc_id", "size"], ["size"], by=["pattern"])
@@ -113,7 +115,8 @@ def _select(sized: DataFrame, routes: Mapping[str, Mapping[Source, int]], seed:
 
     def credit(stretch: Column) -> Column:
         copies = middles_before(stretch["end"]) - middles_before(stretch["end"] - stretch["words"])
-        return F.struct(stretch["source"].alias("source"), F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"))
+        counted = F.when(F.col("size") > 0, copies).otherwise(0)
+        return F.struct(stretch["source"].alias("source"), counted.alias("copies"))
 
     credited = lined_up.join(F.broadcast(literal_table(sized.sparkSession, stretches, schema)), "pattern").select(
         "doc_id", F.col("stretches.source").alias("sources"), "size", F.transform("stretches", credit).alias("credits")

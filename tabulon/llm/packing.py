@@ -74,7 +74,7 @@ def best_fit(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) ->
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """Join placed pieces into sequences: ``ids`` padded to ``capacity``, and the pieces' ``doc_ids`` and ``lengths``."""
+    """Join placed pieces into sequences: ``ids`` padded to ``capacity``, with their ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

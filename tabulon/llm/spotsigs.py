@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column
 from tabulon.llm.arrays import HashIndex, Ragged, hash_sequences, sorted_set
-from tabulon.llm.linking import leading_elements, link_sets, releasing_shuffles, spread_to_copies
+from tabulon.llm.linking import classes_of_copies, leading_elements, link_sets, releasing_shuffles, spread_to_copies
 from tabulon.llm.scanning import Words, map_texts
-from tabulon.operators.summaries import COPIES
 from tabulon.runtime import materialize
 
 # Articles, auxiliary verbs, conjunctions and prepositions of English, German, French and Spanish.
@@ -73,11 +72,7 @@ class SpotSigs:
         with releasing_shuffles(docs.sparkSession):
             per_key = prints.dropna(subset="doc_id").groupBy("doc_id").agg(F.max("elements").alias("elements"))
             documents = materialize(per_key.withColumns({"digest": digest, "size": F.size("elements").cast("bigint")}))
-            sets = materialize(
-                documents.groupBy("digest", "size").agg(
-                    F.min("doc_id").alias("id"), F.first("elements").alias("elements"), F.count("*").alias(COPIES)
-                )
-            )
+            sets = materialize(classes_of_copies(documents, F.first("elements").alias("elements")))
             own = length_partition(F.col("size"), percent)
             postings = (
                 materialize(leading_elements(sets, percent))
@@ -103,7 +98,8 @@ class SpotSigs:
         for link in range(1, self.chain_length + 1):
             places = np.minimum(following + link * self.spot_distance - 1, len(content) - 1)
             chain.append(np.where(content_rows[places] == rows[spots], content[places], np.uint64(0)))
-        signatures = Ragged(hash_sequences(chain) >> np.uint64(64 - SIGNATURE_BITS), np.searchsorted(spots, words.offsets))
+        shortened = hash_sequences(chain) >> np.uint64(64 - SIGNATURE_BITS)
+        signatures = Ragged(shortened, np.searchsorted(spots, words.offsets))
         return Ragged.of_rows([sorted_set(own) for own in signatures], np.uint64)
 
 

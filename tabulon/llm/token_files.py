@@ -12,9 +12,9 @@ once Spark has committed its ``manifest`` table. The folder must be one that bot
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from tabulon.sources import files
 SEQUENCES_PER_BATCH = 256
 MOST_FILES = 2_000_000
 
-_MANIFEST = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
+_MANIFEST = "file string, n_tokens bigint, n_sequences bigint"
 
 
 def write_token_files(
@@ -52,21 +52,27 @@ def write_token_files(
     spark = docs.sparkSession
     if files.exists(spark, folder) and files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    id_type = np.dtype("<u2" if vocabulary.largest_id() < 1 << 16 else "<u4")
+    target, id_type = files.qualified(spark, folder), np.dtype("<u2" if vocabulary.largest_id() < 1 << 16 else "<u4")
+    slice_bytes = min(ENCODING_SLICE_BYTES, tokens_per_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, written = Encoder(vocabulary), None, 0
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"], min(ENCODING_SLICE_BYTES, tokens_per_file)):
-                if writer is None:
-                    name = f"tokens-{TaskContext.get().partitionId():07d}-{written:05d}.arrow"
-                    writer, written = _FileWriter(folder, name, sequence_length, id_type), written + 1
-                writer.add(batch["doc_id"][rows], encoder.encode(texts))
-                if writer.tokens >= tokens_per_file:
-                    yield writer.finish()
-                    writer = None
-        if writer is not None:
-            yield writer.finish()
+        encoder = Encoder(vocabulary)
+        slices = (
+            (batch["doc_id"][rows], texts)
+            for batch in batches
+            for rows, texts in text_slices(batch["text"], slice_bytes)
+        )
+        for number, first in enumerate(slices):
+            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.arrow"
+            with files.written_by_task(posixpath.join(target, name)) as sink:
+                writer = _SequenceWriter(sink, sequence_length, id_type)
+                for keys, texts in chain([first], slices):
+                    writer.add(keys, encoder.encode(texts))
+                    if writer.tokens >= tokens_per_file:
+                        break
+                writer.close()
+            sequences = -(-writer.tokens // sequence_length)
+            yield pa.record_batch({"file": [name], "n_tokens": [writer.tokens], "n_sequences": [sequences]})
 
     keyed = docs.select(column(key).cast("bigint").alias("doc_id"), column(text).cast("string").alias("text"))
     in_order = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -89,7 +95,7 @@ class TokenFiles:
         manifest = spark.read.schema(_MANIFEST).parquet(posixpath.join(folder, "manifest"))
         listed = sorted(collect_bounded(manifest, MOST_FILES, "token files"))
         return TokenFiles(
-            folder,
+            files.qualified(spark, folder),
             [row.file for row in listed],
             offsets_of([row.n_tokens for row in listed]),
             offsets_of([row.n_sequences for row in listed]),
@@ -120,14 +126,11 @@ class TokenFiles:
         return numbers.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
-class _FileWriter:
+class _SequenceWriter:
     """Streams documents into one file, holding back only what does not yet fill a batch."""
 
-    def __init__(self, folder: str, name: str, length: int, id_type: np.dtype):
-        self._system, root = _locate(folder)
-        self._system.create_dir(root)
-        self._name, self._length = name, length
-        self._path, self._hidden_path = f"{root}/{name}", f"{root}/.{name}.{uuid.uuid4().hex}"
+    def __init__(self, sink: pa.NativeFile, length: int, id_type: np.dtype):
+        self._length = length
         self._schema = pa.schema(
             {
                 "input_ids": pa.list_(pa.from_numpy_dtype(id_type), length),
@@ -136,30 +139,24 @@ class _FileWriter:
                 "doc_ends": pa.list_(pa.int32()),
             }
         )
-        self._sink = self._system.open_output_stream(self._hidden_path, compression=None)
-        self._writer = pa.ipc.new_file(self._sink, self._schema)
+        self._writer = pa.ipc.new_file(sink, self._schema)
         self._ids, self._keys, self._ends = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, np.int64)
-        self._documents = self.tokens = 0
+        self.tokens = 0
 
     def add(self, keys: pa.Array, ids: Ragged) -> None:
         """Append documents."""
         self._keys = pa.concat_arrays([self._keys, keys])
         self._ends = np.concatenate([self._ends, len(self._ids) + ids.offsets[1:]])
         self._ids = np.concatenate([self._ids, ids.values.astype(self._ids.dtype)])
-        self._documents += len(keys)
         self.tokens += len(ids.values)
         while len(self._ids) >= SEQUENCES_PER_BATCH * self._length:
             self._write_batch(SEQUENCES_PER_BATCH * self._length)
 
-    def finish(self) -> pa.RecordBatch:
-        """Complete the file and return its row of the manifest."""
+    def close(self) -> None:
+        """Write the last, padded sequence and the footer."""
         if len(self._ids):
             self._write_batch(len(self._ids))
         self._writer.close()
-        self._sink.close()
-        self._system.move(self._hidden_path, self._path)
-        sizes = {"n_documents": self._documents, "n_tokens": self.tokens, "n_sequences": -(-self.tokens // self._length)}
-        return pa.RecordBatch.from_pylist([{"file": self._name, **sizes}])
 
     def _write_batch(self, tokens: int) -> None:
         padded = np.pad(self._ids[:tokens], (0, -tokens % self._length))
@@ -175,12 +172,8 @@ class _FileWriter:
         self._ids, self._keys, self._ends = self._ids[tokens:], self._keys[done:], self._ends[done:] - tokens
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":" in folder else posixpath.abspath(folder))
-
-
 def _open_file(folder: str, name: str) -> pa.NativeFile:
-    system, root = _locate(folder)
+    system, root = files.arrow_location(folder)
     path = f"{root}/{name}"
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
 

@@ -60,7 +60,8 @@ def url_path(url: str | Column) -> Column:
 def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The distinct links from one host (``source``) to another (``target``). Null pages have none."""
     targets = F.array_distinct(F.regexp_extract_all(column(html), F.lit(_LINKED_HOST)))
-    links = pages.where(column(html).contains("//")).select(url_host(url).alias("source"), F.explode(targets).alias("to"))
+    linking = pages.where(column(html).contains("//"))
+    links = linking.select(url_host(url).alias("source"), F.explode(targets).alias("to"))
     edges = links.select("source", _ascii_lower(F.col("to")).alias("target"))
     return edges.where("source != '' AND target != '' AND source != target").distinct()
 
@@ -82,13 +83,14 @@ def propagate(
     if arc_count:
         degrees = materialize(arcs.groupBy("kind", "host").agg(F.count("*").alias(COPIES)))
         for _ in range(steps):
-            parts = waves[-1].join(degrees, ["kind", "host"]).withColumn("score", damping * F.col("score") / F.col(COPIES))
+            part = damping * F.col("score") / F.col(COPIES)
+            parts = waves[-1].join(degrees, ["kind", "host"]).withColumn("score", part)
             received = join_back(arcs, parts, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
             wave, measured = materialize_measured(received.agg(F.sum("score").alias("score")), most=F.max("score"))
             waves.append(wave)
             if (measured["most"] or 0) < tolerance:
                 break
-    totals = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust"))
+    totals = (F.expr(f"sum(IF(kind = '{kind}', score, 0)) AS {kind}") for kind in ("trust", "distrust"))
     return union_all(waves).groupBy("host").agg(*totals)
 
 
@@ -101,7 +103,7 @@ def filter_urls(
     url: str = "url",
     **spreading: float,
 ) -> DataFrame:
-    """Judge every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
+    """Judge every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its ``trust`` and ``distrust``.
 
     The longest rule that fits decides, and of two equal ones the one that blocks. Rules also seed the graph: a
     host starts with the share of its pages that they allow as trust, and the share that they block as distrust.
@@ -113,7 +115,7 @@ def filter_urls(
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     dotted = F.concat(F.lit("."), host)
-    fitting = first_match([(dotted.endswith(f".{rule.host}") & path.startswith(rule.path), rule.name) for rule in ranked])
+    fitting = first_match([(dotted.endswith(f".{own.host}") & path.startswith(own.path), own.name) for own in ranked])
     verdicts = constant({rule.name: rule.verdict for rule in reversed(ranked)}, "map<string, string>")
     ruled = (
         pages.select(column(key).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
@@ -125,7 +127,9 @@ def filter_urls(
         return F.count_if(F.col("verdict") == verdict) / F.count("*")
 
     seeds = materialize(
-        ruled.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"), F.count("*").alias(COPIES))
+        ruled.groupBy("host").agg(
+            share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"), F.count("*").alias(COPIES)
+        )
     )
     scores = propagate(host_edges(pages, url) if edges is None else edges, seeds, **spreading)
     hosts = seeds.select("host", COPIES).join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])

@@ -57,9 +57,10 @@ class VectorSearch:
         usable = self._usable(vectors)
         commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         dimensions, rows = commonest or (1, 0)
-        indexed = usable.where(F.size("vector") == dimensions)
+        is_whole = F.size("vector") == dimensions
+        indexed = usable.where(is_whole)
         asked, questions = materialize_counted(
-            self._usable(queries).where(F.size("vector") == dimensions).groupBy("id").agg(F.max("vector").alias("vector"))
+            self._usable(queries).where(is_whole).groupBy("id").agg(F.max("vector").alias("vector"))
         )
         grid = _Grid(indexed, rows, dimensions, self.k)
         if exact:
@@ -70,7 +71,8 @@ class VectorSearch:
         wanting, count = materialize_counted(asked.join(answered, "id", "left_anti"))
         if not count:
             return found
-        return found.join(answered, F.col("query_id") == F.col("id"), "left_semi").unionByName(grid.search(wanting, count))
+        complete = found.join(answered, F.col("query_id") == F.col("id"), "left_semi")
+        return complete.unionByName(grid.search(wanting, count))
 
     def measure_recall(self, vectors: DataFrame, queries: DataFrame) -> float:
         """The share of the queries' true neighbours that the search finds; 1 if they have none."""
@@ -111,12 +113,14 @@ class _Grid:
 
         def placed(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
             dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int"))
-            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("shard", "block")
+            every_other = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
+            return dealt.withColumn(other, every_other).groupBy("shard", "block")
 
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(shard, block, dimensions, k, family)
 
-        cells = placed(self.indexed, "shard", shards, "block", blocks).cogroup(placed(queries, "block", blocks, "shard", shards))
+        asking = placed(queries, "block", blocks, "shard", shards)
+        cells = placed(self.indexed, "shard", shards, "block", blocks).cogroup(asking)
         best = cells.applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
         return top_per_group(best, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
@@ -137,9 +141,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, dimensions: int, k: int, fam
         neighbours.append(ids[rows[best]])
         scores.append(apart[best])
     found = Ragged.of_rows(neighbours, np.int64)
-    return pa.table(
-        {"query_id": query_ids[found.row_numbers], "vec_id": found.values, "score": Ragged.of_rows(scores, float).values}
-    )
+    found_scores = Ragged.of_rows(scores, float).values
+    return pa.table({"query_id": query_ids[found.row_numbers], "vec_id": found.values, "score": found_scores})
 
 
 def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
