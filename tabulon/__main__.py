@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ from tabulon.runtime import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes a session first."""
-    modules = (
+def find_jobs(modules: Iterable[ModuleType] = ()) -> dict[str, Job]:
+    """Every public function that takes a session first, in the given modules or else in those of the table jobs."""
+    modules = modules or (
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
@@ -46,8 +47,8 @@ def parse_arguments(job: Job, pairs: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Iterable[ModuleType] = ()) -> None:
+    jobs = find_jobs(modules)
     parser = argparse.ArgumentParser(prog="tabulon", description="Run a job, or list the jobs if none is named.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("arguments", nargs="*", metavar="name=value", help="the job's arguments, such as data_dir=...")
