@@ -13,6 +13,7 @@ Shingles stand as 64-bit hashes, which could make two of them equal with a chanc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ from tabulon.llm.linking import (
     least_overlap,
     link_sets,
     releasing_shuffles,
+    similar_pairs,
     spread_to_copies,
 )
 from tabulon.llm.scanning import map_texts, text_slices
 from tabulon.llm.shingles import SHINGLE_WORDS, shingle_sets
+from tabulon.operators.summaries import COPIES, join_back
 from tabulon.runtime import join_side, materialize, materialize_measured, task_count
 
 # No boundary beyond this size is considered: the subsets of a set grow with the square of its size.
@@ -40,20 +43,51 @@ _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_PARCEL = 1_000_000
 
 
-def jaccard_components(
+@dataclass(frozen=True)
+class JaccardJoin:
+    """A corpus that is indexed for the join. Its ``sets`` and ``postings`` are those that may have a link."""
+
+    documents: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+    percent: int
+
+    def components(self) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+        Links within a component that is already connected are not sought, so a huge group stays cheap.
+        """
+        with releasing_shuffles(self.sets.sparkSession):
+            labelled = spread_to_copies(self.documents, self.classes, link_sets(self.postings, self.sets, self.percent))
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+    def members(self) -> DataFrame:
+        """Each ``doc_id`` that has shingles with its ``representative``, the first document of the same set."""
+        firsts = self.classes.where("size > 0").select("digest", F.col("id").alias("representative"), COPIES)
+        return join_back(self.documents, firsts, ["digest"], width=4).select("doc_id", "representative")
+
+    def links(self) -> DataFrame:
+        """Every link between two representatives, ``a`` below ``b``, with its ``similarity``.
+
+        A group of n different but similar texts has up to n (n - 1) / 2 links; ``components`` avoids them.
+        """
+        return similar_pairs(self.postings, self.sets, self.percent)
+
+
+def jaccard_join(
     docs: DataFrame,
     percent: int = 80,
     width: int = SHINGLE_WORDS,
     key: str = "doc_id",
     text: str = "text",
     boundary: int | None = None,
-) -> DataFrame:
-    """Group the documents that are linked by a similarity of at least ``percent`` of their shingle sets.
+) -> JaccardJoin:
+    """Index whole texts, of which two link if the similarity of their shingle sets is at least ``percent``.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to. A null or blank text
-    has no shingles and no links. ``key`` is an integer: rows without one are left out, and rows that repeat one
-    count as one document, whose text is chosen by a hash. Other columns are ignored, and no rows give none.
-    ``boundary`` overrides the size up to which sets are light; it changes the cost but never the result.
+    A null or blank text has no shingles and no links. ``key`` is an integer: rows without one are left out, and
+    rows that repeat one count as one document, whose text is chosen by a hash. Other columns are ignored, and no
+    rows give none. ``boundary`` overrides the size up to which sets are light; it never changes the result.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50, so that similar sets share a subset of two, and at most 100")
@@ -65,25 +99,25 @@ def jaccard_components(
             summaries.groupBy("doc_id").agg(F.max("set").alias("set")).select("doc_id", "set.*"), shingles=F.sum("size")
         )
         classes = materialize(classes_of_copies(documents))
-
-        unshared = _unshared_counts(texts, corpus["shingles"] or 0, percent, width)
-        may_share = F.col("size") - F.coalesce("unshared", F.lit(0))
-        contenders = classes.join(unshared, F.col("digest.head") == F.col("owner"), "left").where(
-            (F.col("size") > 1) & (may_share >= least_overlap(F.col("size"), percent))
-        )
-        wanted = join_side(contenders.select(F.col("id").alias("doc_id"), "digest.head"))
+        contenders = _contenders(classes, _unshared_counts(texts, corpus["shingles"] or 0, percent, width), percent)
         sets = materialize(
-            texts.join(wanted, "doc_id")
+            texts.join(join_side(contenders), "doc_id")
             .select(F.col("doc_id").alias("id"), "head", _described("text", width, with_elements=True).alias("set"))
             .groupBy("id")
             .agg(F.max_by("set", F.col("set.digest.head") == F.col("head")).alias("set"))
             .select("id", "set.size", "set.elements")
         )
-
         prefixes = materialize(leading_elements(sets, percent, meetings=2))
-        postings = _postings(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary, percent)
-        labelled = spread_to_copies(documents, classes, link_sets(postings, sets, percent))
-    return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    postings = _postings(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary, percent)
+    return JaccardJoin(documents, classes, sets, postings, percent)
+
+
+def _contenders(classes: DataFrame, unshared: DataFrame, percent: int) -> DataFrame:
+    """The first document of each set that may share enough shingles for a link."""
+    counted = classes.join(unshared, F.col("digest.head") == F.col("owner"), "left")
+    may_share = F.col("size") - F.coalesce("unshared", F.lit(0))
+    hopeful = counted.where((F.col("size") > 1) & (may_share >= least_overlap(F.col("size"), percent)))
+    return hopeful.select(F.col("id").alias("doc_id"), "digest.head")
 
 
 def cheapest_boundary(prefixes: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.flow import Source
-from tabulon.llm.jaccard import jaccard_components
+from tabulon.llm.jaccard import jaccard_join
 from tabulon.llm.language import fit_languages
 from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import best_fit, cut_windows, shard_count
@@ -60,7 +60,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where sharing 80% of their five-word shingles links two documents."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_table(spark, data_dir, "documents")).components()
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.columns import evaluated_once
 from tabulon.operators.components import connected_components
 from tabulon.operators.summaries import COPIES, join_back
 from tabulon.runtime import broadcast_if_small, materialize, materialize_counted, materialize_measured, session_settings
@@ -79,6 +80,13 @@ def link_sets(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         waiting, comparisons = unsettled.select(*waiting.columns), cost["comparisons"]
 
 
+def similar_pairs(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every two similar sets once, as ``a`` below ``b`` with their ``similarity``."""
+    alone = materialize(postings).withColumn("component", F.col("id"))
+    listed = join_back(alone, _open_lists(alone).withColumn("crowd", F.col(COPIES)), ["key"])
+    return _verified(_remaining_pairs(listed, percent), sets, percent)
+
+
 def _within_reach(one: Column, other: Column, percent: int) -> Column:
     return F.least(one["reach"], other["reach"]) * (100 + percent) >= percent * (one["size"] + other["size"])
 
@@ -149,9 +157,10 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         wanted = pairs.select(side, f"{side}_block").distinct()
         elements = wanted.join(sets.select(F.col("id").alias(side), F.col("elements").alias(f"{side}_set")), side)
         filled = filled.join(elements, [side, f"{side}_block"])
-    common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
-    sizes = F.size("a_set").cast("bigint") + F.size("b_set")
-    return filled.where(common * (100 + percent) >= percent * sizes).select("a", "b")
+    compared = filled.withColumn("common", evaluated_once(F.size(F.array_intersect("a_set", "b_set")).cast("bigint")))
+    common = F.col("common")
+    union = F.size("a_set") - common + F.size("b_set")
+    return compared.where(100 * common >= percent * union).select("a", "b", (common / union).alias("similarity"))
 
 
 def _joined(links: DataFrame | None, found: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,11 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from tabulon import runtime
 from tabulon.llm import linking
-from tabulon.llm.jaccard import cheapest_boundary, jaccard_components
+from tabulon.llm.jaccard import cheapest_boundary, jaccard_join
 from tests.llm.texts import ODD_TEXTS, brute_force_components, documents, edited, prose
 from tests.support import frame, rows_of
 
@@ -33,10 +34,20 @@ def corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 56, 300], ids=["by cost", "all heavy", "inside a group", "most light"])
-def test_components_are_those_of_all_pairs(spark, boundary):
+def test_components_are_those_of_all_pairs(spark):
     texts = corpus()
-    assert rows_of(jaccard_components(documents(spark, texts), boundary=boundary)) == brute_force(texts)
+    assert rows_of(jaccard_join(documents(spark, texts)).components()) == brute_force(texts)
+
+
+@pytest.mark.parametrize("boundary", [None, 0, 56, 300], ids=["by cost", "all heavy", "inside a group", "most light"])
+def test_no_link_is_lost_at_any_boundary(spark, boundary):
+    sets = [shingles(text, 5) for text in corpus()]
+    members = [(at, sets.index(own)) for at, own in enumerate(sets) if own]
+    pairs = combinations(sorted({first for _, first in members}), 2)
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    join = jaccard_join(documents(spark, corpus()), boundary=boundary)
+    assert rows_of(join.members()) == members
+    assert rows_of(join.links()) == [link for link in similarities if link[2] >= 0.8]
 
 
 def test_dense_overlaps_without_broadcasts_and_in_small_blocks(spark, monkeypatch):
@@ -44,7 +55,7 @@ def test_dense_overlaps_without_broadcasts_and_in_small_blocks(spark, monkeypatc
     monkeypatch.setattr(linking, "_BLOCK", 16)
     draw = random.Random(1)
     texts = [" ".join(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(1, 12))) for _ in range(500)]
-    assert rows_of(jaccard_components(documents(spark, texts), 65, 1)) == brute_force(texts, 65, 1)
+    assert rows_of(jaccard_join(documents(spark, texts), 65, 1).components()) == brute_force(texts, 65, 1)
 
 
 def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
@@ -56,7 +67,7 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
 
     monkeypatch.setattr(linking, "_verified", counting)
     texts = [edited(prose("aa", 300, 0), 2, copy) for copy in range(2_000)] + [prose("bb", 50, 0)] * 1_000
-    found = rows_of(jaccard_components(documents(spark, texts)).groupBy("component_id").count())
+    found = rows_of(jaccard_join(documents(spark, texts)).components().groupBy("component_id").count())
     assert found == [(0, 2_000), (2_000, 1_000)] and sum(compared) < 5 * 2_000
 
 
@@ -65,8 +76,9 @@ def test_very_long_texts_odd_keys_and_no_rows(spark):
     other_end = " ".join([*long.split()[:120_000], prose("bb", 30_000, 0)])
     rows = [(2**62, long), (-5, edited(long, 100, 1)), (1, other_end), (None, long), (7, "a b"), (7, "a b"), (8, "A B")]
     docs = frame(spark, rows, "doc_id bigint, text string")
-    assert rows_of(jaccard_components(docs).drop("n_shingles")) == [(-5, -5), (1, 1), (7, 7), (8, 7), (2**62, -5)]
-    assert jaccard_components(docs.limit(0)).count() == 0
+    found = jaccard_join(docs).components().drop("n_shingles")
+    assert rows_of(found) == [(-5, -5), (1, 1), (7, 7), (8, 7), (2**62, -5)]
+    assert jaccard_join(docs.limit(0)).components().count() == 0
 
 
 def test_the_boundary_follows_the_length_of_the_lists(spark):
