@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import columns
-from tabulon.llm.jaccard import jaccard_components
+from tabulon.llm.jaccard import jaccard_join
 from tabulon.llm.jobs import cycling_weights, packing_layout
 from tabulon.llm.language import fit_languages
 from tabulon.llm.mixing import mix_sources
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts are like no other and stay. Rows without a ``doc_id`` go.
     """
-    firsts = jaccard_components(docs).where("doc_id = component_id")
+    firsts = jaccard_join(docs).components().where("doc_id = component_id")
     return _repeated(docs, firsts.select("doc_id", F.lit(1).alias("copies")))
 
 
