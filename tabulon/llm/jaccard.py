@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column
@@ -205,12 +205,9 @@ def _unshared_counts(texts: DataFrame, shingles: int, percent: int, width: int)
         totals = np.bincount(places, _unpacked(bucket["counts"], np.uint32))
         return pa.table({"owner": owners, "unshared": totals.astype(np.int64)})
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
-
     marked = texts.select("text").mapInArrow(send, "bucket int, marks binary, owners binary")
-    counted = by_bucket(marked).applyInArrow(count, "bucket int, owners binary, counts binary")
-    return by_bucket(counted).applyInArrow(add_up, "owner bigint, unshared bigint")
+    counted = marked.groupBy("bucket").applyInArrow(count, "bucket int, owners binary, counts binary")
+    return counted.groupBy("bucket").applyInArrow(add_up, "owner bigint, unshared bigint")
 
 
 def _parcel(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:

@@ -53,7 +53,7 @@ def best_fit(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) ->
     kept = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards))
     dealt = kept.select(shard.alias("shard"), F.struct(*columns(kept.columns)).alias("piece"))
-    in_order = dealt.repartition(shards, "shard").sortWithinPartitions(
+    in_order = dealt.repartition("shard").sortWithinPartitions(
         "shard", F.desc("piece.length"), "piece.doc_id", "piece.start"
     )
 
