@@ -15,8 +15,7 @@ import numpy as np
 
 from tabulon.llm.arrays import HashIndex, Ragged, run_starts, scramble
 
-_TUNING_QUERIES = 256
-_WIDTH_STEP = 1.08
+_WIDTH_STEP = 1.04
 
 
 @dataclass(frozen=True)
@@ -40,28 +39,23 @@ class HashFamily:
             perturbation_order(functions, probes),
         )
 
-    def tuned(self, sample: np.ndarray, k: int, recall: float) -> HashFamily:
-        """The family with the narrowest slots at which probing finds that share of the true neighbours in a sample.
-
-        The sample's vectors must be distinct. Among all vectors neighbours lie closer and are found more often.
-        """
-        k = min(k, len(sample) - 1)
-        if k < 1:
+    def tuned(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> HashFamily:
+        """The family with the narrowest slots at which that share of the queries finds the neighbour in its row."""
+        apart = distances(neighbours, queries)
+        if not apart.any():
             return self
-        queries = sample[:_TUNING_QUERIES]
-        apart = np.array([distances(sample, query) for query in queries])
-        nearest = np.argsort(apart, axis=1)[:, 1 : k + 1]
-        typical = float(np.median(np.take_along_axis(apart, nearest, axis=1)))
+        distinct, of_pair = np.unique(queries[apart > 0], axis=0, return_inverse=True)
+        neighbours, typical = neighbours[apart > 0], float(np.median(apart[apart > 0]))
 
         def widened(steps: int) -> HashFamily:
             return replace(self, width=typical * _WIDTH_STEP**steps)
 
         def suffices(steps: int) -> bool:
             family = widened(steps)
-            visited = family.keys(sample)[nearest][..., None] == family.probes(queries)[:, None]
-            return visited.any(axis=(2, 3)).mean() >= recall
+            visited = family.keys(neighbours)[..., None] == family.probes(distinct)[of_pair]
+            return visited.any(axis=(1, 2)).mean() >= recall
 
-        return widened(bisect_left(range(255), True, key=suffices))
+        return widened(bisect_left(range(1023), True, key=suffices))
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""

@@ -31,7 +31,8 @@ _QUERIES_PER_STEP = 128
 class VectorSearch:
     """``probes`` buckets are visited in each of ``tables`` tables of ``functions`` hash functions.
 
-    The width of the slots is fitted to reach ``recall`` on a seeded sample of at most ``sample_size`` vectors.
+    The width of the slots is fitted on a seeded sample of at most ``sample_size`` rows: their true neighbours among
+    all rows are found by brute force, and probing must find the share ``recall`` of those.
     """
 
     k: int = 10
@@ -39,7 +40,7 @@ class VectorSearch:
     functions: int = 16
     probes: int = 48
     recall: float = 0.97
-    sample_size: int = 4_096
+    sample_size: int = 128
     seed: int = 0
     key: str = "vec_id"
     vector: str = "embedding"
@@ -58,15 +59,12 @@ class VectorSearch:
         commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         dimensions, rows = commonest or (1, 0)
         is_whole = F.size("vector") == dimensions
-        indexed = usable.where(is_whole)
-        asked, questions = materialize_counted(
-            self._usable(queries).where(is_whole).groupBy("id").agg(F.max("vector").alias("vector"))
-        )
-        grid = _Grid(indexed, rows, dimensions, self.k)
+        asked, questions = materialize_counted(_one_per_key(self._usable(queries).where(is_whole)))
+        grid = _Grid(usable.where(is_whole), rows, dimensions, self.k)
         if exact:
             return grid.search(asked, questions)
 
-        found = materialize(grid.search(asked, questions, self._fit(indexed, rows, dimensions)))
+        found = materialize(grid.search(asked, questions, self._fit(grid)))
         answered = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("id"))
         wanting, count = materialize_counted(asked.join(answered, "id", "left_anti"))
         if not count:
@@ -86,13 +84,16 @@ class VectorSearch:
         finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
         return typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
-    def _fit(self, indexed: DataFrame, rows: int, dimensions: int) -> HashFamily:
+    def _fit(self, grid: _Grid) -> HashFamily:
         draw = seeded_uniform(F.lit(self.seed), F.col("id"))
-        sample = indexed.where(draw * rows < 2 * self.sample_size).orderBy(draw, "vector").limit(self.sample_size)
-        vectors = _matrix(sample.toArrow(), dimensions)
-        distinct = vectors[np.sort(np.unique(vectors, axis=0, return_index=True)[1])]
-        family = HashFamily.draw(dimensions, self.tables, self.functions, self.probes, self.seed)
-        return family.tuned(distinct, self.k, self.recall)
+        drawn = _one_per_key(grid.indexed.where(draw * grid.rows < 2 * self.sample_size))
+        sample = materialize(drawn.orderBy(draw).limit(self.sample_size))
+        truth = grid.search(sample, self.sample_size).join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
+        with_vectors = grid.indexed.join(F.broadcast(truth.withColumnRenamed("vec_id", "id")), "id")
+        pairs = _one_per_key(with_vectors, "query_id", "query").toArrow()
+        queries, neighbours = (_matrix(pairs[name], grid.dimensions) for name in ("query", "vector"))
+        family = HashFamily.draw(grid.dimensions, self.tables, self.functions, self.probes, self.seed)
+        return family.tuned(queries, neighbours, self.recall)
 
 
 @dataclass(frozen=True)
@@ -125,13 +126,17 @@ class _Grid:
         return top_per_group(best, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
+def _one_per_key(rows: DataFrame, *more_keys: str) -> DataFrame:
+    return rows.groupBy("id", *more_keys).agg(F.max("vector").alias("vector"))
+
+
+def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, dimensions: int, k: int, family: HashFamily | None) -> pa.Table:
-    ids, vectors = _one_per_id(shard["id"].to_numpy(), _matrix(shard, dimensions))
-    query_ids, queries = block["id"].to_numpy(), _matrix(block, dimensions)
+    ids, vectors = _one_per_id(shard["id"].to_numpy(), _matrix(shard["vector"], dimensions))
+    query_ids, queries = block["id"].to_numpy(), _matrix(block["vector"], dimensions)
     neighbours, scores = [], []
     for query_id, query, rows in zip(query_ids, queries, _candidates(vectors, queries, family)):
         rows = rows[ids[rows] != query_id]

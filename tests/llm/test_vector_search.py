@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabulon.llm import vector_search
-from tabulon.llm.multiprobe import HashFamily, HashTables, perturbation_order
+from tabulon.llm.multiprobe import HashFamily, HashTables, distances, perturbation_order
 from tabulon.llm.vector_search import VectorSearch
 from tests.llm.texts import with_clashes
 from tests.support import frame, rows_of, to_pandas
@@ -37,7 +37,8 @@ def test_probes_are_the_buckets_around_the_query():
 
 def test_clustered_vectors_leave_few_candidates():
     vectors = clustered(3_000, 0.2)
-    family = HashFamily.draw(32, 24, 16, 48, seed=0).tuned(vectors, 10, 0.97)
+    nearest = [np.argsort(distances(vectors, query))[10] for query in vectors[:200]]
+    family = HashFamily.draw(32, 24, 16, 48, seed=0).tuned(vectors[:200], vectors[nearest], 0.97)
     tables = HashTables(family, vectors)
     assert np.mean([len(tables.candidates(own)) for own in family.probes(vectors[:50])]) < 150
 
@@ -48,7 +49,7 @@ def test_recall_against_brute_force_over_many_shards_and_blocks(spark, monkeypat
     points = clustered(4_000, spread)
     points[::3] = points[0]
     vectors = with_clashes(frame(spark, enumerate(points.tolist()), SCHEMA))
-    found = to_pandas(VectorSearch(sample_size=1_000).nearest(vectors, vectors.where("vec_id % 20 = 0")), "rank")
+    found = to_pandas(VectorSearch().nearest(vectors, vectors.where("vec_id % 20 = 0")), "rank")
     hits = 0
     for query, own in found.groupby("query_id"):
         apart = np.linalg.norm(points - points[query], axis=1)
