@@ -39,7 +39,7 @@ from tabulon.runtime import join_side, materialize, materialize_measured, task_c
 
 # No boundary beyond this size is considered: the subsets of a set grow with the square of its size.
 _LARGEST_LIGHT_SET = 1_000
-_SHINGLES_PER_BUCKET = 2_000_000
+_SHINGLES_PER_BUCKET = 1_000_000
 _SHINGLES_PER_PARCEL = 1_000_000
 
 

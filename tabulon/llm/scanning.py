@@ -46,7 +46,7 @@ def map_texts(
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
-            yield pa.concat_arrays([compute(part) for _, part in text_slices(texts, size)])
+            yield from (compute(part) for _, part in text_slices(texts, size))
 
     return scan(column(text).cast("string"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, constant
 from tabulon.llm.arrays import Ragged, hash_sequences, run_starts, scramble
-from tabulon.llm.scanning import Words, map_texts, text_slices
+from tabulon.llm.scanning import SLICE_BYTES, Words, map_texts, text_slices
 from tabulon.llm.shingles import shingle_sets
 from tabulon.llm.toxicity import STEM_BYTES, Calibration, Lexicon, LogOdds, ToxicityModel
 from tabulon.runtime import materialize, materialize_counted, task_count
@@ -77,7 +77,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word of a slice and each ``cell`` of fold and label, the texts that hold it."""
     for batch in batches:
         cell_of_row = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        for rows, texts in text_slices(batch["text"], 4 << 20):
+        for rows, texts in text_slices(batch["text"], 2 * SLICE_BYTES):
             tokens = Words.of_letters(texts)
             words, stems = tokens.hashes(), np.column_stack([tokens.hashes(length).values for length in STEM_BYTES])
             row = words.row_numbers
