@@ -135,15 +135,19 @@ class Encoder:
 
 
 def _word_ends(text: Ragged) -> np.ndarray:
-    """The ends of texts, of words before a space or line break, and of letters before a full stop or comma."""
+    """Where texts are cut: at their ends, before the white space or sign after a word, and after a lone line break."""
     data = text.values
     # White space beyond ASCII starts with the byte C2 if it has two bytes, and with E1 to E3 if it has three.
     ends_visibly = data > 0x20
     ends_visibly[1:] &= data[:-1] != 0xC2
     ends_visibly[2:] &= ~bytes_among(data[:-2], b"\xe1\xe2\xe3")
-    ends_letter = bytes_among(data, _LATIN_LETTERS.encode("ascii", "ignore"))
+    # The letters of Latin-1 are all that starts with the byte C3, but for the signs for times and divided by.
+    is_ascii_letter = bytes_among(data, _LATIN_LETTERS.encode("ascii", "ignore"))
+    ends_letter = is_ascii_letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & ~bytes_among(data[1:], b"\x97\xb7")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ends_visibly[:-1] & bytes_among(data[1:], b" \n") | ends_letter[:-1] & bytes_among(data[1:], b".,")
+    cut[1:-1] |= cut[:-2] & (data[:-1] == 0x0A) & is_ascii_letter[1:]
     cut[text.offsets] = True
     return np.flatnonzero(cut)
 

@@ -11,7 +11,7 @@ from tabulon.llm.tokens import Encoder, Vocabulary
 from tests.llm.texts import ODD_TEXTS, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [*"aZéÉßΣ1.,'!\n\t\r\x0b\x1c\x85\xa0́  　中€", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
+PIECES = [*"aZéÉ×ßΣ1.,'!\n\t\r\x0b\x1c\x85\xa0́  　中€", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
