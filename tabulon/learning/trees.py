@@ -121,7 +121,7 @@ class RandomForest(DecisionTree):
             featureSubsetStrategy=self.features_per_split,
             **self._settings(examples),
         )
-        return fit_mllib(forest, examples, materialize(rows))
+        return fit_mllib(forest, examples, rows)
 
 
 @dataclass(frozen=True)
