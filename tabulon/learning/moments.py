@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabulon.functions.vectors import as_matrix
+from tabulon.learning.layout import densely
 from tabulon.learning.passes import sum_over_batches
 
 # Below this share of its scale, a variance is rounding noise.
@@ -78,6 +79,7 @@ def solve_smallest(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def cohort_moments(rows: DataFrame, width: int, by: str = "label", ends: Sequence[float] = ()) -> list[Moments]:
     """The moments of each cohort: rows whose ``by`` is below the first end, below the second, ..., the rest."""
+    rows = densely(rows, width)
     first = rows.first()
     origin = np.array([*first.features, first.label]) if first else np.zeros(width + 1)
     shape = (len(ends) + 1, width + 2, width + 2)

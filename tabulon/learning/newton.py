@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 
 from tabulon.functions.vectors import as_matrix
 from tabulon.learning.base import Examples
+from tabulon.learning.layout import densely
 from tabulon.learning.passes import sum_over_batches
 from tabulon.runtime import cached
 
@@ -90,7 +91,8 @@ class Newton:
         planes, steps = np.zeros((2, count, examples.width + 1))
         losses, accuracy = np.full(count, np.inf), np.zeros(count)
         rounding, moving = np.full(count, self.rounding), np.arange(count)
-        tagged = examples.for_models(count).select("features", "weight", cohorts.of_row.cast("int").alias("cohort"))
+        dense = densely(examples.for_models(count), examples.width)
+        tagged = dense.select("features", "weight", cohorts.of_row.cast("int").alias("cohort"))
         with cached(tagged) as rows:
             for _ in range(self.passes):
                 tried = planes[moving] + steps[moving]

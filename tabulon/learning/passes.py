@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FAN_IN = 64
-# The most numbers that one process receives as partial sums: 128 MB.
-MOST_NUMBERS = 16_000_000
+# The most numbers that one process receives as partial sums: 256 MB, or two sums of up to that size.
+MOST_NUMBERS = 32_000_000
 
 
 def sum_over_batches(
@@ -21,11 +21,12 @@ def sum_over_batches(
     """The sum of ``term`` over all Arrow batches of materialized ``rows``.
 
     Partial sums are merged in a tree, so no process receives more than about ``fan_in`` of them, and fewer
-    if they are large. A sum so large that not even two fit is refused.
+    if they are large. A sum of more than ``MOST_NUMBERS`` is refused.
     """
     fan_in = min(fan_in, MOST_NUMBERS // max(math.prod(shape), 1))
-    if fan_in < 2:
+    if not fan_in:
         raise ValueError(f"sums of shape {shape} are too large; use fewer features or a model that reads sparse ones")
+    fan_in = max(fan_in, 2)
     partials = rows.mapInArrow(lambda batches: _packed(term(b) for b in batches if len(b)), "part binary")
     parts = rows.rdd.getNumPartitions()
     while parts > fan_in:

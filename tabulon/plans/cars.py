@@ -14,6 +14,7 @@ from tabulon.functions.columns import constant, first_match
 from tabulon.learning.adaptive_regression import AdaptiveRegression
 from tabulon.learning.base import Examples, Fitted, Learner
 from tabulon.learning.ensembles import Stacking, out_of_fold, with_member_outputs, with_outputs
+from tabulon.learning.layout import densely
 from tabulon.learning.linear import ElasticNet, Huber, LeastSquares, Tweedie
 from tabulon.learning.metrics import class_scores, confusion_counts, regression_scores
 from tabulon.learning.preparation import CODES, INDICATORS, MINMAX, Preparation
@@ -304,7 +305,8 @@ def car_price_stacking(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 def car_price_neighbours_approx(spark: SparkSession, data_dir: str, k: int = 5, slack: float = 0.1) -> DataFrame:
     """Price each held-out car from ``k`` listings at most ``1 + slack`` times as far as its true k-th nearest."""
     listings = materialize(split_listings(spark, data_dir))
-    points = PRICING.preparation(_train(listings), INDICATORS).transform(listings)
+    preparation = PRICING.preparation(_train(listings), INDICATORS)
+    points = densely(preparation.transform(listings), preparation.width)
     points = points.selectExpr("car_id AS id", "features", "price AS label", "split")
     found = nearest_neighbours(points.where("split = 'test'"), _train(points), k, slack)
     ranked = found.select(

@@ -2,13 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.learning.base import Examples
+from tabulon.learning.comparison import Contest, compare_models
 from tabulon.learning.generative import Discriminant
+from tabulon.learning.hinge import Hinge, count_positive_calls
 from tabulon.learning.layout import densely, is_sparse
 from tabulon.learning.linear import LeastSquares
 from tabulon.learning.preparation import MINMAX, fit_preparation
 from tabulon.learning.problems import Problem
+from tabulon.learning.selection import RidgeValidation
 from tabulon.plans.leaderboards import compare_csv
 from tests.support import frame, rows_of, to_pandas
 
@@ -44,6 +48,14 @@ def test_sparse_features_give_the_fit_of_dense_ones(spark, learner, classes):
     np.testing.assert_allclose(*found, atol=1e-5)
 
 
+def test_sweeps_take_sparse_features_too(spark):
+    rows = names(spark, 1_000, 250)
+    preparation, examples = Problem("y", ["x"], ["name"], 2).prepare(rows, MINMAX)
+    assert count_positive_calls(examples, Hinge(passes=3).fit_class_weights(examples, [(1, 1)])).tolist() == [[0, 500]]
+    labelled = preparation.transform(rows).selectExpr("id", "features", "double(y) AS label")
+    assert RidgeValidation(labelled, "id", preparation.width, [2]).scores(2, 0.0).mean == pytest.approx(1)
+
+
 @pytest.mark.parametrize(
     "task, models, metric",
     [
@@ -57,3 +69,10 @@ def test_a_leaderboard_learns_from_ten_thousand_names(spark, tmp_path, task, mod
     board = to_pandas(compare_csv(spark, str(tmp_path / "in"), str(tmp_path), **contest))
     assert set(board.model) == set(models) - {"quadratic_discriminant"}
     assert (board[metric] > 0.9).all() and (board.p > 9_900).all()
+
+
+def test_trees_and_dense_learners_take_sparse_features(spark):
+    models = ["decision_tree", "gaussian_bayes", "multinomial_bayes", "quadratic_discriminant"]
+    contest = Contest("y", "classification", key="id", preset="minmax", models=models)
+    comparison = compare_models(names(spark, 2_000, 250).withColumn("x", F.col("y")), contest)
+    assert rows_of(comparison.errors) == [] and to_pandas(comparison.leaderboard).f1.min() > 0.9
