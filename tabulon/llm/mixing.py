@@ -2,7 +2,9 @@
 
 Documents are summed by membership pattern, and a minimum-cost flow decides how many words each pattern gives
 to each source. The documents of a pattern are then laid end to end in a seeded order, pass after pass, and each
-source takes the documents whose middle lies in its stretch of that line. Texts are read once and never shuffled.
+source takes the documents whose middle lies in its stretch of that line. Where a stretch would end inside a
+document, the few documents around it change places so that it ends between two. Texts are read once and never
+shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,11 +24,16 @@ from tabulon.functions.columns import column
 from tabulon.llm.flow import Pattern, Source, capped_shares, route_words
 from tabulon.llm.scanning import word_count
 from tabulon.operators.ordering import with_running_totals
-from tabulon.runtime import collect_bounded, materialize
+from tabulon.runtime import collect_bounded, join_side, materialize
 from tabulon.sources.tables import literal_table
 
 MOST_PATTERNS = 100_000
 
+# Documents change places only within a shelf: so many neighbours in the line, or up to twice as many at its end.
+_SHELF = 64
+# The sizes on a shelf are reckoned in units of which it holds at most this many.
+_UNITS_PER_SHELF = 1 << 20
+
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
@@ -58,7 +66,8 @@ def mix_sources(
     names to weights, or is a function that does so given all names in code point order, None last. A source
     without a weight gets nothing. ``size`` is by default the number of words of ``text``; documents whose size is
     null or 0 are never taken. Every row is a document, also if its key is null or repeated, and an empty table
-    gives an empty mix. A source misses its words by at most half a document at either end of each stretch.
+    gives an empty mix. A source usually gets its words exactly, and at worst misses them by half a document at
+    either end of each stretch.
     """
     is_list = isinstance(docs.schema[source].dataType, ArrayType)
     listed = (column(source) if is_list else F.array(column(source))).cast("array<string>")
@@ -102,11 +111,11 @@ def _stretches(route: Mapping[Source, int]) -> list[dict]:
 
 
 def _select(sized: DataFrame, routes: Mapping[str, Mapping[Source, int]], seed: int) -> DataFrame:
-    """Count each document's copies. The running totals spread a large pattern over many tasks."""
+    """Count each document's copies."""
     stretches = [(pattern, _stretches(route)) for pattern, route in routes.items()]
     schema = "pattern string, stretches array<struct<source: string, end: bigint, words: bigint>>"
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    lined_up = with_running_totals(drawn, ["draw", "doc_id", "size"], ["size"], by=["pattern"])
+    plans = F.broadcast(literal_table(sized.sparkSession, stretches, schema))
+    lined_up = _fitted_to_stretches(_lined_up(sized, seed), plans)
 
     def middles_before(place: Column) -> Column:
         """In how many passes the document's middle comes before ``place``, reckoned in half words."""
@@ -118,8 +127,60 @@ def _select(sized: DataFrame, routes: Mapping[str, Mapping[Source, int]], seed:
         counted = F.when(F.col("size") > 0, copies).otherwise(0)
         return F.struct(stretch["source"].alias("source"), counted.alias("copies"))
 
-    credited = lined_up.join(F.broadcast(literal_table(sized.sparkSession, stretches, schema)), "pattern").select(
+    credited = lined_up.join(plans, "pattern").select(
         "doc_id", F.col("stretches.source").alias("sources"), "size", F.transform("stretches", credit).alias("credits")
     )
     copies = F.aggregate("credits.copies", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
     return credited.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def _lined_up(sized: DataFrame, seed: int) -> DataFrame:
+    """Each document's ``shelf`` and its end in the line. The running totals spread a large pattern over many tasks."""
+    drawn = sized.withColumns({"draw": F.xxhash64(F.lit(seed), "doc_id"), "docs": F.lit(1)})
+    summed = with_running_totals(drawn, ["draw", "doc_id", "size"], ["size", "docs"], by=["pattern"])
+    shelf = F.expr(f"least((docs_so_far - 1) div {_SHELF}, docs_total div {_SHELF} - 1) AS shelf")
+    return materialize(summed.select("pattern", shelf, "doc_id", "size", "size_total", "size_so_far"))
+
+
+def _fitted_to_stretches(line: DataFrame, plans: DataFrame) -> DataFrame:
+    """Rearrange the shelves on which a stretch ends inside a document. There is at most one for each stretch."""
+    cuts = F.transform("stretches.end", lambda end: F.try_mod(end, F.col("size_total")))
+    marked = line.join(plans, "pattern").select(*line.columns, cuts.alias("cuts"))
+    cut_through = marked.where("exists(cuts, cut -> size_so_far - size < cut AND cut < size_so_far)")
+    shelf = ["pattern", "shelf"]
+    misfits = join_side(cut_through.select(shelf).distinct())
+
+    def rearrange(docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by("size_so_far")
+        sizes = docs["size"].to_pylist()
+        start = docs["size_so_far"][-1].as_py() - sum(sizes)
+        order = order_for_cuts(sizes, [cut - start for cut in docs["cuts"][0].as_py()])
+        ends = pa.array([start + end for end in accumulate(sizes[at] for at in order)], pa.int64())
+        return docs.take(order).drop_columns(["cuts", "size_so_far"]).append_column("size_so_far", ends)
+
+    fitted = marked.join(misfits, shelf, "left_semi").groupBy(shelf).applyInArrow(rearrange, line.schema)
+    return line.join(misfits, shelf, "left_anti").unionByName(fitted)
+
+
+def order_for_cuts(sizes: Sequence[int], cuts: Sequence[int]) -> list[int]:
+    """An order of the items in which, from the lowest cut up, a border between two lies as near to each as it can."""
+    total = sum(sizes)
+    unit = max(1, -(-total // _UNITS_PER_SHELF))
+    placed, waiting = [], {at: round(size / unit) for at, size in enumerate(sizes)}
+    for cut in sorted(cut for cut in set(cuts) if 0 < cut < total):
+        for at in _nearest_subset(waiting, round((cut - sum(sizes[own] for own in placed)) / unit)):
+            placed.append(at)
+            del waiting[at]
+    return [*placed, *waiting]
+
+
+def _nearest_subset(sizes: Mapping[int, int], wanted: int) -> list[int]:
+    """The items whose sum is nearest to ``wanted``, preferring early ones. A set of sums is the bits of an integer."""
+    *without_first, sums = accumulate(reversed(sizes.values()), lambda sums, size: sums | sums << size, initial=1)
+    possible = (total for total, bit in enumerate(reversed(f"{sums:b}")) if bit == "1")
+    left, chosen = min(possible, key=lambda total: abs(total - wanted)), []
+    for (item, size), later_sums in zip(sizes.items(), reversed(without_first)):
+        if size <= left and later_sums >> (left - size) & 1:
+            chosen.append(item)
+            left -= size
+    return chosen

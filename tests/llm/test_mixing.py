@@ -1,4 +1,5 @@
-from itertools import product
+import random
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.flow import capped_shares, route_words
 from tabulon.llm.jobs import cycling_weights
-from tabulon.llm.mixing import mix_sources
+from tabulon.llm.mixing import mix_sources, order_for_cuts
 from tests.llm.texts import with_clashes
 from tests.support import assert_same_rows, frame, rows_of, to_pandas
 
@@ -73,3 +74,30 @@ def test_caps_nulls_repeats_and_long_texts(spark):
     assert empty.documents.count() == empty.sources.count() == 0
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"a": -1})
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 60), max_size=8), st.integers(-5, 300))
+def test_no_other_order_has_a_border_nearer_to_the_cut(sizes, cut):
+    order = order_for_cuts(sizes, [cut])
+    assert sorted(order) == list(range(len(sizes)))
+    borders = accumulate((sizes[at] for at in order), initial=0)
+    sums = map(sum, product(*((0, size) for size in sizes)))
+    assert min(abs(border - cut) for border in borders) == min(abs(total - cut) for total in sums)
+
+
+def test_several_cuts_and_huge_sizes():
+    sizes = [size << 40 for size in (9, 1, 4, 2)]
+    assert order_for_cuts(sizes, [7 << 40, 3 << 40, 99 << 40]) == [1, 3, 2, 0]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_sources_of_uneven_documents_get_exactly_their_words(spark):
+    draw = random.Random(0)
+    names = [name for name, count in {"few": 40, "some": 65, "many": 700}.items() for _ in range(count)]
+    rows = [(at, name, int(draw.lognormvariate(5, 1.2))) for at, name in enumerate(names)]
+    docs = frame(spark, rows, "doc_id bigint, source string, tokens int")
+    mix = mix_sources(docs, {"few": 1, "some": 2, "many": 9}, size=F.col("tokens"))
+    chosen = to_pandas(mix.documents, "doc_id").assign(source=names).groupby("source")
+    assert chosen.taken.sum().to_dict() == dict(rows_of(mix.sources.select("source", "routed")))
+    assert (chosen.copies.max() - chosen.copies.min()).max() == 1
