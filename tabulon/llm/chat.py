@@ -69,16 +69,20 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         .agg(F.sort_array(F.collect_set("event")).alias("history"))
     )
 
+    # The state tells where the text last began anew; appending each delta to a text would take quadratic time.
     def apply(state: Column, event: Column) -> Column:
-        is_delta = event["kind"] == "delta"
+        is_delta, seen = event["kind"] == "delta", state["seen"] + 1
         return _state(
             F.coalesce(event["role"], state["role"]),
-            F.when(is_delta, F.concat(state["text"], event["text"])).otherwise(event["text"]),
+            seen,
+            F.when(is_delta, state["began"]).otherwise(seen),
             F.when(is_delta, state["stands"]).otherwise(event["kind"] != "delete"),
         )
 
-    final = F.aggregate("history", _state(F.lit(""), F.lit(""), F.lit(True)), apply)
-    return histories.select("conv_id", "part", "turn", F.inline(F.array(final))).where("stands").drop("stands")
+    final = F.aggregate("history", _state(F.lit(""), F.lit(0), F.lit(1), F.lit(True)), apply)
+    standing = histories.select("*", F.inline(F.array(final))).where("stands")
+    final_text = F.array_join(F.slice("history.text", F.col("began"), F.col("seen")), "")
+    return standing.select("conv_id", "part", "turn", "role", final_text.alias("text"))
 
 
 def format_conversations(
@@ -164,5 +168,5 @@ def loss_texts(formatted: str | Column, spans: str | Column) -> Column:
     )
 
 
-def _state(role: Column, text: Column, stands: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"), stands.alias("stands"))
+def _state(role: Column, seen: Column, began: Column, stands: Column) -> Column:
+    return F.struct(role.alias("role"), seen.alias("seen"), began.alias("began"), stands.alias("stands"))

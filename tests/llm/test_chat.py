@@ -87,3 +87,16 @@ def test_an_endless_conversation_is_cut_into_parts_in_one_native_shuffle(spark):
     assert rows_of(parts.select("part", F.size(parse_turns("text")))) == [(0, 300), (1, 300), (2, 300), (3, 100)]
     plan = plan_of(parts)
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_an_answer_of_very_many_deltas_is_whole(spark):
+    deltas = spark.range(200_000).selectExpr(
+        "1 AS conv_id",
+        "0 AS turn",
+        "'a' AS message_id",
+        "id AS seq",
+        "IF(id = 7, 'regenerate', 'delta') AS kind",
+        "'assistant' AS role",
+        "concat(id, ' ') AS text",
+    )
+    assert fold_events(deltas).first().text == "".join(f"{at} " for at in range(7, 200_000))
