@@ -34,8 +34,9 @@ from tabulon.llm.linking import (
 )
 from tabulon.llm.scanning import map_texts, text_slices
 from tabulon.llm.shingles import SHINGLE_WORDS, shingle_sets
+from tabulon.operators.components import connected_components
 from tabulon.operators.summaries import COPIES, join_back
-from tabulon.runtime import join_side, materialize, materialize_measured, task_count
+from tabulon.runtime import join_side, materialize, materialize_counted, materialize_measured, task_count
 
 # No boundary beyond this size is considered: the subsets of a set grow with the square of its size.
 _LARGEST_LIGHT_SET = 1_000
@@ -74,6 +75,20 @@ class JaccardJoin:
         """
         return similar_pairs(self.postings, self.sets, self.percent)
 
+    def link_counts(self) -> DataFrame:
+        """The columns of ``components`` and ``n_links``, the number of other documents that each links with.
+
+        It costs as much as ``links``. Copies are counted by the size of their class and never paired.
+        """
+        links, count = materialize_counted(self.links().select("a", "b"))
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (id, other)")
+        partners = ends.join(self.classes.select(F.col("id").alias("other"), COPIES), "other")
+        beyond = partners.groupBy("id").agg(F.sum(COPIES).alias("beyond"))
+        components = connected_components(links, edge_count=count).withColumnRenamed("node", "id")
+        n_links = F.expr(f"IF(size > 0, {COPIES} - 1 + coalesce(beyond, 0), 0) AS n_links")
+        labelled = spread_to_copies(self.documents, self.classes, components.join(beyond, "id"), n_links)
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+
 
 def jaccard_join(
     docs: DataFrame,

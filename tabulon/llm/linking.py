@@ -175,8 +175,9 @@ def classes_of_copies(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.groupBy("digest", "size").agg(F.min("doc_id").alias("id"), F.count("*").alias(COPIES), *more)
 
 
-def spread_to_copies(documents: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add ``component_id`` to documents, given their classes of copies. Empty sets are not copies of each other."""
-    labels = classes.join(components, "id", "left").selectExpr("digest", "coalesce(component, id) AS component", COPIES)
-    labelled = join_back(documents, labels, ["digest"], width=4)
+def spread_to_copies(documents: DataFrame, classes: DataFrame, components: DataFrame, *more: Column) -> DataFrame:
+    """Give documents the ``component_id``, and ``more``, of their class of copies. Empty sets are not copies."""
+    component = F.coalesce("component", "id").alias("component")
+    labels = classes.join(components, "id", "left").select("digest", component, COPIES, *more)
+    labelled = join_back(documents, labels, ["digest"], width=4 + len(more))
     return labelled.withColumn("component_id", F.expr("IF(size > 0, component, doc_id)"))

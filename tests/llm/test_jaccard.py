@@ -87,3 +87,11 @@ def test_the_boundary_follows_the_length_of_the_lists(spark):
         return cheapest_boundary(frame(spark, rows, "size bigint, prefix array<struct<holders: bigint>>"))
 
     assert [boundary(holders) for holders in (1, 2, 20, 200)] == [0, 5, 50, 500]
+
+
+@pytest.mark.parametrize("texts", [corpus() + corpus()[:60], [None, "", "alone"], []], ids=["groups", "apart", "none"])
+def test_every_document_counts_its_links(spark, texts):
+    sets = [shingles(text, 5) for text in texts]
+    counts = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    expected = [(*row, count) for row, count in zip(brute_force(texts), counts)]
+    assert rows_of(jaccard_join(documents(spark, texts)).link_counts()) == expected
