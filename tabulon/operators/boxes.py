@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, columns
-from tabulon.operators.blocks import BLOCK_ROWS, meet_in_blocks
+from tabulon.operators.blocks import BLOCK_ROWS, measure_tiles, meet_in_blocks
+from tabulon.operators.strips import MOST_PAIRED_BLOCKS, ROUNDING, cut_crowded_tiles
 from tabulon.operators.summaries import COPIES, join_back
+from tabulon.runtime import materialize
 
 _BILLION = 1e9
 
@@ -35,7 +37,7 @@ class Box:
         """Repeat each row for every ``tile`` that its box reaches into, allowing for rounding."""
 
         def reached(name: str, reach: float) -> Column:
-            ends = (F.floor((column(name) + side * reach * 1.000001) / (span * reach)) for side in (-1, 1))
+            ends = (F.floor((column(name) + side * reach * (1 + ROUNDING)) / (span * reach)) for side in (-1, 1))
             return F.explode(F.sequence(*ends))
 
         tiled = df.withColumn("_tile_x", reached(self.x, self.dx)).withColumn("_tile_y", reached(self.y, self.dy))
@@ -91,30 +93,34 @@ def sums_around(
 ) -> DataFrame:
     """For distinct ``probes``, the sums of the ``amounts`` of their group's sites within the box.
 
-    The cost per block is n log n, however many sites a box holds. A probe far from all sites gives no row.
+    The cost per block is n log n, however many sites a box holds, and crowded tiles are cut into strips. A probe
+    without a site in its box may give no row.
     """
 
     def kernel(points: pa.Table, asking: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        xs, ys = points[box.x].to_numpy(), points[box.y].to_numpy()
+        xs, ys = points["_x"].to_numpy(), points["_y"].to_numpy()
         by_x, by_y = np.argsort(xs), np.argsort(ys)
         weights = np.column_stack([points[name].to_numpy() for name in amounts]).astype(float)
-        first, end = _within_reach(xs[by_x], asking[box.x].to_numpy(), box.dx)
-        y_limits = np.stack(_within_reach(ys[by_y], asking[box.y].to_numpy(), box.dy))
+        first, end = _within_reach(xs[by_x], asking["_x"].to_numpy(), asking["_dx"].to_numpy())
+        y_limits = np.stack(_within_reach(ys[by_y], asking["_y"].to_numpy(), asking["_dy"].to_numpy()))
         below_box, up_to_top = _sums_below(np.argsort(by_y)[by_x], weights[by_x], first, end, y_limits)
         return np.arange(len(asking)), list((up_to_top - below_box).T)
 
-    partial = meet_in_blocks(
-        box.in_own_tile(sites, span, by).select("tile", *columns([box.x, box.y, *amounts])),
-        box.in_reached_tiles(probes, span, by),
-        kernel,
-        probes.columns,
-        ", ".join(f"{name} double" for name in amounts),
-        block_rows,
-    )
+    position = {"_x": column(box.x).cast("double"), "_y": column(box.y).cast("double")}
+    reach = {"_dx": F.lit(float(box.dx)), "_dy": F.lit(float(box.dy))}
+    placed = box.in_own_tile(sites, span, by).withColumns(position).select("tile", *position, *columns(amounts))
+    boxes = box.in_reached_tiles(probes, span, by).withColumns(position | reach)
+    tiles = measure_tiles(placed, boxes, block_rows)
+    if tiles.depth > MOST_PAIRED_BLOCKS:
+        sides = span * box.dx, span * box.dy
+        placed, boxes = cut_crowded_tiles(materialize(placed), materialize(boxes), amounts, tiles, sides, block_rows)
+        tiles = measure_tiles(placed, boxes, block_rows)
+    answer = ", ".join(f"{name} double" for name in amounts)
+    partial = meet_in_blocks(placed, boxes, kernel, probes.columns, answer, block_rows, tiles)
     return partial.groupBy(*columns(probes.columns)).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def _within_reach(ordered: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def _within_reach(ordered: np.ndarray, centres: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index range of the values within ``reach`` of each centre.
 
     The search tests the rounded difference itself; ``centre + reach`` would round differently.

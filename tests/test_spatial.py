@@ -3,6 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon import runtime
+from tabulon.operators import boxes
+from tabulon.operators.blocks import measure_tiles
 from tabulon.operators.boxes import Box, box_join, box_sums
 from tabulon.operators.components import connected_components
 from tabulon.operators.dbscan import cluster_summary, dbscan
@@ -48,6 +50,29 @@ def test_box_sums_and_box_join_agree_with_all_pairs(spark, block_rows):
     ]
 
 
+@pytest.mark.parametrize("decimals, broadcast_values", [(4, 10**6), (9, 0)], ids=["on the edges", "without broadcasts"])
+def test_a_crowded_tile_is_summed_exactly_from_far_fewer_rows(spark, monkeypatch, decimals, broadcast_values):
+    loads = []
+
+    def recording(*arguments):
+        loads.append(measure_tiles(*arguments))
+        return loads[-1]
+
+    monkeypatch.setattr(boxes, "measure_tiles", recording)
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", broadcast_values)
+    random = np.random.default_rng(0)
+    crowd, knot = random.uniform((-0.02, 0), (0, 0.01), (3_000, 2)), random.normal((-0.01, 0.005), 1e-4, (1_000, 2))
+    points = np.vstack((crowd, knot, town(1, 600))).round(decimals)
+    values = random.integers(-9, 1_000, len(points))
+    rows = [(at, *points[at], values[at]) for at in range(len(points))]
+    stored = frame(spark, rows, "id int, x double, y double, v int")
+    found = box_sums(stored, stored, Box("x", "y", 0.005, 0.0025), {"total": F.col("v")}, block_rows=150)
+    expected = [values[(np.abs(points - own) < (0.005, 0.0025)).all(axis=1)].sum() for own in points]
+    assert list(to_pandas(found, "id").total) == expected
+    paired, in_strips = loads
+    assert in_strips.rows < paired.rows / 2
+
+
 def test_components_of_long_paths_and_a_star(spark):
     shuffled = 1000 + np.random.default_rng(0).permutation(150)
     edges = [
