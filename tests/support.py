@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 from collections.abc import Iterable, Sequence
@@ -69,6 +70,11 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
+def lowest_hashes(keys: Iterable[int], count: int) -> list[int]:
+    """The keys that a draw with seed 0 takes first, in that order."""
+    return sorted(keys, key=lambda key: hashlib.md5(f"0:{key}".encode()).hexdigest())[:count]
+
+
 def report(folder: Path, name: str):
     """The figures of a job's report."""
     return json.loads((folder / "reports" / f"{name}.json").read_text())

@@ -1,6 +1,5 @@
 """Jobs on a few made-up rows, against results that were worked out by hand."""
 
-import hashlib
 import math
 import zipfile
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql.types import DataType
 
 from tabulon.plans import cars, dating, exploration, flats, leaderboards, rentals
-from tests.support import report, rows_of, store
+from tests.support import lowest_hashes, report, rows_of, store
 
 RENTAL_SCHEMA = f"""
     rental_id bigint, checkin_type string, rental_state string, {rentals.DELAY} double,
@@ -20,10 +19,6 @@ def store_named(folder, name, rows, schema):
     return store(folder, name, [[row.get(own) for own in DataType.fromDDL(schema).names] for row in rows], schema)
 
 
-def lowest_hashes(keys, count):
-    return sorted(keys, key=lambda key: hashlib.md5(f"0:{key}".encode()).hexdigest())[:count]
-
-
 @pytest.fixture(scope="module")
 def survey(tmp_path_factory):
     """Person 1 gives an age late, person 2 changes their mind, and person 3 has no gender and a repeated card."""
