@@ -7,6 +7,7 @@ and both kinds of score travel together in one join and one sum per step.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -15,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column, constant, first_match
+from tabulon.llm.linking import releasing_shuffles
 from tabulon.operators.ordering import union_all
 from tabulon.operators.summaries import COPIES, join_back
 from tabulon.runtime import materialize, materialize_counted, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
+# Waves are summed once there are this many, so that neither the plan nor the stored rows grow with the steps.
+_MOST_WAVES = 16
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only to pass over what looks like a link inside them.
 _LINKED_HOST = (
@@ -67,29 +71,38 @@ def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, tolerance: float = 1e-3
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int | None = None, tolerance: float = 1e-3
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host``, from distinct edges and the seeds' own values of both.
 
     A host passes on ``damping`` times its trust in equal parts to those it links to, and as much of its distrust
     to those that link to it. The sums are personalised PageRank, scaled so that a seed which receives nothing
-    keeps its own value; a threshold thus means the same on a graph of any size. Spreading ends after ``steps``
-    links, or once no host receives ``tolerance`` in a step.
+    keeps its own value; a threshold thus means the same on a graph of any size.
+
+    Each step passes on at most ``damping`` of the step before, which bounds what is still to come. Spreading ends
+    once that is under ``tolerance`` for all hosts together. If ``steps`` is given and does not suffice, it raises.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and under 1, and tolerance above 0")
     along = F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
     against = F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"))
     arcs, arc_count = materialize_counted(edges.select(F.inline(F.array(along, against))))
     waves = [seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")]
     if arc_count:
         degrees = materialize(arcs.groupBy("kind", "host").agg(F.count("*").alias(COPIES)))
-        for _ in range(steps):
-            part = damping * F.col("score") / F.col(COPIES)
-            parts = waves[-1].join(degrees, ["kind", "host"]).withColumn("score", part)
-            received = join_back(arcs, parts, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
-            wave, measured = materialize_measured(received.agg(F.sum("score").alias("score")), most=F.max("score"))
-            waves.append(wave)
-            if (measured["most"] or 0) < tolerance:
-                break
+        part, summed = damping * F.col("score") / F.col(COPIES), F.sum("score").alias("score")
+        wave, taken, to_come = waves[0], 0, math.inf
+        with releasing_shuffles(edges.sparkSession):
+            while to_come >= tolerance:
+                if steps is not None and taken >= steps:
+                    raise RuntimeError(f"scores did not converge in {steps} steps; up to {to_come:.3g} is missing")
+                parts = wave.join(degrees, ["kind", "host"]).withColumn("score", part)
+                received = join_back(arcs, parts, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
+                wave, measured = materialize_measured(received.agg(summed), moving=F.sum("score"))
+                waves.append(wave)
+                if len(waves) == _MOST_WAVES:
+                    waves = [materialize(union_all(waves).groupBy("kind", "host").agg(summed))]
+                taken, to_come = taken + 1, (measured["moving"] or 0) * damping / (1 - damping)
     totals = (F.expr(f"sum(IF(kind = '{kind}', score, 0)) AS {kind}") for kind in ("trust", "distrust"))
     return union_all(waves).groupBy("host").agg(*totals)
 

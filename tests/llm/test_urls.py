@@ -80,3 +80,28 @@ def test_distrust_spreads_to_those_who_link_and_trust_offsets_it(spark):
     rules = [Rule("block", "spam.test"), Rule("block", "scam.test"), Rule("allow", "library.test")]
     blocked = filter_urls(pages, rules).where("verdict = 'block'").select("host")
     assert rows_of(blocked) == [("doorway.test",), ("feeder.test",), ("scam.test",), ("spam.test",)]
+
+
+def test_distrust_passes_through_thousands_of_doorways(spark):
+    doorways = [f"door{at}.test" for at in range(3_000)]
+    sites = {"spam.test": "", "feeder.test": linking(*doorways), **dict.fromkeys(doorways, linking("spam.test"))}
+    pages = frame(spark, [(at, f"http://{host}/", html) for at, (host, html) in enumerate(sites.items())], PAGES)
+    blocked = filter_urls(pages, [Rule("block", "spam.test")]).where("verdict = 'block'")
+    assert dict(rows_of(blocked.select("host", "distrust"))) == pytest.approx({"feeder.test": 0.85**2, "spam.test": 1})
+
+
+def ring(spark):
+    edges = frame(spark, [(0, 1), (1, 2), (2, 0)], "source int, target int")
+    return edges, frame(spark, [(0, 1.0, 0.0)], "host int, trust double, distrust double")
+
+
+def test_scores_on_a_cycle_converge_with_the_defaults(spark):
+    found = to_pandas(propagate(*ring(spark)), "host")
+    assert np.abs(found.trust - 0.85 ** np.arange(3) / (1 - 0.85**3)).sum() < 1e-3
+
+
+def test_spreading_that_cannot_converge_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge in 2 steps"):
+        propagate(*ring(spark), steps=2)
+    with pytest.raises(ValueError, match="damping"):
+        propagate(*ring(spark), damping=1)
