@@ -14,6 +14,7 @@ from tabulon.llm.jaccard import jaccard_join
 from tabulon.llm.jobs import cycling_weights, packing_layout
 from tabulon.llm.language import fit_languages
 from tabulon.llm.mixing import mix_sources
+from tabulon.llm.packing import assemble_sequences
 from tabulon.llm.toxicity_training import fit_toxicity
 from tabulon.operators.ordering import top_per_group
 from tabulon.runtime import spread
@@ -55,11 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats included, with their places in sequences of 2048 tokens.
+    """The pieces of every row, repeats included, with their token ``ids`` and places in sequences of 2048 tokens.
 
     A null or empty text is one piece that holds the end id.
     """
-    return packing_layout(docs)
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
@@ -72,11 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under ``output_dir`` and read back for the next."""
+    """Apply the stages to ``documents``. Each result is stored under ``output_dir`` and read back for the next.
+
+    Returns the placed pieces. The padded sequences that they make up are stored beside them, as ``sequences``.
+    """
     output = JobOutput(spark, "corpus_pipeline", output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.table(name, stage(spark, docs, sf_dir))
+    output.table("sequences", assemble_sequences(docs))
     return docs
 
 

@@ -70,10 +70,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 2048 tokens, with a checksum of its ids.
+
+    The ``ids`` themselves are shuffled and returned only if ``with_ids``.
+    """
     pieces = cut_windows(spread(docs.select("doc_id", "text")), Vocabulary.load("word_bpe_49k.json", 1, tokenizer_dir))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    carried = ["ids"] if with_ids else []
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *carried)
     return best_fit(summed, shard_count(docs.count()))
 
 

@@ -126,3 +126,14 @@ def test_stages_take_odd_rows_and_no_rows(spark, corpus, name, stage):
     assert keys and (name == "packing" or result.columns == with_clashes(docs).columns)
     assert name != "near_duplicates" or len(keys) == len(set(keys))
     assert stage(spark, docs.limit(0), corpus).count() == 0
+
+
+def test_the_pipeline_stores_every_token_in_padded_sequences(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    pieces = to_pandas(corpus_pipeline.run(spark, corpus, str(tmp_path)), "doc_id", "start")
+    expected = encoded(stored(corpus, "documents").text, "word_bpe_49k.json", 1)
+    assert [b"".join(own.ids) for _, own in pieces.groupby("doc_id")] == [ids.tobytes() for ids in expected]
+    sequences = pq.read_table(tmp_path / "sequences").to_pandas()
+    in_place = pieces.sort_values("offset").groupby("sequence_id")
+    padded = {number: b"".join(own.ids).ljust(4 * 2048, b"\0") for number, own in in_place}
+    assert dict(zip(sequences.sequence_id, sequences.ids)) == padded
