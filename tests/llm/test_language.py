@@ -34,11 +34,16 @@ def test_the_whole_text_decides(spark, model):
 
 def test_narrow_margins_are_rejected_but_keep_a_guess(spark, model):
     texts = [f"{prose('aa', 900, 1)} {prose('cc', 850, 1)}", "中文字" * 9, prose("aa", 900, 1)]
-    mixed, foreign, plain = identified(spark, model, texts, min_margin=0.04)
+    mixed, foreign, plain = identified(spark, model, texts)
     assert mixed[0] in ("aa", "cc") and foreign[0] in LANGUAGES
     assert (mixed[2], foreign[2], plain[2]) == (True, True, False)
 
 
+def test_texts_half_in_one_language_and_half_in_another_are_rejected(spark, model):
+    texts = [f"{prose('aa', 900, seed)} {prose('cc', 850, seed)}" for seed in range(100, 120)]
+    assert all(rejected for _, _, rejected in identified(spark, model, texts))
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     assert identified(spark, model, [None, "", " \n", "12 + 3 €"]) == [("und", 0.0, True)] * 4
     assert identified(spark, model, []) == []
