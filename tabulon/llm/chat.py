@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import column
+from tabulon.runtime import broadcast_if_small, materialize_counted
 
 TURNS_PER_PART = 256
 
@@ -58,12 +59,11 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Events of a null or unknown kind are ignored. A message has the last role that its events name. Null texts
     and roles are empty, and null keys are keys like any other.
     """
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     event = F.struct("seq", "kind", text, F.col("role").cast("string").alias("role")).alias("event")
-    known = events.where(F.col("kind").isin(*_SETS_TEXT, "delta", "delete"))
     histories = (
-        known.select("conv_id", part, "turn", "message_id", event)
+        _in_parts(events, turns_per_part)
+        .select("conv_id", "part", "turn", "message_id", event)
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("history"))
@@ -88,10 +88,11 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 def format_conversations(
     events: DataFrame, turns_per_part: int = TURNS_PER_PART, learn_to_stop: bool = False
 ) -> DataFrame:
-    """Fold a log as ``fold_events`` does and render it, in one shuffle.
+    """Fold a log as ``fold_events`` does and render it, in one shuffle of the texts.
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: in code points from 0, the ``start`` and ``length`` of
-    each assistant text, including its end marker if ``learn_to_stop``. A conversation is its parts in order.
+    each assistant text, including its end marker if ``learn_to_stop``. A conversation is its parts in order,
+    and only the first has the begin marker; a pass over the log without its texts finds out beforehand which that is.
     Messages with equal or null ``turn`` (first) are ordered by role and text. An empty log gives no rows.
     """
     messages = fold_events(events, turns_per_part)
@@ -111,16 +112,14 @@ def format_conversations(
         return F.struct((so_far["end"] + length).alias("end"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    beginning = F.struct(F.lit(len(_BEGIN)).alias("end"), no_spans.alias("spans"))
-    return (
-        messages.groupBy("conv_id", "part")
-        .agg(turns.alias("turns"))
-        .select(
-            "conv_id",
-            "part",
-            F.concat_ws("", F.lit(_BEGIN), "turns.rendered").alias("text"),
-            F.aggregate("turns", beginning, advance)["spans"].alias("loss_spans"),
-        )
+    opening = F.when(F.col("part") == F.col("first_part"), _BEGIN).otherwise("")
+    beginning = F.struct(F.length(opening).alias("end"), no_spans.alias("spans"))
+    parts = messages.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    return _with_first_part(parts, _in_parts(events, turns_per_part)).select(
+        "conv_id",
+        "part",
+        F.concat_ws("", opening, "turns.rendered").alias("text"),
+        F.aggregate("turns", beginning, advance)["spans"].alias("loss_spans"),
     )
 
 
@@ -168,5 +167,24 @@ def loss_texts(formatted: str | Column, spans: str | Column) -> Column:
     )
 
 
+def _in_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events of known kinds, each with its ``part``."""
+    known = events.where(F.col("kind").isin(*_SETS_TEXT, "delta", "delete"))
+    return known.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part))
+
+
+def _with_first_part(parts: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``first_part`` in which a message of the conversation stands. Only those other than 0 are joined on."""
+    last = F.max(F.when(F.col("kind") != "delta", F.struct("seq", "kind")))["kind"]
+    messages = events.groupBy("conv_id", "part", "turn", "message_id").agg(last.alias("kind"))
+    standing = messages.where(~F.col("kind").eqNullSafe("delete"))
+    firsts = standing.groupBy(F.col("conv_id").alias("conversation")).agg(F.min("part").alias("first_part"))
+    unusual, count = materialize_counted(firsts.where("first_part != 0"))
+    if not count:
+        return parts.withColumn("first_part", F.lit(0))
+    same = F.col("conv_id").eqNullSafe(F.col("conversation"))
+    return parts.join(broadcast_if_small(unusual, count), same, "left").fillna(0, "first_part")
+
+
 def _state(role: Column, seen: Column, began: Column, stands: Column) -> Column:
     return F.struct(role.alias("role"), seen.alias("seen"), began.alias("began"), stands.alias("stands"))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm.chat import escape, fold_events, format_conversations, loss_texts, message_events, parse_turns
@@ -89,6 +90,24 @@ def test_an_endless_conversation_is_cut_into_parts_in_one_native_shuffle(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3, 256, 10_000])
+def test_the_joined_parts_do_not_depend_on_their_size(spark, turns_per_part):
+    first_turns = {1: 0, 2: -2, 3: 254, 4: 600, None: 300}
+    events = [
+        (key, first + at, f"m{at}", 0, "message", ["assistant", "user"][at % 2], f"t{at}")
+        for key, first in first_turns.items()
+        for at in range(4)
+    ]
+    events += [(key, 0, "x", at, kind, "user", "oops") for key in (4, 5) for at, kind in enumerate(["edit", "delete"])]
+    parts = format_conversations(with_clashes(frame(spark, events, EVENTS)), turns_per_part)
+    texts, learned = {}, {}
+    for row in parts.withColumn("learned", loss_texts("text", "loss_spans")).orderBy("part").collect():
+        texts[row.conv_id] = texts.get(row.conv_id, "") + row.text
+        learned.setdefault(row.conv_id, []).extend(row.learned)
+    assert texts == dict.fromkeys(first_turns, "<s>t0</s>[INST]t1[/INST]t2</s>[INST]t3[/INST]")
+    assert learned == dict.fromkeys(first_turns, ["t0", "t2"])
+
+
 def test_an_answer_of_very_many_deltas_is_whole(spark):
     deltas = spark.range(200_000).selectExpr(
         "1 AS conv_id",
