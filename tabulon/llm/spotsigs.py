@@ -1,7 +1,7 @@
 """SpotSigs fingerprints: chains of content words that follow common words.
 
 Running prose is full of common words while menus and advertisements have few, so the signatures describe what
-a page says rather than what surrounds it. A fingerprint is the sorted set of a text's signatures.
+a page says rather than the short menus around it. A fingerprint is the sorted set of a text's signatures.
 """
 
 from __future__ import annotations
@@ -39,11 +39,14 @@ class SpotSigs:
 
     Content words are all words but the anchors, and of several anchors in a row the last one counts. A chain ends
     early with its text. In a text that yields no signature that way, every word is both anchor and content.
+    So is every word of a run of at least ``long_stretch`` words without an anchor, wherever it stands: a list, or
+    prose in another language, keeps its signatures when a common word turns up beside it.
     """
 
     anchors: Sequence[str] = COMMON_WORDS
     chain_length: int = 3
     spot_distance: int = 1
+    long_stretch: int = 16
 
     def fingerprint(self, text: str | Column = "text") -> Column:
         """The sorted, distinct signatures of each whole text, which ignore case and punctuation.
@@ -90,7 +93,10 @@ class SpotSigs:
         is_spot = np.zeros(len(rows), bool)
         is_spot[:-1] = is_anchor[:-1] & ~is_anchor[1:] & (rows[:-1] == rows[1:])
         in_spotless_text = (np.bincount(rows[is_spot], minlength=len(words.lengths)) == 0)[rows]
-        spots, is_content = np.flatnonzero(is_spot | in_spotless_text), ~is_anchor | in_spotless_text
+        stretches = np.cumsum(is_anchor | (np.diff(rows, prepend=-1) != 0))
+        in_long_stretch = ~is_anchor & (np.bincount(stretches, ~is_anchor) >= self.long_stretch)[stretches]
+        spots = np.flatnonzero(is_spot | in_spotless_text | in_long_stretch)
+        is_content = ~is_anchor | in_spotless_text
 
         content, content_rows = np.append(words.values[is_content], np.uint64(0)), np.append(rows[is_content], -1)
         following = np.cumsum(is_content)[spots]

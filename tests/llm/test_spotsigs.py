@@ -1,5 +1,5 @@
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -12,6 +12,9 @@ def spelled_signatures(text: str | None, method: SpotSigs) -> set:
     words = re.findall(r"[^\W_]+", (text or "").lower())
     spots = [at for at in range(len(words) - 1) if words[at] in method.anchors and words[at + 1] not in method.anchors]
     skipped = method.anchors if spots else ()
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in method.anchors):
+        if spots and not is_anchor and len(stretch := list(run)) >= method.long_stretch:
+            spots += stretch
 
     def chain(at: int) -> list[str]:
         content = [word for word in words[at + 1 :] if word not in skipped]
@@ -40,6 +43,15 @@ def test_menus_do_not_count_but_the_end_of_a_long_text_does(spark):
     assert plain == framed != longer and odd[:3] == [[], [], []] and all(odd[3:])
 
 
+def test_a_long_stretch_without_anchors_counts_beside_an_anchored_line(spark):
+    one, other = (" ".join(f"{stem}{at}" for at in range(100)) for stem in "xy")
+    line = "the cat sat down"
+    bare, after, before, unlike = map(
+        set, fingerprints(spark, [one, f"{line} of {one}", f"{one} {line}", f"{other} {line}"])
+    )
+    assert bare < after and len(bare & before) == 97 and len(before & unlike) == 1
+
+
 def test_likeness_is_pruned_by_length(spark):
     rows = [(0, [], []), (1, [], [1]), (2, [1, 2], [2, 3]), (3, [1], [1, 2, 3, 4])]
     pairs = frame(spark, rows, "id int, a array<bigint>, b array<bigint>")
