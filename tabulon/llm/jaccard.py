@@ -4,7 +4,8 @@
 2. A set with too many shingles that no other set has cannot be similar to any. Most of a corpus ends here.
 3. The other sets are cut to their rarest shingles. Light sets enumerate the two-element subsets of those and
    meet where they share one. Heavy sets, whose subsets would be too many, scan the inverted lists of single
-   shingles. The size that parts the two is the one with the lowest counted cost.
+   shingles. The size that parts the two is the one with the lowest counted cost, among those at which no set has
+   more subsets than shingles. So the index never outgrows the sets, however many near copies they hold.
 4. Sets that meet are compared in full, and their links give the components.
 
 Shingles stand as 64-bit hashes, which could make two of them equal with a chance of 2**-64.
@@ -12,6 +13,7 @@ Shingles stand as 64-bit hashes, which could make two of them equal with a chanc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -123,8 +125,9 @@ def jaccard_join(
             .select("id", "set.size", "set.elements")
         )
         prefixes = materialize(leading_elements(sets, percent, meetings=2))
-    postings = _postings(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary, percent)
-    return JaccardJoin(documents, classes, sets, postings, percent)
+    if boundary is None:
+        boundary = cheapest_boundary(prefixes, _largest_with_few_subsets(percent))
+    return JaccardJoin(documents, classes, sets, _postings(prefixes, boundary, percent), percent)
 
 
 def _contenders(classes: DataFrame, unshared: DataFrame, percent: int) -> DataFrame:
@@ -135,11 +138,24 @@ def _contenders(classes: DataFrame, unshared: DataFrame, percent: int) -> DataFr
     return hopeful.select(F.col("id").alias("doc_id"), "digest.head")
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The size up to which sets enumerate subsets, such that subsets and scanned list entries are fewest."""
+def _largest_with_few_subsets(percent: int) -> int:
+    """The size up to which every set has at most as many subsets as shingles.
+
+    Near copies share their subsets as they share their shingles. Their long lists would make any number of
+    subsets look cheap, though the lists of those are just as long.
+    """
+    for size in range(1, _LARGEST_LIGHT_SET + 1):
+        longest_prefix = size * (100 - percent) // 100 + 2
+        if math.comb(int(longest_prefix), 2) > size:
+            return size - 1
+    return _LARGEST_LIGHT_SET
+
+
+def cheapest_boundary(prefixes: DataFrame, largest: int = _LARGEST_LIGHT_SET) -> int:
+    """The size, at most ``largest``, up to which sets are light, such that subsets and scanned entries are fewest."""
     length = F.size("prefix").cast("double")
     scanned = F.aggregate(_without_last("prefix")["holders"], F.lit(0.0), lambda so_far, holders: so_far + holders)
-    by_size = prefixes.where(F.col("size") <= _LARGEST_LIGHT_SET).groupBy("size")
+    by_size = prefixes.where(F.col("size") <= largest).groupBy("size")
     savings = [(0, 0.0), *sorted(by_size.agg(F.sum(scanned - length * (length - 1) / 2)).collect())]
     return savings[np.cumsum([saved for _, saved in savings]).argmax()][0]
 

@@ -71,6 +71,13 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     assert found == [(0, 2_000), (2_000, 1_000)] and sum(compared) < 5 * 2_000
 
 
+def test_near_copies_take_no_more_postings_than_they_have_shingles(spark):
+    texts = [edited(prose("aa", 300, 0), 2, copy) for copy in range(200)]
+    join = jaccard_join(documents(spark, texts))
+    assert join.postings.count() <= sum(len(shingles(text, 5)) for text in texts)
+    assert rows_of(join.components()) == brute_force(texts)
+
+
 def test_very_long_texts_odd_keys_and_no_rows(spark):
     long = prose("aa", 150_000, 0)
     other_end = " ".join([*long.split()[:120_000], prose("bb", 30_000, 0)])
