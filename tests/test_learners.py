@@ -149,6 +149,14 @@ def test_a_common_row_is_unmerged_over_several_tasks(spark):
     assert each.select("copy").distinct().count() == sum(sizes) == 100_001 and max(sizes) < 75_000
 
 
+@pytest.mark.parametrize("trees, width", [(95, 5), (20, 5), (20, 12)])
+def test_the_rows_and_draws_of_a_task_stay_small_however_many_rows_there_are(spark, trees, width):
+    for size in (20_000_000, 120_000_000):
+        rows = frame(spark, [([1.0] * width, 0.0, size)], "features array<double>, label double, weight double")
+        tasks = Examples(rows, [0] * width, 2).unmerged(trees).rdd.getNumPartitions()
+        assert size / tasks * 4 * (trees + width) < 128e6
+
+
 @pytest.mark.parametrize("loss", ["hinge", "log_loss"])
 @pytest.mark.parametrize("penalty, squared, absolute", [("none", 0, 0), ("l1", 0, 1), ("elasticnet", 0.85, 0.15)])
 def test_no_nearby_plane_has_a_clearly_lower_penalized_loss(two_classes, loss, penalty, squared, absolute):
