@@ -1,9 +1,11 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabulon import runtime
-from tabulon.operators import boxes
+from tabulon.operators import blocks, boxes
 from tabulon.operators.blocks import measure_tiles
 from tabulon.operators.boxes import Box, box_join, box_sums
 from tabulon.operators.components import connected_components
@@ -159,6 +161,20 @@ def test_nearest_neighbours_are_exact_with_ties_and_outliers(spark, block_rows):
     np.testing.assert_allclose(found.distance.values.reshape(-1, 5), np.take_along_axis(distances, expected, 1))
 
 
+def test_long_vectors_are_searched_in_smaller_tasks(spark, monkeypatch):
+    rows, width, tasks = 2_000_000, 60, []
+
+    def counting(*limits):
+        tasks.append(runtime.task_count(*limits))
+        return tasks[-1]
+
+    monkeypatch.setattr(blocks, "measure_tiles", lambda *sides: replace(measure_tiles(*sides), rows=rows))
+    monkeypatch.setattr(blocks, "task_count", counting)
+    points = np.eye(width)
+    assert list(search(spark, points, points, 1).neighbour_id) == list(range(width))
+    assert rows / min(tasks) * width * 8 <= 64e6
+
+
 def test_approximate_neighbours_keep_their_bound(spark):
     points, queries = np.split(np.random.default_rng(9).normal(size=(4300, 6)), [4000])
     true_fifth = np.sort(np.linalg.norm(points - queries[:, None], axis=2))[:, 4:5]
