@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.learning import trees
 from tabulon.learning.adaptive_regression import AdaptiveRegression
 from tabulon.learning.base import Examples
 from tabulon.learning.preparation import CODES
 from tabulon.learning.problems import Problem
+from tabulon.learning.selection import cross_validate, grid
 from tabulon.learning.store import load_model, save_model
 from tabulon.learning.trees import BoostedTrees, DecisionTree, RandomForest, leaf_sizes
 from tests.support import assert_same_rows, frame, r2, to_pandas
@@ -24,6 +26,28 @@ def predicted(model, examples, name="prediction"):
     return list(to_pandas(model.transform(examples.rows).withColumn("x", F.col("features")[0]), "x")[name])
 
 
+def noisy(spark, classes=0):
+    """Four features in two folds, with a label that depends on two of them and on chance."""
+    random = np.random.default_rng(0)
+    x = random.integers(0, 8, (400, 4))
+    y = x[:, 0] + x[:, 1] + random.integers(0, 6, 400)
+    rows = [(x[at].tolist(), int(y[at] > 10 if classes else y[at]), 1 + at % 3, at % 2) for at in range(400)]
+    return Examples(frame(spark, rows, f"{WEIGHTED}, fold int"), [0] * 4, classes)
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Every estimator that is fitted during a test."""
+    seen, fit = [], trees.fit_mllib
+
+    def counting(estimator, *rest):
+        seen.append(estimator)
+        return fit(estimator, *rest)
+
+    monkeypatch.setattr(trees, "fit_mllib", counting)
+    return seen
+
+
 def test_a_forest_resamples_repeated_rows_one_by_one(spark):
     rows = [([x], label, weight) for x in range(30) for label, weight in ((1, 4_800), (0, 5_200))]
     examples = Examples(frame(spark, rows, WEIGHTED), [0], 2)
@@ -73,3 +97,18 @@ def test_boosting_with_a_split_size_that_never_binds_is_plain_boosting(spark):
 @pytest.mark.parametrize("labels", [[1, 1, 5, 5], [0, 9] * 20, [3]], ids=["errorless", "mere chance", "one row"])
 def test_adaptive_regression_can_end_at_its_first_tree(spark, labels):
     assert AdaptiveRegression(rounds=5, depth=1).fit(steps(spark, labels)).votes == [1]
+
+
+@pytest.mark.parametrize("classes, output", [(2, "probability"), (0, "prediction")])
+def test_shallow_forests_are_read_off_the_deepest(spark, fits, classes, output):
+    examples, family = noisy(spark, classes), grid(RandomForest(trees=6), depth=[3, 5])
+    shallow, _ = family[0].fit_family(family, examples)
+    assert family[0].family == family[1].family and [own.getMaxDepth() for own in fits] == [5]
+    models = shallow, family[0].fit(examples)
+    np.testing.assert_allclose(*(predicted(model, examples, output) for model in models), rtol=1e-12)
+    assert leaf_sizes(spark, models[0]) == leaf_sizes(spark, models[1])
+
+
+def test_an_impossible_depth_spoils_no_other_setting(spark):
+    scores = cross_validate(grid(DecisionTree(), depth=[2, 99]), noisy(spark), 2, "r2", error_score=-1.0)
+    assert scores[0].mean > 0 and scores[1].mean == -1
