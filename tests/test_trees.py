@@ -112,3 +112,12 @@ def test_shallow_forests_are_read_off_the_deepest(spark, fits, classes, output):
 def test_an_impossible_depth_spoils_no_other_setting(spark):
     scores = cross_validate(grid(DecisionTree(), depth=[2, 99]), noisy(spark), 2, "r2", error_score=-1.0)
     assert scores[0].mean > 0 and scores[1].mean == -1
+
+
+def test_boosting_is_repeated_only_for_a_leaf_size_that_binds(spark, fits):
+    examples = steps(spark, [100] * 3 + [10] * 7 + [0] * 10)
+    family = grid(BoostedTrees(depth=1, rounds=2), min_leaf=[4, 1, 3])
+    models = family[0].fit_family(family, examples)
+    assert len({own.family for own in family}) == 1 and len(fits) == 2
+    for learner, model in zip(family, models):
+        assert predicted(model, examples) == pytest.approx(predicted(learner.fit(examples), examples))
