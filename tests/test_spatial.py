@@ -172,7 +172,7 @@ def test_long_vectors_are_searched_in_smaller_tasks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "task_count", counting)
     points = np.eye(width)
     assert list(search(spark, points, points, 1).neighbour_id) == list(range(width))
-    assert rows / min(tasks) * width * 8 <= 64e6
+    assert rows * width * 8 <= 64_000_000 * min(tasks)
 
 
 def test_approximate_neighbours_keep_their_bound(spark):
