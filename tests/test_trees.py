@@ -121,3 +121,17 @@ def test_boosting_is_repeated_only_for_a_leaf_size_that_binds(spark, fits):
     assert len({own.family for own in family}) == 1 and len(fits) == 2
     for learner, model in zip(family, models):
         assert predicted(model, examples) == pytest.approx(predicted(learner.fit(examples), examples))
+
+
+def test_many_rows_walk_only_the_nodes_that_a_smaller_forest_keeps(spark, monkeypatch):
+    rows = spark.range(100_000, numPartitions=2).selectExpr(
+        "array(id % 101D, id % 7, id % 2) AS features", "id % 101D + id % 7 * (id % 13) AS label", "1D AS weight"
+    )
+    examples, forest = Examples(rows, [0] * 3), RandomForest(trees=3, depth=4)
+    asked, family = Examples(rows.limit(1_414), [0] * 3), [replace(forest, depth=1), replace(forest, min_split=30_000)]
+    found = forest.fit_family(family, examples)
+    assert [len(tree) for tree in found[0].trees] == [3, 3, 3]
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_ARRAYS", 10**9)
+    for model, expected in zip(found, forest.fit_family(family, examples)):
+        assert sorted(predicted(model, asked)) == sorted(predicted(expected, asked))
+        assert leaf_sizes(spark, model) == leaf_sizes(spark, expected)
